@@ -1,0 +1,181 @@
+"""Parquet tables that change together or not at all.
+
+Plain Parquet cannot be updated in place. So every write goes to a new folder, and a small commit file, written last,
+lists the folders that make up each table. Until that file exists, readers see the tables as they were.
+"""
+
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rollcall.operators.changes import upsert
+from rollcall.operators.joins import KeyFilter, union_all
+from rollcall.sources.files import SharedPath
+
+# A table that is spread over more folders than this has its newest ones merged.
+MAX_FOLDERS = 8
+# Below this size, shuffling a whole table costs less than the extra steps that would avoid it.
+SMALL_TABLE_BYTES = 64 << 20
+# A reader may lag this many commits behind the writer before its files are removed.
+KEPT_COMMITS = 5
+
+
+class _Table(NamedTuple):
+    schema: dict
+    keys: Sequence[str]
+    folders: dict[str, int]
+    """The size in bytes of each folder, oldest first."""
+
+
+class Snapshot:
+    """The tables of a store as of one commit, and the ``notes`` that were committed with them."""
+
+    def __init__(self, spark: SparkSession, root: str, version: int, tables: dict[str, _Table], notes: dict):
+        self.version = version
+        self.notes = notes
+        self._spark = spark
+        self._root = root
+        self._tables = tables
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
+    def folders(self, *names: str) -> list[str]:
+        """The paths of the folders that hold these tables, or all tables."""
+        return [f"{self._root}/{folder}" for name in names or self._tables for folder in self._tables[name].folders]
+
+    def read(self, name: str, wanted: KeyFilter | None = None) -> DataFrame:
+        """A table's rows. With ``wanted``, rows of other keys may be left out."""
+        return self._rows(self._tables[name], wanted)
+
+    def _rows(self, table: _Table, wanted: KeyFilter | None = None) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(table.schema))
+        if not table.folders:
+            return reader.parquet().limit(0)
+        parts = [reader.parquet(f"{self._root}/{folder}") for folder in table.folders]
+        oldest_size, *newer_sizes = table.folders.values()
+        if wanted and oldest_size + sum(newer_sizes) > SMALL_TABLE_BYTES:
+            parts = [wanted.narrow(part) for part in parts]
+        if len(parts) == 1 or not table.keys:
+            return union_all(parts)
+        if sum(newer_sizes) <= SMALL_TABLE_BYTES < oldest_size:
+            return upsert(parts[0], _last_written(parts[1:], table.keys), table.keys)
+        return _last_written(parts, table.keys)
+
+
+class Draft(Snapshot):
+    """A commit in the making. It reads its own writes, and each write returns the rows that it stored."""
+
+    def __init__(self, base: Snapshot, made: set[str]):
+        super().__init__(base._spark, base._root, base.version + 1, dict(base._tables), dict(base.notes))
+        self._made = made
+
+    def create(self, name: str, schema: StructType) -> None:
+        """Start an empty table, unless the table exists."""
+        self._tables.setdefault(name, _Table(schema.jsonValue(), (), {}))
+
+    def replace(self, name: str, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+        """Make these rows the whole table."""
+        self._tables[name] = self._write(name, rows, (), rows_per_file)
+        return self.read(name)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add these rows to the table."""
+        return self.upsert(name, rows, keys=())
+
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Put these rows in place of all rows with the same non-null keys. Only the given rows are written."""
+        added = self._write(name, rows, keys)
+        earlier = self._tables[name].folders if name in self else {}
+        self._tables[name] = added._replace(folders={**earlier, **added.folders})
+        if len(earlier) >= MAX_FOLDERS:
+            self.compact(name, _worth_merging(list(self._tables[name].folders.values())))
+        return self._rows(added)
+
+    def compact(self, name: str, newest: int | None = None) -> None:
+        """Merge a table's ``newest`` folders, or all of them, into one."""
+        table = self._tables[name]
+        folders = list(table.folders.items())
+        first = len(folders) - (newest or len(folders))
+        merged = self._write(name, self._rows(table._replace(folders=dict(folders[first:]))).hint("rebalance"), table.keys)
+        self._tables[name] = table._replace(folders={**dict(folders[:first]), **merged.folders})
+
+    def to_json(self) -> str:
+        return json.dumps({"notes": self.notes, "tables": {name: t._asdict() for name, t in self._tables.items()}})
+
+    def _write(self, name: str, rows: DataFrame, keys: Sequence[str], rows_per_file: int = 0) -> _Table:
+        folder = f"{name}/{self.version:08d}-{uuid4().hex}"
+        path = f"{self._root}/{folder}"
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        self._made.add(path)
+        return _Table(rows.schema.jsonValue(), keys, {folder: SharedPath(self._spark, path).size()})
+
+
+class TableStore:
+    """A folder of tables with one writer and any number of readers."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = str(root)
+        self._commits = SharedPath(spark, f"{root}/commits")
+        self._made: set[str] = set()
+        self._in_use: list[set[str]] = []
+
+    def snapshot(self) -> Snapshot:
+        """The tables as of the newest commit."""
+        versions = [int(name.removesuffix(".json")) for name in self._commits.names() if name.endswith(".json")]
+        if not versions:
+            return Snapshot(self._spark, self._root, 0, {}, {})
+        commit = json.loads(self._commit_file(max(versions)).read_text())
+        tables = {name: _Table(**table) for name, table in commit["tables"].items()}
+        return Snapshot(self._spark, self._root, max(versions), tables, commit["notes"])
+
+    def read(self, name: str) -> DataFrame:
+        """One table as of the newest commit."""
+        return self.snapshot().read(name)
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store these rows in place of one table, and return the stored rows."""
+        with self.commit() as draft:
+            return draft.replace(name, rows)
+
+    @contextmanager
+    def commit(self) -> Iterator[Draft]:
+        """Collect writes and make them visible together. If the block raises, nothing changes."""
+        draft = Draft(self.snapshot(), self._made)
+        yield draft
+        commit_file = self._commit_file(draft.version)
+        commit_file.publish_text(draft.to_json())
+        self._made.add(str(commit_file))
+        self._in_use = [*self._in_use, {str(commit_file), *draft.folders()}][-KEPT_COMMITS:]
+        self._remove_superseded()
+
+    def _commit_file(self, version: int) -> SharedPath:
+        return self._commits / f"{version:08d}.json"
+
+    def _remove_superseded(self) -> None:
+        """Remove what this object wrote itself and no recent commit needs. What earlier runs wrote is left alone."""
+        for path in self._made.difference(*self._in_use):
+            SharedPath(self._spark, path).remove()
+            self._made.remove(path)
+
+
+def _last_written(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """For each key, its rows in the last part that has any."""
+    numbered = union_all(part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_part")))
+    return numbered.withColumn("_age", age).where("_age = 1").drop("_part", "_age")
+
+
+def _worth_merging(sizes: Sequence[int]) -> int:
+    """How many of the newest folders to merge. One that far outweighs all newer ones is not rewritten for them."""
+    count = 2
+    while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+        count += 1
+    return count

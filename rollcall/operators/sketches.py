@@ -63,6 +63,8 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
         rows.select(key, F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias("sketch"), F.count("*").alias("rows"))
+        # Unlike a plain aggregate, a constant group gives no row for no input; there is no merging of zero sketches.
+        .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
         .select(
             F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))),

@@ -1,11 +1,14 @@
 """Starting streaming queries and waiting for them."""
 
+import time
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.05
+_GRACE_SECONDS = 10
 
 
 def start(writer: DataStreamWriter, root: str, interval: str | None = None) -> StreamingQuery:
@@ -28,7 +31,7 @@ def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]
     with ExitStack() as stack:
         started = []
         for query in queries:
-            stack.callback(query.stop)
+            stack.callback(stop, query)
             started.append(query)
         yield started
 
@@ -39,10 +42,21 @@ def wait(queries: Sequence[StreamingQuery], seconds: float) -> list[StreamingQue
 
 
 def drain(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    with running(queries) as waiting:
-        while waiting:
-            waiting = wait(waiting, _POLL_SECONDS)
+    """Wait until all queries have ended. One that fails does not cut the others short; its error is raised after them."""
+    with running(queries):
+        for query in queries:
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
+        for query in queries:
+            query.awaitTermination()
+
+
+def stop(query: StreamingQuery) -> None:
+    """Stop a query, between two batches if that takes only a moment. A batch that is cut off is redone on restart."""
+    deadline = time.monotonic() + _GRACE_SECONDS
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(_POLL_SECONDS)
+    query.stop()
 
 
 def stop_after_first_batch(query: StreamingQuery) -> None:

@@ -1,6 +1,8 @@
 """What went wrong on the way into Bronze and Silver: gaps, repeats, late arrivals and ties."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,22 +56,26 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 def repeats(events: DataFrame) -> DataFrame:
     """For each customer with several rows: how many are copies, reprocessed records, idle resends and real updates."""
-    distinct = events.groupBy(*USER_KEY, *EVENT_ORDER, _profile_digest().alias("profile")).count()
-    record = F.struct("record_partition", "record_offset")
-    same_record = record == F.col("before.record")
-    same_profile = F.col("profile") == F.col("before.profile")
+    timeline = Timeline.fit(events, USER_KEY, EVENT_ORDER)
+    rows = timeline.fold_copies(events.select(*USER_KEY, *EVENT_ORDER, _profile_digest().alias("profile")))
+
+    def same(*names: str) -> Column:
+        return reduce(operator.and_, (F.col(name) == F.col("before")[name] for name in names))
+
+    kind = (
+        F.when(F.col("before").isNull() | same(*ARRIVAL_ORDER), None)
+        .when(same("record_partition", "record_offset"), "reprocessed")
+        .when(same("profile"), "unchanged")
+        .otherwise("changed")
+    )
+    kinds = ("reprocessed", "unchanged", "changed")
     return (
-        Timeline.fit(events, USER_KEY, EVENT_ORDER)
-        .annotate(distinct, before=previous(record.alias("record"), "profile"))
+        timeline.annotate(rows, before=previous(*ARRIVAL_ORDER, "profile"))
+        .withColumn("kind", kind)
         .groupBy(*USER_KEY)
-        .agg(
-            F.sum("count").alias("row_count"),
-            (F.sum("count") - F.count("*")).alias("copies"),
-            F.count_if(F.col("before").isNotNull() & same_record).alias("reprocessed"),
-            F.count_if(~same_record & same_profile).alias("unchanged"),
-            F.count_if(~same_record & ~same_profile).alias("changed"),
-        )
+        .agg(F.sum("copies").alias("row_count"), *(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
         .where("row_count > 1")
+        .select(*USER_KEY, "row_count", (F.col("row_count") - 1 - sum(map(F.col, kinds))).alias("copies"), *kinds)
     )
 
 
@@ -85,14 +91,15 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     # Within a batch the rows go oldest first, so only an earlier batch can put a strictly newer time before a row.
     order = ("processing_timestamp", "injection_timestamp", "record_partition", "record_offset")
     time = F.col("injection_timestamp")
+    timeline = Timeline.fit(events, USER_KEY, order)
     return (
-        Timeline.fit(events, USER_KEY, order)
-        .annotate(events.select(*USER_KEY, *order).distinct(), newest_known=max_before(time))
+        timeline.annotate(timeline.fold_copies(events.select(*USER_KEY, *order)), newest_known=max_before(time))
         .where(F.col("newest_known").isNotNull() & (time.isNull() | (time < F.col("newest_known"))))
         .select(
             "record_partition", "record_offset", "processing_timestamp", "user_id", "injection_timestamp", "newest_known",
             whole_seconds_between(time, "newest_known").alias("seconds_behind"),
         )
+        .distinct()
     )
 
 

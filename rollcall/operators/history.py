@@ -12,12 +12,16 @@ from rollcall.model import ARRIVAL_ORDER, EVENT_ORDER, TIMESTAMPS, USER_KEY
 from rollcall.operators.changes import as_candidate, group_moves, net_changes, sign_updates
 from rollcall.operators.latest import latest_per_key
 from rollcall.operators.timeline import Timeline, following, previous, sum_before
+from rollcall.sources.scratch import materialize
 
 
 def with_previous_event(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct event with these columns, and with those of the customer's event before it in ``before``."""
-    distinct = events.select(*USER_KEY, *EVENT_ORDER, *columns).distinct()
-    return Timeline.fit(events, USER_KEY, EVENT_ORDER).annotate(distinct, before=previous(*columns))
+    timeline = Timeline.fit(events, USER_KEY, EVENT_ORDER)
+    rows = timeline.fold_copies(events.select(*USER_KEY, *EVENT_ORDER, *columns))
+    arrival = F.struct(*ARRIVAL_ORDER)
+    paired = timeline.annotate(rows, before=previous(*columns, arrival.alias("arrival")))
+    return paired.where(~arrival.eqNullSafe(F.col("before.arrival")))
 
 
 def versions(events: DataFrame, tracked: Sequence[str]) -> DataFrame:
@@ -25,9 +29,15 @@ def versions(events: DataFrame, tracked: Sequence[str]) -> DataFrame:
     time = "injection_timestamp"
     timed = events.where(F.col(time).isNotNull())
     timeline = Timeline.fit(timed, USER_KEY, [time])
-    moments = latest_per_key(timed, [*USER_KEY, time], ARRIVAL_ORDER).select(*USER_KEY, time, *tracked)
-    starts = timeline.annotate(moments, before=previous(*tracked)).where(~F.struct(*tracked).eqNullSafe(F.col("before")))
-    return timeline.annotate(starts.drop("before"), earlier=sum_before(F.lit(1)), after=following(time)).select(
+    moments = latest_per_key(timed, [*USER_KEY, time], ARRIVAL_ORDER)
+    starts = (
+        timeline.annotate(moments, before=previous(*tracked))
+        .where(~F.struct(*tracked).eqNullSafe(F.col("before")))
+        .select(*USER_KEY, time, *tracked)
+    )
+    if timeline.cuts is not None:
+        starts = materialize(starts)
+    return timeline.annotate(starts, earlier=sum_before(F.lit(1)), after=following(time)).select(
         *USER_KEY,
         (F.coalesce("earlier", F.lit(0)) + 1).alias("version_number"),
         *tracked,
@@ -84,7 +94,7 @@ def field_changes(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
     return (
         with_previous_event(events, fields)
-        .where(F.struct(*fields) != F.col("before"))
+        .where(F.col("before").isNotNull())
         .select(*USER_KEY, *EVENT_ORDER, F.inline(F.array(*comparisons)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .select(

@@ -19,16 +19,14 @@ def with_fields(records: DataFrame, fields: Mapping[str, Field] = KEY_FIELDS) ->
     parser reported a fault is read again, to tell a wrong type from broken syntax.
     """
     text = F.col("record_value").cast("string")
-    payload = F.col("_payload")
-    sound = F.when(payload[FAULT].isNull(), F.is_valid_utf8(text)).otherwise(is_complete_object(text))
+
+    def is_sound(payload: Column) -> Column:
+        return F.when(payload[FAULT].isNull(), F.is_valid_utf8(text)).otherwise(is_complete_object(text))
+
     # A generator's output is computed once. As a plain column, the parse would be copied into each later filter.
-    parsed = F.explode(F.array(parse_object(text, payload_schema(fields.values()))))
-    return (
-        records.withColumn("_payload", parsed)
-        .withColumn("_payload", F.when(sound, payload))
-        .withColumns({name: F.col(f"_payload.{field.path}") for name, field in fields.items()})
-        .drop("_payload")
-    )
+    parsed = F.explode_outer(F.filter(F.array(parse_object(text, payload_schema(fields.values()))), is_sound))
+    leaves = (f"_payload.{field.path} AS {name}" for name, field in fields.items())
+    return records.withColumn("_payload", parsed).selectExpr("*", *leaves).drop("_payload")
 
 
 def valid_records(records: DataFrame, fields: Mapping[str, Field] = KEY_FIELDS) -> DataFrame:
@@ -41,7 +39,7 @@ def valid_records(records: DataFrame, fields: Mapping[str, Field] = KEY_FIELDS)
     )
 
 
-def flat_profiles(records: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
+def flatten_records(records: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
     """These profile columns of each valid record, with its time and position. Other leaves are not decoded."""
     return valid_records(records, fields_behind(columns)).select(
         *map(profile_column, columns), "injection_timestamp", "record_partition", "record_offset"
@@ -51,7 +49,7 @@ def flat_profiles(records: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS)
 def clean_events(records: DataFrame, clock: Column | None = None) -> DataFrame:
     """Silver rows: flat profiles stamped with ``clock``, by default the time at which their batch is cleaned."""
     stamp = F.current_timestamp() if clock is None else clock
-    return flat_profiles(records).withColumn("processing_timestamp", stamp).select(*EVENT_COLUMNS)
+    return flatten_records(records).withColumn("processing_timestamp", stamp).select(*EVENT_COLUMNS)
 
 
 def rejections(records: DataFrame) -> DataFrame:

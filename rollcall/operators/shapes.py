@@ -9,9 +9,9 @@ from rollcall.operators.joins import union_all
 from rollcall.sources.scratch import materialize
 
 _STRING = r"""(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+')"""
-# Each pattern goes on where its last match ended and steps over whole strings, so it never starts inside one.
-_NEXT_STRING_VALUE = rf"""\G(?<kept>(?:[^"']++|{_STRING}\s*+:)*+){_STRING}"""
-_NEXT_NUMBER = rf"""\G(?<kept>(?:[^"'0-9-]++|{_STRING})*+)[0-9-][0-9.eE+-]*+"""
+# The next string or number that is not a member name. Group 1 is the text up to it, from where the last match ended;
+# group 2 is the one character before it if it is a number.
+_NEXT_VALUE = rf"""(?s)\G((?:[^"'0-9-]++|{_STRING}\s*+:)*+)(?:{_STRING}|(?<=(.))[0-9.eE+-]++)"""
 
 _SHAPE_COLUMNS = ("shape_id", "record_count", "first_seen", "last_seen")
 
@@ -53,8 +53,8 @@ def json_members(records: DataFrame) -> DataFrame:
 
 
 def shape_of(text: Column) -> Column:
-    """The same JSON text with every string value emptied and every number made 0."""
-    return F.regexp_replace(F.regexp_replace(text, _NEXT_STRING_VALUE, '${kept}""'), _NEXT_NUMBER, "${kept}0")
+    """The same JSON text with every string value emptied, and every number turned into a string of one character."""
+    return F.regexp_replace(text, _NEXT_VALUE, '$1"$2"')
 
 
 def _members_of(objects: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def _members_of(objects: DataFrame) -> DataFrame:
     json_type = (
         F.when(value.isNull(), "null")
         .when(value == "", "string")
-        .when(value == "0", "number")
+        .when(F.length(value) == 1, "number")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .otherwise("boolean")

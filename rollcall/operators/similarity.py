@@ -14,8 +14,9 @@ from rollcall.operators.joins import union_all
 from rollcall.sources.scratch import materialize
 
 MAX_EDITS = 2
-# A signature that more names than this share is refined instead of used.
-CROWD = 32
+# Refining costs each name a number of signatures that grows with the square of the pieces. So a signature is refined
+# when more names share it than this factor times that square, and compared as it is otherwise.
+CROWD_FACTOR = 32
 
 # By how much a name can be longer than its partner, and how far the text between the two edits has then moved.
 _ALIGNMENTS = ((0, 0), (0, -1), (0, 1), (1, 0), (1, 1), (2, 1))
@@ -31,7 +32,7 @@ def close_names(names: DataFrame, block: Sequence[str]) -> DataFrame:
         sought = _signatures(names, block, pieces, _ALIGNMENTS)
         # With pieces of one letter, names that share a signature are true pairs and no crowd.
         sharing = own.where(F.length("name") > pieces).groupBy("signature").count()
-        crowded = materialize(sharing.where(F.col("count") > CROWD).select("signature"))
+        crowded = materialize(sharing.where(F.col("count") > CROWD_FACTOR * pieces**2).select("signature"))
         if crowded.isEmpty():
             return union_all([*found, _compare(own, sought, block)]).distinct()
         found.append(_compare(*(side.join(crowded, "signature", "left_anti") for side in (own, sought)), block))
@@ -63,9 +64,11 @@ def _signatures(names: DataFrame, block: Sequence[str], pieces: int, alignments:
 
 
 def _compare(own: DataFrame, sought: DataFrame, block: Sequence[str]) -> DataFrame:
+    # Spark's size estimate misses how much the signatures multiply the names, so it must not pick a broadcast by it.
     return (
-        own.join(sought.withColumnRenamed("name", "other"), ["signature", *block])
-        .where(F.col("name") != F.col("other"))
+        own.hint("merge")
+        .join(sought.withColumnRenamed("name", "other"), ["signature", *block])
+        .where((F.col("name") < F.col("other")) | (F.length("name") < F.length("other")))
         .select(
             *block,
             F.least("name", "other").alias("name_a"),

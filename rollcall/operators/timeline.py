@@ -5,7 +5,7 @@ runs the window within segments, and completes it with one summary row per segme
 they only balance the work: the result is the same wherever they fall.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,7 +16,7 @@ from rollcall.sources.scratch import materialize
 
 MIN_SEGMENT_ROWS = 100_000
 MAX_SEGMENT_ROWS = 2_000_000
-# Segments grow rather than exceed this number, which bounds the cuts and summaries that are broadcast.
+# Segments grow rather than exceed this number. It bounds the sample, and the cuts and summaries that are broadcast.
 MAX_SEGMENTS = 50_000
 _SAMPLES_PER_SEGMENT = 16
 _SEGMENTS_PER_TASK = 4
@@ -73,10 +73,11 @@ class Timeline:
     order: Sequence[str]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    has_hot_copies: bool = False
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None) -> "Timeline":
-        """Find the cuts. This samples the rows and, without a ``total``, counts them, so they should be cheap to scan."""
+        """Find the cuts. The rows are sampled and, without a ``total``, counted, so they should be cheap to scan."""
         total = rows.count() if total is None else total
         segment_rows = _segment_rows(total, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         if total <= segment_rows:
@@ -87,39 +88,52 @@ class Timeline:
             rows.select(*keys, *order)
             .sample(step / segment_rows, seed=0)
             .groupBy(F.xxhash64(*keys).alias("_key_hash"))
-            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("sample"))
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("sample"))
             .where(F.array_size("sample") > step)
             .select("_key_hash", F.transform(places, lambda place: F.get("sample", place)).alias("_cuts"))
         )
-        most_cuts = cuts.agg(F.max(F.array_size("_cuts"))).first()[0]
-        return cls(keys, order, cuts, most_cuts) if most_cuts else cls(keys, order)
+        count = F.array_size("_cuts")
+        most_cuts, cuts_coincide = cuts.agg(F.max(count), F.max(F.array_size(F.array_distinct("_cuts")) < count)).first()
+        return cls(keys, order, cuts, most_cuts, cuts_coincide) if most_cuts else cls(keys, order)
+
+    def fold_copies(self, rows: DataFrame) -> DataFrame:
+        """Add ``copies``, the number of identical input rows for which a row stands.
+
+        No cut can part identical rows, so they are merged if the sample found more of them than fit in a segment.
+        Otherwise that shuffle is saved, and identical rows stay apart with 1 each.
+        """
+        if self.has_hot_copies:
+            return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return rows.withColumn("copies", F.lit(1))
 
     def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan. Rows that tie in the order stay in one segment, so collapse copies first."""
+        """Add one column per scan. If any key is cut, the rows are read twice but still shuffled only once."""
         if self.cuts is None:
-            return rows.withColumns({name: _over(scan, scan.value, self.keys, self.order) for name, scan in scans.items()})
+            return self._scan_within(rows, self.keys, scans)
 
-        rows = self._with_segment(rows)
         segment = [*self.keys, "_segment"]
         far = {f"_far_{name}": scan for name, scan in scans.items()}
         summaries = (
-            rows.where(F.col("_segment").isNotNull())
+            self._with_segment(rows, "inner")
             .groupBy(*segment)
             .agg(*(scan.summarize(scan.value, F.struct(*self.order)).alias(name) for name, scan in far.items()))
             .withColumns({name: _over(scan, F.col(name), self.keys, ["_segment"]) for name, scan in far.items()})
         )
-        near = rows.withColumns({name: _over(scan, scan.value, segment, self.order) for name, scan in scans.items()})
+        near = self._scan_within(self._with_segment(rows, "left"), segment, scans)
         return (
             join_on_group(near, F.broadcast(summaries), segment)
             .withColumns({name: scan.combine(F.col(name), F.col(f"_far_{name}")) for name, scan in scans.items()})
             .drop("_segment", *far)
         )
 
-    def _with_segment(self, rows: DataFrame) -> DataFrame:
-        """Add the number of the key's cuts at or before the row, by binary search; null for a key without cuts."""
+    def _scan_within(self, rows: DataFrame, partition: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+        return rows.withColumns({name: _over(scan, scan.value, partition, self.order) for name, scan in scans.items()})
+
+    def _with_segment(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add the number of the key's cuts at or before the row, found by binary search."""
         position = F.struct(*self.order)
-        rows = rows.join(F.broadcast(self.cuts), F.xxhash64(*self.keys) == F.col("_key_hash"), "left")
-        rows = rows.withColumn("_segment", F.when(F.col("_cuts").isNotNull(), 0))
+        rows = rows.join(F.broadcast(self.cuts), F.xxhash64(*self.keys) == F.col("_key_hash"), how)
+        rows = rows.withColumn("_segment", F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = F.col("_segment") + (1 << bit)
             reached = F.get("_cuts", further - 1) <= position

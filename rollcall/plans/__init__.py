@@ -4,4 +4,5 @@ Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. A job
 ``target``, the folder to keep them in; without one it takes a new folder under ``spark.checkpoint.dir``.
 
 A module named ``*_sql`` states the results of the module beside it in plain DuckDB SQL, for the tests to compare with.
+A statement has its job's name; with ``_FIXED_PART`` added, it leaves out the columns that more than one value may fill.
 """

@@ -23,7 +23,7 @@ _COUNTING_FLOWS = {
 }
 
 
-def stored_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _stored_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The input tables in the roles of the nine layer tables."""
     customers = read_table(spark, data_dir, "customer_snapshot")
     return {
@@ -41,7 +41,7 @@ def stored_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def audit_inventory(spark: SparkSession, data_dir: str, min_rows: int = 0) -> DataFrame:
     """Report the size and freshness of all nine tables."""
-    return audits.inventory(stored_layers(spark, data_dir), min_rows=min_rows)
+    return audits.inventory(_stored_layers(spark, data_dir), min_rows=min_rows)
 
 
 def audit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def audit_negative_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the sizes of the layers side by side and tell whether the Gold tables agree."""
-    return audits.reconciliation(stored_layers(spark, data_dir))
+    return audits.reconciliation(_stored_layers(spark, data_dir))
 
 
 def counter_drift_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from rollcall.model import DEMOGRAPHICS, EVENT_ORDER, GEOGRAPHY, RECORD_ORDER, S
 from rollcall.operators.changes import accept_updates, count_by, merge_counts, net_changes, sign_updates, upsert_later
 from rollcall.operators.joins import join_on_group
 from rollcall.operators.latest import latest_per_key
-from rollcall.operators.records import flat_profiles
+from rollcall.operators.records import flatten_records
 from rollcall.operators.views import with_age_group, with_quality
 from rollcall.plans.common import events, replayed_events, stored
 from rollcall.sources.replay import deliver_in_order
@@ -23,7 +23,7 @@ _DEMOGRAPHIC_FIELDS = ("gender", "age", "nationality")
 
 def demographic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count current customers by gender, age group and nationality straight from the raw records, in one run."""
-    profiles = flat_profiles(read_table(spark, data_dir, "topic_records"), [*USER_KEY, *_DEMOGRAPHIC_FIELDS])
+    profiles = flatten_records(read_table(spark, data_dir, "topic_records"), [*USER_KEY, *_DEMOGRAPHIC_FIELDS])
     return count_by(with_age_group(latest_per_key(profiles, USER_KEY, RECORD_ORDER)), DEMOGRAPHICS)
 
 

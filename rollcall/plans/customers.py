@@ -3,19 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.model import ARRIVAL_ORDER, USER_KEY
+from rollcall.model import EVENT_COLUMNS, EVENT_ORDER, USER_KEY
+from rollcall.operators.joins import union_all
 from rollcall.operators.latest import latest_per_key
 from rollcall.operators.records import clean_events
-from rollcall.operators.views import customer_view, latency_view, quality_view
+from rollcall.operators.views import customer_view, latency_view, quality_view, with_age_group
 from rollcall.plans.common import current_events, events, stored
 from rollcall.sources.scratch import materialize, new_folder
 from rollcall.sources.store import Draft, TableStore
 from rollcall.sources.tables import read_table, stream_table
 from rollcall.streaming.activity import NewCustomerFlow
 from rollcall.streaming.customers import CustomerFlow
+from rollcall.streaming.runner import drain
+from rollcall.streaming.sinks import AppendTable
 
-# On equal record times an appended event beats the history, whatever the two clocks said.
-_APPENDED_LAST = ("injection_timestamp", "from_topic", *ARRIVAL_ORDER)
+
+def winning_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the record behind each customer's current profile, so that a Gold row can be traced back to Bronze."""
+    return current_events(spark, data_dir).select(*USER_KEY, *EVENT_ORDER)
+
+
+def age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each customer's age beside the age group in which it is counted."""
+    return with_age_group(current_events(spark, data_dir)).select(*USER_KEY, "age", "age_group")
 
 
 def current_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -38,15 +48,18 @@ def refreshed_customers(spark: SparkSession, data_dir: str, target: str | None =
 
     The job's Silver is the history, which stays where it is, plus its own table of appended events.
     """
-    store = TableStore(spark, target or new_folder(spark, "refreshed"))
-    if "customers" not in store.snapshot():
-        with store.commit() as draft:
+    root = target or new_folder(spark, "refreshed")
+    views = TableStore(spark, f"{root}/views")
+    if "customers" not in views.snapshot():
+        with views.commit() as draft:
             _refresh_views(events(spark, data_dir).withColumn("from_topic", F.lit(False)), draft)
-    with store.commit() as draft:
-        appended = draft.append("silver", clean_events(read_table(spark, data_dir, "topic_records")))
-        # An event that has lost once cannot win later, so the stored winners stand in for all earlier Silver rows.
-        contenders = draft.read("customers").drop("full_name").unionByName(appended.withColumn("from_topic", F.lit(True)))
-        _refresh_views(contenders, draft)
+
+    silver = AppendTable(spark, f"{root}/silver", EVENT_COLUMNS)
+    drain(silver.start(clean_events(stream_table(spark, data_dir, "topic_records"))))
+    with views.commit() as draft:
+        # An event that has lost once cannot win later, so the stored winners stand in for the whole history.
+        _refresh_views(union_all([draft.read("customers"), silver.read().withColumn("from_topic", F.lit(True))]), draft)
+
     scores = draft.read("quality").select("user_id", "profile_completeness_score")
     return draft.read("customers").join(scores, "user_id").select(
         "user_id", "full_name", "email", "country", "city", "age", "profile_completeness_score", "injection_timestamp",
@@ -55,7 +68,10 @@ def refreshed_customers(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def _refresh_views(contenders: DataFrame, draft: Draft) -> None:
-    current = latest_per_key(contenders, USER_KEY, _APPENDED_LAST)
+    """On equal record times an appended event beats the history, and its own batch's clock plays no part."""
+    contenders = contenders.withColumn("history_clock", F.when(~F.col("from_topic"), F.col("processing_timestamp")))
+    order = ("injection_timestamp", "from_topic", "history_clock", "record_partition", "record_offset")
+    current = latest_per_key(contenders, USER_KEY, order)
     customers = draft.replace("customers", customer_view(current, "from_topic", "record_partition", "record_offset"))
     draft.replace("quality", quality_view(customers))
 

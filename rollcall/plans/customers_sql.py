@@ -11,6 +11,12 @@ from rollcall.plans.common_sql import (
     SCORE,
 )
 
+WINNING_EVENTS = f"""
+SELECT user_id, injection_timestamp, processing_timestamp, record_partition, record_offset FROM {CURRENT_EVENTS}
+"""
+
+AGE_GROUPS = f"SELECT user_id, age, age_group FROM {CURRENT_EVENTS}"
+
 CURRENT_CUSTOMERS = f"SELECT {CUSTOMER_VIEW_COLUMNS} FROM {CURRENT_EVENTS}"
 
 PROFILE_QUALITY = f"""

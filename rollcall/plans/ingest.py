@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.payload import fields_behind
 from rollcall.model import EVENT_COLUMNS, PROFILE_COLUMNS, PROFILE_TOPIC, RECORD_COLUMNS, RECORD_ORDER, USER_KEY, Field
 from rollcall.operators.latest import latest_per_key
-from rollcall.operators.records import clean_events, encode_profiles, flat_profiles, rejections, valid_records, with_fields
+from rollcall.operators.records import clean_events, encode_profiles, flatten_records, rejections, valid_records, with_fields
 from rollcall.operators.responses import run_totals, to_records, with_payload
 from rollcall.plans.common import saved_topic, stored
 from rollcall.sources.scratch import new_folder
@@ -26,6 +26,12 @@ UNDECLARED_FIELDS = {
 }
 
 
+def envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview what publishing would send: the first result of every good service response, as JSON text."""
+    checked = with_payload(read_table(spark, data_dir, "api_responses"))
+    return checked.where("is_good").select("response_id", "run_id", "requested_at", "payload")
+
+
 def publish_responses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the first profile of every good service response, unmodified, and return what the topic then holds."""
     root = target or new_folder(spark, "published")
@@ -61,6 +67,16 @@ def raw_landing(spark: SparkSession, data_dir: str, target: str | None = None, s
     return bronze.read()
 
 
+def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the raw records that cleaning keeps: the customer, time and position of each."""
+    return valid_records(read_table(spark, data_dir, "topic_records"))
+
+
+def flat_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview what cleaning makes of the raw records, without stamping or storing anything."""
+    return flatten_records(read_table(spark, data_dir, "topic_records"))
+
+
 def stream_clean_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Parse, validate, flatten and stamp the raw records, and append them to Silver."""
     silver = AppendTable(spark, target or new_folder(spark, "silver"), EVENT_COLUMNS)
@@ -83,7 +99,7 @@ def rejected_records(spark: SparkSession, data_dir: str, target: str | None = No
 def backfill_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recover flat profiles straight from saved responses, for when the topic no longer holds them."""
     records = to_records(with_payload(read_table(spark, data_dir, "api_responses")), PROFILE_TOPIC)
-    profiles = flat_profiles(records).selectExpr("record_offset AS response_id", *PROFILE_COLUMNS, "injection_timestamp")
+    profiles = flatten_records(records).selectExpr("record_offset AS response_id", *PROFILE_COLUMNS, "injection_timestamp")
     return stored(profiles, "backfilled_profiles", target)
 
 

@@ -1,4 +1,4 @@
-"""The results of the ingest jobs in DuckDB SQL. A ``*_FIXED_PART`` leaves out the columns that may differ from run to run."""
+"""The results of the ingest jobs in DuckDB SQL."""
 
 from rollcall.plans.common_sql import (
     CLEANED_RECORDS,
@@ -9,6 +9,8 @@ from rollcall.plans.common_sql import (
     integer_at,
 )
 
+ENVELOPE_UNWRAP_FIXED_PART = f"SELECT response_id, run_id, requested_at FROM {PARSED_RESPONSES} WHERE is_good"
+
 PUBLISH_RESPONSES_FIXED_PART = f"""
 SELECT response_id, 'users_created' AS topic, NULL::BLOB AS record_key, doc ->> '$.login.uuid' AS user_id
 FROM {PARSED_RESPONSES} WHERE is_good
@@ -33,7 +35,11 @@ SELECT record_key, record_value, topic, record_partition, record_offset, record_
 FROM topic_records
 """
 
-STREAM_CLEAN_EVENTS_FIXED_PART = f"SELECT * FROM {CLEANED_RECORDS}"
+VALID_EVENTS = f"SELECT user_id, injection_timestamp, record_partition, record_offset FROM {CLEANED_RECORDS}"
+
+FLAT_PROFILES = f"SELECT * FROM {CLEANED_RECORDS}"
+
+STREAM_CLEAN_EVENTS_FIXED_PART = FLAT_PROFILES
 
 STREAM_DEDUP_RECORDS_FIXED_PART = """
 SELECT sha256(record_value) AS value_sha256, record_timestamp, octet_length(record_value)::INT AS value_bytes

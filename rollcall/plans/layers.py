@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.model import DEMOGRAPHICS, GEOGRAPHY, RECORD_COLUMNS
-from rollcall.operators.audits import gate, inventory
 from rollcall.operators.joins import join_on_group
-from rollcall.plans.common import saved_topic, stored
+from rollcall.plans.common import saved_topic
 from rollcall.sources.replay import Replay
 from rollcall.sources.scratch import new_folder
 from rollcall.sources.topics import FolderTopic, Topic
@@ -44,11 +43,10 @@ def quality_gate(spark: SparkSession, data_dir: str, target: str | None = None,
     topic = source or saved_topic(data_dir)
     layers = Layers(spark, target or new_folder(spark, "layers"))
     layers.run(topic)
-    tables = layers.tables()
-    sizes = stored(inventory(tables), "inventory", f"{layers.namespace}/audit")
+    sizes, checks = layers.audit(topic)
     for size in sizes.collect():
         logger.info("%s has %d rows, the latest from %s", size.table_name, size.record_count, size.latest_timestamp)
-    return gate(tables, sizes, topic.read(spark))
+    return checks
 
 
 def restart_all_layers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -71,7 +69,7 @@ def live_freshness_monitor(
     """Start the streams without end, and log each layer's backlog and delay until all have caught up with the topic."""
     topic = saved_topic(data_dir)
     layers = Layers(spark, target or new_folder(spark, "layers"))
-    monitor = FreshnessMonitor(layers, topic, f"{layers.namespace}/freshness")
+    monitor = FreshnessMonitor(layers, topic)
     with runner.running(layers.start(topic, interval)) as queries:
         while not monitor.measure().where("backlog_rows > 0").isEmpty():
             runner.wait(queries, seconds=1)

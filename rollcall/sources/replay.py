@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from rollcall.model import schema_of
 from rollcall.sources.files import SharedPath
 from rollcall.sources.store import TableStore
-from rollcall.sources.tables import stream_files
+from rollcall.sources.tables import batch_bytes, stream_files
 
 REPLAY_BATCHES = 3
 
@@ -27,21 +28,22 @@ class Replay:
     def of(
         cls, spark: SparkSession, path: str, columns: Sequence[str], workspace: str, batches: int = REPLAY_BATCHES
     ) -> "Replay":
-        """Plan about ``batches`` batches over these columns of a Parquet table.
+        """Plan about ``batches`` batches over these columns of a Parquet table, or more if they would be too large.
 
         A batch is made of whole files. A folder of several is read in place; a table that is one single file is first
         split, once, into ``workspace``.
         """
         schema = schema_of(columns)
-        table = spark.read.schema(schema).parquet(path)
+        reader = spark.read.schema(schema)
         if SharedPath(spark, path).is_file():
             store = TableStore(spark, workspace)
             if "split" not in store.snapshot():
+                table = reader.parquet(path)
                 with store.commit() as draft:
                     draft.replace("split", table, rows_per_file=math.ceil(table.count() / batches))
-            snapshot = store.snapshot()
-            table, (path,) = snapshot.read("split"), snapshot.folders("split")
-        return cls(path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))
+            (path,) = store.snapshot().folders("split")
+        batches = max(batches, math.ceil(SharedPath(spark, path).size() / batch_bytes(spark)))
+        return cls(path, schema, max(1, math.ceil(len(reader.parquet(path).inputFiles()) / batches)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_files(spark, self.path, self.schema, self.files_per_batch)
@@ -50,17 +52,16 @@ class Replay:
 def deliver_in_order(table: DataFrame, time: str, inbox: str, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
     """Copy a table into ``inbox`` one stretch of the non-null ``time`` after another, yielding the inbox as a stream.
 
-    The stream has no batch limit. Drained after each delivery, it sees no row before one with an earlier time,
-    however the table's files were arranged.
+    The stream has no batch limit. Drained at each yield, it sees no row before one with an earlier time, however the
+    table's files were arranged. A second call for the same table goes on with the first unfinished stretch.
     """
-    shares = [number / batches for number in range(1, batches)]
-    limits = table.agg(F.percentile_approx(F.unix_micros(time), shares, accuracy=100)).first()[0] if shares else None
-    limits = sorted(set(limits or []))
-    for after, until in zip([None, *limits], [*limits, None]):
-        stretch = table
-        if after is not None:
-            stretch = stretch.where(F.col(time) > F.timestamp_micros(F.lit(after)))
-        if until is not None:
-            stretch = stretch.where(F.col(time) <= F.timestamp_micros(F.lit(until)))
-        stretch.write.mode("append").parquet(inbox)
-        yield table.sparkSession.readStream.schema(table.schema).parquet(inbox)
+    spark = table.sparkSession
+    first, last = table.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).fillna(0).first()
+    limits = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // batches)) for n in range(batches + 1)]
+    for number, (start, end) in enumerate(pairwise(limits), 1):
+        folder = f"{inbox}/{number}"
+        is_due = not SharedPath(spark, f"{folder}/_SUCCESS").exists()
+        if is_due:
+            table.where((F.col(time) >= start) & (F.col(time) < end)).write.mode("append").parquet(folder)
+        if is_due or number == batches:
+            yield spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)

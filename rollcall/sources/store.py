@@ -5,6 +5,7 @@ lists the folders that make up each table. Until that file exists, readers see t
 """
 
 import json
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -22,8 +23,10 @@ from rollcall.sources.files import SharedPath
 MAX_FOLDERS = 8
 # Below this size, shuffling a whole table costs less than the extra steps that would avoid it.
 SMALL_TABLE_BYTES = 64 << 20
-# A reader may lag this many commits behind the writer before its files are removed.
-KEPT_COMMITS = 5
+# A query that is reading a table has this long to finish once the table is replaced.
+GRACE_SECONDS = 3_600
+# Commit files are read only for a moment, so just the newest few are kept.
+_KEPT_COMMITS = 10
 
 
 class _Table(NamedTuple):
@@ -72,9 +75,9 @@ class Snapshot:
 class Draft(Snapshot):
     """A commit in the making. It reads its own writes, and each write returns the rows that it stored."""
 
-    def __init__(self, base: Snapshot, made: set[str]):
+    def __init__(self, base: Snapshot):
         super().__init__(base._spark, base._root, base.version + 1, dict(base._tables), dict(base.notes))
-        self._made = made
+        self.written: list[str] = []
 
     def create(self, name: str, schema: StructType) -> None:
         """Start an empty table, unless the table exists."""
@@ -110,22 +113,26 @@ class Draft(Snapshot):
         return json.dumps({"notes": self.notes, "tables": {name: t._asdict() for name, t in self._tables.items()}})
 
     def _write(self, name: str, rows: DataFrame, keys: Sequence[str], rows_per_file: int = 0) -> _Table:
-        folder = f"{name}/{self.version:08d}-{uuid4().hex}"
+        folder = f"tables/{name}/{self.version:08d}-{uuid4().hex}"
         path = f"{self._root}/{folder}"
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        self._made.add(path)
+        self.written.append(path)
         return _Table(rows.schema.jsonValue(), keys, {folder: SharedPath(self._spark, path).size()})
 
 
 class TableStore:
-    """A folder of tables with one writer and any number of readers."""
+    """A folder of tables with one writer and any number of readers.
+
+    A writer removes only what it has written itself. ``leftovers`` names what earlier runs have left behind.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = str(root)
         self._commits = SharedPath(spark, f"{root}/commits")
-        self._made: set[str] = set()
-        self._in_use: list[set[str]] = []
+        self._own_commits: list[SharedPath] = []
+        self._own_folders: dict[str, float | None] = {}
+        """Each folder that this object wrote, with the time since which no table has needed it."""
 
     def snapshot(self) -> Snapshot:
         """The tables as of the newest commit."""
@@ -148,22 +155,32 @@ class TableStore:
     @contextmanager
     def commit(self) -> Iterator[Draft]:
         """Collect writes and make them visible together. If the block raises, nothing changes."""
-        draft = Draft(self.snapshot(), self._made)
+        draft = Draft(self.snapshot())
         yield draft
         commit_file = self._commit_file(draft.version)
         commit_file.publish_text(draft.to_json())
-        self._made.add(str(commit_file))
-        self._in_use = [*self._in_use, {str(commit_file), *draft.folders()}][-KEPT_COMMITS:]
-        self._remove_superseded()
+        self._own_commits.append(commit_file)
+        self._own_folders.update(dict.fromkeys(draft.written))
+        self._remove_superseded(set(draft.folders()))
+
+    def leftovers(self) -> list[str]:
+        """The data folders that the newest commit does not use. They can be deleted while no job has the store open."""
+        tables = SharedPath(self._spark, f"{self._root}/tables")
+        found = (f"{self._root}/tables/{name}/{folder}" for name in tables.names() for folder in (tables / name).names())
+        return sorted(set(found) - set(self.snapshot().folders()))
 
     def _commit_file(self, version: int) -> SharedPath:
         return self._commits / f"{version:08d}.json"
 
-    def _remove_superseded(self) -> None:
-        """Remove what this object wrote itself and no recent commit needs. What earlier runs wrote is left alone."""
-        for path in self._made.difference(*self._in_use):
-            SharedPath(self._spark, path).remove()
-            self._made.remove(path)
+    def _remove_superseded(self, in_use: set[str]) -> None:
+        while len(self._own_commits) > _KEPT_COMMITS:
+            self._own_commits.pop(0).remove()
+        now = time.monotonic()
+        for folder in self._own_folders.keys() - in_use:
+            self._own_folders[folder] = unused_since = self._own_folders[folder] or now
+            if now - unused_since >= GRACE_SECONDS:
+                SharedPath(self._spark, folder).remove()
+                del self._own_folders[folder]
 
 
 def _last_written(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

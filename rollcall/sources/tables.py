@@ -9,6 +9,11 @@ from rollcall.sources.files import SharedPath
 BATCH_BYTES_PER_CORE = 1 << 30
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that one batch should hold on this cluster."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -30,7 +35,7 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     if SharedPath(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         folder, slash, name = path.rpartition("/")

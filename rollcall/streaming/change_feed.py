@@ -38,7 +38,8 @@ class ChangeFeedFlow(LatestRowFlow):
         fresh = batch.withColumn("_is_fresh", F.lit(True))
         timeline = Timeline.fit(fresh, self.keys, _STORED_THEN_ARRIVED, row_count)
         arrivals = timeline.annotate(
-            union_all([fresh.distinct(), stored]), incumbent=max_before(as_candidate(self.order, self.columns))
+            union_all([timeline.fold_copies(fresh), stored]),
+            incumbent=max_before(as_candidate(self.order, self.columns)),
         )
         moves = group_moves(arrivals.where("_is_fresh"), self.order, self.columns, "incumbent")
         signed = sign_updates(moves, self.columns, keep=[*ARRIVAL_ORDER, *self.keys])

@@ -17,11 +17,12 @@ from rollcall.streaming.sinks import AggregateTable
 class FreshnessMonitor:
     """Compares what each layer has taken in with what the topic holds for it.
 
-    The monitor keeps a running tally of the topic, Bronze and Silver under ``root``, so a reading scans only what has
+    The monitor keeps a running tally of the topic, Bronze and Silver in the namespace, so a reading scans only what has
     arrived since the last one. It needs nothing from the running queries and may live in another application.
     """
 
-    def __init__(self, layers: Layers, topic: Topic, root: str):
+    def __init__(self, layers: Layers, topic: Topic):
+        root = f"{layers.namespace}/freshness"
         self._layers = layers
         self._topic = topic
         self._tally = AggregateTable(layers.spark, f"{root}/tally", ["kind"])

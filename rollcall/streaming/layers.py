@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.model import CUSTOMER_COLUMNS, DEMOGRAPHICS, EVENT_COLUMNS, GEOGRAPHY, RECORD_COLUMNS, RECORD_ORDER
+from rollcall.operators.audits import gate, inventory
 from rollcall.operators.records import clean_events
 from rollcall.operators.views import latency_view, quality_view, with_age_group
 from rollcall.sources.files import SharedPath
+from rollcall.sources.store import TableStore
 from rollcall.sources.topics import Topic
 from rollcall.streaming import runner
 from rollcall.streaming.counters import CounterFlow
@@ -83,6 +85,13 @@ class Layers:
             "gold_geography": self.geography.counters(),
         }
 
+    def audit(self, topic: Topic) -> tuple[DataFrame, DataFrame]:
+        """Measure the drained tables against the topic. Store and return their inventory and the verdict on each check."""
+        tables = self.tables()
+        with TableStore(self.spark, f"{self.namespace}/audit").commit() as draft:
+            sizes = draft.replace("inventory", inventory(tables))
+            return sizes, draft.replace("checks", gate(tables, sizes, topic.read(self.spark)))
+
     def register_views(self) -> None:
         """Make the nine tables, as they are now, available to ``spark.sql`` under their names."""
         for name, table in self.tables().items():

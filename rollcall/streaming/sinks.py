@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.model import schema_of
-from rollcall.sources.files import SharedPath
 from rollcall.sources.store import TableStore
 from rollcall.sources.tables import stream_files
 from rollcall.streaming import runner
@@ -25,9 +24,6 @@ class AppendTable:
         writer = stream.select(*self._columns).writeStream.format("parquet").option("path", self._data)
         return runner.start(writer, self._root, interval)
 
-    def exists(self) -> bool:
-        return SharedPath(self._spark, self._data).exists()
-
     def read(self) -> DataFrame:
         return self._spark.read.schema(schema_of(self._columns)).parquet(self._data)
 

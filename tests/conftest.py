@@ -4,6 +4,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rollcall.model import INPUT_TABLES
+from rollcall.operators import timeline
+from rollcall.sources import store, tables
+from tests.odd_tables import write_odd_tables
+from tests.support import deliver
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,3 +34,29 @@ def spark(tmp_path_factory):
 def sample_dir():
     """The folder of the medium-sized sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """A folder of small, dirty input tables."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A folder of input tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_TABLES:
+        deliver(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Lower the size limits, so that a few rows take the paths meant for many: one file per batch, hot keys cut."""
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(store, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(timeline, "MIN_SEGMENT_ROWS", 20)
+    monkeypatch.setattr(timeline, "MAX_SEGMENT_ROWS", 20)

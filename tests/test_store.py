@@ -1,0 +1,100 @@
+"""Stored tables: commits, upserts, tidying up, and where scratch data goes."""
+
+import random
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import functions as F
+
+from rollcall.operators import joins
+from rollcall.operators.joins import KeyFilter
+from rollcall.sources import store as store_module
+from rollcall.sources.scratch import materialize, shared_folder
+from rollcall.sources.store import TableStore
+from tests.support import final_plan, tuples_of
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return TableStore(spark, tmp_path)
+
+
+def test_a_failed_commit_leaves_all_tables_as_they_were(spark, store):
+    store.replace("a", spark.range(1))
+    with pytest.raises(Exception, match="disk full"), store.commit() as draft:
+        draft.replace("a", spark.range(5))
+        draft.replace("b", spark.range(1).select(F.raise_error("disk full").cast("int")))
+    assert store.read("a").count() == 1
+    assert "b" not in store.snapshot()
+
+
+def test_a_table_can_be_replaced_by_a_query_over_itself(spark, store):
+    store.replace("a", spark.range(3))
+    store.replace("a", store.read("a").select((F.col("id") + 10).alias("id")))
+    assert tuples_of(store.read("a")).keys() == {(10,), (11,), (12,)}
+
+
+def test_a_second_writer_of_the_same_version_is_refused(spark, store, tmp_path):
+    with pytest.raises(FileExistsError), store.commit() as draft:
+        draft.replace("a", spark.range(1))
+        TableStore(spark, tmp_path).replace("a", spark.range(2))
+    assert store.read("a").count() == 2
+
+
+def test_upserts_equal_a_dictionary_and_stay_in_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    dice, expected = random.Random(0), {}
+    for step in range(9):
+        start = dice.randrange(20)
+        expected |= dict.fromkeys(range(start, start + 5), step)
+        with store.commit() as draft:
+            draft.upsert("a", spark.range(start, start + 5, numPartitions=1).withColumn("step", F.lit(step)), ["id"])
+        assert len(store.snapshot().folders()) <= 3
+        assert tuples_of(store.read("a")) == dict.fromkeys(expected.items(), 1)
+
+
+def test_small_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "SMALL_TABLE_BYTES", 50_000)
+    store.replace("a", spark.range(100_000).withColumn("step", F.lit(0)))
+    (large,) = store.snapshot().folders()
+    for step in (1, 2, 3):
+        with store.commit() as draft:
+            draft.upsert("a", spark.range(step, 4, numPartitions=1).withColumn("step", F.lit(step)), ["id"])
+    assert store.snapshot().folders()[0] == large
+    assert store.read("a").agg(F.count("*"), F.sum("step")).first() == (100_000, 6)
+    assert "BroadcastHashJoin" in final_plan(store.read("a").where("step >= 0"))
+
+
+def test_a_key_filter_broadcasts_only_a_counted_few(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+    table = spark.range(100)
+    assert KeyFilter(spark.range(3), ["id"], 3).narrow(table).count() == 3
+    assert KeyFilter(spark.range(4), ["id"], 4).narrow(table) is table
+
+
+def test_a_writer_removes_only_its_own_superseded_folders(spark, tmp_path, monkeypatch):
+    TableStore(spark, tmp_path).replace("a", spark.range(1))
+    store = TableStore(spark, tmp_path)
+    (earlier_run,) = store.snapshot().folders()
+    replaced = store.replace("a", spark.range(2))
+    store.replace("a", spark.range(3))
+    assert replaced.count() == 2
+
+    monkeypatch.setattr(store_module, "GRACE_SECONDS", 0)
+    store.replace("a", spark.range(4))
+    assert store.leftovers() == [earlier_run]
+    assert store.read("a").count() == 4
+
+
+def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
+    assert all(file.startswith(folder) for file in materialize(spark.range(3)).inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

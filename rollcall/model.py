@@ -12,6 +12,8 @@ EVENT_ORDER = ("injection_timestamp", "processing_timestamp", "record_partition"
 RECORD_ORDER = ("injection_timestamp", "record_partition", "record_offset")
 # The order in which events became known.
 ARRIVAL_ORDER = ("processing_timestamp", "record_partition", "record_offset")
+# Silver rows that are equal in these columns are copies of one event.
+EVENT_ID = ("record_partition", "record_offset", "processing_timestamp")
 
 DEMOGRAPHICS = ("gender", "age_group", "nationality")
 GEOGRAPHY = ("country", "state", "city")
@@ -107,6 +109,8 @@ COLUMN_TYPES = {
     "injection_timestamp": "timestamp",
     "processing_timestamp": "timestamp",
     "customer_count": "bigint",
+    "delta": "bigint",
+    "profile_completeness_score": "int",
 }
 
 

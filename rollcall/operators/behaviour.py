@@ -97,10 +97,9 @@ def anomaly_scores(events: DataFrame, threshold: float = 4.0) -> DataFrame:
         for (name, rate), (mean, deviation) in zip(rates.items(), usual)
     }
     score = F.sqrt(sum(value * value for value in excess.values()))
-    longest = F.greatest(*(F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items()))
-    return customers.withColumns(
-        {"anomaly_score": score, "main_reason": F.when(score > 0, longest["name"]), "is_anomalous": score >= threshold}
-    )
+    sides = (F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items())
+    reason = F.when(score > 0, F.greatest(*sides)["name"])
+    return customers.withColumns({"anomaly_score": score, "main_reason": reason, "is_anomalous": score >= threshold})
 
 
 def _changed_fields(fields: Sequence[str]) -> Column:

@@ -42,7 +42,8 @@ def _is_later_than(stored: Column, order: Sequence[str]) -> Column:
 def sign_updates(updates: DataFrame, dimensions: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """For each update, ``delta`` 1 in its group and, unless its ``before`` is null, ``delta`` -1 in the old group."""
     entered = F.struct(F.lit(1).cast("bigint").alias("delta"), *dimensions)
-    left = F.struct(F.lit(-1).cast("bigint").alias("delta"), *(F.col("before")[name].alias(name) for name in dimensions))
+    old_group = (F.col("before")[name].alias(name) for name in dimensions)
+    left = F.struct(F.lit(-1).cast("bigint").alias("delta"), *old_group)
     changes = F.when(F.col("before").isNull(), F.array(entered)).otherwise(F.array(left, entered))
     return updates.select(*keep, F.inline(changes))
 

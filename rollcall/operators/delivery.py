@@ -1,46 +1,30 @@
 """What went wrong on the way into Bronze and Silver: gaps, repeats, late arrivals and ties."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.clock import whole_seconds_between
-from rollcall.model import ARRIVAL_ORDER, COORDINATES, EVENT_ORDER, PROFILE_COLUMNS, USER_KEY
-from rollcall.operators.joins import join_on_group
-from rollcall.operators.timeline import Timeline, max_before, previous
+from rollcall.model import ARRIVAL_ORDER, EVENT_ID, EVENT_ORDER, PROFILE_COLUMNS, USER_KEY
+from rollcall.operators.joins import KeyFilter, join_on_group
+from rollcall.operators.latest import first_per_key
+from rollcall.operators.timeline import Timeline, max_before
 from rollcall.sources.scratch import materialize
 
 _WORD_BITS = 64
+_REPEAT_KINDS = ("reprocessed", "unchanged", "changed")
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
-    """Per topic partition: its range of offsets, its repeated rows, and the runs of offsets that are missing.
-
-    Offsets are first packed into bit masks of 64, so only about one row in 64 is shuffled and sorted.
-    """
-    bit = F.col("record_offset").bitwiseAND(_WORD_BITS - 1)
-    from_lowest = F.reverse(F.bin("mask"))
-    words = materialize(
-        records.select("record_partition", (F.col("record_offset") - bit).alias("start"), bit.cast("int").alias("bit"))
-        .groupBy("record_partition", "start")
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"), F.count("*").alias("row_count"))
-        .select(
-            "record_partition",
-            "row_count",
-            F.bit_count("mask").alias("present"),
-            (F.col("start") + F.instr(from_lowest, "1") - 1).alias("first_offset"),
-            (F.col("start") + F.length(from_lowest) - 1).alias("last_offset"),
-            F.transform(F.regexp_extract_all(from_lowest, F.lit("1(0+)")), F.length).alias("gaps"),
-        )
-    )
+    """Per topic partition: its range of offsets, its repeated rows, and the runs of offsets that are missing."""
+    stretches = materialize(_offset_stretches(records))
     gap_before = F.col("first_offset") - F.col("before.last_offset") - 1
+    gaps = F.filter(F.array_append(F.col("gaps").cast("array<bigint>"), gap_before), lambda gap: gap > 0)
     return (
-        Timeline.fit(words, ["record_partition"], ["first_offset"])
-        .annotate(words, before=previous("last_offset"))
-        .withColumn("gaps", F.filter(F.array_append(F.col("gaps").cast("array<bigint>"), gap_before), lambda gap: gap > 0))
+        Timeline.fit(stretches, ["record_partition"], ["first_offset"])
+        .with_previous(stretches, "last_offset")
+        .withColumn("gaps", gaps)
         .groupBy("record_partition")
         .agg(
             F.min("first_offset").alias("first_offset"),
@@ -54,36 +38,60 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def _offset_stretches(records: DataFrame) -> DataFrame:
+    """For each stretch of 64 offsets that has any: how many are present, the outermost ones, and the gaps between.
+
+    A stretch is packed into one bit mask before the shuffle, so only about one row in 64 is shuffled and later sorted.
+    """
+    bit = F.col("record_offset").bitwiseAND(_WORD_BITS - 1)
+    bits_from_lowest = F.reverse(F.bin("mask"))
+    return (
+        records.select("record_partition", (F.col("record_offset") - bit).alias("start"), bit.cast("int").alias("bit"))
+        .groupBy("record_partition", "start")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"), F.count("*").alias("row_count"))
+        .select(
+            "record_partition",
+            "row_count",
+            F.bit_count("mask").alias("present"),
+            (F.col("start") + F.instr(bits_from_lowest, "1") - 1).alias("first_offset"),
+            (F.col("start") + F.length(bits_from_lowest) - 1).alias("last_offset"),
+            F.transform(F.regexp_extract_all(bits_from_lowest, F.lit("1(0+)")), F.length).alias("gaps"),
+        )
+    )
+
+
 def repeats(events: DataFrame) -> DataFrame:
     """For each customer with several rows: how many are copies, reprocessed records, idle resends and real updates."""
     timeline = Timeline.fit(events, USER_KEY, EVENT_ORDER)
-    rows = timeline.fold_copies(events.select(*USER_KEY, *EVENT_ORDER, _profile_digest().alias("profile")))
+    rows = timeline.fold_copies(events.select(*USER_KEY, *EVENT_ORDER, _profile_fingerprint().alias("profile")))
 
-    def same(*names: str) -> Column:
-        return reduce(operator.and_, (F.col(name) == F.col("before")[name] for name in names))
+    def same(name: str) -> Column:
+        return F.col(name) == F.col("before")[name]
 
+    same_record = same("record_partition") & same("record_offset")
     kind = (
-        F.when(F.col("before").isNull() | same(*ARRIVAL_ORDER), None)
-        .when(same("record_partition", "record_offset"), "reprocessed")
+        F.when(F.col("before").isNull(), "first")
+        .when(same_record & same("processing_timestamp"), "copy")
+        .when(same_record, "reprocessed")
         .when(same("profile"), "unchanged")
         .otherwise("changed")
     )
-    kinds = ("reprocessed", "unchanged", "changed")
+    counts = (F.count_if(F.col("kind") == name).alias(name) for name in _REPEAT_KINDS)
+    copies = F.sum("copies") - F.count_if(F.col("kind") != "copy")
     return (
-        timeline.annotate(rows, before=previous(*ARRIVAL_ORDER, "profile"))
+        timeline.with_previous(rows, *EVENT_ID, "profile")
         .withColumn("kind", kind)
         .groupBy(*USER_KEY)
-        .agg(F.sum("copies").alias("row_count"), *(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
+        .agg(F.sum("copies").alias("row_count"), copies.alias("copies"), *counts)
         .where("row_count > 1")
-        .select(*USER_KEY, "row_count", (F.col("row_count") - 1 - sum(map(F.col, kinds))).alias("copies"), *kinds)
     )
 
 
-def _profile_digest() -> Column:
-    """SHA-256 of the whole profile: 32 bytes to shuffle in place of texts and inline pictures."""
-    # Adding zero turns -0.0 into 0.0, which is the same coordinate.
-    values = ((F.col(name) + 0.0 if name in COORDINATES else F.col(name)).cast("string") for name in PROFILE_COLUMNS)
-    return F.unhex(F.sha2(F.to_json(F.array(*values)), 256))
+def _profile_fingerprint() -> Column:
+    """Two independent 64-bit hashes of the whole profile, to shuffle in place of its texts and inline pictures."""
+    # The hash skips nulls, so it is also told which fields they are in.
+    nulls = F.expr(" + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(PROFILE_COLUMNS)))
+    return F.struct(F.xxhash64(nulls, *PROFILE_COLUMNS), F.xxhash64(*reversed(PROFILE_COLUMNS), nulls))
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:
@@ -92,24 +100,28 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     order = ("processing_timestamp", "injection_timestamp", "record_partition", "record_offset")
     time = F.col("injection_timestamp")
     timeline = Timeline.fit(events, USER_KEY, order)
+    rows = timeline.fold_copies(events.select(*USER_KEY, *order))
+    seconds_behind = whole_seconds_between(time, "newest_known")
     return (
-        timeline.annotate(timeline.fold_copies(events.select(*USER_KEY, *order)), newest_known=max_before(time))
+        timeline.with_scans(rows, newest_known=max_before(time))
         .where(F.col("newest_known").isNotNull() & (time.isNull() | (time < F.col("newest_known"))))
-        .select(
-            "record_partition", "record_offset", "processing_timestamp", "user_id", "injection_timestamp", "newest_known",
-            whole_seconds_between(time, "newest_known").alias("seconds_behind"),
-        )
+        .select(*EVENT_ID, *USER_KEY, time, "newest_known", seconds_behind.alias("seconds_behind"))
         .distinct()
     )
 
 
 def tie_conflicts(events: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """The customers whose newest record time is shared by events that differ in the ``compared`` columns."""
+    """The customers whose newest record time is shared by events that differ in the ``compared`` columns.
+
+    Few customers have a tie at all. They are found first, from keys and times alone, and only their rows are compared.
+    """
     tie = (*USER_KEY, "injection_timestamp")
-    newest = events.groupBy(*USER_KEY).agg(F.max("injection_timestamp").alias("injection_timestamp"))
+    newest_two = first_per_key(events.select(*tie), USER_KEY, [F.desc_nulls_last("injection_timestamp")], 2, "_rank")
+    ties = materialize(newest_two.groupBy(*tie).count().where("count = 2").select(*tie))
+    suspects = KeyFilter(ties, tie, ties.count()).narrow(events.select(*tie, *ARRIVAL_ORDER, *compared))
     arrival = F.struct(*ARRIVAL_ORDER)
     return (
-        join_on_group(events.select(*tie, *ARRIVAL_ORDER, *compared), newest, tie, "left_semi")
+        join_on_group(suspects, ties, tie, "left_semi")
         .distinct()
         .groupBy(*tie, *compared)
         .agg(F.count("*").alias("events"), F.min(arrival).alias("first"), F.max(arrival).alias("winning"))

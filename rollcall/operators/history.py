@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.clock import utc_date, utc_monday
 from rollcall.functions.profile import completeness_score
-from rollcall.model import ARRIVAL_ORDER, EVENT_ORDER, TIMESTAMPS, USER_KEY
+from rollcall.model import ARRIVAL_ORDER, EVENT_ID, EVENT_ORDER, TIMESTAMPS, USER_KEY
 from rollcall.operators.changes import as_candidate, group_moves, net_changes, sign_updates
 from rollcall.operators.latest import latest_per_key
-from rollcall.operators.timeline import Timeline, following, previous, sum_before
+from rollcall.operators.timeline import Timeline, following, sum_before
 from rollcall.sources.scratch import materialize
 
 
@@ -19,25 +19,29 @@ def with_previous_event(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct event with these columns, and with those of the customer's event before it in ``before``."""
     timeline = Timeline.fit(events, USER_KEY, EVENT_ORDER)
     rows = timeline.fold_copies(events.select(*USER_KEY, *EVENT_ORDER, *columns))
-    arrival = F.struct(*ARRIVAL_ORDER)
-    paired = timeline.annotate(rows, before=previous(*columns, arrival.alias("arrival")))
-    return paired.where(~arrival.eqNullSafe(F.col("before.arrival")))
+    event_id = F.struct(*EVENT_ID)
+    paired = timeline.with_previous(rows, *columns, event_id.alias("event_id"))
+    return paired.where(~event_id.eqNullSafe(F.col("before.event_id")))
 
 
 def versions(events: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """One row for each stretch of record time in which a customer's ``tracked`` columns stayed the same."""
+    """One row for each stretch of record time in which a customer's ``tracked`` columns stayed the same.
+
+    Events without a record time are left out. Of several with the same time, the last to arrive counts.
+    """
     time = "injection_timestamp"
     timed = events.where(F.col(time).isNotNull())
     timeline = Timeline.fit(timed, USER_KEY, [time])
     moments = latest_per_key(timed, [*USER_KEY, time], ARRIVAL_ORDER)
     starts = (
-        timeline.annotate(moments, before=previous(*tracked))
+        timeline.with_previous(moments, *tracked)
         .where(~F.struct(*tracked).eqNullSafe(F.col("before")))
         .select(*USER_KEY, time, *tracked)
     )
     if timeline.cuts is not None:
+        # Numbering across cuts reads its input twice.
         starts = materialize(starts)
-    return timeline.annotate(starts, earlier=sum_before(F.lit(1)), after=following(time)).select(
+    return timeline.with_scans(starts, earlier=sum_before(F.lit(1)), after=following(time)).select(
         *USER_KEY,
         (F.coalesce("earlier", F.lit(0)) + 1).alias("version_number"),
         *tracked,
@@ -88,19 +92,17 @@ def daily_counts(events: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 def field_changes(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row for each event and text field in which it differs from the customer's event before it."""
+    before = F.col("before")
     comparisons = (
-        F.struct(F.lit(name).alias("field_name"), F.col("before")[name].alias("old_value"), F.col(name).alias("new_value"))
+        F.struct(F.lit(name).alias("field_name"), before[name].alias("old_value"), F.col(name).alias("new_value"))
         for name in fields
     )
     return (
         with_previous_event(events, fields)
-        .where(F.col("before").isNotNull())
+        .where(before.isNotNull())
         .select(*USER_KEY, *EVENT_ORDER, F.inline(F.array(*comparisons)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-        .select(
-            "record_partition", "record_offset", "processing_timestamp", "field_name", "user_id", "injection_timestamp",
-            "old_value", "new_value",
-        )
+        .select(*EVENT_ID, "field_name", *USER_KEY, "injection_timestamp", "old_value", "new_value")
     )
 
 

@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.clock import leading_date
@@ -39,7 +39,6 @@ def likely_duplicates(customers: DataFrame) -> DataFrame:
 
 def identity_marks(events: DataFrame) -> DataFrame:
     """The distinct emails and identity documents under which each customer has ever appeared."""
-    email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
     marks = F.array(
         F.when(F.col("email") != "", F.struct(F.lit("").alias("kind"), F.col("email").alias("value"))),
         F.when(
@@ -48,13 +47,19 @@ def identity_marks(events: DataFrame) -> DataFrame:
         ),
     )
     return (
-        events.withColumn("email", email)
+        events.withColumn("email", _ascii_lower(F.trim("email")))
         .select("user_id", F.inline(marks))
         .where(F.col("value").isNotNull())
         .distinct()
     )
 
 
+def _ascii_lower(text: Column) -> Column:
+    """Lower only A to Z. For plain ASCII, ``lower`` gives the same as ``translate`` and is much faster."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def person_clusters(events: DataFrame, max_holders: int = 50) -> DataFrame:
     """Each non-empty customer id with the least id, and the number of ids, that chains of shared marks lead to.
 

@@ -27,7 +27,7 @@ def data_split(has_value: Column) -> Column:
 
 
 def estimate_ages(customers: DataFrame) -> DataFrame:
-    """Each customer's ``predicted_age``: the mean ages of their clues, weighted by how much each narrows the age down."""
+    """Each customer's ``predicted_age``: the mean ages of their clues, each weighted by how telling it is."""
     labelled = _label(customers, "age", plausible_age(), _AGE_CLUES)
     train = labelled.where("data_split = 'train'")
     overall_mean, overall_variance = train.agg(
@@ -48,7 +48,7 @@ def estimate_ages(customers: DataFrame) -> DataFrame:
 
 
 def estimate_countries(customers: DataFrame) -> DataFrame:
-    """Each customer's ``predicted_country``: the one for which their clues add up to the greatest odds."""
+    """Each customer's ``predicted_country``: the commonest country of whichever clue is most often right."""
     squares = [
         [F.when(plausible_coordinates(), F.floor(F.col(name) / degrees)) for name in ("latitude", "longitude")]
         for degrees in _SQUARE_DEGREES
@@ -77,8 +77,8 @@ def _label(customers: DataFrame, field: str, has_value: Column, clues: Sequence[
         F.when(F.least(F.lit(True), *map(F.isnotnull, parts)), F.xxhash64(F.lit(number), *parts))
         for number, parts in enumerate(clues)
     )
-    known = F.array_compact(F.array(*hashes))
-    return materialize(customers.select("user_id", field, data_split(has_value).alias("data_split"), known.alias("clues")))
+    known = F.array_compact(F.array(*hashes)).alias("clues")
+    return materialize(customers.select("user_id", field, data_split(has_value).alias("data_split"), known))
 
 
 def _by_clue(labelled: DataFrame) -> DataFrame:

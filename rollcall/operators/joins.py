@@ -36,8 +36,9 @@ class KeyFilter:
     row_count: int
 
     def narrow(self, table: DataFrame) -> DataFrame:
-        """At least the table's rows that have one of the keys: all of them when the keys are too many to broadcast."""
-        if self.row_count > MAX_BROADCAST_KEYS:
+        """At least the table's rows that have one of the keys; all its rows if the keys may not be broadcast."""
+        broadcasts_are_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        if self.row_count > MAX_BROADCAST_KEYS or broadcasts_are_off:
             return table
         wanted = self.rows.select(F.xxhash64(*self.keys).alias("_wanted")).distinct()
         return table.join(F.broadcast(wanted), F.xxhash64(*self.keys) == F.col("_wanted"), "left_semi")

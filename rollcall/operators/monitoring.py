@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.clock import clamped_latency, raw_latency, seconds_between, utc_date
-from rollcall.model import ARRIVAL_ORDER, EVENT_ORDER, SCORED_FIELDS, USER_KEY
+from rollcall.model import EVENT_ID, EVENT_ORDER, SCORED_FIELDS, USER_KEY
 from rollcall.operators.joins import union_all
 from rollcall.operators.records import with_fields
-from rollcall.operators.timeline import Timeline, previous, sum_before
+from rollcall.operators.timeline import Timeline, max_before, sum_before
 from rollcall.sources.scratch import materialize
 
 BASELINE_DAYS = 7
@@ -84,7 +84,7 @@ def completeness_regressions(
 ) -> DataFrame:
     """Each day's null rate per field, and an alert if it exceeds ``factor`` times the rate of the week before."""
     daily = (
-        events.select(*ARRIVAL_ORDER, *(F.col(name).isNull().alias(name) for name in fields))
+        events.select(*EVENT_ID, *(F.col(name).isNull().alias(name) for name in fields))
         .distinct()
         .groupBy(utc_date("processing_timestamp").alias("process_date"))
         .agg(F.count("*").alias("event_count"), *(F.count_if(name).alias(name) for name in fields))
@@ -118,7 +118,9 @@ def completeness_regressions(
 def batch_statistics(events: DataFrame) -> DataFrame:
     """Per cleaning batch: its rows and customers, the customers it added, and the pause before it."""
     batch = "processing_timestamp"
-    sizes = events.groupBy(batch).agg(F.count("*").alias("row_count"), F.count_distinct(*USER_KEY).alias("customer_count"))
+    sizes = events.groupBy(batch).agg(
+        F.count("*").alias("row_count"), F.count_distinct(*USER_KEY).alias("customer_count")
+    )
     debuts = events.groupBy(*USER_KEY).agg(F.min(batch).alias(batch)).select(batch, F.lit(True).alias("is_debut"))
     # All batches form one sequence, which the timeline splits like any other hot key.
     batches = materialize(
@@ -129,10 +131,10 @@ def batch_statistics(events: DataFrame) -> DataFrame:
             F.count("is_debut").alias("new_customers"),
         )
     )
-    pause = seconds_between(F.col("before")[batch], batch)
+    pause = seconds_between("batch_before", batch)
     return (
         Timeline.fit(batches, ["sequence"], [batch])
-        .annotate(batches, before=previous(batch), known_before=sum_before(F.col("new_customers")))
+        .with_scans(batches, batch_before=max_before(F.col(batch)), known_before=sum_before(F.col("new_customers")))
         .select(
             batch, "row_count", "customer_count", "new_customers",
             (F.coalesce("known_before", F.lit(0)) + F.col("new_customers")).alias("known_customers"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.profile import QUALITY_BANDS, broken_rules, is_blank
@@ -31,7 +31,10 @@ def rollup_counts(customers: DataFrame, levels: Sequence[str], level_as: str) ->
     groups = (
         union_all([counts, nobody])
         .rollup(*levels)
-        .agg((len(levels) - F.bit_count(F.grouping_id())).alias("depth"), F.sum("customer_count").alias("customer_count"))
+        .agg(
+            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+            F.sum("customer_count").alias("customer_count"),
+        )
         .where("customer_count > 0 OR depth = 0")
     )
     path = F.array(*levels)
@@ -48,7 +51,7 @@ def rollup_counts(customers: DataFrame, levels: Sequence[str], level_as: str) ->
 
 
 def largest_groups(customers: DataFrame, within: str, members: Sequence[str], limit: int, rank_as: str) -> DataFrame:
-    """The ``limit`` groups of ``members`` with the most customers for each value of ``within``, and their share of it."""
+    """For each value of ``within``: the ``limit`` groups of ``members`` with the most customers, and their shares."""
     counts = count_by(customers, [within, *members])
     totals = counts.groupBy(within).agg(F.sum("customer_count").alias("total"))
     top = first_per_key(counts, [within], [F.desc("customer_count"), *members], limit, rank_as)
@@ -72,11 +75,17 @@ def field_profile(customers: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per field: its nulls, blanks, exact number of distinct values and fill rate, all from one pass."""
     types = dict(customers.dtypes)
     # Adding zero turns -0.0 into 0.0, so that equal numbers have equal texts.
-    texts = [(F.col(name) if types[name] == "string" else F.col(name) + 0).cast("string").alias(name) for name in fields]
-    values = customers.select(texts).unpivot([], list(fields), "field_name", "value").groupBy("field_name", "value").count()
+    as_text = {name: (F.col(name) + 0).cast("string") for name in fields if types[name] != "string"}
+    values = (
+        customers.withColumns(as_text)
+        .unpivot([], list(fields), "field_name", "value")
+        .groupBy("field_name", "value")
+        .count()
+    )
+    # A count of 0 makes sure that each field has its row even without customers.
     no_values = customers.sparkSession.range(1).select(F.explode(F.lit(list(fields))), "id").toDF("field_name", "count")
 
-    def customers_with(condition):
+    def customers_with(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return union_all([values, no_values]).groupBy("field_name").agg(

@@ -59,12 +59,12 @@ def run_totals(responses: DataFrame) -> DataFrame:
 
 
 def outages(responses: DataFrame, min_errors: int = 3) -> DataFrame:
-    """Each streak of at least ``min_errors`` errors in a poller run. Errors with the same next success form a streak."""
+    """Each streak of at least ``min_errors`` errors in a poller run: the errors that have the same next success."""
     outcomes = materialize(with_payload(responses).select("run_id", *_REQUEST_ORDER, "status_code", "is_good"))
     position = F.struct(*_REQUEST_ORDER)
     return (
         Timeline.fit(outcomes, ["run_id"], _REQUEST_ORDER)
-        .annotate(outcomes, recovery=min_after(F.when(F.col("is_good"), position)))
+        .with_scans(outcomes, recovery=min_after(F.when(F.col("is_good"), position)))
         .where(~F.col("is_good"))
         .groupBy("run_id", "recovery")
         .agg(
@@ -96,7 +96,7 @@ def deliveries(responses: DataFrame, records: DataFrame, within_seconds: int = 6
     in_time = seconds_between("at", "next_arrival") <= within_seconds
     return (
         Timeline.fit(moments, USER_KEY, ["at", "arrived_at", "response_id"])
-        .annotate(moments, next_arrival=min_after(F.col("arrived_at")))
+        .with_scans(moments, next_arrival=min_after(F.col("arrived_at")))
         .where(F.col("arrived_at").isNull())
         .select(
             "response_id",

@@ -40,7 +40,9 @@ def close_names(names: DataFrame, block: Sequence[str]) -> DataFrame:
         pieces *= 2
 
 
-def _signatures(names: DataFrame, block: Sequence[str], pieces: int, alignments: Sequence[tuple[int, int]]) -> DataFrame:
+def _signatures(
+    names: DataFrame, block: Sequence[str], pieces: int, alignments: Sequence[tuple[int, int]]
+) -> DataFrame:
     """The signatures that a partner of each name would have under each of the alignments."""
     name, first, second = F.col("name"), F.col("first"), F.col("second")
     partner_length = F.col("length") - F.col("extra")
@@ -51,12 +53,12 @@ def _signatures(names: DataFrame, block: Sequence[str], pieces: int, alignments:
     head = F.left(name, start_of(first))
     middle = name.substr(start_of(first + 1) + F.col("shift") + 1, start_of(second) - start_of(first + 1))
     tail = F.right(name, partner_length - start_of(second + 1))
-    aligned = F.array(*(F.struct(F.lit(extra).alias("extra"), F.lit(shift).alias("shift")) for extra, shift in alignments))
+    aligned = (F.struct(F.lit(extra).alias("extra"), F.lit(shift).alias("shift")) for extra, shift in alignments)
     return (
         names.withColumn("length", F.length(name))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(pieces - 2))))
         .withColumn("second", F.explode(F.sequence(first + 1, F.lit(pieces - 1))))
-        .select("*", F.inline(aligned))
+        .select("*", F.inline(F.array(*aligned)))
         # Nothing lies between neighbouring pieces, so for them one shift per length is enough.
         .where((second > first + 1) | (F.col("shift") == F.floor(F.col("extra") / 2)))
         .select(*block, name, F.xxhash64(*block, partner_length, first, second, head, middle, tail).alias("signature"))

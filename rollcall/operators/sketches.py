@@ -58,11 +58,12 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     # A sketch of k items miscounts by at most 3.5 / k of the rows: here by less than a quarter of the share.
     tracked = F.lit(math.ceil(15 / share))
     cutoff = 0.75 * share
+    sketch = F.call_function("approx_top_k_accumulate", F.col(key), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         rows.select(key, F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias("sketch"), F.count("*").alias("rows"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         # Unlike a plain aggregate, a constant group gives no row for no input; there is no merging of zero sketches.
         .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))

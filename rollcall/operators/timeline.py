@@ -1,22 +1,21 @@
 """Ordered window calculations per key that stay parallel when one key holds much of the table.
 
-A plain window sends all rows of a key to one task. A ``Timeline`` cuts each hot key's rows into consecutive segments,
-runs the window within segments, and completes it with one summary row per segment. The cuts come from a sample, but
-they only balance the work: the result is the same wherever they fall.
+A plain window sends all rows of a key to one task. A ``Timeline`` salts the key by range instead: it cuts each hot
+key's rows into consecutive segments, runs the window within segments, and carries over what crosses a cut. The cuts
+come from a sample, but they only balance the work: the result is the same wherever they fall.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import join_on_group
 from rollcall.sources.scratch import materialize
 
 MIN_SEGMENT_ROWS = 100_000
 MAX_SEGMENT_ROWS = 2_000_000
-# Segments grow rather than exceed this number. It bounds the sample, and the cuts and summaries that are broadcast.
+# Segments grow rather than exceed this number. It bounds the sample, and the cuts that are broadcast, at any scale.
 MAX_SEGMENTS = 50_000
 _SAMPLES_PER_SEGMENT = 16
 _SEGMENTS_PER_TASK = 4
@@ -24,7 +23,11 @@ _SEGMENTS_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Scan:
-    """What a row learns from the rows before it or, if ``backwards``, after it."""
+    """What a row learns about ``value`` from the rows before it or, if ``backwards``, after it.
+
+    ``over`` is the window function. ``summarize`` reduces the values and positions of a whole segment to one value.
+    ``combine`` joins what a row has learnt in its own segment with what it learns from the other segments.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
@@ -32,10 +35,9 @@ class Scan:
     combine: Callable[[Column, Column], Column]
     backwards: bool = False
 
-
-def previous(*columns: Column | str) -> Scan:
-    """A struct of these columns from the row before; null in a key's first row."""
-    return Scan(F.struct(*columns), lambda value, window: F.lag(value).over(window), F.max_by, F.coalesce)
+    def within(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+        direction = F.desc if self.backwards else F.asc
+        return self.over(value, Window.partitionBy(*partition).orderBy(*map(direction, order)))
 
 
 def following(*columns: Column | str) -> Scan:
@@ -59,6 +61,7 @@ def min_after(value: Column) -> Scan:
 
 
 def _running(value: Column, aggregate: Callable, combine: Callable, backwards: bool = False) -> Scan:
+    # The frame always grows, and the order is reversed instead: Spark evaluates a shrinking frame in quadratic time.
     def over(column: Column, window: WindowSpec) -> Column:
         return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
@@ -67,7 +70,10 @@ def _running(value: Column, aggregate: Callable, combine: Callable, backwards: b
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in ascending ``order``, nulls first, with the places at which hot keys are cut."""
+    """The rows of each key in ascending ``order``, nulls first, with the positions at which hot keys are cut.
+
+    ``cuts`` has one row per hot key and is None if there is none. A null key is never cut.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -84,17 +90,23 @@ class Timeline:
             return cls(keys, order)
         step = min(_SAMPLES_PER_SEGMENT, segment_rows)
         places = F.sequence(F.lit(step), F.array_size("sample") - 1, F.lit(step))
-        cuts = materialize(
+        # Where one position fills a whole segment, its cuts would coincide; only the first is kept.
+        new_places = F.filter(places, lambda place: F.get("sample", place) != F.get("sample", place - step))
+        hot_keys = materialize(
             rows.select(*keys, *order)
             .sample(step / segment_rows, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+            .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("sample"))
             .where(F.array_size("sample") > step)
-            .select("_key_hash", F.transform(places, lambda place: F.get("sample", place)).alias("_cuts"))
+            .select(
+                *keys,
+                F.transform(new_places, lambda place: F.get("sample", place)).alias("_cuts"),
+                (F.array_size(new_places) < F.array_size(places)).alias("has_copies"),
+            )
         )
-        count = F.array_size("_cuts")
-        most_cuts, cuts_coincide = cuts.agg(F.max(count), F.max(F.array_size(F.array_distinct("_cuts")) < count)).first()
-        return cls(keys, order, cuts, most_cuts, cuts_coincide) if most_cuts else cls(keys, order)
+        most_cuts, has_hot_copies = hot_keys.agg(F.max(F.array_size("_cuts")), F.bool_or("has_copies")).first()
+        cuts = hot_keys.drop("has_copies") if most_cuts else None
+        return cls(keys, order, cuts, most_cuts or 0, bool(has_hot_copies))
 
     def fold_copies(self, rows: DataFrame) -> DataFrame:
         """Add ``copies``, the number of identical input rows for which a row stands.
@@ -106,46 +118,61 @@ class Timeline:
             return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         return rows.withColumn("copies", F.lit(1))
 
-    def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+    def with_previous(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
+        """Add ``before``, a struct of these columns from the row before; null in a key's first row.
+
+        This takes one pass. The row at a cut ends its segment and is also lent to the next one, to be looked back at.
+        So ``rows`` must still have a row at every position that ``fit`` saw.
+        """
+        before = F.lag(F.struct(*columns))
+        if self.cuts is None:
+            return rows.withColumn("before", before.over(Window.partitionBy(*self.keys).orderBy(*self.order)))
+
+        is_at_cut = F.get("_cuts", "_segment") == F.struct(*self.order)
+        segment = Window.partitionBy(*self.keys, F.col("_segment") + F.col("_lent")).orderBy(*self.order)
+        return (
+            self._with_segment(rows, "left")
+            .withColumn("_lent", F.explode(F.when(is_at_cut, F.lit([0, 1])).otherwise(F.lit([0]))))
+            .drop("_cuts")
+            .withColumn("before", before.over(segment))
+            .where("_lent = 0")
+            .drop("_segment", "_lent")
+        )
+
+    def with_scans(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. If any key is cut, the rows are read twice but still shuffled only once."""
+        segment = list(self.keys) if self.cuts is None else [*self.keys, "_segment"]
+        near = {name: scan.within(scan.value, segment, self.order) for name, scan in scans.items()}
         if self.cuts is None:
-            return self._scan_within(rows, self.keys, scans)
+            return rows.withColumns(near)
 
-        segment = [*self.keys, "_segment"]
         far = {f"_far_{name}": scan for name, scan in scans.items()}
         summaries = (
             self._with_segment(rows, "inner")
             .groupBy(*segment)
             .agg(*(scan.summarize(scan.value, F.struct(*self.order)).alias(name) for name, scan in far.items()))
-            .withColumns({name: _over(scan, F.col(name), self.keys, ["_segment"]) for name, scan in far.items()})
+            .withColumns({name: scan.within(F.col(name), self.keys, ["_segment"]) for name, scan in far.items()})
         )
-        near = self._scan_within(self._with_segment(rows, "left"), segment, scans)
         return (
-            join_on_group(near, F.broadcast(summaries), segment)
+            self._with_segment(rows, "left")
+            .drop("_cuts")
+            .withColumns(near)
+            .join(summaries, segment, "left")
             .withColumns({name: scan.combine(F.col(name), F.col(f"_far_{name}")) for name, scan in scans.items()})
-            .drop("_segment", *far)
+            .select(*rows.columns, *scans)
         )
 
-    def _scan_within(self, rows: DataFrame, partition: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
-        return rows.withColumns({name: _over(scan, scan.value, partition, self.order) for name, scan in scans.items()})
-
     def _with_segment(self, rows: DataFrame, how: str) -> DataFrame:
-        """Add the number of the key's cuts at or before the row, found by binary search."""
+        """Add the key's ``_cuts`` and, as ``_segment``, how many of them lie before the row, found by binary search."""
         position = F.struct(*self.order)
-        rows = rows.join(F.broadcast(self.cuts), F.xxhash64(*self.keys) == F.col("_key_hash"), how)
-        rows = rows.withColumn("_segment", F.lit(0))
+        rows = rows.join(F.broadcast(self.cuts), list(self.keys), how).withColumn("_segment", F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = F.col("_segment") + (1 << bit)
-            reached = F.get("_cuts", further - 1) <= position
-            rows = rows.withColumn("_segment", F.when(reached, further).otherwise(F.col("_segment")))
-        return rows.drop("_key_hash", "_cuts")
+            is_passed = F.get("_cuts", further - 1) < position
+            rows = rows.withColumn("_segment", F.when(is_passed, further).otherwise(F.col("_segment")))
+        return rows
 
 
 def _segment_rows(total: int, tasks: int) -> int:
     balanced = min(total // (tasks * _SEGMENTS_PER_TASK), MAX_SEGMENT_ROWS)
     return max(MIN_SEGMENT_ROWS, balanced, total // MAX_SEGMENTS)
-
-
-def _over(scan: Scan, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
-    direction = F.desc if scan.backwards else F.asc
-    return scan.over(value, Window.partitionBy(*partition).orderBy(*map(direction, order)))

@@ -11,9 +11,8 @@ from rollcall.operators.reports import implausible_profiles
 from rollcall.operators.responses import deliveries, outages
 from rollcall.operators.shapes import json_members
 from rollcall.operators.views import latency_view, quality_view
-from rollcall.plans.common import current_events, events
+from rollcall.plans.common import current_events, events, stored
 from rollcall.sources.scratch import new_folder
-from rollcall.sources.store import TableStore
 from rollcall.sources.tables import read_table
 
 # For each counting flow: its state table, its counter table and its dimensions.
@@ -56,7 +55,7 @@ def audit_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_negative_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the clock skew that clamping hides, over the current events that seem to be cleaned before they were sent."""
+    """Measure the clock skew that clamping hides: current events that seem to be cleaned before they were sent."""
     return audits.negative_latencies(current_events(spark, data_dir), raw_latency())
 
 
@@ -67,14 +66,15 @@ def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_drift_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store both counter tables as recounted from their state, and report each group that was wrong or in pieces."""
+    root = target or new_folder(spark, "repaired")
     reports = []
-    with TableStore(spark, target or new_folder(spark, "repaired")).commit() as draft:
-        for flow, (state, counters, dimensions) in _COUNTING_FLOWS.items():
-            found = audits.counter_drift(read_table(spark, data_dir, state), read_table(spark, data_dir, counters), dimensions)
-            groups = draft.replace(f"{flow}_drift", found)
-            draft.replace(counters, groups.selectExpr(*dimensions, "true_count AS customer_count"))
-            numbered = groups.withColumnsRenamed({name: f"dim{number}" for number, name in enumerate(dimensions, 1)})
-            reports.append(numbered.select(F.lit(flow).alias("flow"), "*"))
+    for flow, (state_table, counter_table, dimensions) in _COUNTING_FLOWS.items():
+        state = read_table(spark, data_dir, state_table)
+        counters = read_table(spark, data_dir, counter_table)
+        groups = stored(audits.counter_drift(state, counters, dimensions), f"{flow}_drift", root)
+        stored(groups.selectExpr(*dimensions, "true_count AS customer_count"), counter_table, root)
+        numbered = groups.withColumnsRenamed({name: f"dim{number}" for number, name in enumerate(dimensions, 1)})
+        reports.append(numbered.select(F.lit(flow).alias("flow"), "*"))
     return union_all(reports).where("drift != 0 OR stored_rows > 1")
 
 

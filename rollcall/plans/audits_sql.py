@@ -28,7 +28,8 @@ ORDER BY 1
 """
 
 AUDIT_DUPLICATES = """
-SELECT count(*) FILTER (n > 1) AS duplicate_user_id_groups FROM (SELECT count(*) AS n FROM profile_events GROUP BY user_id)
+SELECT count(*) FILTER (n > 1) AS duplicate_user_id_groups
+FROM (SELECT count(*) AS n FROM profile_events GROUP BY user_id)
 """
 
 AUDIT_NULL_KEYS = f"""

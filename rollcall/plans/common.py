@@ -6,9 +6,9 @@ from rollcall.model import EVENT_ORDER, USER_KEY
 from rollcall.operators.latest import latest_per_key
 from rollcall.sources.replay import Replay
 from rollcall.sources.scratch import new_folder
-from rollcall.sources.store import TableStore
 from rollcall.sources.tables import read_table, table_path
 from rollcall.sources.topics import FolderTopic
+from rollcall.sources.versioned import store
 from rollcall.streaming.flow import Flow
 
 
@@ -35,5 +35,4 @@ def replayed_events(flow: Flow, data_dir: str, *columns: str) -> DataFrame:
 
 def stored(rows: DataFrame, name: str, target: str | None) -> DataFrame:
     """Store the rows in ``target`` in place of the table ``name``, and return the stored rows."""
-    spark = rows.sparkSession
-    return TableStore(spark, target or new_folder(spark, name)).replace(name, rows)
+    return store(rows, f"{target or new_folder(rows.sparkSession, name)}/{name}")

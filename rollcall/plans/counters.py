@@ -12,9 +12,8 @@ from rollcall.operators.latest import latest_per_key
 from rollcall.operators.records import flatten_records
 from rollcall.operators.views import with_age_group, with_quality
 from rollcall.plans.common import events, replayed_events, stored
-from rollcall.sources.replay import deliver_in_order
 from rollcall.sources.scratch import new_folder
-from rollcall.sources.tables import read_table
+from rollcall.sources.tables import ALL_FILES, read_table, stream_table
 from rollcall.streaming.change_feed import ChangeFeedFlow
 from rollcall.streaming.counters import AgeStatisticsFlow, CounterFlow
 
@@ -44,15 +43,21 @@ def incremental_geography(spark: SparkSession, data_dir: str, target: str | None
 def resume_demographics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Go on from the stored demographic tables after their progress was lost, without counting history twice."""
     flow = CounterFlow(spark, target or new_folder(spark, "demographics"), DEMOGRAPHICS)
-    flow.take_over(read_table(spark, data_dir, "demographic_state"), read_table(spark, data_dir, "demographic_counters"))
+    flow.take_over(
+        state=read_table(spark, data_dir, "demographic_state"),
+        counters=read_table(spark, data_dir, "demographic_counters"),
+    )
     flow.run(with_age_group(replayed_events(flow, data_dir, *_DEMOGRAPHIC_FIELDS)))
     return flow.counters(drop_empty=True)
 
 
 def resume_geography(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Go on from the stored geography tables after their progress was lost; show each customer's place and its count."""
+    """Go on from the stored geography tables after their progress was lost; show each customer's place and count."""
     flow = CounterFlow(spark, target or new_folder(spark, "geography"), GEOGRAPHY)
-    flow.take_over(read_table(spark, data_dir, "geography_state"), read_table(spark, data_dir, "geography_counters"))
+    flow.take_over(
+        state=read_table(spark, data_dir, "geography_state"),
+        counters=read_table(spark, data_dir, "geography_counters"),
+    )
     flow.run(replayed_events(flow, data_dir, *GEOGRAPHY))
     return join_on_group(flow.state(), flow.counters(), GEOGRAPHY).fillna(0, "customer_count")
 
@@ -72,11 +77,13 @@ def stream_country_ages(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def stream_change_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replay the history in arrival order into a feed of every customer's entries into places and exits from them."""
+    """Publish every customer's entries into places, and exits from them, as a feed of signed changes.
+
+    Files that are already there may be in any order, so a batch takes all unread ones and orders their events itself.
+    """
     flow = ChangeFeedFlow(spark, target or new_folder(spark, "change_feed"), GEOGRAPHY)
-    for stream in deliver_in_order(flow.prepare(events(spark, data_dir)), "processing_timestamp", f"{flow.root}/inbox"):
-        flow.run(stream)
-    return flow.feed().select("record_partition", "record_offset", "processing_timestamp", "delta", *USER_KEY, *GEOGRAPHY)
+    flow.run(stream_table(spark, data_dir, "profile_events", files_per_batch=ALL_FILES))
+    return flow.feed()
 
 
 def accepted_updates(spark: SparkSession, data_dir: str) -> DataFrame:

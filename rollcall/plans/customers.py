@@ -10,8 +10,8 @@ from rollcall.operators.records import clean_events
 from rollcall.operators.views import customer_view, latency_view, quality_view, with_age_group
 from rollcall.plans.common import current_events, events, stored
 from rollcall.sources.scratch import materialize, new_folder
-from rollcall.sources.store import Draft, TableStore
 from rollcall.sources.tables import read_table, stream_table
+from rollcall.sources.versioned import VersionedTable
 from rollcall.streaming.activity import NewCustomerFlow
 from rollcall.streaming.customers import CustomerFlow
 from rollcall.streaming.runner import drain
@@ -49,31 +49,33 @@ def refreshed_customers(spark: SparkSession, data_dir: str, target: str | None =
     The job's Silver is the history, which stays where it is, plus its own table of appended events.
     """
     root = target or new_folder(spark, "refreshed")
-    views = TableStore(spark, f"{root}/views")
-    if "customers" not in views.snapshot():
-        with views.commit() as draft:
-            _refresh_views(events(spark, data_dir).withColumn("from_topic", F.lit(False)), draft)
+    before = _merged_customers(events(spark, data_dir).withColumn("from_topic", F.lit(False)))
+    view = VersionedTable(spark, f"{root}/customers", before.schema)
+    if not view.version():
+        stored(quality_view(view.replace(before)), "quality", root)
 
     silver = AppendTable(spark, f"{root}/silver", EVENT_COLUMNS)
     drain(silver.start(clean_events(stream_table(spark, data_dir, "topic_records"))))
-    with views.commit() as draft:
-        # An event that has lost once cannot win later, so the stored winners stand in for the whole history.
-        _refresh_views(union_all([draft.read("customers"), silver.read().withColumn("from_topic", F.lit(True))]), draft)
+    appended = silver.read().withColumn("from_topic", F.lit(True))
 
-    scores = draft.read("quality").select("user_id", "profile_completeness_score")
-    return draft.read("customers").join(scores, "user_id").select(
+    # An event that has lost once cannot win later, so the stored winners stand in for the whole history.
+    customers = view.replace(_merged_customers(union_all([view.read(), appended])))
+    scores = stored(quality_view(customers), "quality", root).select("user_id", "profile_completeness_score")
+    return customers.join(scores, "user_id").select(
         "user_id", "full_name", "email", "country", "city", "age", "profile_completeness_score", "injection_timestamp",
         "from_topic",
     )
 
 
-def _refresh_views(contenders: DataFrame, draft: Draft) -> None:
-    """On equal record times an appended event beats the history, and its own batch's clock plays no part."""
+def _merged_customers(contenders: DataFrame) -> DataFrame:
+    """The customer view over history and appended events, with what is needed to let its rows compete again.
+
+    On equal record times an appended event beats the history, and its own batch's clock plays no part.
+    """
     contenders = contenders.withColumn("history_clock", F.when(~F.col("from_topic"), F.col("processing_timestamp")))
     order = ("injection_timestamp", "from_topic", "history_clock", "record_partition", "record_offset")
     current = latest_per_key(contenders, USER_KEY, order)
-    customers = draft.replace("customers", customer_view(current, "from_topic", "record_partition", "record_offset"))
-    draft.replace("quality", quality_view(customers))
+    return customer_view(current, "from_topic", "record_partition", "record_offset")
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

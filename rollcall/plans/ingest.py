@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from rollcall.functions.payload import fields_behind
 from rollcall.model import EVENT_COLUMNS, PROFILE_COLUMNS, PROFILE_TOPIC, RECORD_COLUMNS, RECORD_ORDER, USER_KEY, Field
 from rollcall.operators.latest import latest_per_key
-from rollcall.operators.records import clean_events, encode_profiles, flatten_records, rejections, valid_records, with_fields
+from rollcall.operators.records import (
+    clean_events,
+    encode_profiles,
+    flatten_records,
+    rejections,
+    valid_records,
+    with_fields,
+)
 from rollcall.operators.responses import run_totals, to_records, with_payload
 from rollcall.plans.common import saved_topic, stored
 from rollcall.sources.scratch import new_folder
@@ -36,7 +43,7 @@ def publish_responses(spark: SparkSession, data_dir: str, target: str | None = N
     """Publish the first profile of every good service response, unmodified, and return what the topic then holds."""
     root = target or new_folder(spark, "published")
     topic = FolderTopic(f"{root}/topic")
-    publish(stream_table(spark, data_dir, "api_responses"), topic, root)
+    publish(stream_table(spark, data_dir, "api_responses"), topic, f"{root}/progress")
     return with_fields(topic.read(spark)).selectExpr(
         "record_offset AS response_id", "topic", "record_key", "string(record_value) AS payload", "user_id"
     )
@@ -44,8 +51,9 @@ def publish_responses(spark: SparkSession, data_dir: str, target: str | None = N
 
 def ingest_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep running totals of records sent and of errors for every poller run."""
-    totals = AggregateTable(spark, target or new_folder(spark, "ingest_totals"), ["run_id"])
-    drain(totals.start(run_totals(stream_table(spark, data_dir, "api_responses"))))
+    responses = stream_table(spark, data_dir, "api_responses")
+    totals = AggregateTable(run_totals(responses), target or new_folder(spark, "ingest_totals"), ["run_id"])
+    drain(totals.start())
     return totals.read()
 
 
@@ -60,7 +68,9 @@ def record_encode(spark: SparkSession, data_dir: str, target: str | None = None)
     )
 
 
-def raw_landing(spark: SparkSession, data_dir: str, target: str | None = None, source: Topic | None = None) -> DataFrame:
+def raw_landing(
+    spark: SparkSession, data_dir: str, target: str | None = None, source: Topic | None = None
+) -> DataFrame:
     """Append every record of ``source``, by default the saved topic, to Bronze without parsing it."""
     bronze = AppendTable(spark, target or new_folder(spark, "bronze"), RECORD_COLUMNS)
     drain(bronze.start((source or saved_topic(data_dir)).stream(spark)))
@@ -88,7 +98,8 @@ def stream_dedup_records(spark: SparkSession, data_dir: str, target: str | None
     """Store each message of the raw stream once, dropping redeliveries and resends, and list the stored messages."""
     flow = UniqueMessageFlow(spark, target or new_folder(spark, "messages"))
     flow.run(stream_table(spark, data_dir, "topic_records"))
-    return flow.messages().select("value_sha256", "record_timestamp", "value_bytes", "record_partition", "record_offset")
+    messages = flow.messages()
+    return messages.select("value_sha256", "record_timestamp", "value_bytes", "record_partition", "record_offset")
 
 
 def rejected_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -99,8 +110,8 @@ def rejected_records(spark: SparkSession, data_dir: str, target: str | None = No
 def backfill_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recover flat profiles straight from saved responses, for when the topic no longer holds them."""
     records = to_records(with_payload(read_table(spark, data_dir, "api_responses")), PROFILE_TOPIC)
-    profiles = flatten_records(records).selectExpr("record_offset AS response_id", *PROFILE_COLUMNS, "injection_timestamp")
-    return stored(profiles, "backfilled_profiles", target)
+    profiles = flatten_records(records).withColumnRenamed("record_offset", "response_id")
+    return stored(profiles.select("response_id", *PROFILE_COLUMNS, "injection_timestamp"), "profiles", target)
 
 
 def reparse_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:

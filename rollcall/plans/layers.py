@@ -21,7 +21,10 @@ logger = logging.getLogger(__name__)
 def build_all_layers(
     spark: SparkSession, data_dir: str, target: str | None = None, source: Topic | None = None
 ) -> DataFrame:
-    """Take ``source``, by default the saved topic, through Bronze and Silver to Gold; show what Gold says of each customer."""
+    """Take the topic through Bronze and Silver to all Gold tables, and show what they say of each customer.
+
+    ``source`` is the topic to read; by default it is the saved records.
+    """
     layers = Layers(spark, target or new_folder(spark, "layers"))
     layers.run(source or saved_topic(data_dir))
     tables = layers.tables()
@@ -38,7 +41,9 @@ def build_all_layers(
     return join_on_group(join_on_group(customers, demographics, DEMOGRAPHICS), geography, GEOGRAPHY)
 
 
-def quality_gate(spark: SparkSession, data_dir: str, target: str | None = None, source: Topic | None = None) -> DataFrame:
+def quality_gate(
+    spark: SparkSession, data_dir: str, target: str | None = None, source: Topic | None = None
+) -> DataFrame:
     """Build all layers, store and log the inventory of the nine tables, and give a verdict on each check."""
     topic = source or saved_topic(data_dir)
     layers = Layers(spark, target or new_folder(spark, "layers"))
@@ -59,8 +64,9 @@ def restart_all_layers(spark: SparkSession, data_dir: str, target: str | None =
     layers = Layers(spark, namespace)
     layers.run(topic)
     silver_rows = layers.silver.read().groupBy("user_id").agg(F.count("*").alias("silver_rows"))
-    places = join_on_group(silver_rows.join(layers.geography.state(), "user_id"), layers.geography.counters(), GEOGRAPHY)
-    return places.selectExpr("user_id", "silver_rows", "injection_timestamp", *GEOGRAPHY, "customer_count AS geography_count")
+    places = layers.geography.state().select("user_id", "injection_timestamp", *GEOGRAPHY)
+    counters = layers.geography.counters().withColumnRenamed("customer_count", "geography_count")
+    return join_on_group(silver_rows.join(places, "user_id"), counters, GEOGRAPHY)
 
 
 def live_freshness_monitor(
@@ -69,8 +75,8 @@ def live_freshness_monitor(
     """Start the streams without end, and log each layer's backlog and delay until all have caught up with the topic."""
     topic = saved_topic(data_dir)
     layers = Layers(spark, target or new_folder(spark, "layers"))
-    monitor = FreshnessMonitor(layers, topic)
     with runner.running(layers.start(topic, interval)) as queries:
+        monitor = FreshnessMonitor(layers, topic)
         while not monitor.measure().where("backlog_rows > 0").isEmpty():
             runner.wait(queries, seconds=1)
     return monitor.readings()

@@ -16,7 +16,8 @@ REPORTED_PERCENTILES = (50, 95, 99)
 
 def hourly_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the latency of all events for every hour, with exact percentiles."""
-    summary = monitoring.latency_summary(events(spark, data_dir), utc_hour("processing_timestamp"), REPORTED_PERCENTILES)
+    hour = utc_hour("processing_timestamp")
+    summary = monitoring.latency_summary(events(spark, data_dir), hour, REPORTED_PERCENTILES)
     return summary.withColumnRenamed("period", "hour_start")
 
 
@@ -40,8 +41,9 @@ def stream_ingest_windows(spark: SparkSession, data_dir: str, target: str | None
 
     There is no watermark, so that no record is too late. The state is one small row per quarter of an hour.
     """
-    windows = AggregateTable(spark, target or new_folder(spark, "ingest_windows"), ["window_start"])
-    drain(windows.start(monitoring.traffic_windows(stream_table(spark, data_dir, "topic_records"))))
+    traffic = monitoring.traffic_windows(stream_table(spark, data_dir, "topic_records"))
+    windows = AggregateTable(traffic, target or new_folder(spark, "ingest_windows"), ["window_start"])
+    drain(windows.start())
     return windows.read()
 
 

@@ -35,7 +35,8 @@ WINDOW week AS (ORDER BY process_date RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND
 """
 
 QUALITY_ALERTS = f"""
-SELECT *, null_count / event_count AS null_rate, sum(null_count) OVER week / sum(event_count) OVER week AS baseline_rate,
+SELECT *, null_count / event_count AS null_rate,
+       sum(null_count) OVER week / sum(event_count) OVER week AS baseline_rate,
        (null_count >= 10 AND null_count * sum(event_count) OVER week > 2 * event_count * sum(null_count) OVER week)
            IS TRUE AS alert
 FROM (

@@ -37,4 +37,5 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Draw a repeatable sample of profiles to check by hand, from every country and quality label."""
-    return reports.stratified_sample(with_quality(current_events(spark, data_dir)), ("country", "profile_quality"), size)
+    customers = with_quality(current_events(spark, data_dir))
+    return reports.stratified_sample(customers, ("country", "profile_quality"), size)

@@ -1,7 +1,5 @@
 """Paths on any file system that Spark can reach, such as HDFS, an object store or a mounted disk."""
 
-from uuid import uuid4
-
 from pyspark.sql import SparkSession
 
 
@@ -9,51 +7,24 @@ class SharedPath:
     """The few file operations that the DataFrame API lacks, through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def __str__(self) -> str:
-        return self._path.toString()
-
-    def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self}/{name}")
-
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
-
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths under this folder that match a glob pattern; none if the folder does not exist."""
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return sorted(match.getPath().toString() for match in matches)
 
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, text: str) -> None:
-        """Create this file so that a reader sees all of it or nothing. An existing file is never replaced."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(str(self))
-
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

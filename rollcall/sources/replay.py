@@ -1,17 +1,15 @@
-"""Replaying a stored table as a stream of several batches, so that a failure costs one batch and not the whole run."""
+"""Reading a stored table as a stream of several batches, so that a failure costs one batch and not the whole run."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollcall.model import schema_of
 from rollcall.sources.files import SharedPath
-from rollcall.sources.store import TableStore
 from rollcall.sources.tables import batch_bytes, stream_files
+from rollcall.sources.versioned import VersionedTable
 
 REPLAY_BATCHES = 3
 
@@ -34,34 +32,13 @@ class Replay:
         split, once, into ``workspace``.
         """
         schema = schema_of(columns)
-        reader = spark.read.schema(schema)
-        if SharedPath(spark, path).is_file():
-            store = TableStore(spark, workspace)
-            if "split" not in store.snapshot():
-                table = reader.parquet(path)
-                with store.commit() as draft:
-                    draft.replace("split", table, rows_per_file=math.ceil(table.count() / batches))
-            (path,) = store.snapshot().folders("split")
+        table = spark.read.schema(schema).parquet(path)
         batches = max(batches, math.ceil(SharedPath(spark, path).size() / batch_bytes(spark)))
-        return cls(path, schema, max(1, math.ceil(len(reader.parquet(path).inputFiles()) / batches)))
+        if SharedPath(spark, path).is_file():
+            split = VersionedTable(spark, workspace, schema)
+            table = split.replace(table, version=1, maxRecordsPerFile=math.ceil(table.count() / batches))
+            (path,) = split.folders()
+        return cls(path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_files(spark, self.path, self.schema, self.files_per_batch)
-
-
-def deliver_in_order(table: DataFrame, time: str, inbox: str, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
-    """Copy a table into ``inbox`` one stretch of the non-null ``time`` after another, yielding the inbox as a stream.
-
-    The stream has no batch limit. Drained at each yield, it sees no row before one with an earlier time, however the
-    table's files were arranged. A second call for the same table goes on with the first unfinished stretch.
-    """
-    spark = table.sparkSession
-    first, last = table.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).fillna(0).first()
-    limits = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // batches)) for n in range(batches + 1)]
-    for number, (start, end) in enumerate(pairwise(limits), 1):
-        folder = f"{inbox}/{number}"
-        is_due = not SharedPath(spark, f"{folder}/_SUCCESS").exists()
-        if is_due:
-            table.where((F.col(time) >= start) & (F.col(time) < end)).write.mode("append").parquet(folder)
-        if is_due or number == batches:
-            yield spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)

@@ -25,17 +25,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rollcall/{purpose}-{uuid4().hex}"
 
 
-def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that is removed when the application ends."""
-    folder = SharedPath(spark, new_folder(spark, purpose))
-    folder.make_folder()
-    folder.remove_at_exit()
-    return str(folder)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from shared storage, where they outlive any executor."""
+    """Compute the rows once and read them back from shared storage, where they outlive any executor.
+
+    Unlike a checkpoint, Parquet lets later steps prune columns and tells the planner the true size. The new folder is
+    removed when the application ends.
+    """
     spark = rows.sparkSession
-    folder = temporary_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    SharedPath(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)

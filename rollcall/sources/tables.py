@@ -7,6 +7,8 @@ from rollcall.sources.files import SharedPath
 
 # A stream works off its backlog in batches of about this many bytes of Parquet for each core of the cluster.
 BATCH_BYTES_PER_CORE = 1 << 30
+# The ``files_per_batch`` with which each batch takes everything that has arrived since the last one.
+ALL_FILES = 2**31 - 1
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -30,7 +32,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file, or the present and future files of a folder, as a stream of bounded batches."""
+    """A Parquet file, or the present and future files of a folder, as a stream of batches bounded by count or size."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

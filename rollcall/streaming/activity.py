@@ -4,28 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.model import USER_KEY
-from rollcall.operators.joins import KeyFilter
 from rollcall.operators.records import valid_records
 from rollcall.operators.sessions import activity_spans, merge_spans
-from rollcall.sources.store import Draft
-from rollcall.streaming.flow import SummaryFlow
+from rollcall.streaming.flow import Batch, SummaryFlow
+
+SESSION_SCHEMA = "user_id string, first_event timestamp, last_event timestamp, event_count bigint"
+NEW_CUSTOMER_SCHEMA = "user_id string, record_count bigint, first_seen timestamp, last_seen timestamp"
 
 
 class SessionFlow(SummaryFlow):
     """Keeps each customer's sessions of Silver events. A late event may join two stored sessions into one."""
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = 30 * 60):
-        super().__init__(spark, root)
+        super().__init__(spark, root, SESSION_SCHEMA)
         self.gap_seconds = gap_seconds
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*USER_KEY, self.time_column)
 
-    def create_tables(self, prepared: DataFrame, draft: Draft) -> None:
-        draft.create("summary", self.summarize(prepared, 0).schema)
-
-    def summarize(self, batch: DataFrame, row_count: int) -> DataFrame:
-        return activity_spans(batch, USER_KEY, self.time_column, self.gap_seconds)
+    def summarize(self, batch: Batch) -> DataFrame:
+        return activity_spans(batch.rows, USER_KEY, self.time_column, self.gap_seconds)
 
     def merge(self, summaries: DataFrame) -> DataFrame:
         return merge_spans(summaries, USER_KEY, self.gap_seconds)
@@ -35,26 +33,24 @@ class NewCustomerFlow(SummaryFlow):
     """Keeps a tally of the raw records of each customer whose id is not among the distinct ``known`` ids."""
 
     def __init__(self, spark: SparkSession, root: str, known: DataFrame):
-        super().__init__(spark, root)
+        super().__init__(spark, root, NEW_CUSTOMER_SCHEMA)
         self.known = known
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_records(stream).select(*USER_KEY, self.time_column)
 
-    def create_tables(self, prepared: DataFrame, draft: Draft) -> None:
-        draft.create("summary", self._tally(prepared).schema)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, rows: DataFrame, version: int) -> None:
         """Two narrow columns are cheaper to keep than to parse again for each step that reads the batch."""
-        batch.persist()
+        rows.persist()
         try:
-            super().process(batch, batch_id)
+            super().process(rows, version)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    def summarize(self, batch: DataFrame, row_count: int) -> DataFrame:
-        known = KeyFilter(batch, USER_KEY, row_count).narrow(self.known)
-        return self._tally(batch).join(known, list(USER_KEY), "left_anti")
+    def summarize(self, batch: Batch) -> DataFrame:
+        time = F.col(self.time_column)
+        tallies = self.merge(batch.rows.withColumns({"record_count": F.lit(1), "first_seen": time, "last_seen": time}))
+        return tallies.join(batch.keys(USER_KEY).narrow(self.known), list(USER_KEY), "left_anti")
 
     def merge(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy(*USER_KEY).agg(
@@ -62,7 +58,3 @@ class NewCustomerFlow(SummaryFlow):
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
-
-    def _tally(self, events: DataFrame) -> DataFrame:
-        time = F.col(self.time_column)
-        return self.merge(events.withColumns({"record_count": F.lit(1), "first_seen": time, "last_seen": time}))

@@ -1,46 +1,42 @@
 """An append-only feed of every entry into a group and every exit from one."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.model import ARRIVAL_ORDER
+from rollcall.model import ARRIVAL_ORDER, EVENT_ID, schema_of
 from rollcall.operators.changes import as_candidate, group_moves, sign_updates
-from rollcall.operators.joins import KeyFilter, union_all
+from rollcall.operators.joins import union_all
 from rollcall.operators.timeline import Timeline, max_before
-from rollcall.sources.store import Draft
-from rollcall.streaming.flow import LatestRowFlow
+from rollcall.streaming.flow import Batch, LatestRowFlow
 
 # A key's stored row comes before all of its events in the batch.
 _STORED_THEN_ARRIVED = ("_is_fresh", *ARRIVAL_ORDER)
 
 
 class ChangeFeedFlow(LatestRowFlow):
-    """Keeps the table ``feed``: ``delta`` 1 when a key enters a group of the given columns, and -1 when it leaves.
+    """Keeps the table ``feed``: ``delta`` 1 when a customer enters a group of the given columns, and -1 on leaving.
 
     Every event is judged on its own, also within a batch, so the feed does not depend on where batches are cut.
-    The batches themselves must come in arrival order, as they do from Silver.
+    The batches themselves must come in arrival order, as they do when each takes all that Silver has gained.
     """
 
-    def create_tables(self, prepared: DataFrame, draft: Draft) -> None:
-        super().create_tables(prepared, draft)
-        no_events = draft.read("state").limit(0)
-        draft.create("feed", self._changes(no_events, 0, no_events).schema)
-
-    def apply(self, batch: DataFrame, row_count: int, draft: Draft) -> None:
-        stored = draft.read("state", KeyFilter(batch, self.keys, row_count))
-        draft.append("feed", self._changes(batch, row_count, stored))
-        self.advance_state(batch, row_count, draft)
-
-    def feed(self) -> DataFrame:
-        return self.store.read("feed")
+    def __init__(self, spark: SparkSession, root: str, columns: Sequence[str]):
+        super().__init__(spark, root, columns)
+        self.declare("feed", schema_of([*EVENT_ID, "delta", *self.keys, *columns]))
 
-    def _changes(self, batch: DataFrame, row_count: int, stored: DataFrame) -> DataFrame:
-        fresh = batch.withColumn("_is_fresh", F.lit(True))
-        timeline = Timeline.fit(fresh, self.keys, _STORED_THEN_ARRIVED, row_count)
-        arrivals = timeline.annotate(
+    def apply(self, batch: Batch) -> None:
+        fresh = batch.rows.withColumn("_is_fresh", F.lit(True))
+        stored = self.tables["state"].look_up(batch.keys(self.keys))
+        timeline = Timeline.fit(fresh, self.keys, _STORED_THEN_ARRIVED, batch.row_count)
+        arrivals = timeline.with_scans(
             union_all([timeline.fold_copies(fresh), stored]),
             incumbent=max_before(as_candidate(self.order, self.columns)),
         )
         moves = group_moves(arrivals.where("_is_fresh"), self.order, self.columns, "incumbent")
-        signed = sign_updates(moves, self.columns, keep=[*ARRIVAL_ORDER, *self.keys])
-        return signed.select(*ARRIVAL_ORDER, "delta", *self.keys, *self.columns)
+        self.tables["feed"].add(sign_updates(moves, self.columns, keep=[*EVENT_ID, *self.keys]), batch.version)
+        self.advance_state(batch)
+
+    def feed(self) -> DataFrame:
+        return self.read("feed")

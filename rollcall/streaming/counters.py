@@ -1,12 +1,14 @@
-"""Live counts of current customers per group. When a customer changes group, the old group loses what the new gains."""
+"""Live counts of current customers per group. When a customer changes group, the old one loses what the new gains."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators.changes import count_by, merge_counts, sign_updates
+from rollcall.model import EVENT_ORDER, USER_KEY, schema_of
+from rollcall.operators.changes import merge_counts, sign_updates
 from rollcall.operators.reports import age_statistics
-from rollcall.sources.store import Draft
-from rollcall.streaming.flow import LatestRowFlow
+from rollcall.streaming.flow import Batch, LatestRowFlow
 
 
 class CounterFlow(LatestRowFlow):
@@ -15,32 +17,39 @@ class CounterFlow(LatestRowFlow):
     After every batch the counters equal a recount of the state, yet a batch only adds its net changes to them.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        columns: Sequence[str],
+        keys: Sequence[str] = USER_KEY,
+        order: Sequence[str] = EVENT_ORDER,
+    ):
+        super().__init__(spark, root, columns, keys, order)
+        self.declare("counters", schema_of([*columns, "customer_count"]))
+
     def take_over(self, state: DataFrame, counters: DataFrame) -> None:
         """Begin with copies of another job's tables. Once the flow has tables of its own, this does nothing.
 
         The state needs only the record time of the order. Such a row yields to strictly later events alone, so history
         that the other job has already counted can be read again.
         """
-        if "state" not in self.store.snapshot():
-            summed = counters.groupBy(*self.columns).agg(F.sum("customer_count").alias("customer_count"))
-            with self.store.commit() as draft:
-                draft.replace("state", state)
-                draft.replace("counters", summed)
+        self.seed("state", state)
+        self.seed("counters", counters.groupBy(*self.columns).agg(F.sum("customer_count").alias("customer_count")))
 
-    def create_tables(self, prepared: DataFrame, draft: Draft) -> None:
-        super().create_tables(prepared, draft)
-        draft.create("counters", count_by(prepared, self.columns).schema)
+    def apply(self, batch: Batch) -> None:
+        updates = self.advance_state(batch, remember=self.columns)
+        self.advance_counters(updates, batch.version)
 
-    def apply(self, batch: DataFrame, row_count: int, draft: Draft) -> None:
-        self.advance_counters(self.advance_state(batch, row_count, draft, remember=self.columns), draft)
-
-    def advance_counters(self, updates: DataFrame, draft: Draft) -> None:
-        merged = merge_counts(draft.read("counters"), sign_updates(updates, self.columns), self.columns)
-        draft.replace("counters", merged.select(*self.columns, "customer_count"))
+    def advance_counters(self, updates: DataFrame, version: int) -> None:
+        """Take 1 from the old group of each update and add 1 to the new one."""
+        counters = self.tables["counters"]
+        merged = merge_counts(counters.read(), sign_updates(updates, self.columns), self.columns)
+        counters.replace(merged.select(*self.columns, "customer_count"), version)
 
     def counters(self, drop_empty: bool = False) -> DataFrame:
         """One row per group. A group that has lost all its customers stays at 0, unless ``drop_empty`` is set."""
-        counters = self.store.read("counters")
+        counters = self.read("counters")
         return counters.where("customer_count != 0") if drop_empty else counters
 
 
@@ -49,14 +58,11 @@ class AgeStatisticsFlow(CounterFlow):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, ("country", "age"))
+        self.declare("statistics", age_statistics(self.tables["counters"].empty()).schema)
 
-    def create_tables(self, prepared: DataFrame, draft: Draft) -> None:
-        super().create_tables(prepared, draft)
-        draft.create("statistics", age_statistics(draft.read("counters")).schema)
-
-    def advance_counters(self, updates: DataFrame, draft: Draft) -> None:
-        super().advance_counters(updates, draft)
-        draft.replace("statistics", age_statistics(draft.read("counters")))
+    def apply(self, batch: Batch) -> None:
+        super().apply(batch)
+        self.tables["statistics"].replace(age_statistics(self.tables["counters"].read()), batch.version)
 
     def statistics(self) -> DataFrame:
-        return self.store.read("statistics")
+        return self.read("statistics")

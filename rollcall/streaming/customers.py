@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.model import CUSTOMER_COLUMNS, EVENT_ORDER
 from rollcall.operators.views import with_full_name
-from rollcall.sources.store import Draft
-from rollcall.streaming.flow import LatestRowFlow
+from rollcall.streaming.flow import Batch, LatestRowFlow
 
 
 class CustomerFlow(LatestRowFlow):
@@ -22,24 +21,19 @@ class CustomerFlow(LatestRowFlow):
     ):
         super().__init__(spark, root, CUSTOMER_COLUMNS, order=order)
         self.views = views or {}
+        for name, view in self.views.items():
+            self.declare(name, view(self.tables["state"].empty()).schema, self.keys)
 
     def take_over(self, customers: DataFrame) -> None:
         """Begin with a copy of a stored customer view. Once the flow has tables of its own, this does nothing."""
-        if "state" not in self.store.snapshot():
-            with self.store.commit() as draft:
-                self._advance_views(draft.replace("state", customers), draft)
+        self.seed("state", customers)
+        for name, view in self.views.items():
+            self.seed(name, view(customers))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(with_full_name(stream))
 
-    def create_tables(self, prepared: DataFrame, draft: Draft) -> None:
-        super().create_tables(prepared, draft)
-        for name, view in self.views.items():
-            draft.create(name, view(prepared).schema)
-
-    def apply(self, batch: DataFrame, row_count: int, draft: Draft) -> None:
-        self._advance_views(self.advance_state(batch, row_count, draft), draft)
-
-    def _advance_views(self, customers: DataFrame, draft: Draft) -> None:
+    def apply(self, batch: Batch) -> None:
+        updates = self.advance_state(batch)
         for name, view in self.views.items():
-            draft.upsert(name, view(customers), self.keys)
+            self.tables[name].add(view(updates), batch.version)

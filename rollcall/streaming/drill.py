@@ -1,9 +1,8 @@
-"""A recovery drill: break the whole job at its most delicate moment, to prove that a restart repairs nothing twice."""
+"""A recovery drill: break the whole job at its most delicate moment, to prove that a restart counts nothing twice."""
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.sources.store import Draft
 from rollcall.sources.topics import Topic
 from rollcall.streaming import runner
 from rollcall.streaming.counters import CounterFlow
@@ -24,7 +23,7 @@ class HalfWrittenFlow(CounterFlow):
         super().__init__(flow.spark, flow.root, flow.columns, flow.keys, flow.order)
         self.has_failed = False
 
-    def advance_counters(self, updates: DataFrame, draft: Draft) -> None:
+    def advance_counters(self, updates: DataFrame, version: int) -> None:
         self.has_failed = True
         raise PlannedFailure("Stopped on purpose between the state and the counters of a batch.")
 

@@ -4,6 +4,7 @@ A flow's state is ordinary tables, which can be queried, audited and taken over
 watermark, so no row is ever too late.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -11,29 +12,35 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from rollcall.model import EVENT_ORDER, USER_KEY
+from rollcall.model import EVENT_ORDER, USER_KEY, schema_of
 from rollcall.operators.changes import accept_updates
 from rollcall.operators.joins import KeyFilter, union_all
 from rollcall.sources.files import SharedPath
-from rollcall.sources.store import Draft, TableStore
+from rollcall.sources.versioned import VersionedTable
 from rollcall.streaming import runner
 
+logger = logging.getLogger(__name__)
 
-class Progress(NamedTuple):
-    """How far a flow has come. It is committed together with the tables."""
 
-    batch_id: int = -1
-    rows_read: int = 0
-    newest_micros: int | None = None
-    """The greatest record time read, in microseconds since the epoch."""
+class Batch(NamedTuple):
+    """The rows of one micro-batch, their number, and the version under which they are written to every table."""
+
+    rows: DataFrame
+    row_count: int
+    version: int
+
+    def keys(self, names: Sequence[str]) -> KeyFilter:
+        """The batch's values of these columns, to look up stored rows with."""
+        return KeyFilter(self.rows, names, self.row_count)
 
 
 class Flow(ABC):
     """Applies batches to the tables under ``root``.
 
-    All writes of a batch and its id go into one commit. A batch that failed half way has therefore changed nothing,
-    and one that is delivered again is recognised and skipped.
+    Each table takes a batch only once, so the retry of a batch that failed half way writes just what is missing. The
+    table ``intake`` is written last, and readers see all tables as of the last batch that got that far.
     """
 
     time_column = "injection_timestamp"
@@ -43,53 +50,85 @@ class Flow(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
-        self.store = TableStore(spark, root)
+        self.tables: dict[str, VersionedTable] = {}
+        self.declare("intake", "row_count bigint, newest timestamp")
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Cut the stream down to the columns that ``apply`` needs. Spark cannot prune them once a batch is handed over."""
+        """Cut the stream down to the columns that ``apply`` needs. Spark cannot prune them inside a batch."""
 
     @abstractmethod
-    def create_tables(self, prepared: DataFrame, draft: Draft) -> None:
-        """Create the flow's tables, empty, with the column types of the prepared stream."""
+    def apply(self, batch: Batch) -> None:
+        """Write what one non-empty batch changes. A table whose old rows another write needs must come after it."""
 
-    @abstractmethod
-    def apply(self, batch: DataFrame, row_count: int, draft: Draft) -> None:
-        """Write what one non-empty batch changes."""
+    def declare(self, name: str, schema: str | StructType, keys: Sequence[str] = ()) -> None:
+        """Give the flow a table."""
+        self.tables[name] = VersionedTable(self.spark, f"{self.root}/{name}", schema, keys)
+
+    def version(self) -> int:
+        """The version of the last batch that has reached all tables."""
+        return self.tables["intake"].version()
+
+    def read(self, name: str) -> DataFrame:
+        """One of the flow's tables, without anything from an unfinished batch."""
+        return self.tables[name].read(self.version())
+
+    def intake(self) -> DataFrame:
+        """At most one row: the ``row_count`` that the flow has taken in, and the ``newest`` record time in it."""
+        return self.tables["intake"].read()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Create what is missing and go on from the saved progress, or from the start of the stream without any."""
-        prepared = self.prepare(stream)
-        if not SharedPath(self.spark, f"{runner.progress_folder(self.root)}/offsets").names():
-            self._begin(prepared)
-        return runner.start(prepared.writeStream.foreachBatch(self.process), self.root, interval)
+        first_version = self._first_version()
+        for table in self.tables.values():
+            table.create()
+
+        def process(rows: DataFrame, batch_id: int) -> None:
+            self.process(rows, first_version + batch_id)
+
+        writer = self.prepare(stream).writeStream.foreachBatch(process)
+        return runner.start(writer, f"{self.root}/progress/from-{first_version}", interval)
 
     def run(self, stream: DataFrame) -> None:
         """Apply everything that the stream holds now."""
         runner.drain(self.start(stream))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, rows: DataFrame, version: int) -> None:
         """Apply one prepared batch. An empty batch, or one that is already applied, writes nothing."""
-        done = self.progress()
-        if batch_id <= done.batch_id:
+        if version <= self.version():
+            return
+        row_count, newest_micros = rows.agg(F.count("*"), F.max(F.unix_micros(self.time_column))).first()
+        if row_count == 0:
             return
-        newest = F.greatest(F.max(F.unix_micros(self.time_column)), F.lit(done.newest_micros))
-        row_count, newest_micros = batch.agg(F.count("*"), newest).first()
-        if row_count:
-            with self.store.commit() as draft:
-                self.apply(batch, row_count, draft)
-                draft.notes.update(Progress(batch_id, done.rows_read + row_count, newest_micros)._asdict())
-
-    def progress(self) -> Progress:
-        return Progress(**self.store.snapshot().notes)
-
-    def _begin(self, prepared: DataFrame) -> None:
-        """A query without saved progress numbers its batches from 0, so the committed batch id must start over too."""
-        if self.progress().rows_read and not self.survives_replay:
+        self.apply(Batch(rows, row_count, version))
+        both = self.intake().union(self._intake_row(row_count, newest_micros)).coalesce(1)
+        self.tables["intake"].replace(both.agg(F.sum("row_count"), F.max("newest")).toDF(*both.columns), version)
+        logger.info("%s took in %d rows as version %d", self.root, row_count, version)
+
+    def seed(self, name: str, rows: DataFrame) -> None:
+        """Let a table begin with these rows. Once the flow has begun on a batch, this does nothing."""
+        if not any(table.version() for table in self.tables.values()):
+            self.tables[name].replace(rows, version=0)
+
+    def _first_version(self) -> int:
+        """The version that batch 0 writes. It names the checkpoint, since a new checkpoint numbers batches anew."""
+        if checkpoints := SharedPath(self.spark, self.root).find("progress/from-*"):
+            return int(checkpoints[0].rpartition("-")[2])
+        written = max(table.version() for table in self.tables.values())
+        if written == 0:
+            return 1
+        if not self.survives_replay:
             raise RuntimeError(f"The progress of {self.root} is lost; reading its input again would count rows twice.")
-        with self.store.commit() as draft:
-            self.create_tables(prepared, draft)
-            draft.notes.update(Progress()._asdict())
+        if written != self.version():
+            raise RuntimeError(f"The progress of {self.root} was lost in mid-batch; let a new flow take over.")
+        self.tables["intake"].replace(self._intake_row(0, None))
+        return self.version() + 1
+
+    def _intake_row(self, row_count: int, newest_micros: int | None) -> DataFrame:
+        return self.spark.sql(
+            "SELECT bigint(:row_count) AS row_count, timestamp_micros(bigint(:micros)) AS newest",
+            {"row_count": row_count, "micros": newest_micros},
+        )
 
 
 class LatestRowFlow(Flow):
@@ -108,24 +147,30 @@ class LatestRowFlow(Flow):
         self.keys = keys
         self.order = order
         self.time_column = order[0]
+        self._stored_columns = list(dict.fromkeys([*keys, *columns, *order]))
+        self.declare("state", schema_of(self._stored_columns), keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*dict.fromkeys([*self.keys, *self.columns, *self.order])).dropna(subset=list(self.keys))
+        prepared = stream.select(self._stored_columns).dropna(subset=list(self.keys))
+        if undeclared := set(prepared.dtypes) - set(self.tables["state"].empty().dtypes):
+            raise TypeError(f"These columns do not have the types that the data model declares: {sorted(undeclared)}")
+        return prepared
 
-    def create_tables(self, prepared: DataFrame, draft: Draft) -> None:
-        draft.create("state", prepared.schema)
+    def apply(self, batch: Batch) -> None:
+        self.advance_state(batch)
 
-    def apply(self, batch: DataFrame, row_count: int, draft: Draft) -> None:
-        self.advance_state(batch, row_count, draft)
+    def advance_state(self, batch: Batch, remember: Sequence[str] = ()) -> DataFrame:
+        """Upsert the batch's accepted updates and return them, with the replaced ``remember`` columns in ``before``.
 
-    def advance_state(self, batch: DataFrame, row_count: int, draft: Draft, remember: Sequence[str] = ()) -> DataFrame:
-        """Store the batch's accepted updates, and return them as stored so that nothing computes them twice."""
-        stored = draft.read("state", KeyFilter(batch, self.keys, row_count))
-        return draft.upsert("state", accept_updates(batch, stored, self.keys, self.order, remember), self.keys)
+        ``before`` is stored with the updates, so a retry still knows it after the state has moved on.
+        """
+        state = self.tables["state"]
+        stored = state.look_up(batch.keys(self.keys))
+        return state.add(accept_updates(batch.rows, stored, self.keys, self.order, remember), batch.version)
 
     def state(self) -> DataFrame:
         """One row per key: the kept columns and the record time."""
-        return self.store.read("state").select(*dict.fromkeys([*self.keys, *self.columns, self.time_column]))
+        return self.read("state").select(*dict.fromkeys([*self.keys, *self.columns, self.time_column]))
 
 
 class SummaryFlow(Flow):
@@ -133,24 +178,28 @@ class SummaryFlow(Flow):
 
     survives_replay = False
 
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        super().__init__(spark, root)
+        self.declare("summary", schema, USER_KEY)
+
     @abstractmethod
-    def summarize(self, batch: DataFrame, row_count: int) -> DataFrame:
+    def summarize(self, batch: Batch) -> DataFrame:
         """The summary of one batch, with a bounded number of rows per customer."""
 
     @abstractmethod
     def merge(self, summaries: DataFrame) -> DataFrame:
         """Combine the rows of several summaries into one summary."""
 
-    def apply(self, batch: DataFrame, row_count: int, draft: Draft) -> None:
-        fresh = self.summarize(batch, row_count).withColumn("_is_fresh", F.lit(True))
-        stored = draft.read("summary", KeyFilter(batch, USER_KEY, row_count))
+    def apply(self, batch: Batch) -> None:
+        table = self.tables["summary"]
+        fresh = self.summarize(batch).withColumn("_is_fresh", F.lit(True))
         touched = (
-            union_all([fresh, stored])
+            union_all([fresh, table.look_up(batch.keys(USER_KEY))])
             .withColumn("_is_fresh", F.bool_or("_is_fresh").over(Window.partitionBy(*USER_KEY)))
             .where("_is_fresh")
             .drop("_is_fresh")
         )
-        draft.upsert("summary", self.merge(touched), USER_KEY)
+        table.add(self.merge(touched), batch.version)
 
     def summary(self) -> DataFrame:
-        return self.store.read("summary")
+        return self.read("summary")

@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from rollcall.functions.clock import seconds_between
 from rollcall.operators.joins import union_all
 from rollcall.operators.records import with_fields
-from rollcall.sources.store import TableStore
 from rollcall.sources.topics import Topic
+from rollcall.sources.versioned import VersionedTable
 from rollcall.streaming import runner
-from rollcall.streaming.flow import Progress
 from rollcall.streaming.layers import Layers
 from rollcall.streaming.sinks import AggregateTable
 
+READING_SCHEMA = """
+    reading int, measured_at timestamp, layer string, taken_rows bigint, backlog_rows bigint, newest_record timestamp,
+    delay_seconds double
+"""
+
 
 class FreshnessMonitor:
-    """Compares what each layer has taken in with what the topic holds for it.
+    """Compares what each layer has taken in with what the topic holds for it. The layers must have been started.
 
     The monitor keeps a running tally of the topic, Bronze and Silver in the namespace, so a reading scans only what has
     arrived since the last one. It needs nothing from the running queries and may live in another application.
@@ -23,10 +27,9 @@ class FreshnessMonitor:
 
     def __init__(self, layers: Layers, topic: Topic):
         root = f"{layers.namespace}/freshness"
-        self._layers = layers
-        self._topic = topic
-        self._tally = AggregateTable(layers.spark, f"{root}/tally", ["kind"])
-        self._log = TableStore(layers.spark, f"{root}/log")
+        self._gold_flows = layers.gold_flows
+        self._tally = AggregateTable(_arrivals(layers, topic), f"{root}/tally", ["kind"])
+        self._readings = VersionedTable(layers.spark, f"{root}/readings", READING_SCHEMA)
 
     def measure(self) -> DataFrame:
         """Take a reading, add it to the log and return it: one row per layer.
@@ -34,46 +37,42 @@ class FreshnessMonitor:
         ``backlog_rows`` counts the topic's records that the layer has yet to take in: all for Bronze, the valid ones
         for the others. ``delay_seconds`` is the newest such record's time minus that of the newest one taken in.
         """
-        gold = {name: _position(flow.progress()) for name, flow in self._layers.gold_flows.items()}
-        runner.drain(self._tally.start(self._arrivals()))
-        totals = self._tally.read().agg(
-            _total("valid", "invalid").alias("topic"), *(_total(kind).alias(kind) for kind in ("valid", "bronze", "silver"))
+        gold = [flow.intake().withColumn("kind", F.lit(name)) for name, flow in self._gold_flows.items()]
+        runner.drain(self._tally.start())
+        offered = {"bronze": _total("valid", "invalid")} | dict.fromkeys(["silver", *self._gold_flows], _total("valid"))
+        lags = F.array(*(_lag(layer, _total(layer), total) for layer, total in offered.items()))
+        number = self._readings.version() + 1
+        reading = (
+            union_all([self._tally.read(), *gold])
+            .agg(lags.alias("lags"))
+            .select(F.lit(number).alias("reading"), F.current_timestamp().alias("measured_at"), F.inline("lags"))
         )
-        lags = [
-            _lag("bronze", F.col("bronze"), F.col("topic")),
-            _lag("silver", F.col("silver"), F.col("valid")),
-            *(_lag(name, position, F.col("valid")) for name, position in gold.items()),
-        ]
-        with self._log.commit() as draft:
-            stamp = F.lit(draft.version).alias("reading"), F.current_timestamp().alias("measured_at")
-            return draft.append("readings", totals.select(*stamp, F.inline(F.array(*lags))))
+        return self._readings.add(reading, number)
 
     def readings(self) -> DataFrame:
         """All readings so far."""
-        return self._log.read("readings")
+        return self._readings.read()
+
 
-    def _arrivals(self) -> DataFrame:
-        validity = F.when(F.col("user_id").isNotNull(), "valid").otherwise("invalid")
-        streams = [
-            with_fields(self._topic.stream(self._layers.spark)).select(validity, "record_timestamp"),
-            self._layers.bronze.stream().select(F.lit("bronze"), "record_timestamp"),
-            self._layers.silver.stream().select(F.lit("silver"), "injection_timestamp"),
-        ]
-        arrivals = union_all(stream.toDF("kind", "time") for stream in streams)
-        return arrivals.groupBy("kind").agg(F.count("*").alias("row_count"), F.max("time").alias("newest"))
+def _arrivals(layers: Layers, topic: Topic) -> DataFrame:
+    """A stream of the rows and the newest record time in Bronze, in Silver, and among valid and invalid records."""
+    validity = F.when(F.col("user_id").isNotNull(), "valid").otherwise("invalid")
+    streams = [
+        with_fields(topic.stream(layers.spark)).select(validity, "record_timestamp"),
+        layers.bronze.stream().select(F.lit("bronze"), "record_timestamp"),
+        layers.silver.stream().select(F.lit("silver"), "injection_timestamp"),
+    ]
+    arrivals = union_all(stream.toDF("kind", "time") for stream in streams)
+    return arrivals.groupBy("kind").agg(F.count("*").alias("row_count"), F.max("time").alias("newest"))
 
 
 def _total(*kinds: str) -> Column:
+    """The aggregate of the tallies of these kinds."""
     chosen = F.col("kind").isin(*kinds)
     row_count = F.coalesce(F.sum(F.when(chosen, F.col("row_count"))), F.lit(0))
     return F.struct(row_count.alias("row_count"), F.max(F.when(chosen, F.col("newest"))).alias("newest"))
 
 
-def _position(progress: Progress) -> Column:
-    newest = F.timestamp_micros(F.lit(progress.newest_micros).cast("bigint"))
-    return F.struct(F.lit(progress.rows_read).cast("bigint").alias("row_count"), newest.alias("newest"))
-
-
 def _lag(layer: str, taken: Column, offered: Column) -> Column:
     return F.struct(
         F.lit(layer).alias("layer"),

@@ -5,13 +5,13 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.model import CUSTOMER_COLUMNS, DEMOGRAPHICS, EVENT_COLUMNS, GEOGRAPHY, RECORD_COLUMNS, RECORD_ORDER
+from rollcall.model import DEMOGRAPHICS, EVENT_COLUMNS, GEOGRAPHY, RECORD_COLUMNS, RECORD_ORDER
 from rollcall.operators.audits import gate, inventory
 from rollcall.operators.records import clean_events
 from rollcall.operators.views import latency_view, quality_view, with_age_group
 from rollcall.sources.files import SharedPath
-from rollcall.sources.store import TableStore
 from rollcall.sources.topics import Topic
+from rollcall.sources.versioned import store
 from rollcall.streaming import runner
 from rollcall.streaming.counters import CounterFlow
 from rollcall.streaming.customers import CustomerFlow
@@ -43,7 +43,7 @@ class Layers:
         return {"customers": self.customers, "demographics": self.demographics, "geography": self.geography}
 
     def run(self, topic: Topic) -> None:
-        """Take what the topic holds now through all layers, one layer after the other. Without new input, do nothing."""
+        """Take what the topic holds now through one layer after the other. Without new input, nothing changes."""
         runner.drain(self.start_bronze(topic))
         self.catch_up()
 
@@ -53,6 +53,12 @@ class Layers:
         with runner.running(self.start_gold()) as queries:
             runner.drain(*queries)
 
+    def run_forever(self, topic: Topic, interval: str) -> None:
+        """Run all streams, with a batch every ``interval``, until one fails or the caller is interrupted."""
+        with runner.running(self.start(topic, interval)) as queries:
+            while queries:
+                queries = runner.wait(queries, seconds=1)
+
     def start(self, topic: Topic, interval: str) -> Iterator[StreamingQuery]:
         """Start all five streams to run without end. Pass the result to ``runner.running``."""
         yield self.start_bronze(topic, interval)
@@ -72,13 +78,12 @@ class Layers:
 
     def tables(self) -> dict[str, DataFrame]:
         """The nine stored tables by name."""
-        views = self.customers.store.snapshot()
         return {
             "users_bronze": self.bronze.read(),
             "users_silver": self.silver.read(),
-            "gold_customers": views.read("state").select(*CUSTOMER_COLUMNS),
-            "gold_data_quality": views.read("quality"),
-            "gold_metrics": views.read("metrics"),
+            "gold_customers": self.customers.state(),
+            "gold_data_quality": self.customers.read("quality"),
+            "gold_metrics": self.customers.read("metrics"),
             "gold_demographic_state": self.demographics.state(),
             "gold_demographics": self.demographics.counters(),
             "gold_geography_state": self.geography.state(),
@@ -86,11 +91,11 @@ class Layers:
         }
 
     def audit(self, topic: Topic) -> tuple[DataFrame, DataFrame]:
-        """Measure the drained tables against the topic. Store and return their inventory and the verdict on each check."""
+        """Measure the drained tables against the topic. Store and return their inventory and each check's verdict."""
         tables = self.tables()
-        with TableStore(self.spark, f"{self.namespace}/audit").commit() as draft:
-            sizes = draft.replace("inventory", inventory(tables))
-            return sizes, draft.replace("checks", gate(tables, sizes, topic.read(self.spark)))
+        sizes = store(inventory(tables), f"{self.namespace}/audit/inventory")
+        checks = store(gate(tables, sizes, topic.read(self.spark)), f"{self.namespace}/audit/checks")
+        return sizes, checks
 
     def register_views(self) -> None:
         """Make the nine tables, as they are now, available to ``spark.sql`` under their names."""

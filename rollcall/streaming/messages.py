@@ -1,37 +1,41 @@
 """Passing each message of a raw stream on once, however often and however late it is sent again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.model import RECORD_COLUMNS, schema_of
 from rollcall.operators.joins import KeyFilter, union_all
 from rollcall.operators.latest import first_per_key
-from rollcall.sources.store import Draft
-from rollcall.streaming.flow import Flow
+from rollcall.streaming.flow import Batch, Flow
 
 _MESSAGE_KEY = ("value_sha256", "record_timestamp")
+_POSITION = ("record_partition", "record_offset")
 
 
 class UniqueMessageFlow(Flow):
-    """Keeps the append-only table ``messages``. Records with the same bytes and the same time are one message."""
+    """Keeps the append-only table ``messages``. Records with the same bytes and the same time are one message.
+
+    The table is its own memory of what has been seen. A streaming ``dropDuplicates`` would keep a second copy of every
+    key for ever, and would send all copies of a message to one task.
+    """
 
     time_column = "record_timestamp"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.declare("messages", f"{schema_of(RECORD_COLUMNS)}, value_sha256 string, value_bytes int")
 
-    def create_tables(self, prepared: DataFrame, draft: Draft) -> None:
-        draft.create("messages", _with_digest(prepared).schema)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*RECORD_COLUMNS)
 
-    def apply(self, batch: DataFrame, row_count: int, draft: Draft) -> None:
-        arrived = _with_digest(batch)
-        seen = draft.read("messages", KeyFilter(arrived, _MESSAGE_KEY, row_count)).select(*_MESSAGE_KEY)
+    def apply(self, batch: Batch) -> None:
+        messages = self.tables["messages"]
+        value = F.col("record_value")
+        arrived = batch.rows.withColumns({"value_sha256": F.sha2(value, 256), "value_bytes": F.octet_length(value)})
+        seen = messages.look_up(KeyFilter(arrived, _MESSAGE_KEY, batch.row_count)).select(*_MESSAGE_KEY)
         # A stored message is read without its bytes or position, so it sorts first and takes the message's one place.
-        firsts = first_per_key(union_all([arrived, seen]), _MESSAGE_KEY, ["record_partition", "record_offset"], 1, "_rank")
-        draft.append("messages", firsts.where(F.col("record_offset").isNotNull()).drop("_rank"))
+        firsts = first_per_key(union_all([arrived, seen]), _MESSAGE_KEY, _POSITION, 1, "_rank")
+        messages.add(firsts.where(F.col("record_offset").isNotNull()).drop("_rank"), batch.version)
 
     def messages(self) -> DataFrame:
-        return self.store.read("messages")
-
-
-def _with_digest(records: DataFrame) -> DataFrame:
-    return records.withColumns({"value_sha256": F.sha2("record_value", 256), "value_bytes": F.octet_length("record_value")})
+        return self.read("messages")

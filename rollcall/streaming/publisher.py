@@ -22,22 +22,22 @@ class Totals(NamedTuple):
     error_count: int = 0
 
 
-def start_publishing(responses: DataFrame, topic: Topic, root: str, interval: str | None = None) -> StreamingQuery:
+def start_publishing(responses: DataFrame, topic: Topic, progress: str, interval: str | None = None) -> StreamingQuery:
     """Send the first result of each good response. A batch counts as done only when the topic has all its records."""
     checked = with_payload(responses).observe("outcomes", *outcome_counts())
-    return runner.start(topic.stream_writer(to_records(checked, topic.name)), root, interval)
+    return runner.start(topic.stream_writer(to_records(checked, topic.name)), progress, interval)
 
 
-def publish(responses: DataFrame, topic: Topic, root: str, interval: str | None = None) -> Totals:
+def publish(responses: DataFrame, topic: Topic, progress: str, interval: str | None = None) -> Totals:
     """Publish until the stream is drained or stopped. The run's totals are logged after each batch, and returned."""
     totals, counted_batch, ended = Totals(), -1, False
-    with runner.running([start_publishing(responses, topic, root, interval)]) as (query,):
+    with runner.running([start_publishing(responses, topic, progress, interval)]) as (query,):
         while not ended:
             ended = query.awaitTermination(_REPORT_SECONDS)
-            for progress in query.recentProgress:
-                outcomes = progress.observedMetrics.get("outcomes")
-                if outcomes and progress.batchId > counted_batch:
-                    counted_batch = progress.batchId
+            for report in query.recentProgress:
+                outcomes = report.observedMetrics.get("outcomes")
+                if outcomes and report.batchId > counted_batch:
+                    counted_batch = report.batchId
                     totals = Totals(totals.sent_count + outcomes.sent_count, totals.error_count + outcomes.error_count)
-                    logger.info("Published %d records to %s, with %d errors", totals.sent_count, topic.name, totals.error_count)
+                    logger.info("Published to %s so far: %d records, with %d errors", topic.name, *totals)
     return totals

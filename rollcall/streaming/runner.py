@@ -11,18 +11,13 @@ _POLL_SECONDS = 0.05
 _GRACE_SECONDS = 10
 
 
-def start(writer: DataStreamWriter, root: str, interval: str | None = None) -> StreamingQuery:
-    """Start a query that keeps its progress under ``root``.
+def start(writer: DataStreamWriter, progress: str, interval: str | None = None) -> StreamingQuery:
+    """Start a query that keeps its checkpoint in the folder ``progress``.
 
     With an ``interval`` such as '10 seconds' it runs until it is stopped; without, until it has read what is there.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.queryName(root).option("checkpointLocation", progress_folder(root)).trigger(**trigger).start()
-
-
-def progress_folder(root: str) -> str:
-    """Where the query that fills ``root`` keeps its progress. The two lie together, so they are kept or lost together."""
-    return f"{root}/progress"
+    return writer.queryName(progress).option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 @contextmanager
@@ -42,7 +37,7 @@ def wait(queries: Sequence[StreamingQuery], seconds: float) -> list[StreamingQue
 
 
 def drain(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. One that fails does not cut the others short; its error is raised after them."""
+    """Wait until all queries have ended. If one fails, the others still finish before its error is raised."""
     with running(queries):
         for query in queries:
             with suppress(StreamingQueryException):

@@ -1,4 +1,7 @@
-"""Stored tables that take a stream as it comes: rows to append, or the updated rows of a streaming aggregation."""
+"""Stored tables that take a stream as it comes: rows to append, or the updated rows of a streaming aggregation.
+
+Each keeps its progress beside its data, so that the two are kept or lost together.
+"""
 
 from collections.abc import Sequence
 
@@ -6,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.model import schema_of
-from rollcall.sources.store import TableStore
 from rollcall.sources.tables import stream_files
+from rollcall.sources.versioned import VersionedTable
 from rollcall.streaming import runner
 
 
@@ -16,13 +19,13 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, root: str, columns: Sequence[str]):
         self._spark = spark
-        self._root = str(root)
         self._data = f"{root}/data"
+        self._progress = f"{root}/progress"
         self._columns = columns
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         writer = stream.select(*self._columns).writeStream.format("parquet").option("path", self._data)
-        return runner.start(writer, self._root, interval)
+        return runner.start(writer, self._progress, interval)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(schema_of(self._columns)).parquet(self._data)
@@ -33,25 +36,20 @@ class AppendTable:
 
 
 class AggregateTable:
-    """The current result of a streaming aggregation. Each batch writes only the groups that it changed."""
-
-    _NAME = "result"
+    """The current result of a streaming aggregation by ``keys``. Each batch writes only the groups that it changed."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
-        self._root = str(root)
-        self._store = TableStore(spark, root)
-        self._keys = keys
+    def __init__(self, aggregates: DataFrame, root: str, keys: Sequence[str]):
+        self._aggregates = aggregates
+        self._result = VersionedTable(aggregates.sparkSession, f"{root}/result", aggregates.schema, keys)
+        self._progress = f"{root}/progress"
 
-    def start(self, aggregates: DataFrame, interval: str | None = None) -> StreamingQuery:
-        if self._NAME not in self._store.snapshot():
-            with self._store.commit() as draft:
-                draft.create(self._NAME, aggregates.schema)
-        return runner.start(aggregates.writeStream.outputMode("update").foreachBatch(self._store_batch), self._root, interval)
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        writer = self._aggregates.writeStream.outputMode("update").foreachBatch(self._upsert)
+        return runner.start(writer, self._progress, interval)
 
     def read(self) -> DataFrame:
-        return self._store.read(self._NAME)
+        return self._result.read()
 
-    def _store_batch(self, changed: DataFrame, batch_id: int) -> None:
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         """A batch holds whole totals and not increments, so storing it twice does no harm."""
-        with self._store.commit() as draft:
-            draft.upsert(self._NAME, changed, self._keys)
+        self._result.add(changed)

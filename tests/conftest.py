@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from rollcall.model import INPUT_TABLES
 from rollcall.operators import timeline
-from rollcall.sources import store, tables
+from rollcall.sources import tables, versioned
 from tests.odd_tables import write_odd_tables
 from tests.support import deliver
 
@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -53,10 +54,13 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
+@pytest.fixture(scope="class")
+def as_if_large():
     """Lower the size limits, so that a few rows take the paths meant for many: one file per batch, hot keys cut."""
-    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
-    monkeypatch.setattr(store, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(timeline, "MIN_SEGMENT_ROWS", 20)
-    monkeypatch.setattr(timeline, "MAX_SEGMENT_ROWS", 20)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+        patch.setattr(versioned, "SMALL_TABLE_BYTES", 0)
+        patch.setattr(versioned, "MAX_UPSERTS", 2)
+        patch.setattr(timeline, "MIN_SEGMENT_ROWS", 20)
+        patch.setattr(timeline, "MAX_SEGMENT_ROWS", 20)
+        yield

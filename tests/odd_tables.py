@@ -116,7 +116,8 @@ def _responses(dice: random.Random) -> list[dict]:
 
     statuses = [200] * 9 + [None, 399, 400, 599, 600]
     return [
-        response(body(), n, dice.choice(_TIMES[1:]), dice.choice(statuses), dice.choice([1, 1, 2, 3])) for n in range(250)
+        response(body(), n, dice.choice(_TIMES[1:]), dice.choice(statuses), dice.choice([1, 1, 2, 3]))
+        for n in range(250)
     ]
 
 

@@ -10,7 +10,7 @@ import pytest
 from rollcall.cli import main
 from rollcall.session import RECOMMENDED_SETTINGS, get_session
 from rollcall.streaming.layers import Layers
-from tests.support import deliver, payload, record, response, settings
+from tests.support import deliver, event, payload, record, response, settings
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +29,8 @@ def test_responses_are_published_layered_watched_and_audited(tmp_path, capsys):
     assert publish("a") == main(["run", *layers]) == main(["watch", *layers]) == main(["audit", *layers]) == 0
     shown = capsys.readouterr().out
     assert "backlog_rows" in shown and "gold_geography_state" in shown and "FAIL" not in shown
+    main(["sql", f"--namespace={tmp_path}/layers", "SELECT 'id ' || user_id FROM gold_customers"])
+    assert "id a" in capsys.readouterr().out
     publish("b")
     assert main(["audit", *layers]) == 1
 
@@ -39,10 +41,12 @@ def test_an_endless_run_stops_in_good_order_on_sigterm(spark, tmp_path):
 
     def terminate_once_counted():
         deadline = time.monotonic() + 120
-        while not layers.geography.progress().rows_read and time.monotonic() < deadline:
-            time.sleep(0.2)
-        if signal.getsignal(signal.SIGTERM) is signal.default_int_handler:
-            os.kill(os.getpid(), signal.SIGTERM)
+        try:
+            while not layers.geography.version() and time.monotonic() < deadline:
+                time.sleep(0.2)
+        finally:
+            if signal.getsignal(signal.SIGTERM) is signal.default_int_handler:
+                os.kill(os.getpid(), signal.SIGTERM)
 
     threading.Thread(target=terminate_once_counted, daemon=True).start()
     arguments = [f"--folder={tmp_path}/topic_records.parquet", f"--namespace={layers.namespace}", "--interval=1 second"]
@@ -53,8 +57,9 @@ def test_an_endless_run_stops_in_good_order_on_sigterm(spark, tmp_path):
 def test_a_job_can_be_listed_run_and_tidied_up_after(spark, sample_dir, tmp_path, capsys):
     main(["jobs"])
     assert "profile_quality" in capsys.readouterr().out
+    refresh = ["job", "profile_quality", f"--data-dir={sample_dir}", f"--target={tmp_path}/view"]
     for output in ("first", "second"):
-        main(["job", "profile_quality", f"--data-dir={sample_dir}", f"--target={tmp_path}/view", f"--output={tmp_path}/{output}"])
+        main([*refresh, f"--output={tmp_path}/{output}"])
     assert "profile_completeness_score" in spark.read.parquet(f"{tmp_path}/second").columns
     main(["leftovers", f"{tmp_path}/view"])
     assert len(capsys.readouterr().out.splitlines()) == 1
@@ -62,6 +67,15 @@ def test_a_job_can_be_listed_run_and_tidied_up_after(spark, sample_dir, tmp_path
         main(["job", "top_cities", f"--data-dir={sample_dir}", f"--target={tmp_path}/none"])
 
 
+def test_a_job_takes_its_parameters_from_the_command_line(spark, tmp_path):
+    deliver(tmp_path, "profile_events", [event("known", 0, 0, processed=60), event("later", 0, 1, processed=61)])
+    as_of = ["job", "customers_as_of", f"--data-dir={tmp_path}", f"--output={tmp_path}/then"]
+    main([*as_of, "--set=moment=2025-03-31T00:01:00"])
+    assert [row.user_id for row in spark.read.parquet(f"{tmp_path}/then").collect()] == ["known"]
+    with pytest.raises(SystemExit, match="This job has: moment"):
+        main([*as_of, "--set=limit=3"])
+
+
 def test_recommended_settings_yield_to_those_already_made(spark):
     spark.conf.unset("spark.sql.parquet.compression.codec")
     session = get_session()

@@ -54,9 +54,8 @@ def test_counts_follow_moves_and_ignore_stale_events(flow, tmp_path):
 def test_tables_start_empty_and_an_empty_batch_writes_nothing(flow, tmp_path):
     feed(flow, tmp_path, [])
     assert flow.state().isEmpty() and counts(flow) == {}
-    version = flow.store.snapshot().version
     feed(flow, tmp_path, [])
-    assert flow.store.snapshot().version == version
+    assert flow.version() == 0
     assert not list((tmp_path / "flow").rglob("*.parquet"))
 
 
@@ -76,6 +75,26 @@ def test_lost_progress_replays_history_without_harm_and_skips_no_new_batch(flow,
     deliver(tmp_path, "profile_events", [event("b", 0, 99, city="X")])
     flow.run(stream_table(flow.spark, tmp_path, "profile_events"))
     assert counts(flow) == {"X": 1, "Y": 1}
+    assert tuples_of(flow.intake()) == {(3, at(20)): 1}
+
+
+def test_progress_lost_in_mid_batch_is_recovered_by_a_new_flow(spark, flow, tmp_path):
+    feed(flow, tmp_path, [("a", "X", 10)])
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        feed(HalfWrittenFlow(flow), tmp_path, [("a", "Y", 20)])
+    shutil.rmtree(tmp_path / "flow" / "progress")
+    with pytest.raises(RuntimeError, match="mid-batch"):
+        feed(flow, tmp_path)
+    successor = CounterFlow(spark, tmp_path / "successor", ["city"])
+    successor.take_over(flow.state(), flow.counters())
+    feed(successor, tmp_path)
+    assert counts(successor) == {"X": 0, "Y": 1}
+
+
+def test_a_dimension_of_an_undeclared_type_is_refused_before_anything_is_stored(spark, tmp_path):
+    events = events_frame(spark, []).selectExpr("*", "age >= 18 AS is_adult")
+    with pytest.raises(TypeError, match="is_adult"):
+        CounterFlow(spark, tmp_path, ["is_adult"]).prepare(events)
 
 
 def test_taken_over_tables_keep_their_ties_and_their_drift(spark, flow, tmp_path):

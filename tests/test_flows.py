@@ -1,21 +1,23 @@
 """The other flows across batches and restarts."""
 
 import shutil
+from itertools import pairwise
 
 import pytest
 
-from rollcall.plans import customers, ingest, monitoring
+from rollcall.model import ARRIVAL_ORDER
+from rollcall.plans import counters, counters_sql, customers, ingest, monitoring
 from rollcall.sources.tables import stream_table
 from rollcall.streaming.change_feed import ChangeFeedFlow
 from rollcall.streaming.messages import UniqueMessageFlow
-from tests.support import at, deliver, event, payload, record, response, tuples_of
+from tests.support import assert_same_rows, at, deliver, event, payload, record, response, rows_of, run_sql, tuples_of
 
 HALF_HOUR = 1_800
 
 
 def forget_last_batch(root):
     """Put the progress back to just before the last batch was marked as done, as after a crash at that moment."""
-    commits = root / "progress" / "commits"
+    (commits,) = (root / "progress").rglob("commits")
     last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
     for file in [*commits.glob(f"{last}*"), *commits.glob(f".{last}*")]:
         file.unlink()
@@ -25,7 +27,8 @@ def test_a_late_event_joins_two_sessions_and_a_replayed_batch_adds_nothing(spark
     def sessions():
         return tuples_of(monitoring.stream_update_sessions(spark, tmp_path, tmp_path / "job"))
 
-    deliver(tmp_path, "profile_events", [event("a", 0, 0), event("a", 2 * HALF_HOUR, 1), event("a", None, 2), event("b", 0, 3)])
+    apart = [event("a", 0, 0), event("a", 2 * HALF_HOUR, 1), event("a", None, 2), event("b", 0, 3)]
+    deliver(tmp_path, "profile_events", apart)
     assert len(sessions()) == 3
     deliver(tmp_path, "profile_events", [event("a", HALF_HOUR, 4), event("a", 3 * HALF_HOUR + 0.000001, 5)])
     expected = {
@@ -75,11 +78,32 @@ def test_the_change_feed_reports_each_move_once(spark, tmp_path):
     assert feed() == {(0, 1, "X"): 1, (1, -1, "X"): 1, (1, 1, "Y"): 1, (5, -1, "Y"): 1, (5, 1, None): 1}
 
 
+def test_the_change_feed_is_the_same_wherever_the_arrivals_are_cut(spark, odd_dir, tmp_path, as_if_large):
+    arrivals = rows_of(run_sql(f"FROM profile_events ORDER BY {', '.join(ARRIVAL_ORDER)}", odd_dir))
+    for start, end in pairwise([0, 250, 500, len(arrivals)]):
+        deliver(tmp_path, "profile_events", reversed(arrivals[start:end]))
+        feed = counters.stream_change_feed(spark, tmp_path, tmp_path / "job")
+    assert_same_rows(feed, run_sql(counters_sql.STREAM_CHANGE_FEED, odd_dir))
+
+
+def test_a_second_refresh_appends_only_what_is_new(spark, tmp_path):
+    deliver(tmp_path, "profile_events", [event("tied", 5, 9, city="history"), event("kept", 9, 8, city="history")])
+    for user in ("tied", "kept"):
+        deliver(tmp_path, "topic_records", [record(payload(user, location={"city": "topic"}), time=5)])
+        view = customers.refreshed_customers(spark, tmp_path, tmp_path / "job")
+    assert tuples_of(view.select("user_id", "city", "from_topic")) == {
+        ("tied", "topic", True): 1,
+        ("kept", "history", False): 1,
+    }
+    assert spark.read.parquet(f"{tmp_path}/job/silver/data").count() == 2
+
+
 def test_new_customers_add_up_over_runs(spark, tmp_path):
     deliver(tmp_path, "customer_snapshot", [{"user_id": "in view"}])
     deliver(tmp_path, "profile_events", [event("in history", 0, 0)])
     for time in (5, None, 2):
-        deliver(tmp_path, "topic_records", [record(payload(user), time=time) for user in ("in view", "in history", "In View")])
+        arrivals = [record(payload(user), time=time) for user in ("in view", "in history", "In View")]
+        deliver(tmp_path, "topic_records", arrivals)
         found = customers.stream_new_customers(spark, tmp_path, tmp_path / "job")
     assert tuples_of(found) == {("In View", 3, at(2), at(5)): 1}
 
@@ -88,7 +112,8 @@ def test_running_totals_survive_a_replayed_batch(spark, tmp_path):
     def totals():
         return tuples_of(ingest.ingest_totals(spark, tmp_path, tmp_path / "job"))
 
-    deliver(tmp_path, "api_responses", [response({"results": [None]}, 1, time=5), response(None, 2, run=2, status=None)])
+    first = [response({"results": [None]}, 1, time=5), response(None, 2, run=2, status=None)]
+    deliver(tmp_path, "api_responses", first)
     totals()
     deliver(tmp_path, "api_responses", [response("", 3, time=-1e6)])
     expected = {(1, 1, 1, 0, 1, at(-1e6), at(5)): 1, (2, 0, 1, 1, 0, at(0), at(0)): 1}

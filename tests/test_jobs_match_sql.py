@@ -1,10 +1,11 @@
 """Every job whose result is stated in SQL must give that result: on sample, dirty and empty tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from rollcall.cli import find_jobs
+from rollcall.catalog import find_jobs
 from tests.support import assert_same_rows, run_sql
 
 # These have no fixed result. Their own test modules hold them to their purpose.
@@ -19,11 +20,12 @@ UNSTATED = {
     "update_propensity",
     "anomalous_customers",
 }
+JOBS_AT_ONCE = 6
 
 each_job = pytest.mark.parametrize("name", [name for name in find_jobs() if name not in UNSTATED])
 
 
-def check(spark, name, data_dir):
+def compare(spark, name, data_dir):
     job = find_jobs()[name]
     statements = importlib.import_module(f"{job.__module__}_sql")
     result = job(spark, data_dir)
@@ -34,16 +36,28 @@ def check(spark, name, data_dir):
         assert_same_rows(result.select(expected.column_names), expected)
 
 
-@each_job
-def test_sample_tables(spark, name, sample_dir):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    """The class's selected comparisons, run side by side: on small tables a job mostly waits for its plan."""
+    data_dir = request.getfixturevalue(request.cls.tables)
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {name: pool.submit(compare, spark, name, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_odd_tables_in_many_batches_and_segments(spark, name, odd_dir, as_if_large):
-    check(spark, name, odd_dir)
+class TestSampleTables:
+    tables = "sample_dir"
 
+    @each_job
+    def test_job(self, name, comparisons):
+        comparisons[name].result()
 
-@each_job
-def test_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+
+@pytest.mark.usefixtures("as_if_large")
+class TestOddTablesInManyBatchesAndSegments(TestSampleTables):
+    tables = "odd_dir"
+
+
+class TestEmptyTables(TestSampleTables):
+    tables = "empty_dir"

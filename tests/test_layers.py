@@ -51,10 +51,10 @@ def test_the_gold_tables_agree_on_the_winner_however_the_records_were_batched(bu
 
 def test_a_rerun_without_new_input_changes_nothing(spark, built):
     layers, topic = built
-    before, versions = contents(layers), [flow.store.snapshot().version for flow in layers.gold_flows.values()]
+    before, versions = contents(layers), [flow.version() for flow in layers.gold_flows.values()]
     Layers(spark, layers.namespace).run(topic)
     assert contents(layers) == before
-    assert [flow.store.snapshot().version for flow in layers.gold_flows.values()] == versions
+    assert [flow.version() for flow in layers.gold_flows.values()] == versions
 
 
 def test_the_tables_can_be_queried_in_sql(spark, built):
@@ -94,7 +94,8 @@ def test_the_drill_stops_with_input_unread_and_a_restart_finishes_the_work(spark
     drill.interrupt(spark, topic, layers.namespace)
     stopped = contents(layers)
     assert stopped["users_bronze"].total() == 3 and stopped["gold_demographic_state"]
-    assert not stopped["gold_geography_state"] and len(layers.geography.store.leftovers()) == 1
+    assert not stopped["gold_geography_state"] and not stopped["gold_geography"]
+    assert [layers.geography.tables[name].version() for name in ("state", "counters")] == [1, 0]
 
     layers.run(topic)
     finished = contents(layers)
@@ -127,7 +128,8 @@ def test_endless_streams_catch_up_and_are_stopped(spark, odd_dir, tmp_path):
     assert not spark.streams.active
     tables = Layers(spark, tmp_path).tables()
     landed, cleaned = tables["users_bronze"].count(), tables["users_silver"].count()
-    assert sorted((row["taken_rows"], row["backlog_rows"]) for row in readings[-5:]) == [(cleaned, 0)] * 4 + [(landed, 0)]
+    last_reading = sorted((row["taken_rows"], row["backlog_rows"]) for row in readings[-5:])
+    assert last_reading == [(cleaned, 0)] * 4 + [(landed, 0)]
 
 
 def test_latency_by_the_wall_clock_is_known_exactly_for_timed_records(spark, tmp_path):

@@ -76,7 +76,8 @@ def test_estimated_countries_beat_guessing_by_nationality_on_held_out_customers(
     train, test = (result[result.data_split == split] for split in ("train", "test"))
     guesses = train.groupby("nationality").country.agg(lambda countries: countries.mode().min())
     assert result.predicted_country.isin(train.country).all()
-    assert (test.predicted_country == test.country).mean() >= (test.nationality.map(guesses) == test.country).mean() + 0.1
+    accuracy_of_guesses = (test.nationality.map(guesses) == test.country).mean()
+    assert (test.predicted_country == test.country).mean() >= accuracy_of_guesses + 0.1
 
 
 def test_nothing_is_learnt_from_held_out_or_implausible_values(spark):
@@ -100,7 +101,8 @@ def test_update_probabilities_rank_better_than_event_counts_and_ignore_the_futur
     newest = history.agg(F.max("micros")).first()[0]
     is_past = F.col("micros") <= newest - 14 * DAY * 10**6
     assert result.past_events.to_dict() == dict(history.where(is_past).distinct().groupBy("user_id").count().collect())
-    assert set(result.index[result.updated]) == {row.user_id for row in history.where(~is_past).collect()} & set(result.index)
+    active_later = {row.user_id for row in history.where(~is_past).collect()}
+    assert set(result.index[result.updated]) == active_later & set(result.index)
     blind = update_probabilities(history.where(is_past | (F.col("micros") == newest))).toPandas().set_index("user_id")
     assert np.allclose(blind.sort_index().probability, result.probability)
 

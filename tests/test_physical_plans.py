@@ -17,7 +17,7 @@ def without_broadcasts(spark):
         yield
 
 
-def test_the_latest_row_is_chosen_before_the_shuffle_from_only_the_needed_columns(spark, sample_dir, without_broadcasts):
+def test_the_latest_row_is_chosen_before_the_shuffle_from_only_needed_columns(spark, sample_dir, without_broadcasts):
     plan = final_plan(customers.age_groups(spark, sample_dir))
     assert plan.count("Exchange") == 1
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
@@ -61,7 +61,7 @@ def test_no_job_insists_on_a_broadcast_pairs_all_rows_or_calls_python(spark, sam
 
 
 def test_signatures_are_never_broadcast_on_the_strength_of_an_estimate(spark):
-    names = spark.range(50).select(F.lit(0).alias("block"), F.concat(F.lit("name "), F.col("id").cast("string")).alias("name"))
+    names = spark.range(50).selectExpr("0 AS block", "'name ' || id AS name")
     assert "Broadcast" not in final_plan(close_names(names, ["block"]))
 
 

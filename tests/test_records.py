@@ -45,12 +45,13 @@ def flattened(spark, values, *columns):
 
 
 def test_every_leaf_reaches_its_column(spark):
-    cleaned = clean_events(records_frame(spark, [record(WHOLE_PAYLOAD, offset=2**40, time=5, partition=3)]), F.lit(at(9)))
+    records = records_frame(spark, [record(WHOLE_PAYLOAD, offset=2**40, time=5, partition=3)])
+    cleaned = clean_events(records, clock=F.lit(at(9)))
     assert cleaned.columns == list(EVENT_COLUMNS)
     assert list(tuples_of(cleaned)) == [
         (
-            "female", "Dr", "Mira", "Okafor", "12, Mill Road", "Nelson", "Tasman", "New Zealand", "7010", -41.25, 173.25,
-            "+12:00", "Wellington", "mira@example.com", "u-1", "1993-04-02T08:00:00.000Z", 30,
+            "female", "Dr", "Mira", "Okafor", "12, Mill Road", "Nelson", "Tasman", "New Zealand", "7010",
+            -41.25, 173.25, "+12:00", "Wellington", "mira@example.com", "u-1", "1993-04-02T08:00:00.000Z", 30,
             "2019-06-01T10:00:00.000Z", 4, "555-0101", "555-0102", "", None, "l.jpg", "m.jpg", "t.jpg", "NZ",
             at(5), at(9), 3, 2**40,
         )
@@ -92,7 +93,13 @@ def test_each_rejection_has_the_first_reason_that_applies(spark):
 
 
 def test_unusual_but_usable_records_are_kept(spark):
-    values = [payload(""), payload(7), "{'login':{'uuid':'quoted'}}", '{"login":{"uuid":"junk"}} }x', payload("f", _fault=1)]
+    values = [
+        payload(""),
+        payload(7),
+        "{'login':{'uuid':'quoted'}}",
+        '{"login":{"uuid":"junk"}} }x',
+        payload("f", _fault=1),
+    ]
     assert flattened(spark, values, "user_id") == [("",), ("7",), ("quoted",), ("junk",), ("f",)]
 
 
@@ -100,7 +107,8 @@ def test_a_wrong_type_spoils_only_its_own_field(spark):
     ages = ["30", 30.5, 30.0, 2**31, True, [30], {"age": 30}]
     values = [{"dob": {"age": age, "date": "d"}, **payload("a", nat="NZ")} for age in ages]
     assert flattened(spark, values, "age", "birth_date", "nationality") == [(None, "d", "NZ")] * len(ages)
-    assert flattened(spark, [{"dob": "withheld", **payload("a", nat={"b": 1})}], "age", "nationality") == [(None, '{"b":1}')]
+    swapped_kinds = {"dob": "withheld", **payload("a", nat={"b": 1})}
+    assert flattened(spark, [swapped_kinds], "age", "nationality") == [(None, '{"b":1}')]
 
 
 def test_street_needs_both_parts(spark):
@@ -110,7 +118,7 @@ def test_street_needs_both_parts(spark):
 
 
 def test_coordinates_must_be_decimal_numbers(spark):
-    texts = {"-1.5": -1.5, " 2 ": 2.0, "1e2": 100.0, ".5": 0.5, "n/a": None, "1,5": None, "NaN": None, "12d": None, "": None}
+    texts = {"-1.5": -1.5, " 2 ": 2.0, "1e2": 100.0, ".5": 0.5} | dict.fromkeys(["n/a", "1,5", "NaN", "12d", ""])
     values = [payload("a", location={"coordinates": {"latitude": text}}) for text in texts]
     assert flattened(spark, values, "latitude") == [(number,) for number in texts.values()]
 

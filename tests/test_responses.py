@@ -7,7 +7,18 @@ from rollcall.plans import ingest
 from rollcall.sources.tables import stream_table
 from rollcall.sources.topics import FolderTopic
 from rollcall.streaming.publisher import Totals, publish
-from tests.support import at, deliver, payload, record, records_frame, response, responses_frame, rows_of, run_sql, tuples_of
+from tests.support import (
+    at,
+    deliver,
+    payload,
+    record,
+    records_frame,
+    response,
+    responses_frame,
+    rows_of,
+    run_sql,
+    tuples_of,
+)
 
 GOOD = {"results": [payload("a")]}
 
@@ -28,7 +39,8 @@ def test_the_first_result_keeps_its_values_and_their_types(spark):
 
 def test_only_strictly_written_bodies_with_results_are_good(spark):
     bodies = [
-        None, "", "<html>", "{}", "null", '{"results":[]}', '{"results":null}', '{"results":{"0":1}}', '{"results":"[1]"}',
+        None, "", "<html>", "{}", "null",
+        '{"results":[]}', '{"results":null}', '{"results":{"0":1}}', '{"results":"[1]"}',
         '{"Results":[1]}', '[{"results":[1]}]', "{'results':[1]}", '{"results":[1]} x', '{"results":[1]}]}',
         '{"results":[1]},{"results":[1]}', '{"results":[{"a":1,}]}', '{"results":[1],"info":{"a":', '{"results":[NaN]}',
     ]
@@ -59,13 +71,16 @@ def test_publishing_reports_its_totals_and_resumes_where_it_stopped(spark, tmp_p
     assert run() == Totals()
     deliver(tmp_path, "api_responses", [response(GOOD, 5)])
     assert run() == Totals(sent_count=1, error_count=0)
-    assert tuples_of(topic.read(spark).select("record_offset", "record_key")) == {(1, None): 1, (2, None): 1, (5, None): 1}
+    published = topic.read(spark).select("record_offset", "record_key")
+    assert tuples_of(published) == {(1, None): 1, (2, None): 1, (5, None): 1}
 
 
 def test_an_outage_is_three_errors_in_a_row_of_one_run(spark):
     outcomes = {1: "xx.xxx.xxxx", 2: "xx."}
     rows = [
-        response(GOOD if outcome == "." else None, 100 * run + step, step, 200 if outcome == "." or step % 2 else None, run)
+        response(GOOD, 100 * run + step, step, run=run)
+        if outcome == "."
+        else response(None, 100 * run + step, step, status=200 if step % 2 else None, run=run)
         for run, text in outcomes.items()
         for step, outcome in enumerate(text)
     ]

@@ -3,10 +3,10 @@
 import pyarrow.parquet as pq
 
 from rollcall.model import EVENT_COLUMNS, RECORD_COLUMNS
-from rollcall.sources.replay import Replay, deliver_in_order
+from rollcall.sources.replay import Replay
 from rollcall.sources.topics import KafkaTopic, from_kafka, to_kafka
 from rollcall.streaming import runner
-from tests.support import arrow_table, deliver, event, events_frame, record, records_frame, tuples_of
+from tests.support import arrow_table, deliver, event, record, records_frame, tuples_of
 
 
 def batches_of(stream, root):
@@ -16,7 +16,7 @@ def batches_of(stream, root):
     def note(batch, _):
         batches.append(sorted(row.record_offset for row in batch.collect()))
 
-    runner.drain(runner.start(stream.writeStream.foreachBatch(note), str(root)))
+    runner.drain(runner.start(stream.writeStream.foreachBatch(note), f"{root}/progress"))
     return batches
 
 
@@ -24,7 +24,8 @@ def test_kafka_is_read_from_the_start_and_written_to_all_replicas():
     topic = KafkaTopic("broker.test:9092", "profiles", {"kafka.security.protocol": "SSL"})
     shared = {"kafka.bootstrap.servers": "broker.test:9092", "kafka.security.protocol": "SSL"}
     assert topic.consumer_options() == shared | {"subscribe": "profiles", "startingOffsets": "earliest"}
-    assert topic.producer_options().items() >= (shared | {"topic": "profiles", "kafka.acks": "all", "kafka.retries": "5"}).items()
+    durable = shared | {"topic": "profiles", "kafka.acks": "all", "kafka.retries": "5"}
+    assert topic.producer_options().items() >= durable.items()
 
 
 def test_kafka_columns_map_to_record_columns_and_back(spark):
@@ -49,12 +50,3 @@ def test_a_folder_is_replayed_in_place(spark, tmp_path):
     replay = Replay.of(spark, str(tmp_path / "profile_events.parquet"), ["record_offset"], str(tmp_path / "workspace"))
     assert [len(batch) for batch in batches_of(replay.stream(spark), tmp_path)] == [2, 2, 2]
     assert not (tmp_path / "workspace").exists()
-
-
-def test_ordered_delivery_goes_on_after_a_break_without_repeats(spark, tmp_path):
-    table = events_frame(spark, [event("a", 0, offset, processed=offset) for offset in (5, 0, 3, 1, 4, 2)])
-    inbox = str(tmp_path / "inbox")
-    batches = batches_of(next(deliver_in_order(table, "processing_timestamp", inbox)), tmp_path)
-    for stream in deliver_in_order(table, "processing_timestamp", inbox):
-        batches += batches_of(stream, tmp_path)
-    assert batches == [[0, 1], [2, 3], [4, 5]]

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.operators import timeline
-from rollcall.operators.timeline import Timeline, following, max_before, min_after, previous, sum_before
-from tests.support import settings
+from rollcall.operators.timeline import Timeline, following, max_before, min_after, sum_before
+from tests.support import final_plan, settings, tuples_of
 
 
 def set_segment_rows(monkeypatch, rows):
@@ -29,11 +29,14 @@ def test_scans_equal_a_plain_ordered_pass(spark, monkeypatch, segment_rows):
     assert (fitted.cuts is None) == (segment_rows > len(rows))
 
     value = F.col("value")
-    result = fitted.annotate(
-        table,
-        back=previous("value"), ahead=following("value"), total=sum_before(value), high=max_before(value), low=min_after(value),
+    result = fitted.with_scans(
+        fitted.with_previous(table, "value"),
+        ahead=following("value"),
+        total=sum_before(value),
+        high=max_before(value),
+        low=min_after(value),
     )
-    actual = {row.serial: (row.back, row.ahead, row.total, row.high, row.low) for row in result.collect()}
+    actual = {row.serial: (row.before, row.ahead, row.total, row.high, row.low) for row in result.collect()}
 
     expected = {}
     for key in {row[0] for row in rows}:
@@ -55,12 +58,22 @@ def test_a_hot_key_is_spread_over_tasks_even_if_all_its_times_are_equal(spark, m
     set_segment_rows(monkeypatch, 500)
     table = spark.range(60_000).select(F.lit("hot").alias("key"), F.lit(0).alias("time"), "id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = Timeline.fit(table, ["key"], ["time", "id"]).annotate(table, earlier=sum_before(F.lit(1)))
+        numbered = Timeline.fit(table, ["key"], ["time", "id"]).with_scans(table, earlier=sum_before(F.lit(1)))
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("earlier") == F.col("id"))).collect()
     assert sum(right for _, right in tasks) == 60_000 - 1
     assert max(right for _, right in tasks) < 60_000 / 4
 
 
+def test_looking_back_crosses_crowded_positions_in_one_pass(spark, monkeypatch):
+    set_segment_rows(monkeypatch, 50)
+    time = F.when(F.col("id").between(500, 999), 500).otherwise(F.col("id"))
+    table = spark.range(1_500).select(F.lit("k").alias("key"), time.alias("time"))
+    paired = Timeline.fit(table, ["key"], ["time"]).with_previous(table, "time")
+    steps = paired.select(F.col("time") - F.col("before.time"))
+    assert tuples_of(steps) == {(None,): 1, (1,): 999, (0,): 499, (500,): 1}
+    assert final_plan(steps).count("Range (") == 1
+
+
 def test_copies_are_merged_only_when_they_would_crowd_a_task(spark, monkeypatch):
     set_segment_rows(monkeypatch, 100)
     few = spark.range(3_000).select(F.lit("k").alias("key"), F.floor(F.col("id") / 2).alias("time"))

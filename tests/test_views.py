@@ -24,12 +24,12 @@ def test_age_groups_change_at_their_limits(spark):
 
 
 def test_the_score_counts_empty_text_but_no_unscored_field(spark):
-    profiles = [{"cell_number": "1"} | {name: -1 if name == "age" else "" for name in SCORED_FIELDS[:n]} for n in range(8)]
+    values = [(name, -1 if name == "age" else "") for name in SCORED_FIELDS]
+    profiles = [dict(values[:score], cell_number="1") for score in range(8)]
     view = quality_view(events_frame(spark, profiles))
     assert column_of(view, "profile_completeness_score") == list(range(8))
-    assert column_of(view, "profile_quality") == [
-        "Poor", "Poor", "Poor", "Partially Complete", "Partially Complete", "Mostly Complete", "Mostly Complete", "Complete",
-    ]
+    labels = ["Poor"] * 3 + ["Partially Complete"] * 2 + ["Mostly Complete"] * 2 + ["Complete"]
+    assert column_of(view, "profile_quality") == labels
 
 
 def test_the_full_name_skips_nulls_but_not_empty_names(spark):
@@ -49,7 +49,8 @@ def test_the_whole_latest_row_wins_and_ties_go_down_the_order(spark):
         event("time", 2, 0, city=None), event("time", 1, 9, 9, city="older"), event("time", None, 9, 9, city="untimed"),
         event("clock", 1, 0, 2, city="won"), event("clock", 1, 9, 1, 9, city="lost"),
         event("partition", None, 0, partition=1, city="won"), event("partition", None, 9, city="lost"),
-        event("offset", 1, 2**33, city="won"), event("offset", 1, 9, city="lost"), event("offset", 1, 2**33, city="won"),
+        event("offset", 1, 2**33, city="won"), event("offset", 1, 9, city="lost"),
+        event("offset", 1, 2**33, city="won"),
     ]
     assert tuples_of(latest_per_key(events_frame(spark, rows)).select("user_id", "city")) == {
         ("time", None): 1, ("clock", "won"): 1, ("partition", "won"): 1, ("offset", "won"): 1,
@@ -67,5 +68,6 @@ def test_calendar_periods_are_utc(spark):
 
 def test_only_a_real_leading_date_is_read(spark):
     texts = ["2024-02-29T10:00:00Z", "2023-02-29", "2024-2-9", " 2024-02-29", "0000-01-01", "", None]
-    dates = events_frame(spark, [{"birth_date": text} for text in texts]).select(leading_date("birth_date").alias("day"))
+    people = events_frame(spark, [{"birth_date": text} for text in texts])
+    dates = people.select(leading_date("birth_date").alias("day"))
     assert column_of(dates, "day") == [date(2024, 2, 29)] + [None] * 6

@@ -39,33 +39,50 @@ def _stored_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def audit_inventory(spark: SparkSession, data_dir: str, min_rows: int = 0) -> DataFrame:
-    """Report the size and freshness of all nine tables."""
+    """List the nine tables with their row counts and latest times, to spot one that is empty or stale.
+
+    A table passes if it has at least ``min_rows`` rows.
+    """
     return audits.inventory(_stored_layers(spark, data_dir), min_rows=min_rows)
 
 
 def audit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the customers who have more than one Silver row."""
+    """Count the customers who appear in Silver more than once.
+
+    Every update repeats a customer, so this is a figure to watch and not a fault. ``repeat_breakdown`` explains it.
+    """
     return audits.duplicate_keys(events(spark, data_dir))
 
 
 def audit_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records without a customer key, before cleaning and after it."""
+    """Count the rows without a customer key in Bronze, where some are expected, and in Silver, where none are."""
     before = audits.invalid_records(read_table(spark, data_dir, "topic_records"))
     return audits.side_by_side([before, audits.null_keys(events(spark, data_dir))])
 
 
 def audit_negative_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the clock skew that clamping hides: current events that seem to be cleaned before they were sent."""
+    """Measure how far senders' clocks run ahead, which the latency view hides by clamping at 0.
+
+    One row, over the current events that seem to have been cleaned before they were sent.
+    """
     return audits.negative_latencies(current_events(spark, data_dir), raw_latency())
 
 
 def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the sizes of the layers side by side and tell whether the Gold tables agree."""
+    """Compare the sizes of the stored layers, to see whether a Gold table has fallen behind.
+
+    One row. ``gold_in_sync`` is true if the views, the state tables and the sums of the counters all give the same
+    number of customers.
+    """
     return audits.reconciliation(_stored_layers(spark, data_dir))
 
 
 def counter_drift_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store both counter tables as recounted from their state, and report each group that was wrong or in pieces."""
+    """Recount both counter tables from their state, and report the groups that needed it.
+
+    A group is reported if its stored count was off, or if it was spread over several rows. ``dim1`` to ``dim3`` are
+    the dimensions of its flow. The repaired counters go to ``target``; the inputs stay as they are.
+    """
     root = target or new_folder(spark, "repaired")
     reports = []
     for flow, (state_table, counter_table, dimensions) in _COUNTING_FLOWS.items():
@@ -79,46 +96,77 @@ def counter_drift_repair(spark: SparkSession, data_dir: str, target: str | None
 
 
 def state_agreement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers on whom the customer view and the two state tables disagree."""
+    """Find the customers about whom the customer view and the two state tables tell different stories.
+
+    One row per customer who is missing from a table or has another time or group in one, with a flag for each case.
+    """
     names = ("customer_snapshot", "demographic_state", "geography_state")
     return audits.state_disagreements(*(read_table(spark, data_dir, name) for name in names))
 
 
 def value_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag current profiles with values that are present but implausible, which the completeness score cannot see."""
+    """Find current profiles with values that cannot be true, however complete they are.
+
+    One row per such customer, with flags for age, birth date, their agreement, coordinates and email.
+    """
     return implausible_profiles(current_events(spark, data_dir))
 
 
 def tie_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers whose groups rest on a tie-break between conflicting events with the same record time."""
+    """Find the customers whose groups depend on a tie-break, because their newest events conflict.
+
+    One row per customer whose newest record time is shared by events with different demographics or places. It names
+    the first of those records to arrive and the one that won.
+    """
     return delivery.tie_conflicts(events(spark, data_dir), ("gender", "age", "nationality", *GEOGRAPHY))
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that landing was complete, by the missing and repeated offsets of each topic partition."""
+    """Check by their offsets that no records were lost or repeated on the way into Bronze.
+
+    One row per topic partition. Only offsets between its first and last one can be missing.
+    """
     return delivery.offset_gaps(read_table(spark, data_dir, "topic_records"))
 
 
 def repeat_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain why each repeated customer has several Silver rows."""
+    """Tell real updates from noise among the repeated rows of each customer in Silver.
+
+    Each row after a customer's first is a copy, a record that was processed again, a resend of an unchanged profile,
+    or a change.
+    """
     return delivery.repeats(events(spark, data_dir))
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the events that arrived after a newer profile of the same customer had been processed."""
+    """List the events that were already stale on arrival, and by how much.
+
+    An event is late if an earlier batch had brought a newer record time for its customer. These are the events that
+    the live counters ignore.
+    """
     return delivery.late_arrivals(events(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which JSON fields and types the raw records hold, and which of them the declared payload leaves out."""
+    """Take stock of the JSON fields in Bronze, to notice when senders add a field or change its type.
+
+    One row per path and JSON type: in how many records it occurs, when, and whether the declared payload covers it.
+    """
     return json_members(read_table(spark, data_dir, "topic_records"))
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each profile which a poller counted as sent reached the topic within a minute."""
+    """Find the profiles that a poller counted as sent but that never reached the topic.
+
+    One row per usable response with a customer key. It is ``delivered`` if a valid record of that customer is timed
+    within a minute after the request.
+    """
     return deliveries(read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "topic_records"))
 
 
 def poller_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a poller got nothing usable from the profile service."""
+    """Find the outages of the profile service, as seen by each poller run.
+
+    An outage is three or more unusable responses in a row. ``recovered_at`` is null if the run ended during it.
+    """
     return outages(read_table(spark, data_dir, "api_responses"))

@@ -21,27 +21,43 @@ _DEMOGRAPHIC_FIELDS = ("gender", "age", "nationality")
 
 
 def demographic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count current customers by gender, age group and nationality straight from the raw records, in one run."""
+    """Count current customers by gender, age group and nationality from Bronze alone.
+
+    This needs no stored state, so it also serves to check the live counters. Only the four leaves it needs are
+    decoded.
+    """
     profiles = flatten_records(read_table(spark, data_dir, "topic_records"), [*USER_KEY, *_DEMOGRAPHIC_FIELDS])
     return count_by(with_age_group(latest_per_key(profiles, USER_KEY, RECORD_ORDER)), DEMOGRAPHICS)
 
 
 def incremental_demographics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep customer counts by gender, age group and nationality up to date as profiles change."""
+    """Maintain live customer counts by gender, age group and nationality.
+
+    Silver is read as a stream. When a customer's group changes, the old group loses one and the new group gains one;
+    stale and repeated events change nothing. Returns the groups that have customers. Null is a group value.
+    """
     flow = CounterFlow(spark, target or new_folder(spark, "demographics"), DEMOGRAPHICS)
     flow.run(with_age_group(replayed_events(flow, data_dir, *_DEMOGRAPHIC_FIELDS)))
     return flow.counters(drop_empty=True)
 
 
 def incremental_geography(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep customer counts by country, state and city up to date as customers move."""
+    """Maintain live customer counts by country, state and city.
+
+    Silver is read as a stream. When a customer moves, the old place loses one and the new place gains one. Returns the
+    places that have customers. Names are compared as written, and null is a group value.
+    """
     flow = CounterFlow(spark, target or new_folder(spark, "geography"), GEOGRAPHY)
     flow.run(replayed_events(flow, data_dir, *GEOGRAPHY))
     return flow.counters(drop_empty=True)
 
 
 def resume_demographics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Go on from the stored demographic tables after their progress was lost, without counting history twice."""
+    """Take over the stored demographic tables of a job whose progress was lost, and catch up.
+
+    All of Silver is read again, but only events later than a customer's stored row move a count. Any drift in the
+    stored counters is kept; ``counter_drift_repair`` removes it. Returns the groups whose count is not 0.
+    """
     flow = CounterFlow(spark, target or new_folder(spark, "demographics"), DEMOGRAPHICS)
     flow.take_over(
         state=read_table(spark, data_dir, "demographic_state"),
@@ -52,7 +68,10 @@ def resume_demographics(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def resume_geography(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Go on from the stored geography tables after their progress was lost; show each customer's place and count."""
+    """Take over the stored geography tables of a job whose progress was lost, and catch up.
+
+    It works like ``resume_demographics``, but returns one row per customer: their place and that place's counter.
+    """
     flow = CounterFlow(spark, target or new_folder(spark, "geography"), GEOGRAPHY)
     flow.take_over(
         state=read_table(spark, data_dir, "geography_state"),
@@ -63,23 +82,30 @@ def resume_geography(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep customer counts by nationality and quality label up to date as profiles change."""
+    """Maintain live customer counts by nationality and profile quality label.
+
+    A customer whose profile gains or loses fields moves from the old label to the new one.
+    """
     flow = CounterFlow(spark, target or new_folder(spark, "quality_counts"), ("nationality", "profile_quality"))
     flow.run(with_quality(replayed_events(flow, data_dir, "nationality", *SCORED_FIELDS)))
     return flow.counters(drop_empty=True)
 
 
 def stream_country_ages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep the mean, least and greatest age of each country's current customers up to date."""
+    """Maintain the mean, least and greatest age of each country's current customers.
+
+    A replaced profile leaves no trace: when the oldest customer moves away, the greatest age falls.
+    """
     flow = AgeStatisticsFlow(spark, target or new_folder(spark, "country_ages"))
     flow.run(replayed_events(flow, data_dir, *flow.columns))
     return flow.statistics()
 
 
 def stream_change_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish every customer's entries into places, and exits from them, as a feed of signed changes.
+    """Publish entries into places and exits from them as a feed that any consumer can sum up.
 
-    Files that are already there may be in any order, so a batch takes all unread ones and orders their events itself.
+    A new customer gives ``delta`` 1, and a move gives -1 for the old place and 1 for the new. Files that are already
+    there may be in any order, so a batch takes all unread ones and puts their events in arrival order itself.
     """
     flow = ChangeFeedFlow(spark, target or new_folder(spark, "change_feed"), GEOGRAPHY)
     flow.run(stream_table(spark, data_dir, "profile_events", files_per_batch=ALL_FILES))
@@ -87,7 +113,11 @@ def stream_change_feed(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def accepted_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the history, as one batch, with the geography state; give each accepted event's old and new place."""
+    """Show which events of a batch would change the geography state, with the place before and after.
+
+    The history is taken as one batch. A customer's latest event is accepted if the customer is new, or if its record
+    time is strictly later than the stored one.
+    """
     return _updates(spark, data_dir, "geography_state", [*GEOGRAPHY, "injection_timestamp"]).select(
         "user_id",
         F.col("before").isNull().alias("is_new"),
@@ -99,26 +129,38 @@ def accepted_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the history, as one batch, into the retractions and additions that any counter of places can apply."""
+    """Express the accepted updates of a batch as ``delta`` -1 in the old place and 1 in the new.
+
+    The history is taken as one batch against the geography state. A new customer has no -1, and a customer who stayed
+    put has both rows in the same place.
+    """
     return sign_updates(_updates(spark, data_dir, "geography_state", GEOGRAPHY), GEOGRAPHY, keep=USER_KEY)
 
 
 def net_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the history, as one batch, to the net change of each demographic group."""
+    """Show by how much a batch would move each demographic counter.
+
+    The history is taken as one batch against the demographic state. Groups whose changes cancel out are left out.
+    """
     updates = _updates(spark, data_dir, "demographic_state", DEMOGRAPHICS)
     return net_changes(sign_updates(updates, DEMOGRAPHICS), DEMOGRAPHICS)
 
 
 def state_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert the history, as one batch, into a stored copy of the demographic state."""
+    """Apply a batch to the demographic state and store the outcome, leaving the input as it is.
+
+    The history is taken as one batch. New customers are added, later events replace stored rows, and nothing is
+    deleted.
+    """
     state = read_table(spark, data_dir, "demographic_state")
     return stored(upsert_later(state, with_age_group(events(spark, data_dir)), USER_KEY, EVENT_ORDER), "state", target)
 
 
 def count_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the history's net changes into the geography counters, leaving one row per place.
+    """Add the net changes of a batch to the geography counters, leaving one row per place.
 
-    The result replaces a table of its own and the inputs stay as they are, so a retry adds nothing twice.
+    The history is taken as one batch. Stored pieces of a count are summed, and null matches null. The result replaces
+    a table of its own and the inputs stay as they are, so a retry adds nothing twice.
     """
     counters = read_table(spark, data_dir, "geography_counters")
     return stored(merge_counts(counters, signed_changes(spark, data_dir), GEOGRAPHY), "counters", target)

@@ -19,34 +19,48 @@ from rollcall.streaming.sinks import AppendTable
 
 
 def winning_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the record behind each customer's current profile, so that a Gold row can be traced back to Bronze."""
+    """Name the record behind each customer's current profile, to trace a Gold row back to Bronze."""
     return current_events(spark, data_dir).select(*USER_KEY, *EVENT_ORDER)
 
 
 def age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each customer's age beside the age group in which it is counted."""
+    """Show each customer's age beside the age group in which it is counted.
+
+    A missing age counts as '51+' and a negative one as 'Under 18', which this makes visible.
+    """
     return with_age_group(current_events(spark, data_dir)).select(*USER_KEY, "age", "age_group")
 
 
 def current_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Refresh the customer view: the latest whole profile of every customer."""
+    """Rebuild the customer view, with one row per customer, and store it in place of the last one.
+
+    The latest event wins as a whole, so a field that it lacks is null even if an older event had it.
+    """
     return stored(customer_view(current_events(spark, data_dir)), "customers", target)
 
 
 def profile_quality(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Refresh the quality view: a completeness score and a label for every customer."""
+    """Rebuild the quality view, which tells how complete each current profile is.
+
+    The score counts which of seven key fields are present, and the label runs from 'Poor' to 'Complete'. Presence is
+    all that counts; ``value_rule_audit`` looks at the values.
+    """
     return stored(quality_view(current_events(spark, data_dir)), "quality", target)
 
 
 def processing_latency(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Refresh the latency view: the seconds from record time to cleaning for every customer's latest event."""
+    """Rebuild the latency view, which tells how long each current profile took to reach Silver.
+
+    Latency is in whole seconds. It is 0 where the sender's clock ran ahead, and null without a record time.
+    """
     return stored(latency_view(current_events(spark, data_dir)), "metrics", target)
 
 
 def refreshed_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the customer and quality views over the history, append the cleaned new records, and refresh both.
+    """Bring the customer and quality views up to date with the records that came after the history.
 
-    The job's Silver is the history, which stays where it is, plus its own table of appended events.
+    The views are first stored over the history. The new records are then cleaned into a Silver table of the job's own,
+    and both views are replaced. ``from_topic`` marks the customers whose current profile is a new record.
     """
     root = target or new_folder(spark, "refreshed")
     before = _merged_customers(events(spark, data_dir).withColumn("from_topic", F.lit(False)))
@@ -79,7 +93,11 @@ def _merged_customers(contenders: DataFrame) -> DataFrame:
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep a copy of the stored customer view current by upserting each batch of events."""
+    """Keep a copy of the stored customer view current at the cost of each batch, not of all history.
+
+    An event replaces a customer's whole row only if it is later than that row. Customers without events stay as
+    stored.
+    """
     flow = CustomerFlow(spark, target or new_folder(spark, "customers"))
     flow.take_over(read_table(spark, data_dir, "customer_snapshot"))
     flow.run(stream_table(spark, data_dir, "profile_events"))
@@ -87,7 +105,10 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str, target: str | Non
 
 
 def stream_new_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Pick out of the live topic the customers whom neither the stored view nor the history knows."""
+    """Spot first-time customers in the live topic: those in neither the stored view nor the history.
+
+    One row per such customer, with the number of their valid records and the first and last record time.
+    """
     in_view = read_table(spark, data_dir, "customer_snapshot").select(*USER_KEY)
     known = materialize(in_view.union(events(spark, data_dir).select(*USER_KEY)).distinct())
     flow = NewCustomerFlow(spark, target or new_folder(spark, "new_customers"), known)

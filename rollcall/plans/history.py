@@ -15,42 +15,68 @@ LOGGED_FIELDS = ("first_name", "last_name", "email", "phone_number", "street_inf
 
 
 def customer_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store a versioned customer dimension: which demographic group and place each customer had, and when."""
+    """Store a slowly changing dimension of customers, to join facts to the group and place of their day.
+
+    A version starts whenever gender, age group, nationality, country, state or city changes. It holds from
+    ``valid_from`` up to, but not including, ``valid_to``, which is null for the current one.
+    """
     versions = history.versions(with_age_group(events(spark, data_dir)), (*DEMOGRAPHICS, *GEOGRAPHY))
     return stored(versions, "customer_history", target)
 
 
 def customers_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
-    """Reconstruct the customer view as it stood at a past moment, and tell which rows have been superseded since."""
+    """Show what the customer view held at a past moment, to explain or reproduce an old report.
+
+    Only events processed by then count, whatever their record time. ``superseded`` marks rows replaced since.
+    """
     columns = ("full_name", "email", *GEOGRAPHY, "age", *TIMESTAMPS)
     return history.known_at(with_full_name(events(spark, data_dir)), moment, columns)
 
 
 def daily_demographic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the demographic counters as they stood at the end of every day."""
+    """Give the demographic counters a time axis: their values at the end of each day of processing.
+
+    One row per UTC day and group with customers, also on days when the group did not change.
+    """
     return history.daily_counts(with_age_group(events(spark, data_dir)), DEMOGRAPHICS)
 
 
 def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn whole-profile events into a log of single changes to name, contact and address fields."""
+    """Work out what each event changed, since an event carries a whole profile and does not say.
+
+    One row per event and name, contact or address field that differs from the customer's event before it.
+    """
     return history.field_changes(events(spark, data_dir), LOGGED_FIELDS)
 
 
 def migration_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the moves between countries that lie behind the changes in the geography counters."""
+    """Show between which countries customers move, to explain changes in the geography counters.
+
+    One row per direction: its moves, the customers who made them, and the moves net of those the other way.
+    """
     return history.moves_between(events(spark, data_dir), "country")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview what rebuilding the stored customer view from the kept history would add, change or lose."""
+    """Show what a rebuild of the customer view would do, before it is done.
+
+    One row per customer who would be 'added', 'changed' or 'removed'. Customers are removed when their events are
+    older than the kept history.
+    """
     return history.differences(read_table(spark, data_dir, "customer_snapshot"), current_events(spark, data_dir))
 
 
 def last_known_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the gaps in each current profile from the customer's own earlier events."""
+    """Show how much more complete profiles would be if older events could fill their gaps.
+
+    Each scored field is the customer's latest value that is not null. The score is given before and after filling.
+    """
     return history.fill_from_history(events(spark, data_dir), SCORED_FIELDS)
 
 
 def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of each week's new customers still send updates in the following weeks."""
+    """Measure retention: the share of each week's new customers who are active in each later week.
+
+    Weeks start on Monday, UTC, and go by record time.
+    """
     return history.weekly_cohorts(events(spark, data_dir))

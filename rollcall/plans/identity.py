@@ -7,10 +7,18 @@ from rollcall.plans.common import current_events, events
 
 
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find likely duplicates: current customers with the same birth day and nationality, and nearly the same name."""
+    """Pair up customers who are probably one person registered twice.
+
+    A pair has the same day of birth and nationality, and full names at most two single-letter edits apart. Every such
+    pair is found, once.
+    """
     return likely_duplicates(current_events(spark, data_dir))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the customer ids that chains of shared emails or identity documents tie to one person."""
+    """Group the customer ids of each person, by chains of shared emails or identity documents.
+
+    One row per non-empty id, with the least id of its cluster and the cluster's size. An email or document under more
+    than 50 ids is taken for a placeholder and links nobody.
+    """
     return person_clusters(events(spark, data_dir))

@@ -34,13 +34,21 @@ UNDECLARED_FIELDS = {
 
 
 def envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview what publishing would send: the first result of every good service response, as JSON text."""
+    """Preview what publishing would send, without touching the topic.
+
+    One row per usable service response, with its first result as JSON text in ``payload``.
+    """
     checked = with_payload(read_table(spark, data_dir, "api_responses"))
     return checked.where("is_good").select("response_id", "run_id", "requested_at", "payload")
 
 
 def publish_responses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the first profile of every good service response, unmodified, and return what the topic then holds."""
+    """Feed the profile topic from saved service responses, and return what the topic then holds.
+
+    Each usable response becomes one keyless record whose value is its first result, with no field dropped or retyped,
+    so that Bronze sees what the service said. Unusable responses are counted and logged. The topic here is a folder;
+    the command ``rollcall publish`` sends to a broker in the same way.
+    """
     root = target or new_folder(spark, "published")
     topic = FolderTopic(f"{root}/topic")
     publish(stream_table(spark, data_dir, "api_responses"), topic, f"{root}/progress")
@@ -50,7 +58,11 @@ def publish_responses(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def ingest_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep running totals of records sent and of errors for every poller run."""
+    """Keep a live health record of each poller run: what it sent, what failed and when it was active.
+
+    Errors are split into ``request_errors``, which are timeouts and HTTP errors, and ``body_errors``, which are
+    answers without a usable result.
+    """
     responses = stream_table(spark, data_dir, "api_responses")
     totals = AggregateTable(run_totals(responses), target or new_folder(spark, "ingest_totals"), ["run_id"])
     drain(totals.start())
@@ -58,7 +70,11 @@ def ingest_totals(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def record_encode(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the stored customers to a topic as nested JSON records, and decode some fields from what was written."""
+    """Turn the stored customers back into JSON records, to seed a new topic or replay them to a consumer.
+
+    Every declared leaf is written, nulls included. The result holds each written record beside some fields decoded
+    from it, as proof that it can be read again.
+    """
     topic = FolderTopic(target or new_folder(spark, "encoded"))
     topic.write(encode_profiles(read_table(spark, data_dir, "customer_snapshot"), topic.name))
     decoded = fields_behind(["user_id", "first_name", "street_info", "age", "latitude"])
@@ -71,31 +87,49 @@ def record_encode(spark: SparkSession, data_dir: str, target: str | None = None)
 def raw_landing(
     spark: SparkSession, data_dir: str, target: str | None = None, source: Topic | None = None
 ) -> DataFrame:
-    """Append every record of ``source``, by default the saved topic, to Bronze without parsing it."""
+    """Append every topic record to Bronze exactly as it came, so that all later layers can be rebuilt.
+
+    Nothing is parsed, dropped or deduplicated. ``source`` is the topic to read; by default it is the saved records.
+    Run again with the same ``target``, the job appends only what is new.
+    """
     bronze = AppendTable(spark, target or new_folder(spark, "bronze"), RECORD_COLUMNS)
     drain(bronze.start((source or saved_topic(data_dir)).stream(spark)))
     return bronze.read()
 
 
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the raw records that cleaning keeps: the customer, time and position of each."""
+    """Index the raw records that cleaning keeps, to find a customer's records in Bronze.
+
+    One row per valid record: its customer, record time and position. Only the key is decoded.
+    """
     return valid_records(read_table(spark, data_dir, "topic_records"))
 
 
 def flat_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview what cleaning makes of the raw records, without stamping or storing anything."""
+    """Preview what cleaning makes of the raw records, without stamping or storing anything.
+
+    One flat profile per valid record, with its record time and position.
+    """
     return flatten_records(read_table(spark, data_dir, "topic_records"))
 
 
 def stream_clean_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Parse, validate, flatten and stamp the raw records, and append them to Silver."""
+    """Clean the raw records into Silver: one flat, stamped profile event per valid record.
+
+    A record is valid if it is a whole JSON object with a customer key. A field of the wrong type becomes null and the
+    row stays. ``processing_timestamp`` is the clock of the row's batch, and a restart never changes it.
+    """
     silver = AppendTable(spark, target or new_folder(spark, "silver"), EVENT_COLUMNS)
     drain(silver.start(clean_events(stream_table(spark, data_dir, "topic_records"))))
     return silver.read()
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store each message of the raw stream once, dropping redeliveries and resends, and list the stored messages."""
+    """Store each message of the raw stream once, so that consumers see no redelivery or resend.
+
+    Records with the same bytes and the same record time are one message, however far apart they arrive. The result
+    lists the stored messages by digest, with the position of one of their records.
+    """
     flow = UniqueMessageFlow(spark, target or new_folder(spark, "messages"))
     flow.run(stream_table(spark, data_dir, "topic_records"))
     messages = flow.messages()
@@ -103,19 +137,30 @@ def stream_dedup_records(spark: SparkSession, data_dir: str, target: str | None
 
 
 def rejected_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Quarantine the raw records that cleaning drops, each with its bytes and its reason."""
+    """Set aside the records that cleaning drops, so that they can be inspected and sent again.
+
+    Each keeps its original bytes and gets a ``reason``: 'empty', 'malformed', 'not_object' or 'missing_key'.
+    """
     return stored(rejections(read_table(spark, data_dir, "topic_records")), "quarantine", target)
 
 
 def backfill_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Recover flat profiles straight from saved responses, for when the topic no longer holds them."""
+    """Rebuild flat profiles from saved responses, for when the topic has already expired them.
+
+    One row per usable response whose first result has a customer key, cleaned by the same rules as Silver. The time of
+    the request stands in for the record time. A rerun replaces the stored profiles.
+    """
     records = to_records(with_payload(read_table(spark, data_dir, "api_responses")), PROFILE_TOPIC)
     profiles = flatten_records(records).withColumnRenamed("record_offset", "response_id")
     return stored(profiles.select("response_id", *PROFILE_COLUMNS, "injection_timestamp"), "profiles", target)
 
 
 def reparse_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each customer's latest raw record again with a wider schema, to recover fields that cleaning discards."""
+    """Recover the user name, consent and tags that senders write but Silver has no columns for.
+
+    Bronze is read again with a wider schema. One row per customer, all from their latest valid record; older records
+    fill no gaps.
+    """
     wider = valid_records(read_table(spark, data_dir, "topic_records"), UNDECLARED_FIELDS)
     return latest_per_key(wider.withColumn("tag_count", F.array_size("tags")), USER_KEY, RECORD_ORDER).select(
         "user_id", "username", "newsletter", "consent_revision", "tag_count", "injection_timestamp"

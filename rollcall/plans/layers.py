@@ -23,7 +23,8 @@ def build_all_layers(
 ) -> DataFrame:
     """Take the topic through Bronze and Silver to all Gold tables, and show what they say of each customer.
 
-    ``source`` is the topic to read; by default it is the saved records.
+    ``source`` is the topic to read, by default the saved records, and ``target`` is the folder of the layers. One row
+    per customer: their groups, the sizes of those groups, their completeness score and their latency.
     """
     layers = Layers(spark, target or new_folder(spark, "layers"))
     layers.run(source or saved_topic(data_dir))
@@ -44,7 +45,12 @@ def build_all_layers(
 def quality_gate(
     spark: SparkSession, data_dir: str, target: str | None = None, source: Topic | None = None
 ) -> DataFrame:
-    """Build all layers, store and log the inventory of the nine tables, and give a verdict on each check."""
+    """Build all layers and decide whether they can be trusted, check by check.
+
+    Once the streams have drained, the stored tables are measured against what the topic says they should hold. Each
+    check is 'PASS' or 'FAIL'; repeated customers are only 'INFO'. The size and latest time of all nine tables are
+    stored and logged.
+    """
     topic = source or saved_topic(data_dir)
     layers = Layers(spark, target or new_folder(spark, "layers"))
     layers.run(topic)
@@ -55,7 +61,11 @@ def quality_gate(
 
 
 def restart_all_layers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Break the whole job between two writes of a batch, with input still unread, and restart it from its progress."""
+    """Rehearse a crash of the whole job, to prove that a restart loses and repeats nothing.
+
+    The job is stopped with input still unread, between the state write and the counter write of a batch, and is then
+    started again from its saved progress. One row per customer: their Silver rows, their place and its counter.
+    """
     namespace = target or new_folder(spark, "layers")
     replay = Replay.of(spark, saved_topic(data_dir).path, RECORD_COLUMNS, f"{namespace}/replay", batches=2)
     topic = FolderTopic(replay.path, files_per_batch=replay.files_per_batch)
@@ -72,7 +82,11 @@ def restart_all_layers(spark: SparkSession, data_dir: str, target: str | None =
 def live_freshness_monitor(
     spark: SparkSession, data_dir: str, target: str | None = None, interval: str = "500 milliseconds"
 ) -> DataFrame:
-    """Start the streams without end, and log each layer's backlog and delay until all have caught up with the topic."""
+    """Run all streams continuously, and log how far each layer lags until all have caught up.
+
+    One row per reading and layer, with its backlog in records and its delay in record time. The command ``rollcall
+    watch`` takes the same readings of streams that go on running.
+    """
     topic = saved_topic(data_dir)
     layers = Layers(spark, target or new_folder(spark, "layers"))
     with runner.running(layers.start(topic, interval)) as queries:

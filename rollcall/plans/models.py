@@ -9,25 +9,42 @@ from rollcall.plans.common import current_events, events
 
 
 def location_segments(spark: SparkSession, data_dir: str, count: int = 12) -> DataFrame:
-    """Learn geographic segments of the current customers from their coordinates, however their places are spelled."""
+    """Cluster current customers into ``count`` regions by coordinates, which no misspelt place can split.
+
+    One row per customer with plausible coordinates: the segment, and its centre as a point in the unit ball.
+    """
     return assign_segments(current_events(spark, data_dir), count)
 
 
 def impute_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate missing or impossible ages, so that such customers need not be counted in the wrong age group."""
+    """Estimate everyone's age, so that a missing or impossible one need not put them in the wrong group.
+
+    The birth date is not used, as it tends to be missing too. ``data_split`` is 'train', 'test' or 'missing'; the
+    'test' rows are held out, so their error is that of the model.
+    """
     return estimate_ages(current_events(spark, data_dir))
 
 
 def impute_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the country of customers who lack one, so that the null geography groups can be shared out."""
+    """Estimate everyone's country, so that customers without one can be shared out among the countries.
+
+    The clues are coordinates, state, time zone and nationality. ``data_split`` is as in ``impute_age``.
+    """
     return estimate_countries(current_events(spark, data_dir))
 
 
 def update_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which customers send another update within two weeks, to tell living profiles from stale ones."""
+    """Estimate each customer's chance of another update within two weeks, to tell living profiles from stale.
+
+    The estimate is made as of two weeks before the newest event, so ``updated`` can show what then happened.
+    """
     return update_probabilities(events(spark, data_dir))
 
 
 def anomalous_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score customers by how unusual their updates are, to surface test accounts and faulty senders."""
+    """Score how oddly each customer behaves, to bring test accounts and faulty senders to light.
+
+    The score grows with how far their rates of updates, moves and changes of personal fields lie above the usual.
+    ``main_reason`` names the rate that stands out most.
+    """
     return anomaly_scores(events(spark, data_dir))

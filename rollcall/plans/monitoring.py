@@ -15,31 +15,46 @@ REPORTED_PERCENTILES = (50, 95, 99)
 
 
 def hourly_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the latency of all events for every hour, with exact percentiles."""
+    """Chart processing latency by the hour, with exact percentiles over all distinct events.
+
+    ``clamped_count`` is the number of events whose negative latency was counted as 0.
+    """
     hour = utc_hour("processing_timestamp")
     summary = monitoring.latency_summary(events(spark, data_dir), hour, REPORTED_PERCENTILES)
     return summary.withColumnRenamed("period", "hour_start")
 
 
 def batch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every cleaning batch: its size, its new customers, the growth of state and the pause before it."""
+    """Describe each cleaning batch, for capacity planning and for finding stalls.
+
+    A batch is the events with one processing time. Its row gives its size, the customers it added, the customers known
+    so far, the pause before it and its rows per second of that pause.
+    """
     return monitoring.batch_statistics(events(spark, data_dir))
 
 
 def latency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which latency was far worse than in the week before."""
+    """Raise an alert for each day on which processing was much slower than in the week before.
+
+    One row per day. It alerts if its 95th percentile of latency is more than twice the median of those of the seven
+    days before, of which at least three must have events.
+    """
     return monitoring.latency_regressions(events(spark, data_dir))
 
 
 def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a scored field went missing far more often than in the week before."""
+    """Raise an alert when a scored field suddenly goes missing, as after a sender's faulty release.
+
+    One row per day and field. It alerts on ten or more nulls at more than twice the rate of the seven days before.
+    """
     return monitoring.completeness_regressions(events(spark, data_dir))
 
 
 def stream_ingest_windows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Watch the topic's volume and rejection rate in sliding windows of record time.
+    """Track the topic's volume and rejection rate in windows of an hour that slide by a quarter.
 
-    There is no watermark, so that no record is too late. The state is one small row per quarter of an hour.
+    Windows go by record time. There is no watermark, so that no record is too late; the state is one small row per
+    quarter of an hour.
     """
     traffic = monitoring.traffic_windows(stream_table(spark, data_dir, "topic_records"))
     windows = AggregateTable(traffic, target or new_folder(spark, "ingest_windows"), ["window_start"])
@@ -48,22 +63,34 @@ def stream_ingest_windows(spark: SparkSession, data_dir: str, target: str | None
 
 
 def stream_update_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Group each customer's updates into bursts of activity, to show editing sessions and runaway senders."""
+    """Split each customer's updates into sessions, to tell people who edit from senders that run away.
+
+    A pause of more than 30 minutes of record time ends a session. A late event may join two sessions into one.
+    """
     flow = SessionFlow(spark, target or new_folder(spark, "sessions"))
     flow.run(stream_table(spark, data_dir, "profile_events"))
     return flow.summary()
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the daily, weekly and cumulative numbers of customers who sent an update."""
+    """Estimate how many customers were active on each day, in its last seven days and ever.
+
+    One pass builds a sketch per day of record time, and the longer spans merge those. The usual error is about 1%.
+    """
     return sketches.active_customers(events(spark, data_dir))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate latency percentiles over the whole history for each topic partition, to spot slow ones."""
+    """Estimate latency percentiles for each topic partition, to find one that lags behind the others.
+
+    Each percentile is a real latency whose rank is off by at most 0.05% of the partition's events.
+    """
     return sketches.latency_quantiles(events(spark, data_dir), "record_partition", REPORTED_PERCENTILES)
 
 
 def approx_hot_customers(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Find the customer ids that flood the stream and would skew a per-customer job."""
+    """Find the customer ids with at least ``share`` of all events, which would skew a careless job.
+
+    A sketch finds them in one pass, without counting every customer. Ids with half that share may show up too.
+    """
     return sketches.frequent_keys(events(spark, data_dir), "user_id", share)

@@ -9,33 +9,52 @@ from rollcall.plans.common import current_events
 
 
 def demographic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count customers for every combination of gender, age group and nationality, with all subtotals."""
+    """Precompute customer counts for every way of slicing by gender, age group and nationality.
+
+    ``rolled_up`` tells subtotals from real nulls: it adds 4, 2 and 1 for the three columns when they are summed over.
+    """
     return reports.cube_counts(with_age_group(current_events(spark, data_dir)), DEMOGRAPHICS)
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count customers by city, state, country and in total, each with its share of the level above."""
+    """Precompute customer counts for drilling down from the total to countries, states and cities.
+
+    ``geo_level`` tells subtotals from real nulls, and ``parent_share`` is a row's share of the level above.
+    """
     return reports.rollup_counts(current_events(spark, data_dir), GEOGRAPHY, "geo_level")
 
 
 def top_cities(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Rank the cities with the most customers in each country."""
+    """Show where each country's customers are concentrated: its ``limit`` largest cities and their shares.
+
+    Customers without a country or city are left out. Ties go by state and then by city.
+    """
     placed = current_events(spark, data_dir).dropna(subset=["country", "city"])
     return reports.largest_groups(placed, "country", ("state", "city"), limit, "city_rank")
 
 
 def quality_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate the quality labels and the mean completeness of each country."""
+    """Compare profile completeness between countries, to see where data collection is weak.
+
+    One row per country: its customers under each quality label, and their mean score.
+    """
     return reports.quality_breakdown(current_events(spark, data_dir), "country")
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every field: nulls, blanks, distinct values and fill rate."""
+    """Show how usable each profile field is: its nulls, blanks, distinct values and fill rate.
+
+    As in the completeness score, blank text counts as filled.
+    """
     fields = [name for name in PROFILE_COLUMNS if name not in USER_KEY]
     return reports.field_profile(current_events(spark, data_dir), fields)
 
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """Draw a repeatable sample of profiles to check by hand, from every country and quality label."""
+    """Draw profiles to check by hand: up to ``size`` from every country and quality label.
+
+    The draw depends on the customer id alone, so it stays much the same from one refresh to the next. ``weight`` is
+    the number of customers for whom a row stands.
+    """
     customers = with_quality(current_events(spark, data_dir))
     return reports.stratified_sample(customers, ("country", "profile_quality"), size)

@@ -1,3 +1,6 @@
-"""Rollcall: current customers, their counts and their history, from a stream of whole-profile events."""
+"""Rollcall: current customers, their counts and their history, from a stream of whole-profile events.
+
+Start with ``rollcall.streaming.layers.Layers`` for the whole job, or with ``rollcall.plans`` for single ones.
+"""
 
 __version__ = "0.1.0"

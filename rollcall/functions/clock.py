@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY, seconds_between
-from rollcall.model import ARRIVAL_ORDER, GEOGRAPHY, USER_KEY
-from rollcall.operators.history import with_previous_event
+from rollcall.functions.clock import MICROS_PER_DAY, SECONDS_PER_DAY, seconds_between
+from rollcall.model import EVENT_ID, GEOGRAPHY, USER_KEY
+from rollcall.operators.history import newest_processing_micros, with_previous_event
 from rollcall.sources.scratch import materialize
 
 # An event this many days old counts for 1/e of a fresh one.
@@ -25,11 +25,10 @@ def update_probabilities(events: DataFrame, horizon_days: int = 14) -> DataFrame
 
     The model is fitted one horizon earlier still, so neither its inputs nor its labels come from the predicted period.
     """
-    (newest,) = events.agg(F.max(F.unix_micros("processing_timestamp"))).first()
-    days_ago = (F.lit(newest) - F.unix_micros("processing_timestamp")) / (SECONDS_PER_DAY * MICROS_PER_SECOND)
+    days_ago = (newest_processing_micros(events) - F.unix_micros("processing_timestamp")) / MICROS_PER_DAY
     age = F.col("days_ago")
     customers = materialize(
-        events.select(*USER_KEY, *ARRIVAL_ORDER)
+        events.select(*USER_KEY, *EVENT_ID)
         .distinct()
         .withColumn("days_ago", days_ago)
         .groupBy(*USER_KEY)

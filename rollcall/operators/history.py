@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.clock import utc_date, utc_monday
+from rollcall.functions.clock import MICROS_PER_DAY, utc_date, utc_monday
 from rollcall.functions.profile import completeness_score
 from rollcall.model import ARRIVAL_ORDER, EVENT_ID, EVENT_ORDER, TIMESTAMPS, USER_KEY
 from rollcall.operators.changes import as_candidate, group_moves, net_changes, sign_updates
@@ -30,11 +30,10 @@ def versions(events: DataFrame, tracked: Sequence[str]) -> DataFrame:
     Events without a record time are left out. Of several with the same time, the last to arrive counts.
     """
     time = "injection_timestamp"
-    timed = events.where(F.col(time).isNotNull())
+    timed = events.where(F.col(time).isNotNull()).select(*USER_KEY, *EVENT_ORDER, *tracked)
     timeline = Timeline.fit(timed, USER_KEY, [time])
-    moments = latest_per_key(timed, [*USER_KEY, time], ARRIVAL_ORDER)
     starts = (
-        timeline.with_previous(moments, *tracked)
+        timeline.with_previous(timed, *tracked, tie_breakers=ARRIVAL_ORDER)
         .where(~F.struct(*tracked).eqNullSafe(F.col("before")))
         .select(*USER_KEY, time, *tracked)
     )
@@ -65,6 +64,18 @@ def known_at(events: DataFrame, moment: datetime, columns: Sequence[str]) -> Dat
     )
 
 
+def newest_processing_micros(events: DataFrame) -> int:
+    """The time of the last cleaning batch, in microseconds since the epoch; 0 without events."""
+    return events.agg(F.max(F.unix_micros("processing_timestamp"))).first()[0] or 0
+
+
+def trimmed(events: DataFrame, keep_days: int) -> DataFrame:
+    """The events of the last ``keep_days`` of processing, and each customer's current event from just before them."""
+    cutoff = F.timestamp_micros(F.lit(newest_processing_micros(events) - keep_days * MICROS_PER_DAY))
+    is_recent = F.col("processing_timestamp") > cutoff
+    return events.where(is_recent).unionByName(latest_per_key(events.where(~is_recent)))
+
+
 def daily_counts(events: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The customers in each group at the end of every day on which events were processed.
 

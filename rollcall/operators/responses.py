@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.clock import seconds_between
 from rollcall.functions.json_text import array_member, quoted
 from rollcall.model import USER_KEY
+from rollcall.operators.changes import accept_updates
 from rollcall.operators.joins import union_all
 from rollcall.operators.records import as_records, valid_records, with_fields
 from rollcall.operators.timeline import Timeline, min_after
@@ -82,6 +83,13 @@ def outages(responses: DataFrame, min_errors: int = 3) -> DataFrame:
     )
 
 
+def missing_updates(responses: DataFrame, records: DataFrame, topic: str) -> DataFrame:
+    """A record of each customer's last sent profile, with ``user_id``, unless ``records`` has one at least as late."""
+    sent = with_fields(to_records(with_payload(responses), topic)).where(F.col("user_id").isNotNull())
+    arrived = valid_records(records).groupBy(*USER_KEY).agg(F.max("injection_timestamp").alias("record_timestamp"))
+    return accept_updates(sent, arrived, USER_KEY, ("record_timestamp", "record_offset"))
+
+
 def deliveries(responses: DataFrame, records: DataFrame, within_seconds: int = 60) -> DataFrame:
     """For each profile that a poller sent, the time of the same customer's next record, if that came soon enough.
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rollcall.operators.latest import latest_per_key
 from rollcall.sources.scratch import materialize
 
 MIN_SEGMENT_ROWS = 100_000
@@ -118,30 +119,34 @@ class Timeline:
             return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         return rows.withColumn("copies", F.lit(1))
 
-    def with_previous(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
+    def with_previous(self, rows: DataFrame, *columns: Column | str, tie_breakers: Sequence[str] = ()) -> DataFrame:
         """Add ``before``, a struct of these columns from the row before; null in a key's first row.
 
+        With ``tie_breakers``, only the greatest of the rows at one position is kept.
+
         This takes one pass. The row at a cut ends its segment and is also lent to the next one, to be looked back at.
         So ``rows`` must still have a row at every position that ``fit`` saw.
         """
-        before = F.lag(F.struct(*columns))
-        if self.cuts is None:
-            return rows.withColumn("before", before.over(Window.partitionBy(*self.keys).orderBy(*self.order)))
-
-        is_at_cut = F.get("_cuts", "_segment") == F.struct(*self.order)
-        segment = Window.partitionBy(*self.keys, F.col("_segment") + F.col("_lent")).orderBy(*self.order)
-        return (
-            self._with_segment(rows, "left")
-            .withColumn("_lent", F.explode(F.when(is_at_cut, F.lit([0, 1])).otherwise(F.lit([0]))))
-            .drop("_cuts")
-            .withColumn("before", before.over(segment))
-            .where("_lent = 0")
-            .drop("_segment", "_lent")
-        )
+        segment = self._segment_key()
+        if self.cuts is not None:
+            is_at_cut = F.get("_cuts", "_segment") == F.struct(*self.order)
+            rows = (
+                self._with_segment(rows, "left")
+                .withColumn("_lent", F.explode(F.when(is_at_cut, F.lit([0, 1])).otherwise(F.lit([0]))))
+                .withColumn("_segment", F.col("_segment") + F.col("_lent"))
+                .drop("_cuts")
+            )
+        if tie_breakers:
+            # One shuffle serves both windows, unless a crowded position has to be thinned out before it.
+            placed = rows if self.has_hot_copies else rows.repartition(*segment)
+            rows = latest_per_key(placed, [*segment, *self.order], tie_breakers)
+        in_order = Window.partitionBy(*segment).orderBy(*self.order)
+        paired = rows.withColumn("before", F.lag(F.struct(*columns)).over(in_order))
+        return paired if self.cuts is None else paired.where("_lent = 0").drop("_segment", "_lent")
 
     def with_scans(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. If any key is cut, the rows are read twice but still shuffled only once."""
-        segment = list(self.keys) if self.cuts is None else [*self.keys, "_segment"]
+        segment = self._segment_key()
         near = {name: scan.within(scan.value, segment, self.order) for name, scan in scans.items()}
         if self.cuts is None:
             return rows.withColumns(near)
@@ -162,6 +167,9 @@ class Timeline:
             .select(*rows.columns, *scans)
         )
 
+    def _segment_key(self) -> list[str]:
+        return list(self.keys) if self.cuts is None else [*self.keys, "_segment"]
+
     def _with_segment(self, rows: DataFrame, how: str) -> DataFrame:
         """Add the key's ``_cuts`` and, as ``_segment``, how many of them lie before the row, found by binary search."""
         position = F.struct(*self.order)

@@ -80,3 +80,12 @@ def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     Weeks start on Monday, UTC, and go by record time.
     """
     return history.weekly_cohorts(events(spark, data_dir))
+
+
+def trim_history(spark: SparkSession, data_dir: str, target: str | None = None, keep_days: int = 28) -> DataFrame:
+    """Store a shorter copy of the Silver history from which the same Gold tables can still be rebuilt.
+
+    Simply dropping old events would lose the customers who have been quiet since. So besides the last ``keep_days``
+    of processing, the copy keeps the event that was each customer's current one when those days began.
+    """
+    return stored(history.trimmed(events(spark, data_dir), keep_days), "profile_events", target)

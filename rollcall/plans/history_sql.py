@@ -1,5 +1,6 @@
 """The results of the history jobs in DuckDB SQL."""
 
+from rollcall.model import EVENT_COLUMNS
 from rollcall.plans.common_sql import (
     AGE_GROUP,
     CURRENT_EVENTS,
@@ -113,3 +114,12 @@ SELECT cohort_week, ((monday - cohort_week) // 7)::INT AS weeks_since, count(*)
        count(*) / cohort_size AS active_share
 FROM active JOIN members USING (user_id) GROUP BY cohort_week, weeks_since, cohort_size
 """
+
+TRIM_HISTORY = f"""
+SELECT {", ".join(EVENT_COLUMNS)}
+FROM (
+    SELECT *, processing_timestamp > max(processing_timestamp) OVER () - INTERVAL (28 * 24) HOUR AS is_recent
+    FROM profile_events
+)
+QUALIFY is_recent OR row_number() OVER (PARTITION BY user_id, is_recent ORDER BY {NEWEST_FIRST}) = 1
+"""

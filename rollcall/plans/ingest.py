@@ -14,7 +14,7 @@ from rollcall.operators.records import (
     valid_records,
     with_fields,
 )
-from rollcall.operators.responses import run_totals, to_records, with_payload
+from rollcall.operators.responses import missing_updates, run_totals, to_records, with_payload
 from rollcall.plans.common import saved_topic, stored
 from rollcall.sources.scratch import new_folder
 from rollcall.sources.tables import read_table, stream_table
@@ -69,6 +69,20 @@ def ingest_totals(spark: SparkSession, data_dir: str, target: str | None = None)
     return totals.read()
 
 
+def resend_lost_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Send again the profiles whose loss on the way to the topic has left a customer out of date.
+
+    Only a customer's last sent profile goes, and only if the topic has no valid record of theirs from then on. Older
+    losses are left alone, as a broker would time them anew and let them beat newer profiles. Returns what was sent.
+    """
+    topic = FolderTopic(target or new_folder(spark, "resent"))
+    responses = read_table(spark, data_dir, "api_responses")
+    topic.write(missing_updates(responses, read_table(spark, data_dir, "topic_records"), topic.name))
+    return with_fields(topic.read(spark)).selectExpr(
+        "user_id", "record_offset AS response_id", "record_timestamp", "string(record_value) AS payload"
+    )
+
+
 def record_encode(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Turn the stored customers back into JSON records, to seed a new topic or replay them to a consumer.
 

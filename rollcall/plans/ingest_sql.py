@@ -23,6 +23,16 @@ SELECT run_id, count(*) FILTER (is_good) AS sent_count, count(*) FILTER (NOT is_
 FROM {PARSED_RESPONSES} GROUP BY run_id
 """
 
+RESEND_LOST_PROFILES_FIXED_PART = f"""
+WITH last_sent AS (
+    SELECT doc ->> '$.login.uuid' AS user_id, response_id, requested_at AS record_timestamp
+    FROM {PARSED_RESPONSES} WHERE user_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY requested_at DESC, response_id DESC) = 1
+)
+SELECT s.* FROM last_sent s
+ANTI JOIN {PARSED_RECORDS} r ON r.user_id = s.user_id AND r.record_timestamp >= s.record_timestamp
+"""
+
 RECORD_ENCODE_FIXED_PART = """
 SELECT user_id, 'users_created' AS topic, NULL::BLOB AS record_key, injection_timestamp AS record_timestamp, first_name,
        CASE WHEN numbered THEN split_part(street_info, ', ', 1)::INT END AS street_number,

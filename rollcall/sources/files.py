@@ -22,8 +22,8 @@ class SharedPath:
         return sorted(match.getPath().toString() for match in matches)
 
     def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+        """The bytes in this file, or in all files under this folder; 0 if there is neither."""
+        return self._files.getContentSummary(self._path).getLength() if self._files.exists(self._path) else 0
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

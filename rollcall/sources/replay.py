@@ -33,8 +33,10 @@ class Replay:
         """
         schema = schema_of(columns)
         table = spark.read.schema(schema).parquet(path)
-        batches = max(batches, math.ceil(SharedPath(spark, path).size() / batch_bytes(spark)))
-        if SharedPath(spark, path).is_file():
+        source = SharedPath(spark, path)
+        size = source.size()
+        batches = max(batches, math.ceil(size / batch_bytes(spark, size)))
+        if source.is_file():
             split = VersionedTable(spark, workspace, schema)
             table = split.replace(table, version=1, maxRecordsPerFile=math.ceil(table.count() / batches))
             (path,) = split.folders()

@@ -7,13 +7,15 @@ from rollcall.sources.files import SharedPath
 
 # A stream works off its backlog in batches of about this many bytes of Parquet for each core of the cluster.
 BATCH_BYTES_PER_CORE = 1 << 30
+# Each batch of a flow reads the stored state, so batches grow rather than exceed about this number for one backlog.
+MAX_BACKLOG_BATCHES = 12
 # The ``files_per_batch`` with which each batch takes everything that has arrived since the last one.
 ALL_FILES = 2**31 - 1
 
 
-def batch_bytes(spark: SparkSession) -> int:
+def batch_bytes(spark: SparkSession, backlog_bytes: int) -> int:
     """The most input that one batch should hold on this cluster."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, backlog_bytes // MAX_BACKLOG_BATCHES)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,12 +35,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file, or the present and future files of a folder, as a stream of batches bounded by count or size."""
-    reader = spark.readStream.schema(schema)
+    source = SharedPath(spark, path)
+    # By default, Spark skips a file that is moved in with a date more than a week before the newest file's.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
-    if SharedPath(spark, path).is_file():
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark, source.size()))
+    if source.is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"

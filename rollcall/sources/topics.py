@@ -20,6 +20,8 @@ _KAFKA_NAMES = {
     "record_timestamp": "timestamp",
     "timestamp_type": "timestampType",
 }
+# Consumer settings: begin with the oldest record, and spread a busy partition over as many tasks as it needs.
+_READING = {"startingOffsets": "earliest", "maxRecordsPerPartition": "500000"}
 # Producer settings: a record counts as sent once all replicas have it.
 _DELIVERY = {"kafka.acks": "all", "kafka.retries": "5", "kafka.max.block.ms": "5000"}
 
@@ -34,22 +36,22 @@ class KafkaTopic:
     servers: str
     name: str = PROFILE_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.format("kafka").options(**self.consumer_options()).load())
+        return from_kafka(spark.read.format(self.connector).options(**self.consumer_options()).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.format("kafka").options(**self.consumer_options()).load())
+        return from_kafka(spark.readStream.format(self.connector).options(**self.consumer_options()).load())
 
     def write(self, records: DataFrame) -> None:
-        to_kafka(records).write.format("kafka").options(**self.producer_options()).save()
+        to_kafka(records).write.format(self.connector).options(**self.producer_options()).mode("append").save()
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        return to_kafka(records).writeStream.format("kafka").options(**self.producer_options())
+        return to_kafka(records).writeStream.format(self.connector).options(**self.producer_options())
 
     def consumer_options(self) -> dict[str, str]:
-        start = {"subscribe": self.name, "startingOffsets": "earliest"}
-        return {"kafka.bootstrap.servers": self.servers, **start, **self.options}
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **_READING, **self.options}
 
     def producer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **_DELIVERY, **self.options}

@@ -19,7 +19,7 @@ from rollcall.operators.joins import KeyFilter, union_all
 from rollcall.sources.files import SharedPath
 
 # After this many upserts the table is written in full again, so that a reader has few folders to merge.
-MAX_UPSERTS = 16
+MAX_UPSERTS = 8
 # Below this size, shuffling a whole table costs less than thinning it out first.
 SMALL_TABLE_BYTES = 64 << 20
 # A query that is reading a version has this long to finish once that version is replaced.

@@ -1,9 +1,10 @@
 """Building small input tables, and comparing results."""
 
+import importlib
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -129,6 +130,17 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert ours == theirs, f"unexpected: {list(ours - theirs)[:3]}, missing: {list(theirs - ours)[:3]}"
 
 
+def assert_matches_sql(job: Callable, result: DataFrame, data_dir: str | Path) -> None:
+    """A job's result must be that of the statement beside the job, in all columns or in those that are fixed."""
+    statements = vars(importlib.import_module(f"{job.__module__}_sql"))
+    name = job.__name__.upper()
+    if name in statements:
+        assert_same_rows(result, run_sql(statements[name], data_dir))
+    else:
+        expected = run_sql(statements[f"{name}_FIXED_PART"], data_dir)
+        assert_same_rows(result.select(expected.column_names), expected)
+
+
 def _comparable(value):
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else float(f"{value:.9g}")

@@ -4,9 +4,11 @@ import os
 import signal
 import threading
 import time
+from pathlib import Path
 
 import pytest
 
+from rollcall.catalog import find_jobs, summary_of
 from rollcall.cli import main
 from rollcall.session import RECOMMENDED_SETTINGS, get_session
 from rollcall.streaming.layers import Layers
@@ -81,3 +83,9 @@ def test_recommended_settings_yield_to_those_already_made(spark):
     session = get_session()
     assert session.conf.get("spark.sql.parquet.compression.codec") == "zstd"
     assert session.conf.get("spark.sql.session.timeZone") == "Pacific/Chatham"
+
+
+def test_the_list_of_jobs_in_the_documentation_is_up_to_date():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    for name, job in find_jobs().items():
+        assert f"| `{name}`" in listed and summary_of(job).replace("``", "`") in listed

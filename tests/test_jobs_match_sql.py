@@ -1,12 +1,11 @@
 """Every job whose result is stated in SQL must give that result: on sample, dirty and empty tables."""
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rollcall.catalog import find_jobs
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_matches_sql
 
 # These have no fixed result. Their own test modules hold them to their purpose.
 UNSTATED = {
@@ -27,13 +26,7 @@ each_job = pytest.mark.parametrize("name", [name for name in find_jobs() if name
 
 def compare(spark, name, data_dir):
     job = find_jobs()[name]
-    statements = importlib.import_module(f"{job.__module__}_sql")
-    result = job(spark, data_dir)
-    if hasattr(statements, name.upper()):
-        assert_same_rows(result, run_sql(getattr(statements, name.upper()), data_dir))
-    else:
-        expected = run_sql(getattr(statements, f"{name.upper()}_FIXED_PART"), data_dir)
-        assert_same_rows(result.select(expected.column_names), expected)
+    assert_matches_sql(job, job(spark, data_dir), data_dir)
 
 
 @pytest.fixture(scope="class")

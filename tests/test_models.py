@@ -27,9 +27,13 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / (len(outcomes) - positives)
 
 
-def check_segments(result):
+def unit_points(result):
     latitude, longitude = np.radians(result.latitude), np.radians(result.longitude)
-    points = np.stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)], 1)
+    return np.stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)], 1)
+
+
+def check_segments(result):
+    points = unit_points(result)
     own = np.linalg.norm(points - result[CENTRE].to_numpy(), axis=1)
     assert result.segment.between(0, 11).all()
     for segment, members in result.groupby("segment"):

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.operators.history import versions
 from rollcall.operators.joins import join_on_group
 from rollcall.operators.similarity import close_names
 from rollcall.plans import audits, counters, customers, history, identity, ingest, monitoring, reports
+from rollcall.plans.common import events
 from tests.support import final_plan, settings
 
 
@@ -37,6 +39,10 @@ def test_accepting_updates_shuffles_each_input_once(spark, sample_dir, without_b
     assert final_plan(counters.signed_changes(spark, sample_dir)).count("Exchange") == 2
 
 
+def test_versions_are_found_in_one_shuffle(spark, sample_dir):
+    assert final_plan(versions(events(spark, sample_dir), ["city"])).count("Exchange") == 1
+
+
 def test_the_null_key_filter_reaches_the_scan(spark, sample_dir):
     assert "PushedFilters: [IsNull(user_id)]" in final_plan(audits.audit_null_keys(spark, sample_dir))
 

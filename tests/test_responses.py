@@ -54,7 +54,7 @@ def test_an_http_error_or_a_timeout_outweighs_a_good_body(spark):
 
 def test_published_and_previewed_payloads_equal_the_first_results(spark, sample_dir):
     bodies = {row["response_id"]: row["response_body"] for row in rows_of(run_sql("FROM api_responses", sample_dir))}
-    for job in (ingest.publish_responses, ingest.envelope_unwrap):
+    for job in (ingest.publish_responses, ingest.envelope_unwrap, ingest.resend_lost_profiles):
         for row in job(spark, sample_dir).collect():
             assert json.loads(row.payload) == json.loads(bodies[row.response_id])["results"][0]
 

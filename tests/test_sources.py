@@ -1,8 +1,11 @@
 """Topics and replays. No broker is at hand, so the Kafka tests cover settings and columns; the address is made up."""
 
+import os
+
 import pyarrow.parquet as pq
 
 from rollcall.model import EVENT_COLUMNS, RECORD_COLUMNS
+from rollcall.sources import tables
 from rollcall.sources.replay import Replay
 from rollcall.sources.topics import KafkaTopic, from_kafka, to_kafka
 from rollcall.streaming import runner
@@ -23,7 +26,8 @@ def batches_of(stream, root):
 def test_kafka_is_read_from_the_start_and_written_to_all_replicas():
     topic = KafkaTopic("broker.test:9092", "profiles", {"kafka.security.protocol": "SSL"})
     shared = {"kafka.bootstrap.servers": "broker.test:9092", "kafka.security.protocol": "SSL"}
-    assert topic.consumer_options() == shared | {"subscribe": "profiles", "startingOffsets": "earliest"}
+    reading = {"subscribe": "profiles", "startingOffsets": "earliest", "maxRecordsPerPartition": "500000"}
+    assert topic.consumer_options() == shared | reading
     durable = shared | {"topic": "profiles", "kafka.acks": "all", "kafka.retries": "5"}
     assert topic.producer_options().items() >= durable.items()
 
@@ -50,3 +54,19 @@ def test_a_folder_is_replayed_in_place(spark, tmp_path):
     replay = Replay.of(spark, str(tmp_path / "profile_events.parquet"), ["record_offset"], str(tmp_path / "workspace"))
     assert [len(batch) for batch in batches_of(replay.stream(spark), tmp_path)] == [2, 2, 2]
     assert not (tmp_path / "workspace").exists()
+
+
+def test_a_long_backlog_on_few_cores_still_takes_few_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(tables, "MAX_BACKLOG_BATCHES", 4)
+    for _ in range(12):
+        deliver(tmp_path, "profile_events", [event("a", 0, 0)])
+    assert len(batches_of(tables.stream_table(spark, tmp_path, "profile_events"), tmp_path)) == 4
+
+
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path):
+    deliver(tmp_path, "profile_events", [event("a", 0, 0)])
+    assert batches_of(tables.stream_table(spark, tmp_path, "profile_events"), tmp_path) == [[0]]
+    deliver(tmp_path, "profile_events", [event("a", 0, 1)])
+    os.utime(max((tmp_path / "profile_events.parquet").iterdir()), (1e9, 1e9))
+    assert batches_of(tables.stream_table(spark, tmp_path, "profile_events"), tmp_path) == [[1]]

@@ -5,8 +5,10 @@ from datetime import date
 from rollcall.functions.clock import leading_date, utc_date, utc_hour, utc_monday
 from rollcall.functions.profile import age_group
 from rollcall.model import SCORED_FIELDS
+from rollcall.operators.history import trimmed
 from rollcall.operators.latest import latest_per_key
 from rollcall.operators.views import customer_view, latency_view, quality_view
+from rollcall.plans.common import events
 from tests.support import at, event, events_frame, tuples_of
 
 
@@ -57,6 +59,13 @@ def test_the_whole_latest_row_wins_and_ties_go_down_the_order(spark):
     }
 
 
+def test_a_trimmed_history_is_shorter_and_gives_the_same_customers(spark, odd_dir):
+    history = events(spark, odd_dir)
+    shorter = trimmed(history, keep_days=13)
+    assert shorter.count() < history.count() / 2
+    assert tuples_of(latest_per_key(shorter)) == tuples_of(latest_per_key(history))
+
+
 def test_calendar_periods_are_utc(spark):
     time = "injection_timestamp"
     periods = events_frame(spark, [event("a", -0.000001, 0), event("a", 0, 0)])

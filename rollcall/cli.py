@@ -118,7 +118,10 @@ def _job_settings(function: Job, texts: Mapping[str, str]) -> dict[str, object]:
     }
     if unknown := texts.keys() - known.keys():
         raise SystemExit(f"Unknown settings: {', '.join(sorted(unknown))}. This job has: {', '.join(known) or 'none'}.")
-    return {name: known[name](text) for name, text in texts.items()}
+    try:
+        return {name: known[name](text) for name, text in texts.items()}
+    except ValueError as error:
+        raise SystemExit(f"Cannot read a setting: {error}") from error
 
 
 def _instant(text: str) -> datetime:

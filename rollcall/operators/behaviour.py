@@ -75,8 +75,10 @@ def anomaly_scores(events: DataFrame, threshold: float = 4.0) -> DataFrame:
     is the length of that vector and ``main_reason`` its longest side. A field that only goes missing has not changed.
     """
     active_days = seconds_between(F.min("processing_timestamp"), F.max("processing_timestamp")) / SECONDS_PER_DAY
+    # It matters only whether a field changed, so its hash is shuffled in place of its text.
+    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in (*GEOGRAPHY, *_PERSONAL_FIELDS)}
     customers = materialize(
-        with_previous_event(events, [*GEOGRAPHY, *_PERSONAL_FIELDS]).groupBy(*USER_KEY).agg(
+        with_previous_event(events.withColumns(hashes), list(hashes)).groupBy(*USER_KEY).agg(
             F.count("before").alias("update_count"),
             (F.count("before") / (active_days + 1)).alias("updates_per_day"),
             F.count_if(_changed_fields(GEOGRAPHY) > 0).alias("move_count"),

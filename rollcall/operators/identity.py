@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.clock import leading_date
@@ -14,6 +14,7 @@ from rollcall.operators.similarity import close_names
 from rollcall.sources.scratch import materialize
 
 _BLOCK = ("birth_day", "nationality")
+_MARK = ("value", "kind")
 
 
 def likely_duplicates(customers: DataFrame) -> DataFrame:
@@ -38,7 +39,10 @@ def likely_duplicates(customers: DataFrame) -> DataFrame:
 
 
 def identity_marks(events: DataFrame) -> DataFrame:
-    """The distinct emails and identity documents under which each customer has ever appeared."""
+    """The distinct emails and identity documents under which each customer has ever appeared.
+
+    ``kind`` is the name of the document, or empty for an email. Emails are trimmed, and their A to Z lowered.
+    """
     email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
     marks = F.array(
         F.when(F.col("email") != "", F.struct(F.lit("").alias("kind"), F.col("email").alias("value"))),
@@ -62,12 +66,12 @@ def person_clusters(events: DataFrame, max_holders: int = 50) -> DataFrame:
     enough to know that, so the rest of such a mark's holders never meet in one task.
     """
     events = events.where("user_id != ''")
+    holders = Window.partitionBy(*_MARK)
     links = (
-        first_per_key(identity_marks(events), ["kind", "value"], ["user_id"], max_holders + 1, "_rank")
-        .groupBy("kind", "value")
-        .agg(F.min("user_id").alias("least"), F.collect_list("user_id").alias("holders"))
-        .where(F.array_size("holders").between(2, max_holders))
-        .select("least", F.explode("holders"))
+        first_per_key(identity_marks(events), _MARK, ["user_id"], max_holders + 1, "_rank")
+        .withColumns({"least_holder": F.min("user_id").over(holders), "holder_count": F.count("*").over(holders)})
+        .where(F.col("holder_count") <= max_holders)
+        .select("user_id", "least_holder")
     )
     roots = component_roots(links).toDF("user_id", "cluster_id")
     sizes = roots.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))

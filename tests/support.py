@@ -18,6 +18,30 @@ from rollcall.model import COLUMN_TYPES, EVENT_COLUMNS, INPUT_TABLES, RECORD_COL
 
 START = datetime(2025, 3, 31, tzinfo=UTC)
 
+# A profile with every declared leaf. The person is made up.
+WHOLE_PAYLOAD = {
+    "gender": "female",
+    "name": {"title": "Dr", "first": "Mira", "last": "Okafor"},
+    "location": {
+        "street": {"number": 12, "name": "Mill Road"},
+        "city": "Nelson",
+        "state": "Tasman",
+        "country": "New Zealand",
+        "postcode": 7010,
+        "coordinates": {"latitude": "-41.25", "longitude": 173.25},
+        "timezone": {"offset": "+12:00", "description": "Wellington"},
+    },
+    "email": "mira@example.com",
+    "login": {"uuid": "u-1", "username": "undeclared"},
+    "dob": {"date": "1993-04-02T08:00:00.000Z", "age": 30},
+    "registered": {"date": "2019-06-01T10:00:00.000Z", "age": 4},
+    "phone": "555-0101",
+    "cell": "555-0102",
+    "id": {"name": "", "value": None},
+    "picture": {"large": "l.jpg", "medium": "m.jpg", "thumbnail": "t.jpg"},
+    "nat": "NZ",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -9,30 +9,7 @@ from rollcall.model import CUSTOMER_COLUMNS, EVENT_COLUMNS, PAYLOAD_FIELDS, PROF
 from rollcall.operators.records import clean_events, encode_profiles, flatten_records, rejections, valid_records
 from rollcall.operators.shapes import json_members
 from rollcall.plans import ingest
-from tests.support import at, frame, payload, record, records_frame, rows_of, run_sql, tuples_of
-
-WHOLE_PAYLOAD = {
-    "gender": "female",
-    "name": {"title": "Dr", "first": "Mira", "last": "Okafor"},
-    "location": {
-        "street": {"number": 12, "name": "Mill Road"},
-        "city": "Nelson",
-        "state": "Tasman",
-        "country": "New Zealand",
-        "postcode": 7010,
-        "coordinates": {"latitude": "-41.25", "longitude": 173.25},
-        "timezone": {"offset": "+12:00", "description": "Wellington"},
-    },
-    "email": "mira@example.com",
-    "login": {"uuid": "u-1", "username": "undeclared"},
-    "dob": {"date": "1993-04-02T08:00:00.000Z", "age": 30},
-    "registered": {"date": "2019-06-01T10:00:00.000Z", "age": 4},
-    "phone": "555-0101",
-    "cell": "555-0102",
-    "id": {"name": "", "value": None},
-    "picture": {"large": "l.jpg", "medium": "m.jpg", "thumbnail": "t.jpg"},
-    "nat": "NZ",
-}
+from tests.support import WHOLE_PAYLOAD, at, frame, payload, record, records_frame, rows_of, run_sql, tuples_of
 
 
 def records_of(spark, values):

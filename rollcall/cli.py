@@ -17,7 +17,7 @@ from rollcall.session import get_session
 from rollcall.sources import versioned
 from rollcall.sources.tables import stream_files
 from rollcall.sources.topics import FolderTopic, KafkaTopic, Topic
-from rollcall.streaming import publisher, runner
+from rollcall.streaming import publisher
 from rollcall.streaming.freshness import FreshnessMonitor
 from rollcall.streaming.layers import Layers
 

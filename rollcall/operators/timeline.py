@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollcall.operators.latest import latest_per_key
+from rollcall.session import shuffle_partitions
 from rollcall.sources.scratch import materialize
 
 MIN_SEGMENT_ROWS = 100_000
@@ -86,7 +87,7 @@ class Timeline:
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None) -> "Timeline":
         """Find the cuts. The rows are sampled and, without a ``total``, counted, so they should be cheap to scan."""
         total = rows.count() if total is None else total
-        segment_rows = _segment_rows(total, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        segment_rows = _segment_rows(total, shuffle_partitions(rows.sparkSession))
         if total <= segment_rows:
             return cls(keys, order)
         step = min(_SAMPLES_PER_SEGMENT, segment_rows)

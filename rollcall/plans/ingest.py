@@ -42,15 +42,17 @@ def envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.where("is_good").select("response_id", "run_id", "requested_at", "payload")
 
 
-def publish_responses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def publish_responses(
+    spark: SparkSession, data_dir: str, target: str | None = None, destination: Topic | None = None
+) -> DataFrame:
     """Feed the profile topic from saved service responses, and return what the topic then holds.
 
     Each usable response becomes one keyless record whose value is its first result, with no field dropped or retyped,
-    so that Bronze sees what the service said. Unusable responses are counted and logged. The topic here is a folder;
-    the command ``rollcall publish`` sends to a broker in the same way.
+    so that Bronze sees what the service said. Unusable responses are counted and logged. By default the
+    ``destination`` is a folder, which keeps each ``response_id`` as the offset; a broker gives offsets of its own.
     """
     root = target or new_folder(spark, "published")
-    topic = FolderTopic(f"{root}/topic")
+    topic = destination or FolderTopic(f"{root}/topic")
     publish(stream_table(spark, data_dir, "api_responses"), topic, f"{root}/progress")
     return with_fields(topic.read(spark)).selectExpr(
         "record_offset AS response_id", "topic", "record_key", "string(record_value) AS payload", "user_id"
@@ -69,32 +71,40 @@ def ingest_totals(spark: SparkSession, data_dir: str, target: str | None = None)
     return totals.read()
 
 
-def resend_lost_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def resend_lost_profiles(
+    spark: SparkSession, data_dir: str, target: str | None = None, destination: Topic | None = None
+) -> DataFrame:
     """Send again the profiles whose loss on the way to the topic has left a customer out of date.
 
     Only a customer's last sent profile goes, and only if the topic has no valid record of theirs from then on. Older
-    losses are left alone, as a broker would time them anew and let them beat newer profiles. Returns what was sent.
+    losses are left alone, as a broker would time them anew and let them beat newer profiles. The records are stored,
+    sent to ``destination``, by default a folder, and returned.
     """
-    topic = FolderTopic(target or new_folder(spark, "resent"))
+    root = target or new_folder(spark, "resent")
+    topic = destination or FolderTopic(f"{root}/topic")
     responses = read_table(spark, data_dir, "api_responses")
-    topic.write(missing_updates(responses, read_table(spark, data_dir, "topic_records"), topic.name))
-    return with_fields(topic.read(spark)).selectExpr(
+    records = read_table(spark, data_dir, "topic_records")
+    lost = stored(missing_updates(responses, records, topic.name), "resent", root)
+    topic.write(lost)
+    return lost.selectExpr(
         "user_id", "record_offset AS response_id", "record_timestamp", "string(record_value) AS payload"
     )
 
 
-def record_encode(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def record_encode(
+    spark: SparkSession, data_dir: str, target: str | None = None, destination: Topic | None = None
+) -> DataFrame:
     """Turn the stored customers back into JSON records, to seed a new topic or replay them to a consumer.
 
-    Every declared leaf is written, nulls included. The result holds each written record beside some fields decoded
-    from it, as proof that it can be read again.
+    Every declared leaf is written, nulls included. The result is what ``destination``, by default a folder, then holds:
+    each record beside some fields decoded from it, as proof that it can be read again.
     """
-    topic = FolderTopic(target or new_folder(spark, "encoded"))
+    topic = destination or FolderTopic(f"{target or new_folder(spark, 'encoded')}/topic")
     topic.write(encode_profiles(read_table(spark, data_dir, "customer_snapshot"), topic.name))
     decoded = fields_behind(["user_id", "first_name", "street_info", "age", "latitude"])
     return with_fields(topic.read(spark), decoded).selectExpr(
         "user_id", "topic", "record_key", "record_timestamp", "string(record_value) AS payload",
-        "first_name", "street_number", "street_name", "age", "double(latitude) AS latitude",
+        "first_name", "street_number", "street_name", "age", "try_cast(latitude AS double) AS latitude",
     )
 
 

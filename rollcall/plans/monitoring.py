@@ -57,7 +57,8 @@ def stream_ingest_windows(spark: SparkSession, data_dir: str, target: str | None
     quarter of an hour.
     """
     traffic = monitoring.traffic_windows(stream_table(spark, data_dir, "topic_records"))
-    windows = AggregateTable(traffic, target or new_folder(spark, "ingest_windows"), ["window_start"])
+    root = target or new_folder(spark, "ingest_windows")
+    windows = AggregateTable(traffic, root, ["window_start"], max_partitions=16)
     drain(windows.start())
     return windows.read()
 

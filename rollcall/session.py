@@ -1,7 +1,12 @@
 """A Spark session with the settings that suit these jobs. Every job also gives right results without them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has statistics, so that readers can skip row groups by time.
@@ -20,3 +25,22 @@ def get_session(name: str = "rollcall") -> SparkSession:
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """Lower the session's shuffle partitions to ``limit`` for a block. A stream that starts in it keeps that number."""
+    usual = shuffle_partitions(spark)
+    if limit is None or usual <= limit:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

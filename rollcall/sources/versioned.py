@@ -7,6 +7,7 @@ has marked it with ``_SUCCESS``. A stream numbers its writes by batch, and a num
 import posixpath
 import time
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.operators.changes import upsert
-from rollcall.operators.joins import KeyFilter, union_all
+from rollcall.operators.joins import KeyFilter
 from rollcall.sources.files import SharedPath
 
 # After this many upserts the table is written in full again, so that a reader has few folders to merge.
@@ -28,6 +29,7 @@ GRACE_SECONDS = 3_600
 # A folder is named v<version>-<kind>-<attempt>.
 _FULL, _CHANGES = "full", "changes"
 _ANY_WRITE = "v[0-9]*-{full,changes}"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Folder(NamedTuple):
@@ -46,8 +48,9 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str] = ()):
         self.spark = spark
         self.path = str(path)
-        self.schema = schema
+        self.schema = schema if isinstance(schema, str) else schema.toDDL()
         self.keys = keys
+        # What this object wrote: the folders still in use, and the others with the time at which they were replaced.
         self._written: list[_Folder] = []
         self._replaced: list[tuple[float, _Folder]] = []
 
@@ -71,17 +74,16 @@ class VersionedTable:
         """The table's rows, now or as of a version."""
         folders = self.folders(version)
         if len(folders) < 2 or not self.keys:
-            return self._scan(*folders)
-        oldest, *changes = map(self._scan, folders)
-        return upsert(oldest, self._last_written(changes), self.keys)
+            return self._merge(folders)
+        # In this form, the oldest and largest folder need not be shuffled if the changes are few.
+        return upsert(self._merge(folders[:1]), self._merge(folders[1:]), self.keys)
 
     def look_up(self, wanted: KeyFilter) -> DataFrame:
         """At least the rows with the wanted keys. A large table is thinned out before any of it is shuffled."""
         folders = self.folders()
-        parts = [self._scan(folder) for folder in folders] if folders and self.keys else [self._scan(*folders)]
-        if sum(SharedPath(self.spark, folder).size() for folder in folders) > SMALL_TABLE_BYTES:
-            parts = [wanted.narrow(part) for part in parts]
-        return self._last_written(parts)
+        sizes = accumulate(SharedPath(self.spark, folder).size() for folder in folders)
+        is_large = any(size > SMALL_TABLE_BYTES for size in sizes)
+        return self._merge(folders, wanted if is_large else None)
 
     def replace(self, rows: DataFrame, version: int | None = None, **options) -> DataFrame:
         """Make these rows the whole table. ``options`` go to the Parquet writer."""
@@ -100,8 +102,8 @@ class VersionedTable:
             folder = earlier_attempts[0]
         else:
             folder = _Folder(version, kind == _FULL, f"{self.path}/{name}-{uuid4().hex}")
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).options(**options)
-            writer.parquet(folder.path)
+            stamped = rows.withColumn("_version", F.lit(version).cast("bigint")) if self.keys else rows
+            stamped.write.options(**_MARK_SUCCESS, **options).parquet(folder.path)
             self._tidy_up_after(folder)
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -116,16 +118,17 @@ class VersionedTable:
             _, folder = self._replaced.pop(0)
             SharedPath(self.spark, folder.path).remove()
 
-    def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.empty()
-
-    def _last_written(self, parts: Sequence[DataFrame]) -> DataFrame:
-        """For each key, its rows in the last part that has any."""
-        if len(parts) == 1:
-            return parts[0]
-        numbered = union_all(part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
-        return numbered.withColumn("_age", age).where("_age = 1").drop("_part", "_age")
+    def _merge(self, folders: Sequence[str], wanted: KeyFilter | None = None) -> DataFrame:
+        """The rows in these folders; of each key, only those of the last version that has any."""
+        if not folders:
+            return self.empty()
+        rows = self.spark.read.schema(f"{self.schema}, _version bigint").parquet(*folders)
+        if wanted:
+            rows = wanted.narrow(rows)
+        if self.keys and len(folders) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.drop("_version", "_age")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -28,7 +28,7 @@ class FreshnessMonitor:
     def __init__(self, layers: Layers, topic: Topic):
         root = f"{layers.namespace}/freshness"
         self._gold_flows = layers.gold_flows
-        self._tally = AggregateTable(_arrivals(layers, topic), f"{root}/tally", ["kind"])
+        self._tally = AggregateTable(_arrivals(layers, topic), f"{root}/tally", ["kind"], max_partitions=2)
         self._readings = VersionedTable(layers.spark, f"{root}/readings", READING_SCHEMA)
 
     def measure(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.model import schema_of
+from rollcall.session import fewer_shuffle_partitions
 from rollcall.sources.tables import stream_files
 from rollcall.sources.versioned import VersionedTable
 from rollcall.streaming import runner
@@ -36,16 +37,21 @@ class AppendTable:
 
 
 class AggregateTable:
-    """The current result of a streaming aggregation by ``keys``. Each batch writes only the groups that it changed."""
+    """The current result of a streaming aggregation by ``keys``. Each batch writes only the groups that it changed.
 
-    def __init__(self, aggregates: DataFrame, root: str, keys: Sequence[str]):
+    Spark saves one state file per shuffle partition in every batch. Where groups are few, set ``max_partitions``.
+    """
+
+    def __init__(self, aggregates: DataFrame, root: str, keys: Sequence[str], max_partitions: int | None = None):
         self._aggregates = aggregates
+        self._max_partitions = max_partitions
         self._result = VersionedTable(aggregates.sparkSession, f"{root}/result", aggregates.schema, keys)
         self._progress = f"{root}/progress"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         writer = self._aggregates.writeStream.outputMode("update").foreachBatch(self._upsert)
-        return runner.start(writer, self._progress, interval)
+        with fewer_shuffle_partitions(self._aggregates.sparkSession, self._max_partitions):
+            return runner.start(writer, self._progress, interval)
 
     def read(self) -> DataFrame:
         return self._result.read()

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC, and not by whole hours, so that no job can lean on it."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

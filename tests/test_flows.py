@@ -10,7 +10,19 @@ from rollcall.plans import counters, counters_sql, customers, ingest, monitoring
 from rollcall.sources.tables import stream_table
 from rollcall.streaming.change_feed import ChangeFeedFlow
 from rollcall.streaming.messages import UniqueMessageFlow
-from tests.support import assert_same_rows, at, deliver, event, payload, record, response, rows_of, run_sql, tuples_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    deliver,
+    event,
+    payload,
+    record,
+    response,
+    rows_of,
+    run_sql,
+    settings,
+    tuples_of,
+)
 
 HALF_HOUR = 1_800
 
@@ -122,6 +134,16 @@ def test_running_totals_survive_a_replayed_batch(spark, tmp_path):
     assert totals() == expected
 
 
+def test_few_windows_get_few_state_partitions_and_take_a_very_late_record(spark, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        for times in ([0, 1e8], [0]):
+            deliver(tmp_path, "topic_records", [record(None, time=time) for time in times])
+            windows = monitoring.stream_ingest_windows(spark, tmp_path, tmp_path / "job")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert tuples_of(windows.select("record_count")) == {(2,): 4, (1,): 4}
+    assert spark.read.format("state-metadata").load(f"{tmp_path}/job/progress").first().numPartitions == 16
+
+
 @pytest.mark.parametrize("job", [ingest.raw_landing, ingest.stream_clean_events])
 def test_a_restart_neither_loses_nor_repeats_nor_restamps_appended_rows(spark, tmp_path, job):
     deliver(tmp_path, "topic_records", [record(payload("a"), 1)] * 2)

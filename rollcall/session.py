@@ -5,13 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_CODEC = "spark.sql.parquet.compression.codec"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has statistics, so that readers can skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.parquet.compression.codec": "zstd",
+    # Profiles and raw JSON take about half the space that they do with the default codec, in about the same time.
+    _CODEC: "zstd",
     # Joins on a group, such as a country, count on adaptive execution to split a hot one.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -27,6 +29,11 @@ def get_session(name: str = "rollcall") -> SparkSession:
     return spark
 
 
+def table_codec(spark: SparkSession) -> str:
+    """The compression of stored tables: the session's choice if it has made one, and otherwise the recommended one."""
+    return spark.conf.get(_CODEC, RECOMMENDED_SETTINGS[_CODEC])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))

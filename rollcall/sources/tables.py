@@ -1,8 +1,10 @@
-"""The input tables, read whole or as streams. A table is a Parquet file or folder named ``<table>.parquet``."""
+"""Parquet files as tables and as streams. An input table is a file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from rollcall.model import INPUT_TABLES, schema_of
+from rollcall.session import table_codec
 from rollcall.sources.files import SharedPath
 
 # A stream works off its backlog in batches of about this many bytes of Parquet for each core of the cluster.
@@ -47,3 +49,8 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     return reader.parquet(path)
+
+
+def append_files(stream: DataFrame, path: str) -> DataStreamWriter:
+    """A writer that appends each row of the stream exactly once to a folder of Parquet files."""
+    return stream.writeStream.format("parquet").options(path=path, compression=table_codec(stream.sparkSession))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollcall.model import PROFILE_TOPIC, RECORD_COLUMNS, schema_of
-from rollcall.sources.tables import stream_files
+from rollcall.session import table_codec
+from rollcall.sources.tables import append_files, stream_files
 
 # The name that Spark's Kafka connector gives to each record column.
 _KAFKA_NAMES = {
@@ -72,10 +73,11 @@ class FolderTopic:
         return stream_files(spark, self.path, schema_of(RECORD_COLUMNS), self.files_per_batch)
 
     def write(self, records: DataFrame) -> None:
-        records.select(*RECORD_COLUMNS).write.mode("append").parquet(self.path)
+        writer = records.select(*RECORD_COLUMNS).write.mode("append")
+        writer.parquet(self.path, compression=table_codec(records.sparkSession))
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        return records.select(*RECORD_COLUMNS).writeStream.format("parquet").option("path", self.path)
+        return append_files(records.select(*RECORD_COLUMNS), self.path)
 
 
 Topic = KafkaTopic | FolderTopic

@@ -17,12 +17,14 @@ from pyspark.sql.types import StructType
 
 from rollcall.operators.changes import upsert
 from rollcall.operators.joins import KeyFilter
+from rollcall.session import table_codec
 from rollcall.sources.files import SharedPath
 
 # After this many upserts the table is written in full again, so that a reader has few folders to merge.
 MAX_UPSERTS = 8
-# Below this size, shuffling a whole table costs less than thinning it out first.
+# Thinning a table out before a shuffle pays only above this size, and above this size for each wanted key.
 SMALL_TABLE_BYTES = 64 << 20
+BYTES_PER_WANTED_KEY = 200
 # A query that is reading a version has this long to finish once that version is replaced.
 GRACE_SECONDS = 3_600
 
@@ -82,8 +84,8 @@ class VersionedTable:
         """At least the rows with the wanted keys. A large table is thinned out before any of it is shuffled."""
         folders = self.folders()
         sizes = accumulate(SharedPath(self.spark, folder).size() for folder in folders)
-        is_large = any(size > SMALL_TABLE_BYTES for size in sizes)
-        return self._merge(folders, wanted if is_large else None)
+        worthwhile = max(SMALL_TABLE_BYTES, wanted.row_count * BYTES_PER_WANTED_KEY)
+        return self._merge(folders, wanted if any(size > worthwhile for size in sizes) else None)
 
     def replace(self, rows: DataFrame, version: int | None = None, **options) -> DataFrame:
         """Make these rows the whole table. ``options`` go to the Parquet writer."""
@@ -103,7 +105,7 @@ class VersionedTable:
         else:
             folder = _Folder(version, kind == _FULL, f"{self.path}/{name}-{uuid4().hex}")
             stamped = rows.withColumn("_version", F.lit(version).cast("bigint")) if self.keys else rows
-            stamped.write.options(**_MARK_SUCCESS, **options).parquet(folder.path)
+            stamped.write.options(**_MARK_SUCCESS, **options).parquet(folder.path, compression=table_codec(self.spark))
             self._tidy_up_after(folder)
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 

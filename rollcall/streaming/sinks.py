@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.model import schema_of
 from rollcall.session import fewer_shuffle_partitions
-from rollcall.sources.tables import stream_files
+from rollcall.sources.tables import append_files, stream_files
 from rollcall.sources.versioned import VersionedTable
 from rollcall.streaming import runner
 
@@ -25,8 +25,7 @@ class AppendTable:
         self._columns = columns
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        writer = stream.select(*self._columns).writeStream.format("parquet").option("path", self._data)
-        return runner.start(writer, self._progress, interval)
+        return runner.start(append_files(stream.select(*self._columns), self._data), self._progress, interval)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(schema_of(self._columns)).parquet(self._data)

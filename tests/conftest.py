@@ -61,6 +61,7 @@ def as_if_large():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
         patch.setattr(versioned, "SMALL_TABLE_BYTES", 0)
+        patch.setattr(versioned, "BYTES_PER_WANTED_KEY", 0)
         patch.setattr(versioned, "MAX_UPSERTS", 2)
         patch.setattr(timeline, "MIN_SEGMENT_ROWS", 20)
         patch.setattr(timeline, "MAX_SEGMENT_ROWS", 20)

@@ -1,4 +1,4 @@
-"""The other flows across batches and restarts."""
+"""The other flows across batches and restarts. The records, sound and corrupted, are made up for the tests."""
 
 import shutil
 from itertools import pairwise

@@ -12,7 +12,8 @@ from rollcall.operators.imputation import estimate_ages, estimate_countries
 from rollcall.operators.segments import assign_segments
 from rollcall.plans import models
 from rollcall.plans.common import current_events, events
-from tests.support import event, events_frame
+from rollcall.plans.common_sql import OLDEST_FIRST
+from tests.support import event, events_frame, run_sql
 
 DAY = 86_400
 CENTRE = ["centre_x", "centre_y", "centre_z"]
@@ -128,6 +129,25 @@ def test_planted_anomalies_come_out_on_top_with_their_reasons(spark):
     }
 
 
+def test_anomaly_scores_equal_a_plain_calculation(spark, odd_dir):
+    rows = run_sql(f"SELECT DISTINCT * FROM profile_events ORDER BY {OLDEST_FIRST}", odd_dir).to_pandas()
+    users = rows.groupby("user_id")
+
+    def changed(*fields):
+        now, before = rows[list(fields)], users[list(fields)].shift()
+        return (now.notna() & before.notna() & (now != before)).sum(axis=1)
+
+    updates = users.size() - 1
+    days = (users.processing_timestamp.max() - users.processing_timestamp.min()).dt.total_seconds() / DAY
+    moves = (changed("country", "state", "city") > 0).groupby(rows.user_id).sum()
+    personal = changed("first_name", "last_name", "gender", "birth_date", "nationality", "email", "phone_number")
+    rates = [updates / (days + 1), moves / (updates + 5), personal.groupby(rows.user_id).sum() / (updates + 5)]
+    excess = [((rate - rate.mean()) / rate.std(ddof=0)).clip(lower=0) for rate in map(np.log1p, rates)]
+
+    scores = models.anomalous_customers(spark, odd_dir).select("user_id", "anomaly_score")
+    assert dict(scores.collect()) == pytest.approx(np.sqrt(sum(side**2 for side in excess)).to_dict())
+
+
 @pytest.mark.parametrize(
     "job, is_sound",
     [

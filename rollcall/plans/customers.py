@@ -9,7 +9,7 @@ from rollcall.operators.latest import latest_per_key
 from rollcall.operators.records import clean_events
 from rollcall.operators.views import customer_view, latency_view, quality_view, with_age_group
 from rollcall.plans.common import current_events, events, stored
-from rollcall.sources.scratch import materialize, new_folder
+from rollcall.sources.scratch import new_folder
 from rollcall.sources.tables import read_table, stream_table
 from rollcall.sources.versioned import VersionedTable
 from rollcall.streaming.activity import NewCustomerFlow
@@ -93,7 +93,7 @@ def _merged_customers(contenders: DataFrame) -> DataFrame:
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep a copy of the stored customer view current at the cost of each batch, not of all history.
+    """Keep a copy of the stored customer view current batch by batch, without rereading the history.
 
     An event replaces a customer's whole row only if it is later than that row. Customers without events stay as
     stored.
@@ -109,8 +109,7 @@ def stream_new_customers(spark: SparkSession, data_dir: str, target: str | None
 
     One row per such customer, with the number of their valid records and the first and last record time.
     """
-    in_view = read_table(spark, data_dir, "customer_snapshot").select(*USER_KEY)
-    known = materialize(in_view.union(events(spark, data_dir).select(*USER_KEY)).distinct())
-    flow = NewCustomerFlow(spark, target or new_folder(spark, "new_customers"), known)
+    flow = NewCustomerFlow(spark, target or new_folder(spark, "new_customers"))
+    flow.exclude(read_table(spark, data_dir, "customer_snapshot"), events(spark, data_dir))
     flow.run(stream_table(spark, data_dir, "topic_records"))
     return flow.summary()

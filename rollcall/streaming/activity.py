@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.model import USER_KEY
+from rollcall.model import USER_KEY, schema_of
+from rollcall.operators.joins import union_all
 from rollcall.operators.records import valid_records
 from rollcall.operators.sessions import activity_spans, merge_spans
 from rollcall.streaming.flow import Batch, SummaryFlow
@@ -30,11 +31,15 @@ class SessionFlow(SummaryFlow):
 
 
 class NewCustomerFlow(SummaryFlow):
-    """Keeps a tally of the raw records of each customer whose id is not among the distinct ``known`` ids."""
+    """Keeps a tally of the raw records of each customer who was not ``known`` when the flow began."""
 
-    def __init__(self, spark: SparkSession, root: str, known: DataFrame):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, NEW_CUSTOMER_SCHEMA)
-        self.known = known
+        self.declare("known", schema_of(USER_KEY))
+
+    def exclude(self, *tables: DataFrame) -> None:
+        """Note the customers in these tables as known. Once the flow has begun, this does nothing."""
+        self.seed("known", union_all(table.select(*USER_KEY) for table in tables).distinct())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_records(stream).select(*USER_KEY, self.time_column)
@@ -50,7 +55,7 @@ class NewCustomerFlow(SummaryFlow):
     def summarize(self, batch: Batch) -> DataFrame:
         time = F.col(self.time_column)
         tallies = self.merge(batch.rows.withColumns({"record_count": F.lit(1), "first_seen": time, "last_seen": time}))
-        return tallies.join(batch.keys(USER_KEY).narrow(self.known), list(USER_KEY), "left_anti")
+        return tallies.join(self.tables["known"].look_up(batch.keys(USER_KEY)), list(USER_KEY), "left_anti")
 
     def merge(self, summaries: DataFrame) -> DataFrame:
         return summaries.groupBy(*USER_KEY).agg(

@@ -35,7 +35,8 @@ class FreshnessMonitor:
         """Take a reading, add it to the log and return it: one row per layer.
 
         ``backlog_rows`` counts the topic's records that the layer has yet to take in: all for Bronze, the valid ones
-        for the others. ``delay_seconds`` is the newest such record's time minus that of the newest one taken in.
+        for the others. ``delay_seconds`` is the newest such record's time minus that of the newest one taken in. A
+        record dated far ahead hides later delays, so the backlog is the figure to alert on.
         """
         gold = [flow.intake().withColumn("kind", F.lit(name)) for name, flow in self._gold_flows.items()]
         runner.drain(self._tally.start())

@@ -75,10 +75,11 @@ def person_clusters(events: DataFrame, max_holders: int = 50) -> DataFrame:
     )
     roots = component_roots(links).toDF("user_id", "cluster_id")
     sizes = roots.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    members = (
+    linked = join_on_group(roots, sizes, ["cluster_id"]).unionByName(sizes.withColumn("user_id", F.col("cluster_id")))
+    return (
         events.select("user_id")
         .distinct()
-        .join(roots, "user_id", "left")
+        .join(linked, "user_id", "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "user_id"))
+        .fillna(1, "cluster_size")
     )
-    return join_on_group(members, sizes, ["cluster_id"]).fillna(1, "cluster_size")

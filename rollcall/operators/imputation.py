@@ -41,7 +41,7 @@ def estimate_ages(customers: DataFrame) -> DataFrame:
     weight, mean = F.coalesce("weight", F.lit(0.0)), F.coalesce("mean", F.lit(0.0))
     estimate = (overall_mean + F.sum(weight * mean)) / (1 + F.sum(weight))
     return (
-        join_on_group(_by_clue(labelled), model, ["clue"])
+        _with_model(labelled, model)
         .groupBy("user_id", "age", "data_split")
         .agg(F.bround(estimate, 2).alias("predicted_age"))
     )
@@ -65,7 +65,7 @@ def estimate_countries(customers: DataFrame) -> DataFrame:
     )
     (fallback,) = train.groupBy("country").count().agg(_commonest("country")).first()
     return (
-        join_on_group(_by_clue(labelled), model, ["clue"])
+        _with_model(labelled, model)
         .groupBy("user_id", "country", "data_split")
         .agg(F.coalesce(F.max(F.struct("odds", "vote"))["vote"], F.lit(fallback)).alias("predicted_country"))
     )
@@ -86,5 +86,14 @@ def _by_clue(labelled: DataFrame) -> DataFrame:
     return labelled.withColumn("clue", F.explode_outer("clues"))
 
 
+def _with_model(labelled: DataFrame, model: DataFrame) -> DataFrame:
+    """Each clue of each customer, with what the model says of it.
+
+    The model is written out first, so that Spark knows its size and can broadcast it if it is small.
+    """
+    return join_on_group(_by_clue(labelled), materialize(model), ["clue"])
+
+
 def _commonest(value: str) -> Column:
+    """The value with the greatest ``count``; of several, the least."""
     return F.min_by(value, F.struct(-F.col("count"), value))

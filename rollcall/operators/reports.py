@@ -9,7 +9,6 @@ from rollcall.functions.profile import QUALITY_BANDS, broken_rules, is_blank
 from rollcall.operators.changes import count_by
 from rollcall.operators.joins import join_on_group, union_all
 from rollcall.operators.latest import first_per_key
-from rollcall.operators.views import with_quality
 
 
 def cube_counts(customers: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -62,13 +61,13 @@ def largest_groups(customers: DataFrame, within: str, members: Sequence[str], li
 
 
 def quality_breakdown(customers: DataFrame, by: str) -> DataFrame:
-    """Per group: its customers, how many have each quality label, best first, and their mean score."""
+    """Per group of scored customers: their number, how many have each quality label, and their mean score."""
     labels = (
         F.count_if(F.col("profile_quality") == label).alias(f"{label.lower().replace(' ', '_')}_count")
         for label in reversed(QUALITY_BANDS)
     )
     mean_score = F.avg("profile_completeness_score").alias("mean_score")
-    return with_quality(customers).groupBy(by).agg(F.count("*").alias("customer_count"), *labels, mean_score)
+    return customers.groupBy(by).agg(F.count("*").alias("customer_count"), *labels, mean_score)
 
 
 def field_profile(customers: DataFrame, fields: Sequence[str]) -> DataFrame:

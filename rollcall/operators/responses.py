@@ -97,14 +97,15 @@ def deliveries(responses: DataFrame, records: DataFrame, within_seconds: int = 6
     """
     payloads = with_payload(responses).withColumnRenamed("payload", "record_value")
     sent = with_fields(payloads).select("user_id", F.col("requested_at").alias("at"), "response_id", "run_id")
-    arrived = valid_records(records).select("user_id", F.col("injection_timestamp").alias("at")).distinct()
+    arrived = valid_records(records).select("user_id", F.col("injection_timestamp").alias("at"))
     moments = materialize(
         union_all([sent, arrived.withColumn("arrived_at", F.col("at"))]).where("user_id IS NOT NULL AND at IS NOT NULL")
     )
     in_time = seconds_between("at", "next_arrival") <= within_seconds
+    # A request has no arrival time, so it comes before a record of the same instant.
+    timeline = Timeline.fit(moments, USER_KEY, ["at", "arrived_at", "response_id"])
     return (
-        Timeline.fit(moments, USER_KEY, ["at", "arrived_at", "response_id"])
-        .with_scans(moments, next_arrival=min_after(F.col("arrived_at")))
+        timeline.with_scans(timeline.fold_copies(moments), next_arrival=min_after(F.col("arrived_at")))
         .where(F.col("arrived_at").isNull())
         .select(
             "response_id",

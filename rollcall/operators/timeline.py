@@ -15,12 +15,15 @@ from rollcall.operators.latest import latest_per_key
 from rollcall.session import shuffle_partitions
 from rollcall.sources.scratch import materialize
 
-MIN_SEGMENT_ROWS = 100_000
+# One task orders this many rows faster than hot keys could be looked for.
+SMALL_TABLE_ROWS = 100_000
+MIN_SEGMENT_ROWS = 5_000
 MAX_SEGMENT_ROWS = 2_000_000
 # Segments grow rather than exceed this number. It bounds the sample, and the cuts that are broadcast, at any scale.
 MAX_SEGMENTS = 50_000
 _SAMPLES_PER_SEGMENT = 16
 _SEGMENTS_PER_TASK = 4
+_FAN_OUT = 16
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,7 @@ def _running(value: Column, aggregate: Callable, combine: Callable, backwards: b
 class Timeline:
     """The rows of each key in ascending ``order``, nulls first, with the positions at which hot keys are cut.
 
-    ``cuts`` has one row per hot key and is None if there is none. A null key is never cut.
+    ``cuts`` has a row for each cut, numbered from 1 within its key, and is None without any. A null key is never cut.
     """
 
     keys: Sequence[str]
@@ -88,26 +91,21 @@ class Timeline:
         """Find the cuts. The rows are sampled and, without a ``total``, counted, so they should be cheap to scan."""
         total = rows.count() if total is None else total
         segment_rows = _segment_rows(total, shuffle_partitions(rows.sparkSession))
-        if total <= segment_rows:
+        if total <= max(SMALL_TABLE_ROWS, segment_rows):
             return cls(keys, order)
         step = min(_SAMPLES_PER_SEGMENT, segment_rows)
-        places = F.sequence(F.lit(step), F.array_size("sample") - 1, F.lit(step))
-        # Where one position fills a whole segment, its cuts would coincide; only the first is kept.
-        new_places = F.filter(places, lambda place: F.get("sample", place) != F.get("sample", place - step))
-        hot_keys = materialize(
-            rows.select(*keys, *order)
+        in_order = Window.partitionBy(*keys).orderBy("_cut")
+        # Every step-th sampled position is a cut, unless it equals the one before because its copies fill a segment.
+        is_new = F.col("_cut") != F.lag("_cut", step).over(in_order)
+        marks = materialize(
+            rows.select(*keys, F.struct(*order).alias("_cut"))
             .sample(step / segment_rows, seed=0)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("sample"))
-            .where(F.array_size("sample") > step)
-            .select(
-                *keys,
-                F.transform(new_places, lambda place: F.get("sample", place)).alias("_cuts"),
-                (F.array_size(new_places) < F.array_size(places)).alias("has_copies"),
-            )
+            .withColumns({"_place": F.row_number().over(in_order) - 1, "_is_new": is_new})
+            .where((F.col("_place") > 0) & (F.col("_place") % step == 0))
+            .withColumn("_number", F.count_if("_is_new").over(in_order))
         )
-        most_cuts, has_hot_copies = hot_keys.agg(F.max(F.array_size("_cuts")), F.bool_or("has_copies")).first()
-        cuts = hot_keys.drop("has_copies") if most_cuts else None
+        most_cuts, has_hot_copies = marks.agg(F.max("_number"), F.bool_or(~F.col("_is_new"))).first()
+        cuts = marks.where("_is_new").select(*keys, "_number", "_cut") if most_cuts else None
         return cls(keys, order, cuts, most_cuts or 0, bool(has_hot_copies))
 
     def fold_copies(self, rows: DataFrame) -> DataFrame:
@@ -130,12 +128,11 @@ class Timeline:
         """
         segment = self._segment_key()
         if self.cuts is not None:
-            is_at_cut = F.get("_cuts", "_segment") == F.struct(*self.order)
             rows = (
-                self._with_segment(rows, "left")
-                .withColumn("_lent", F.explode(F.when(is_at_cut, F.lit([0, 1])).otherwise(F.lit([0]))))
+                self._with_segment(rows)
+                .withColumn("_lent", F.explode(F.when(F.col("_at_cut"), F.lit([0, 1])).otherwise(F.lit([0]))))
                 .withColumn("_segment", F.col("_segment") + F.col("_lent"))
-                .drop("_cuts")
+                .drop("_at_cut")
             )
         if tie_breakers:
             # One shuffle serves both windows, unless a crowded position has to be thinned out before it.
@@ -153,15 +150,15 @@ class Timeline:
             return rows.withColumns(near)
 
         far = {f"_far_{name}": scan for name, scan in scans.items()}
+        hot_keys = self.cuts.where("_number = 1").select(*self.keys)
         summaries = (
-            self._with_segment(rows, "inner")
+            self._with_segment(rows.join(F.broadcast(hot_keys), list(self.keys), "left_semi"))
             .groupBy(*segment)
             .agg(*(scan.summarize(scan.value, F.struct(*self.order)).alias(name) for name, scan in far.items()))
             .withColumns({name: scan.within(F.col(name), self.keys, ["_segment"]) for name, scan in far.items()})
         )
         return (
-            self._with_segment(rows, "left")
-            .drop("_cuts")
+            self._with_segment(rows)
             .withColumns(near)
             .join(summaries, segment, "left")
             .withColumns({name: scan.combine(F.col(name), F.col(f"_far_{name}")) for name, scan in scans.items()})
@@ -171,17 +168,35 @@ class Timeline:
     def _segment_key(self) -> list[str]:
         return list(self.keys) if self.cuts is None else [*self.keys, "_segment"]
 
-    def _with_segment(self, rows: DataFrame, how: str) -> DataFrame:
-        """Add the key's ``_cuts`` and, as ``_segment``, how many of them lie before the row, found by binary search."""
-        position = F.struct(*self.order)
-        rows = rows.join(F.broadcast(self.cuts), list(self.keys), how).withColumn("_segment", F.lit(0))
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col("_segment") + (1 << bit)
-            is_passed = F.get("_cuts", further - 1) < position
-            rows = rows.withColumn("_segment", F.when(is_passed, further).otherwise(F.col("_segment")))
+    def _with_segment(self, rows: DataFrame) -> DataFrame:
+        """Add ``_segment``, the number of the key's cuts that lie before the row, and whether the row is ``_at_cut``.
+
+        The cuts are searched as a tree, from coarse to fine with one join per level, so a row meets only a few of them.
+        """
+        number, position = F.col("_number"), F.struct(*self.order)
+        passed = sum(F.when(F.get("_cuts", index) < position, 1).otherwise(0) for index in range(_FAN_OUT - 1))
+        at_cut = F.col("_at_cut") | F.coalesce(F.array_contains("_cuts", position), F.lit(False))
+        strides = [1]
+        while strides[0] * _FAN_OUT <= self.most_cuts:
+            strides.insert(0, strides[0] * _FAN_OUT)
+
+        rows = rows.withColumns({"_segment": F.lit(0).cast("bigint"), "_at_cut": F.lit(False)})
+        for stride in strides:
+            within_node = number % (stride * _FAN_OUT)
+            nodes = (
+                self.cuts.where((number % stride == 0) & (within_node != 0))
+                .groupBy(*self.keys, (number - within_node).alias("_segment"))
+                .agg(F.collect_list("_cut").alias("_cuts"))
+            )
+            rows = (
+                rows.join(F.broadcast(nodes), self._segment_key(), "left")
+                .withColumns({"_segment": F.col("_segment") + stride * passed, "_at_cut": at_cut})
+                .drop("_cuts")
+            )
         return rows
 
 
 def _segment_rows(total: int, tasks: int) -> int:
+    """A segment is a fraction of one task's fair share, so that tasks stay even when several segments meet in one."""
     balanced = min(total // (tasks * _SEGMENTS_PER_TASK), MAX_SEGMENT_ROWS)
     return max(MIN_SEGMENT_ROWS, balanced, total // MAX_SEGMENTS)

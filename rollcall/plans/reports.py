@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.model import DEMOGRAPHICS, GEOGRAPHY, PROFILE_COLUMNS, USER_KEY
 from rollcall.operators import reports
+from rollcall.operators.latest import latest_per_key
 from rollcall.operators.views import with_age_group, with_quality
-from rollcall.plans.common import current_events
+from rollcall.plans.common import current_events, events
 
 
 def demographic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def quality_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per country: its customers under each quality label, and their mean score.
     """
-    return reports.quality_breakdown(current_events(spark, data_dir), "country")
+    return reports.quality_breakdown(_scored_customers(spark, data_dir), "country")
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +57,9 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFra
     The draw depends on the customer id alone, so it stays much the same from one refresh to the next. ``weight`` is
     the number of customers for whom a row stands.
     """
-    customers = with_quality(current_events(spark, data_dir))
-    return reports.stratified_sample(customers, ("country", "profile_quality"), size)
+    return reports.stratified_sample(_scored_customers(spark, data_dir), ("country", "profile_quality"), size)
+
+
+def _scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events are scored before the latest is picked, so that the score is shuffled in place of its seven fields."""
+    return latest_per_key(with_quality(events(spark, data_dir)))

@@ -63,6 +63,7 @@ def as_if_large():
         patch.setattr(versioned, "SMALL_TABLE_BYTES", 0)
         patch.setattr(versioned, "BYTES_PER_WANTED_KEY", 0)
         patch.setattr(versioned, "MAX_UPSERTS", 2)
+        patch.setattr(timeline, "SMALL_TABLE_ROWS", 0)
         patch.setattr(timeline, "MIN_SEGMENT_ROWS", 20)
         patch.setattr(timeline, "MAX_SEGMENT_ROWS", 20)
         yield

@@ -11,6 +11,7 @@ from tests.support import final_plan, settings, tuples_of
 
 
 def set_segment_rows(monkeypatch, rows):
+    monkeypatch.setattr(timeline, "SMALL_TABLE_ROWS", 0)
     monkeypatch.setattr(timeline, "MIN_SEGMENT_ROWS", rows)
     monkeypatch.setattr(timeline, "MAX_SEGMENT_ROWS", rows)
 
@@ -74,6 +75,15 @@ def test_looking_back_crosses_crowded_positions_in_one_pass(spark, monkeypatch):
     assert final_plan(steps).count("Range (") == 1
 
 
+def test_a_key_may_have_as_many_cuts_as_the_largest_table_gives_it(spark, monkeypatch):
+    set_segment_rows(monkeypatch, 1)
+    table = spark.range(timeline.MAX_SEGMENTS).select(F.lit("k").alias("key"), "id")
+    fitted = Timeline.fit(table, ["key"], ["id"])
+    assert fitted.most_cuts == timeline.MAX_SEGMENTS - 1
+    assert fitted.with_previous(table, "id").where("before.id = id - 1").count() == fitted.most_cuts
+    assert fitted.with_scans(table, earlier=sum_before(F.lit(1))).where("earlier = id").count() == fitted.most_cuts
+
+
 def test_copies_are_merged_only_when_they_would_crowd_a_task(spark, monkeypatch):
     set_segment_rows(monkeypatch, 100)
     few = spark.range(3_000).select(F.lit("k").alias("key"), F.floor(F.col("id") / 2).alias("time"))

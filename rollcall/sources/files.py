@@ -10,12 +10,23 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def write(self, content: bytes) -> None:
+        """Make this a new file with the given content."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths under this folder that match a glob pattern; none if the folder does not exist."""
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []

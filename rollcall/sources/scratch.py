@@ -25,14 +25,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rollcall/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and read them back from shared storage, where they outlive any executor.
 
-    Unlike a checkpoint, Parquet lets later steps prune columns and tells the planner the true size. The new folder is
-    removed when the application ends.
+    Unlike a checkpoint, Parquet lets later steps prune columns and partitions, and tells the planner the true size.
+    The new folder is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     SharedPath(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)

@@ -40,6 +40,7 @@ class Subwords:
         self._special = {token["content"]: token["id"] for token in parts["added_tokens"]}
         if not self._special:
             raise ValueError("The tokenizer must have a special token, such as an end of text.")
+        self.end_of_text = next(iter(self._special.values()))
         byte_of = _byte_alphabet()
         spelled = {number: bytes(map(byte_of.get, token)) for token, number in parts["model"]["vocab"].items()}
         spelled |= {number: name.encode() for name, number in self._special.items()}
@@ -48,7 +49,7 @@ class Subwords:
 
     def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and how many belong to each text."""
-        separator = next(iter(self._special)).encode()
+        separator = self.pieces[self.end_of_text]
         texts = [text.decode(errors="replace").encode() + separator for text in texts]
         words, sizes = _words(b"".join(texts))
         ids = np.concatenate([self._encode_words(words[part]) for part in slices(sizes, 2 * TOKENIZED_BYTES)])

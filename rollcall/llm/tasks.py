@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rollcall.session import shuffle_partitions
 from rollcall.sources.files import SharedPath
@@ -45,15 +47,27 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table],
     return rows.groupBy(key).applyInArrow(lambda group: work(group), schema)
 
 
-def text_function(spark: SparkSession, work: Callable[[list[bytes]], pa.Array], result_type: str) -> Column:
-    """A column that ``work`` computes from the bytes of ``text``, a bounded batch of texts at a time."""
+def text_function(
+    spark: SparkSession, work: Callable[[list[bytes]], pa.Array], result_type: str, column: str = "text"
+) -> Column:
+    """A column that ``work`` computes from the bytes of a text column, a bounded batch of texts at a time."""
     _ship_library(spark)
 
     def in_batches(texts: pa.Array) -> pa.Array:
         parts = slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES)
         return pa.concat_arrays([work(texts[part].to_pylist()) for part in parts])
 
-    return F.arrow_udf(in_batches, result_type)(text_bytes())
+    return F.arrow_udf(in_batches, result_type)(text_bytes(column))
+
+
+def per_text(spark: SparkSession, work: Callable[[bytes], object], result_type: str, column: str = "text") -> Column:
+    """A ``text_function`` for work that looks at one text at a time."""
+    arrow_type = arrow_schema(f"result {result_type}").field(0).type
+    return text_function(spark, lambda texts: pa.array(map(work, texts), arrow_type), result_type, column)
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
 
 
 def group_count(spark: SparkSession, total: int, per_group: int) -> int:

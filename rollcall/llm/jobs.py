@@ -7,8 +7,23 @@ them; ``pages`` has ``page_id``, ``url`` and ``html``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import exact, language, mixing, packing, simhash
+from rollcall.llm import (
+    exact,
+    extraction,
+    language,
+    licenses,
+    mixing,
+    packing,
+    quality,
+    scoring,
+    simhash,
+    substrings,
+    unigram,
+)
+from rollcall.llm.license_templates import FAMILY_NAMES
+from rollcall.llm.rows import ROW_KEY, keyed
 from rollcall.llm.subwords import Subwords
+from rollcall.sources.files import SharedPath
 from rollcall.sources.tables import table_path
 
 
@@ -18,11 +33,33 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out every passage of 50 bytes or more that a document with a smaller id holds, and digest what is left."""
+    return substrings.remove_repeats(_read(spark, data_dir), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents with identical texts, and name the one with the largest id as the one that stays."""
     return exact.exact_groups(_read(spark, data_dir))
 
 
+def content_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the documents that are long enough, not repetitive, and at least half made of content lines.
+
+    The line labeller learns from ``labels``. In a folder without that table, it keeps its built-in weights.
+    """
+    docs = _read(spark, data_dir)
+    if not SharedPath(spark, table_path(data_dir, "labels")).exists():
+        return quality.judge_quality(docs)
+    return quality.judge_quality(docs, quality.fit_line_labeller(docs, _read(spark, data_dir, "labels")))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, and list each piece with a checksum of its ids."""
     pieces = packing.pack(_read(spark, data_dir), Subwords(tokenizer), window=1024, end_id=0)
@@ -30,6 +67,36 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Score every document by a self-attention model and by word frequencies, both learned from nine tenths of them."""
+    rows, held_out, subwords = keyed(_read(spark, data_dir)), _in_fold(0, of=10), Subwords(tokenizer)
+    base_scores = unigram.unigram_scores(rows, unigram.count_words(rows.where(~held_out)))
+    tokenized = scoring.tokenize(rows, subwords, trains=~held_out)
+    scores = scoring.score(tokenized, scoring.train(tokenized, subwords))
+    documents = rows.select(*ROW_KEY, "doc_id", held_out.alias("held_out"))
+    columns = "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
+    return documents.join(base_scores, ROW_KEY).join(scores, ROW_KEY).select(*columns)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each document with the licences that it names or quotes.
+
+    The ``base`` columns and the two positions count only the plain names of the four main licence families.
+    """
+    docs = _read(spark, data_dir)
+    base = F.filter("matches", lambda match: match["template"] < len(FAMILY_NAMES))
+    return licenses.scan_licenses(docs, licenses.build_index(docs)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        _listed(base["label"]).alias("base_labels"),
+        _listed(F.col("matches.label")).alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language from its text, with a quarter of the documents held out of training."""
     docs, held_out = _read(spark, data_dir), _in_fold(2, of=4)
@@ -37,6 +104,13 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, with the template of its host deduced from all pages."""
+    pages = _read(spark, data_dir, "pages")
+    texts = extraction.extract_text(pages, extraction.deduce_templates(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample and shuffle the documents so that each source's share follows the square root of its size."""
     docs = _read(spark, data_dir).select("doc_id", "text", "lang", "source", "n_chars")
@@ -48,6 +122,10 @@ def _read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataF
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of a row's ``doc_id``, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -1,9 +1,10 @@
 """Models of how customers send updates: who will send more, and who sends strangely."""
 
+import math
 from collections.abc import Sequence
+from operator import mul
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +15,12 @@ from rollcall.sources.scratch import materialize
 
 # An event this many days old counts for 1/e of a fresh one.
 _FADING_DAYS = 7
-# With fewer past examples than this of either outcome, nothing is fitted.
-_MIN_EXAMPLES = 20
+# The intercept and the weights of events, recent events and silence before any example is seen.
+_PRIOR_WEIGHTS = np.array([-1.0, 1.0, 0.0, 0.0])
+# In the simple model, more events never make another one less likely.
+_LEAST_SLOPE = 0.05
+# Two useless inputs raise the log likelihood by more than this in about one fit of 3,000.
+_CHANCE_LEAD = 8.0
 # Fields that hardly ever change for a real person.
 _PERSONAL_FIELDS = ("first_name", "last_name", "gender", "birth_date", "nationality", "email", "phone_number")
 
@@ -23,9 +28,13 @@ _PERSONAL_FIELDS = ("first_name", "last_name", "gender", "birth_date", "national
 def update_probabilities(events: DataFrame, horizon_days: int = 14) -> DataFrame:
     """A backtest: as of ``horizon_days`` before the newest event, each customer's chance of sending another by then.
 
-    The model is fitted one horizon earlier still, so neither its inputs nor its labels come from the predicted period.
+    Two logistic models are fitted at an earlier moment still, one horizon back or halfway into a shorter past, so
+    nothing comes from the predicted period. One knows only the number of events; the other also knows how recent they
+    were. The second gets a say only as far as its lead on the examples exceeds what chance could explain.
     """
     days_ago = (newest_processing_micros(events) - F.unix_micros("processing_timestamp")) / MICROS_PER_DAY
+    past_days = (events.agg(F.max(days_ago)).first()[0] or 0) - horizon_days
+    trial_days = min(horizon_days, max(past_days / 2, 1))
     age = F.col("days_ago")
     customers = materialize(
         events.select(*USER_KEY, *EVENT_ID)
@@ -36,21 +45,40 @@ def update_probabilities(events: DataFrame, horizon_days: int = 14) -> DataFrame
             F.count_if(age >= horizon_days).alias("past_events"),
             F.bool_or(age < horizon_days).alias("updated"),
             _activity(age - horizon_days).alias("now"),
-            _activity(age - 2 * horizon_days).alias("earlier"),
+            _activity(age - horizon_days - trial_days).alias("earlier"),
         )
         .where("past_events > 0")
     )
-    examples = customers.where("earlier.events > 0").select(
-        _features("earlier"), (F.col("now.events") > F.col("earlier.events")).cast("double").alias("label")
+    # Rounded logarithms take few values, so all examples fit into a small table of counts, however many there are.
+    cells = (
+        customers.where("earlier.events > 0")
+        .groupBy(*(F.round(feature, 1) for feature in _features("earlier")))
+        .agg(F.count("*"), F.count_if(F.col("now.events") > F.col("earlier.events")))
     )
-    if min(examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()) < _MIN_EXAMPLES:
-        # The chance of at least one event, if they go on at their recent rate.
-        scored = customers.withColumn("probability", -F.expm1(-F.col("now.recent") / _FADING_DAYS * horizon_days))
-    else:
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
-        scored = model.transform(customers.select("*", _features("now")))
-        scored = scored.withColumn("probability", vector_to_array("probability")[1])
-    return scored.select(*USER_KEY, "past_events", "updated", "probability")
+    intercept, *weights = _shrunk_weights(np.array(sorted(cells.collect())).reshape(-1, 5)).tolist()
+    # The odds of at least one event grow in proportion to the time, if customers' rates are spread exponentially.
+    log_odds = intercept + math.log(horizon_days / trial_days) + sum(map(mul, _features("now"), weights))
+    return customers.select(*USER_KEY, "past_events", "updated", (1 / (1 + F.exp(-log_odds))).alias("probability"))
+
+
+def _shrunk_weights(cells: np.ndarray) -> np.ndarray:
+    """Positive-part James-Stein shrinkage of the full model towards the one in which only more events count."""
+    inputs, trials, successes = np.insert(cells[:, :-2], 0, 1, axis=1), cells[:, -2], cells[:, -1]
+    full, full_fit = _fit_logistic(inputs, trials, successes)
+    simple, simple_fit = _fit_logistic(inputs * [1, 1, 0, 0], trials, successes)
+    simple[1] = max(simple[1], _LEAST_SLOPE)
+    say = 1 - _CHANCE_LEAD / max(full_fit - simple_fit, _CHANCE_LEAD)
+    return simple + say * (full - simple)
+
+
+def _fit_logistic(inputs: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights under a unit Gaussian prior, and their log likelihood. Steps use a bound on the curvature."""
+    weights = _PRIOR_WEIGHTS.copy()
+    step = np.linalg.inv(inputs.T * trials @ inputs / 4 + np.eye(len(weights)))
+    for _ in range(200):
+        expected = trials * (1 + np.tanh(inputs @ weights / 2)) / 2
+        weights += step @ (inputs.T @ (successes - expected) - (weights - _PRIOR_WEIGHTS))
+    return weights, successes @ inputs @ weights - trials @ np.logaddexp(0, inputs @ weights)
 
 
 def _activity(days_before: Column) -> Column:
@@ -63,9 +91,8 @@ def _activity(days_before: Column) -> Column:
     )
 
 
-def _features(activity: str) -> Column:
-    values = (F.log1p(F.col(activity)[name]) for name in ("events", "recent", "days_silent"))
-    return array_to_vector(F.array(*values)).alias("features")
+def _features(activity: str) -> list[Column]:
+    return [F.log1p(F.col(activity)[name]) for name in ("events", "recent", "days_silent")]
 
 
 def anomaly_scores(events: DataFrame, threshold: float = 4.0) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -112,6 +113,14 @@ def test_update_probabilities_rank_better_than_event_counts_and_ignore_the_futur
     assert np.allclose(blind.sort_index().probability, result.probability)
 
 
+@pytest.mark.parametrize("days", [16, 21, 28.5, 31, 365])
+def test_update_probabilities_rank_no_worse_than_event_counts_on_any_length_of_history(spark, sample_dir, days):
+    history, time = events(spark, Path(sample_dir).with_name("sf0.1")), F.unix_seconds("processing_timestamp")
+    result = update_probabilities(history.where(time >= history.agg(F.max(time)).first()[0] - days * DAY)).toPandas()
+    assert area_under_curve(result.probability, result.updated) >= area_under_curve(result.past_events, result.updated)
+    assert result.probability.mean() == pytest.approx(result.updated.mean(), abs=0.15)
+
+
 def test_planted_anomalies_come_out_on_top_with_their_reasons(spark):
     dice = random.Random(3)
     rows = [

@@ -118,12 +118,10 @@ def tie_conflicts(events: DataFrame, compared: Sequence[str]) -> DataFrame:
     tie = (*USER_KEY, "injection_timestamp")
     newest_two = first_per_key(events.select(*tie), USER_KEY, [F.desc_nulls_last("injection_timestamp")], 2, "_rank")
     ties = materialize(newest_two.groupBy(*tie).count().where("count = 2").select(*tie))
-    suspects = KeyFilter(ties, tie, ties.count()).narrow(events.select(*tie, *ARRIVAL_ORDER, *compared))
-    suspects = Timeline.fit(events, USER_KEY, EVENT_ORDER).fold_copies(suspects).drop("copies")
+    suspects = KeyFilter(ties, tie, ties.count()).narrow(events.select(*tie, *ARRIVAL_ORDER, *compared)).distinct()
     arrival = F.struct(*ARRIVAL_ORDER)
     return (
         join_on_group(suspects, ties, tie, "left_semi")
-        .distinct()
         .groupBy(*tie, *compared)
         .agg(F.count("*").alias("events"), F.min(arrival).alias("first"), F.max(arrival).alias("winning"))
         .groupBy(*tie)

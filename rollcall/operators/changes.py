@@ -20,11 +20,17 @@ def accept_updates(
     The added struct ``before`` holds the stored row's ``remember`` columns and is null for a new key. Rows are
     compared on those ``order`` columns that the stored row has; on a tie, the stored row stays.
     """
+    return accept_latest(latest_per_key(batch, keys, order), stored, keys, order, remember)
+
+
+def accept_latest(
+    latest: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str], remember: Sequence[str] = ()
+) -> DataFrame:
+    """``accept_updates`` for a batch that already has one row per key."""
     compared = [name for name in order if name in stored.columns]
     known = stored.select(*keys, F.struct(*compared).alias("_stored"), F.struct(*remember).alias("before"))
     return (
-        latest_per_key(batch, keys, order)
-        .join(known, list(keys), "left")
+        latest.join(known, list(keys), "left")
         .where(F.col("_stored").isNull() | _is_later_than(F.col("_stored"), compared))
         .drop("_stored", *([] if remember else ["before"]))
     )

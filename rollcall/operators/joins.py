@@ -29,16 +29,22 @@ def join_on_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how:
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """The keys of a counted set of rows, used to thin out a much larger table before it is shuffled."""
+    """The keys of some rows, ``key_count`` at most, used to thin out a much larger table before it is shuffled."""
 
     rows: DataFrame
     keys: Sequence[str]
-    row_count: int
+    key_count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "KeyFilter":
+        """The filter for rows that are cheap to scan. Where they are too many, it may be that their keys are not."""
+        row_count = rows.count() if row_count is None else row_count
+        return cls(rows, keys, row_count if row_count <= MAX_BROADCAST_KEYS else rows.select(*keys).distinct().count())
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """At least the table's rows that have one of the keys; all its rows if the keys may not be broadcast."""
         broadcasts_are_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        if self.row_count > MAX_BROADCAST_KEYS or broadcasts_are_off:
+        if self.key_count > MAX_BROADCAST_KEYS or broadcasts_are_off:
             return table
         wanted = self.rows.select(F.xxhash64(*self.keys).alias("_wanted")).distinct()
         return table.join(F.broadcast(wanted), F.xxhash64(*self.keys) == F.col("_wanted"), "left_semi")

@@ -84,7 +84,7 @@ class VersionedTable:
         """At least the rows with the wanted keys. A large table is thinned out before any of it is shuffled."""
         folders = self.folders()
         sizes = accumulate(SharedPath(self.spark, folder).size() for folder in folders)
-        worthwhile = max(SMALL_TABLE_BYTES, wanted.row_count * BYTES_PER_WANTED_KEY)
+        worthwhile = max(SMALL_TABLE_BYTES, wanted.key_count * BYTES_PER_WANTED_KEY)
         return self._merge(folders, wanted if any(size > worthwhile for size in sizes) else None)
 
     def replace(self, rows: DataFrame, version: int | None = None, **options) -> DataFrame:
@@ -155,8 +155,6 @@ def _finished_folders(spark: SparkSession, path: str, write: str = _ANY_WRITE) -
 
 
 def _live_folders(spark: SparkSession, path: str, version: int | None = None) -> list[str]:
-    live = []
-    for folder in _finished_folders(spark, path):
-        if version is None or folder.version <= version:
-            live = [folder.path] if folder.is_full else [*live, folder.path]
-    return live
+    folders = [folder for folder in _finished_folders(spark, path) if version is None or folder.version <= version]
+    last_full = max((place for place, folder in enumerate(folders) if folder.is_full), default=0)
+    return [folder.path for folder in folders[last_full:]]

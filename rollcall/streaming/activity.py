@@ -44,14 +44,6 @@ class NewCustomerFlow(SummaryFlow):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_records(stream).select(*USER_KEY, self.time_column)
 
-    def process(self, rows: DataFrame, version: int) -> None:
-        """Two narrow columns are cheaper to keep than to parse again for each step that reads the batch."""
-        rows.persist()
-        try:
-            super().process(rows, version)
-        finally:
-            rows.unpersist()
-
     def summarize(self, batch: Batch) -> DataFrame:
         time = F.col(self.time_column)
         tallies = self.merge(batch.rows.withColumns({"record_count": F.lit(1), "first_seen": time, "last_seen": time}))

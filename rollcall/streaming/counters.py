@@ -42,9 +42,12 @@ class CounterFlow(LatestRowFlow):
         self.advance_counters(updates, batch.version)
 
     def advance_counters(self, updates: DataFrame, version: int) -> None:
-        """Take 1 from the old group of each update and add 1 to the new one."""
+        """Take 1 from the old group of each update and add 1 to the new one. If nobody moved, nothing is written."""
         counters = self.tables["counters"]
-        merged = merge_counts(counters.read(), sign_updates(updates, self.columns), self.columns)
+        moves = updates.where(~F.col("before").eqNullSafe(F.struct(*self.columns)))
+        if moves.isEmpty():
+            return
+        merged = merge_counts(counters.read(), sign_updates(moves, self.columns), self.columns)
         counters.replace(merged.select(*self.columns, "customer_count"), version)
 
     def counters(self, drop_empty: bool = False) -> DataFrame:
@@ -62,7 +65,8 @@ class AgeStatisticsFlow(CounterFlow):
 
     def apply(self, batch: Batch) -> None:
         super().apply(batch)
-        self.tables["statistics"].replace(age_statistics(self.tables["counters"].read()), batch.version)
+        if self.tables["counters"].version() > self.tables["statistics"].version():
+            self.tables["statistics"].replace(age_statistics(self.tables["counters"].read()), batch.version)
 
     def statistics(self) -> DataFrame:
         return self.read("statistics")

@@ -5,6 +5,7 @@ watermark, so no row is ever too late.
 """
 
 import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rollcall.model import EVENT_ORDER, USER_KEY, schema_of
-from rollcall.operators.changes import accept_updates
+from rollcall.operators.changes import accept_latest
 from rollcall.operators.joins import KeyFilter, union_all
 from rollcall.sources.files import SharedPath
 from rollcall.sources.versioned import VersionedTable
@@ -25,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 
 class Batch(NamedTuple):
-    """The rows of one micro-batch, their number, and the version under which they are written to every table."""
+    """The condensed rows of one micro-batch, their number, and the version under which they are written."""
 
     rows: DataFrame
     row_count: int
@@ -33,7 +34,7 @@ class Batch(NamedTuple):
 
     def keys(self, names: Sequence[str]) -> KeyFilter:
         """The batch's values of these columns, to look up stored rows with."""
-        return KeyFilter(self.rows, names, self.row_count)
+        return KeyFilter.of(self.rows, names, self.row_count)
 
 
 class Flow(ABC):
@@ -61,6 +62,10 @@ class Flow(ABC):
     def apply(self, batch: Batch) -> None:
         """Write what one non-empty batch changes. A table whose old rows another write needs must come after it."""
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """Merge the rows that ``apply`` need not see apart, adding up ``_rows`` and taking the greatest ``_newest``."""
+        return rows
+
     def declare(self, name: str, schema: str | StructType, keys: Sequence[str] = ()) -> None:
         """Give the flow a table."""
         self.tables[name] = VersionedTable(self.spark, f"{self.root}/{name}", schema, keys)
@@ -74,7 +79,7 @@ class Flow(ABC):
         return self.tables[name].read(self.version())
 
     def intake(self) -> DataFrame:
-        """At most one row: the ``row_count`` that the flow has taken in, and the ``newest`` record time in it."""
+        """At most one row: the ``row_count`` taken in, and the ``newest`` record time that was not in the future."""
         return self.tables["intake"].read()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -84,6 +89,8 @@ class Flow(ABC):
             table.create()
 
         def process(rows: DataFrame, batch_id: int) -> None:
+            # The stream has a session of its own. Without this, a small batch is cached and written in many parts.
+            rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
             self.process(rows, first_version + batch_id)
 
         writer = self.prepare(stream).writeStream.foreachBatch(process)
@@ -94,13 +101,19 @@ class Flow(ABC):
         runner.drain(self.start(stream))
 
     def process(self, rows: DataFrame, version: int) -> None:
-        """Apply one prepared batch. An empty batch, or one that is already applied, writes nothing."""
+        """Apply one prepared batch, reading it once. A batch that is empty or already applied writes nothing."""
         if version <= self.version():
             return
-        row_count, newest_micros = rows.agg(F.count("*"), F.max(F.unix_micros(self.time_column))).first()
-        if row_count == 0:
-            return
-        self.apply(Batch(rows, row_count, version))
+        micros = F.unix_micros(self.time_column)
+        tallied = rows.withColumns({"_rows": F.lit(1), "_newest": F.when(micros <= time.time_ns() // 1_000, micros)})
+        kept = self.condense(tallied).persist()
+        try:
+            kept_count, row_count, newest_micros = kept.agg(F.count("*"), F.sum("_rows"), F.max("_newest")).first()
+            if kept_count == 0:
+                return
+            self.apply(Batch(kept.drop("_rows", "_newest"), kept_count, version))
+        finally:
+            kept.unpersist()
         both = self.intake().union(self._intake_row(row_count, newest_micros)).coalesce(1)
         self.tables["intake"].replace(both.agg(F.sum("row_count"), F.max("newest")).toDF(*both.columns), version)
         logger.info("%s took in %d rows as version %d", self.root, row_count, version)
@@ -156,6 +169,13 @@ class LatestRowFlow(Flow):
             raise TypeError(f"These columns do not have the types that the data model declares: {sorted(undeclared)}")
         return prepared
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """One row for each key. Every task reduces its own rows first, so a hot key is not shuffled in full."""
+        others = [name for name in self._stored_columns if name not in self.keys]
+        latest = F.max_by(F.struct(*others), F.struct(*self.order)).alias("_latest")
+        merged = rows.groupBy(*self.keys).agg(latest, F.sum("_rows").alias("_rows"), F.max("_newest").alias("_newest"))
+        return merged.select(*self.keys, "_latest.*", "_rows", "_newest")
+
     def apply(self, batch: Batch) -> None:
         self.advance_state(batch)
 
@@ -166,7 +186,7 @@ class LatestRowFlow(Flow):
         """
         state = self.tables["state"]
         stored = state.look_up(batch.keys(self.keys))
-        return state.add(accept_updates(batch.rows, stored, self.keys, self.order, remember), batch.version)
+        return state.add(accept_latest(batch.rows, stored, self.keys, self.order, remember), batch.version)
 
     def state(self) -> DataFrame:
         """One row per key: the kept columns and the record time."""

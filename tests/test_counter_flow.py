@@ -7,7 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from rollcall.model import TIMESTAMPS
+from rollcall.operators import joins
+from rollcall.sources import versioned
 from rollcall.sources.tables import stream_table
 from rollcall.streaming.counters import AgeStatisticsFlow, CounterFlow
 from rollcall.streaming.drill import HalfWrittenFlow
@@ -59,6 +63,31 @@ def test_tables_start_empty_and_an_empty_batch_writes_nothing(flow, tmp_path):
     assert not list((tmp_path / "flow").rglob("*.parquet"))
 
 
+def test_counters_are_not_written_when_nobody_moves(flow, tmp_path):
+    feed(flow, tmp_path, [("a", None, 10)], [("a", None, 20), ("a", "stale", 5)])
+    assert [flow.tables[name].version() for name in ("state", "counters")] == [2, 1]
+    assert counts(flow) == {None: 1}
+
+
+def test_many_rows_of_few_customers_are_read_once_and_thin_out_the_state(spark, flow, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(versioned, "SMALL_TABLE_BYTES", 0)
+
+    def batch(numbers, customers, city, time):
+        columns = {"user_id": (F.col("id") % customers).cast("string"), "record_offset": F.col("id")}
+        columns |= dict.fromkeys(TIMESTAMPS, F.lit(at(time))) | {"record_partition": F.lit(0), "city": F.lit(city)}
+        return flow.prepare(numbers.withColumns(columns))
+
+    flow.process(batch(spark.range(5_000), 5_000, "X", 0), 1)
+    state, shuffled, reads = flow.tables["state"], [], spark.sparkContext.accumulator(0)
+    look_up = state.look_up
+    monkeypatch.setattr(state, "look_up", lambda wanted: shuffled.append(look_up(wanted).count()) or look_up(wanted))
+    counted = spark.range(1_000).select(F.udf(lambda number: reads.add(1) or number, "bigint")("id").alias("id"))
+    flow.process(batch(counted.select(F.explode(F.array("id")).alias("id")), 3, "Y", 1), 2)
+    assert (reads.value, shuffled) == (1_000, [3])
+    assert counts(flow) == {"X": 4_997, "Y": 3} and tuples_of(flow.intake()) == {(6_000, at(1)): 1}
+
+
 def test_a_failure_between_the_two_writes_counts_nothing_twice(flow, tmp_path):
     feed(flow, tmp_path, [("a", "X", 10), ("b", "X", 10), ("c", "Y", 10)])
     with pytest.raises(StreamingQueryException, match="on purpose"):

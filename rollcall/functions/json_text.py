@@ -1,7 +1,8 @@
 """Reading JSON text that may be broken.
 
 ``from_json`` salvages what it can: it returns the leading fields of a text that was cut off, and it ignores whatever
-follows the first value. The expressions here tell such texts from whole ones.
+follows the first value. The expressions here tell such texts from whole ones. It also takes every decimal through a
+double on its way to a string, so the few texts that hold one have it masked as a string while they are parsed.
 """
 
 from pyspark.sql import Column
@@ -15,6 +16,25 @@ _RECORD_SYNTAX = {"columnNameOfCorruptRecord": FAULT, "allowNonNumericNumbers":
 _STRICT_SYNTAX = {**_RECORD_SYNTAX, "allowSingleQuotes": "false"}
 _END_MARK = '{"_end":"reached"}'
 
+# A Unicode noncharacter, reserved for uses like this one, stands on both sides of a masked number.
+_MASK = "\ufdd0"
+_MASKED = rf'"?{_MASK}([-+.\deE]+){_MASK}"?'
+_MAY_HOLD_DECIMAL = r"[-.eE]\+?\d++\s*+[,}\]]"
+_DECIMAL = r"(?<=[:,\[\s])(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?|-0)(?=\s*+[,}\]])"
+_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
+_NEXT_DECIMAL = rf"""(?s)\G((?:{_STRING}|(?!{_DECIMAL})[^"'])*+)({_DECIMAL})"""
+
+
+def mask_decimals(text: Column) -> Column:
+    """The JSON text with each bare decimal number turned into a marked string. Its syntax is as sound as before."""
+    masked = F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{_MASK}$2{_MASK}"')
+    return F.when(text.rlike(_MAY_HOLD_DECIMAL), masked).otherwise(text)
+
+
+def unmask_decimals(text: Column) -> Column:
+    """A text that was parsed out of ``mask_decimals``, with its numbers as they were written."""
+    return F.when(text.contains(_MASK), F.regexp_replace(text, _MASKED, "$1")).otherwise(text)
+
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """The declared members of a record's object, and ``FAULT``. Single quotes and trailing text are tolerated."""

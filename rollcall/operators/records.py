@@ -5,9 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.json_text import FAULT, is_complete_object, is_single_value, parse_object
+from rollcall.functions.json_text import (
+    FAULT,
+    is_complete_object,
+    is_single_value,
+    mask_decimals,
+    parse_object,
+    unmask_decimals,
+)
 from rollcall.functions.payload import encoded_profile, fields_behind, payload_schema, profile_column
 from rollcall.model import EVENT_COLUMNS, PROFILE_COLUMNS, USER_KEY, Field
+from rollcall.operators.latest import latest_per_key
 
 KEY_FIELDS = fields_behind(USER_KEY)
 
@@ -24,9 +32,17 @@ def with_fields(records: DataFrame, fields: Mapping[str, Field] = KEY_FIELDS) ->
         return F.when(payload[FAULT].isNull(), F.is_valid_utf8(text)).otherwise(is_complete_object(text))
 
     # A generator's output is computed once. As a plain column, the parse would be copied into each later filter.
-    parsed = F.explode_outer(F.filter(F.array(parse_object(text, payload_schema(fields.values()))), is_sound))
-    leaves = (f"_payload.{field.path} AS {name}" for name, field in fields.items())
-    return records.withColumn("_payload", parsed).selectExpr("*", *leaves).drop("_payload")
+    payload = parse_object(mask_decimals(text), payload_schema(fields.values()))
+    parsed = F.explode_outer(F.filter(F.array(payload), is_sound))
+    leaves = (_leaf(field).alias(name) for name, field in fields.items())
+    return records.withColumn("_payload", parsed).select("*", *leaves).drop("_payload")
+
+
+def _leaf(field: Field) -> Column:
+    value = F.col(f"_payload.{field.path}")
+    if field.type == "array<string>":
+        return F.transform(value, unmask_decimals)
+    return unmask_decimals(value) if field.type == "string" else value
 
 
 def valid_records(records: DataFrame, fields: Mapping[str, Field] = KEY_FIELDS) -> DataFrame:
@@ -81,6 +97,20 @@ def as_records(rows: DataFrame, topic: str, value: Column, timestamp: Column, of
     )
 
 
-def encode_profiles(profiles: DataFrame, topic: str) -> DataFrame:
+def encode_profiles(profiles: DataFrame, topic: str, first_offset: int = 0) -> DataFrame:
     """One record per flat profile, timed with the profile's own record time."""
-    return as_records(profiles, topic, encoded_profile(), F.col("injection_timestamp"), F.monotonically_increasing_id())
+    offset = F.monotonically_increasing_id() + first_offset
+    return as_records(profiles, topic, encoded_profile(), F.col("injection_timestamp"), offset)
+
+
+def last_records(records: DataFrame, fields: Mapping[str, Field] = KEY_FIELDS) -> DataFrame:
+    """The record of each customer that a reader of the topic takes as current, with these leaves."""
+    valid = with_fields(records, fields).where(F.col("user_id").isNotNull())
+    return latest_per_key(valid, USER_KEY, ("record_timestamp", "record_partition", "record_offset"))
+
+
+def unsent_profiles(profiles: DataFrame, records: DataFrame) -> DataFrame:
+    """The profiles that differ from their customer's last record, or whose customer has none."""
+    sent = last_records(records).select(*USER_KEY, F.sha2("record_value", 256).alias("_sent"))
+    differs = F.col("_sent").isNull() | (F.col("_sent") != F.sha2(encoded_profile(), 256))
+    return profiles.join(sent, list(USER_KEY), "left").where(differs).drop("_sent")

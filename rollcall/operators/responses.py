@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.clock import seconds_between
-from rollcall.functions.json_text import array_member, quoted
+from rollcall.functions.json_text import array_member, mask_decimals, quoted, unmask_decimals
 from rollcall.model import USER_KEY
 from rollcall.operators.changes import accept_updates
 from rollcall.operators.joins import union_all
@@ -30,9 +30,10 @@ def with_payload(responses: DataFrame) -> DataFrame:
     first = F.get("_results", 0)
     # A result that is a JSON string has lost its quotes. The pattern spares nearly all bodies the second parse.
     is_string = body.rlike(r'\[\s*"') & F.get_json_object(body, "$.results").startswith('["')
-    payload = F.when(first.isNull(), "null").when(is_string, quoted(first)).otherwise(first)
+    payload = F.when(first.isNull(), "null").when(is_string, quoted(first)).otherwise(unmask_decimals(first))
+    results = F.when(~request_failed(), array_member(mask_decimals(body), "results"))
     return (
-        responses.withColumn("_results", F.explode(F.array(F.when(~request_failed(), array_member(body, "results")))))
+        responses.withColumn("_results", F.explode(F.array(results)))
         .withColumns({"is_good": is_good, "payload": F.when(is_good, payload)})
         .drop("_results")
     )

@@ -156,3 +156,10 @@ def test_members_are_found_at_any_depth_and_counted_once_per_record(spark):
 def test_declared_paths_include_the_objects_around_the_leaves():
     assert {"location", "location.street", "location.street.number"} < set(declared_paths())
     assert len(PAYLOAD_FIELDS) == 28 and len(PROFILE_COLUMNS) == 27
+
+
+def test_a_number_in_a_text_leaf_stays_as_it_was_written(spark):
+    numbers = ["1.50", "1.5", "12345678.90", "12345678901234567890.5", "1e400", "-1E+2", "-0", '[0.10,{"a":1e0}]']
+    texts = [f"{{'picture':{{'large':'{'x' * 200_000}'}},'nat':'\":1.0,','login':{{'uuid': {n} }}}}" for n in numbers]
+    profiles = flatten_records(records_frame(spark, map(record, texts)))
+    assert tuples_of(profiles.select("user_id", "nationality")) == {(number, '":1.0,'): 1 for number in numbers}

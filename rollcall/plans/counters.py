@@ -13,7 +13,7 @@ from rollcall.operators.records import flatten_records
 from rollcall.operators.views import with_age_group, with_quality
 from rollcall.plans.common import events, replayed_events, stored
 from rollcall.sources.scratch import new_folder
-from rollcall.sources.tables import ALL_FILES, read_table, stream_table
+from rollcall.sources.tables import read_table, stream_table
 from rollcall.streaming.change_feed import ChangeFeedFlow
 from rollcall.streaming.counters import AgeStatisticsFlow, CounterFlow
 
@@ -104,11 +104,11 @@ def stream_country_ages(spark: SparkSession, data_dir: str, target: str | None =
 def stream_change_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish entries into places and exits from them as a feed that any consumer can sum up.
 
-    A new customer gives ``delta`` 1, and a move gives -1 for the old place and 1 for the new. Files that are already
-    there may be in any order, so a batch takes all unread ones and puts their events in arrival order itself.
+    A new customer gives ``delta`` 1, and a move gives -1 for the old place and 1 for the new. The unread files may
+    be in any order: their events are gathered first, and then fed in bounded batches of their arrival order.
     """
     flow = ChangeFeedFlow(spark, target or new_folder(spark, "change_feed"), GEOGRAPHY)
-    flow.run(stream_table(spark, data_dir, "profile_events", files_per_batch=ALL_FILES))
+    flow.run(stream_table(spark, data_dir, "profile_events"))
     return flow.feed()
 
 

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The folder in which Spark's file sink lists what it has written. Where it exists, readers see no other files.
+STREAM_LOG = "_spark_metadata"
+
 
 class SharedPath:
     """The few file operations that the DataFrame API lacks, through the session's Hadoop configuration."""
@@ -33,8 +36,14 @@ class SharedPath:
         return sorted(match.getPath().toString() for match in matches)
 
     def size(self) -> int:
-        """The bytes in this file, or in all files under this folder; 0 if there is neither."""
-        return self._files.getContentSummary(self._path).getLength() if self._files.exists(self._path) else 0
+        """The bytes in this file, or in the files under this folder without a stream's log; 0 if there is neither."""
+        if self.is_file():
+            return self._files.getFileStatus(self._path).getLen()
+        whole, log = (
+            self._files.getContentSummary(path).getLength() if self._files.exists(path) else 0
+            for path in (self._path, self._path.suffix(f"/{STREAM_LOG}"))
+        )
+        return whole - log
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.model import schema_of
 from rollcall.sources.files import SharedPath
-from rollcall.sources.tables import batch_bytes, stream_files
-from rollcall.sources.versioned import VersionedTable
+from rollcall.sources.tables import append_files, batch_bytes, stream_files
 
 REPLAY_BATCHES = 3
 
 
 @dataclass(frozen=True)
 class Replay:
-    """The files of a table, and how many of them make one batch."""
+    """The files of a table, and how many of their bytes make one batch."""
 
     path: str
     schema: str
-    files_per_batch: int
+    bytes_per_batch: int
 
     @classmethod
     def of(
@@ -28,19 +27,19 @@ class Replay:
     ) -> "Replay":
         """Plan about ``batches`` batches over these columns of a Parquet table, or more if they would be too large.
 
-        A batch is made of whole files. A folder of several is read in place; a table that is one single file is first
-        split, once, into ``workspace``.
+        A batch is made of whole files. A table with enough of them is read in place. Any other is first split into
+        ``workspace``, and so are the files that it gains later.
         """
         schema = schema_of(columns)
         table = spark.read.schema(schema).parquet(path)
-        source = SharedPath(spark, path)
-        size = source.size()
-        batches = max(batches, math.ceil(size / batch_bytes(spark, size)))
-        if source.is_file():
-            split = VersionedTable(spark, workspace, schema)
-            table = split.replace(table, version=1, maxRecordsPerFile=math.ceil(table.count() / batches))
-            (path,) = split.folders()
-        return cls(path, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))
+        if len(table.inputFiles()) < batches or SharedPath(spark, workspace).exists():
+            parts = max(batches, math.ceil(SharedPath(spark, path).size() / batch_bytes(spark)))
+            splitter = append_files(stream_files(spark, path, schema), f"{workspace}/data").options(
+                checkpointLocation=f"{workspace}/progress", maxRecordsPerFile=math.ceil(table.count() / parts)
+            )
+            splitter.trigger(availableNow=True).start().awaitTermination()
+            path = f"{workspace}/data"
+        return cls(path, schema, min(batch_bytes(spark), SharedPath(spark, path).size() // batches + 1))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, self.schema, self.files_per_batch)
+        return stream_files(spark, self.path, self.schema, bytes_per_batch=self.bytes_per_batch)

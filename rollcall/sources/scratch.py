@@ -1,12 +1,17 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.sources.files import SharedPath
 
+_temporary: ContextVar[list[SharedPath] | None] = ContextVar("temporary_steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session that has none is given a temporary one."""
@@ -29,10 +34,25 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and read them back from shared storage, where they outlive any executor.
 
     Unlike a checkpoint, Parquet lets later steps prune columns and partitions, and tells the planner the true size.
-    The new folder is removed when the application ends.
+    The new folder is removed when the application ends, or at the end of ``temporary_steps``.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.partitionBy(*partition_by).parquet(folder)
-    SharedPath(spark, folder).remove_at_exit()
+    if (made := _temporary.get()) is None:
+        SharedPath(spark, folder).remove_at_exit()
+    else:
+        made.append(SharedPath(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove what a block materializes as soon as it ends, so that an endless stream leaves no trail of folders."""
+    token = _temporary.set(made := [])
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            folder.remove()

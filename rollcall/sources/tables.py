@@ -7,17 +7,15 @@ from rollcall.model import INPUT_TABLES, schema_of
 from rollcall.session import table_codec
 from rollcall.sources.files import SharedPath
 
-# A stream works off its backlog in batches of about this many bytes of Parquet for each core of the cluster.
+# The session setting for the most bytes of Parquet in one batch, and its default for each core of the cluster.
+BATCH_BYTES_SETTING = "spark.rollcall.maxBatchBytes"
 BATCH_BYTES_PER_CORE = 1 << 30
-# Each batch of a flow reads the stored state, so batches grow rather than exceed about this number for one backlog.
-MAX_BACKLOG_BATCHES = 12
-# The ``files_per_batch`` with which each batch takes everything that has arrived since the last one.
-ALL_FILES = 2**31 - 1
 
 
-def batch_bytes(spark: SparkSession, backlog_bytes: int) -> int:
-    """The most input that one batch should hold on this cluster."""
-    return max(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, backlog_bytes // MAX_BACKLOG_BATCHES)
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input in one batch, however long the backlog. Only a single file that is larger can exceed it."""
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or default)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,7 +33,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return stream_files(spark, table_path(data_dir, name), schema_of(INPUT_TABLES[name]), files_per_batch)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """A Parquet file, or the present and future files of a folder, as a stream of batches bounded by count or size."""
     source = SharedPath(spark, path)
     # By default, Spark skips a file that is moved in with a date more than a week before the newest file's.
@@ -43,7 +43,7 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark, source.size()))
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch or batch_bytes(spark))
     if source.is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         folder, slash, name = path.rpartition("/")

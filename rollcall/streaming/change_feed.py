@@ -1,42 +1,138 @@
 """An append-only feed of every entry into a group and every exit from one."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.clock import utc_date
 from rollcall.model import ARRIVAL_ORDER, EVENT_ID, schema_of
-from rollcall.operators.changes import as_candidate, group_moves, sign_updates
+from rollcall.operators.changes import accept_updates, as_candidate, group_moves, sign_updates
 from rollcall.operators.joins import union_all
 from rollcall.operators.timeline import Timeline, max_before
-from rollcall.streaming.flow import Batch, LatestRowFlow
+from rollcall.sources.dated import DatedTable
+from rollcall.sources.scratch import materialize, temporary_steps
+from rollcall.sources.tables import batch_bytes
+from rollcall.streaming.flow import Batch, Flow, LatestRowFlow
 
 # A key's stored row comes before all of its events in the batch.
 _STORED_THEN_ARRIVED = ("_is_fresh", *ARRIVAL_ORDER)
+# About the stored size of an event's key, order and group, to turn the batch size into rows.
+_BYTES_PER_EVENT = 64
+_SAMPLES_PER_BATCH = 100
+# A place in arrival order, with the day on which it lies.
+_POSITION_SCHEMA = "micros bigint, record_partition int, record_offset bigint, day string"
 
 
-class ChangeFeedFlow(LatestRowFlow):
-    """Keeps the table ``feed``: ``delta`` 1 when a customer enters a group of the given columns, and -1 on leaving.
+class ChangeFeedFlow:
+    """Keeps a ``feed``: ``delta`` 1 when a customer enters a group of the given columns, and -1 on leaving.
 
-    Every event is judged on its own, also within a batch, so the feed does not depend on where batches are cut.
-    The batches themselves must come in arrival order, as they do when each takes all that Silver has gained.
+    Files carry no order, so a run first gathers all unread events and then feeds them in bounded ranges of their
+    arrival order. Every event is judged on its own, and so the feed does not depend on where those ranges are cut. An
+    unseen event from before the end of an earlier run would change what is already published; it raises an error.
     """
 
+    def __init__(self, spark: SparkSession, root: str, columns: Sequence[str]):
+        self._moves = _MoveFlow(spark, f"{root}/moves", columns)
+        self._inbox = _InboxFlow(spark, root, self._moves)
+
+    def run(self, stream: DataFrame) -> None:
+        """Feed everything that the stream holds now."""
+        self._inbox.run(stream)
+        ends = self._moves.tables["ends"]
+        if ends.version() > self._moves.version():
+            self._feed(ends.version())
+        for end in self._range_ends(self._events_between(self._moves.end(), None)):
+            ends.replace(self._moves.spark.range(1, numPartitions=1).select(_literal(end).alias("end")).select("end.*"))
+            self._feed(ends.version())
+
+    def feed(self) -> DataFrame:
+        return self._moves.feed.read()
+
+    def batches(self) -> int:
+        """How many ranges have been fed."""
+        return self._moves.version()
+
+    def _feed(self, version: int) -> None:
+        """A range's end is stored before its events are applied, so a retry takes the same ones."""
+        self._moves.process(self._events_between(self._moves.end(version - 1), self._moves.end(version)), version)
+
+    def _events_between(self, after: Row | None, up_to: Row | None) -> DataFrame:
+        days = self._inbox.events.days()
+        days = [day for day in days if (not after or after.day <= day) and (not up_to or day <= up_to.day)]
+        events = self._inbox.events.read(days)
+        events = events.where(_position() > _literal(after)) if after else events
+        return events.where(_position() <= _literal(up_to)) if up_to else events
+
+    def _range_ends(self, pending: DataFrame) -> Iterator[Row]:
+        """One position for each batch. All but the last come from a sample, which only evens the batches out."""
+        positions = pending.select(_position().alias("end"))
+        count, last = positions.agg(F.count("*"), F.max("end")).first()
+        batch_rows = math.ceil(batch_bytes(pending.sparkSession) / _BYTES_PER_EVENT)
+        if count > batch_rows:
+            step = min(_SAMPLES_PER_BATCH, batch_rows)
+            sample = positions.where(F.col("end") < _literal(last)).sample(step / batch_rows, seed=0)
+            numbered = sample.withColumn("number", F.row_number().over(Window.orderBy("end")))
+            yield from sorted(row.end for row in numbered.where(F.col("number") % step == 0).collect())
+        if count:
+            yield last
+
+
+class _MoveFlow(LatestRowFlow):
+    """Turns consecutive ranges of arrivals into moves. The table ``ends`` holds where each range ends."""
+
     def __init__(self, spark: SparkSession, root: str, columns: Sequence[str]):
         super().__init__(spark, root, columns)
-        self.declare("feed", schema_of([*EVENT_ID, "delta", *self.keys, *columns]))
+        self.declare("ends", _POSITION_SCHEMA)
+        schema = schema_of([*EVENT_ID, "delta", *self.keys, *columns])
+        self.feed = DatedTable(spark, f"{root}/feed", schema, "processing_timestamp")
+
+    def end(self, version: int | None = None) -> Row | None:
+        """The last position of a range, by default of the newest one that was begun."""
+        return self.tables["ends"].read(version).first()
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def apply(self, batch: Batch) -> None:
-        fresh = batch.rows.withColumn("_is_fresh", F.lit(True))
-        stored = self.tables["state"].look_up(batch.keys(self.keys))
-        timeline = Timeline.fit(fresh, self.keys, _STORED_THEN_ARRIVED, batch.row_count)
-        arrivals = timeline.with_scans(
-            union_all([timeline.fold_copies(fresh), stored]),
-            incumbent=max_before(as_candidate(self.order, self.columns)),
-        )
-        moves = group_moves(arrivals.where("_is_fresh"), self.order, self.columns, "incumbent")
-        self.tables["feed"].add(sign_updates(moves, self.columns, keep=[*EVENT_ID, *self.keys]), batch.version)
-        self.advance_state(batch)
+        state, fresh = self.tables["state"], batch.rows.withColumn("_is_fresh", F.lit(True))
+        if state.version() >= batch.version:
+            return
+        with temporary_steps():
+            customers = fresh.select(*self.keys).distinct()
+            stored = materialize(state.look_up(batch.keys(self.keys)).join(customers, list(self.keys), "left_semi"))
+            timeline = Timeline.fit(fresh, self.keys, _STORED_THEN_ARRIVED, batch.row_count)
+            candidate = as_candidate(self.order, self.columns)
+            arrivals = timeline.with_scans(union_all([fresh, stored]), incumbent=max_before(candidate))
+            moves = group_moves(arrivals.where("_is_fresh"), self.order, self.columns, "incumbent")
+            changes = materialize(sign_updates(moves, self.columns, keep=[*EVENT_ID, *self.keys]))
+            self.feed.append(self.feed.unseen(changes, [*EVENT_ID, "delta"]))
+            state.add(accept_updates(batch.rows, stored, self.keys, self.order), batch.version)
 
-    def feed(self) -> DataFrame:
-        return self.read("feed")
+
+class _InboxFlow(Flow):
+    """Gathers each event of the stream once, by the day of its arrival."""
+
+    def __init__(self, spark: SparkSession, root: str, moves: _MoveFlow):
+        super().__init__(spark, root)
+        self._moves = moves
+        self.events = DatedTable(spark, f"{root}/inbox", moves.tables["state"].schema, "processing_timestamp")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self._moves.prepare(stream)
+
+    def apply(self, batch: Batch) -> None:
+        unseen, end = self.events.unseen(batch.rows, EVENT_ID), self._moves.end()
+        if end and not unseen.where(_position() <= _literal(end)).isEmpty():
+            raise RuntimeError(f"Unseen events arrived before the end of the feed in {self.root}; build a new feed.")
+        self.events.append(unseen)
+
+
+def _position() -> Column:
+    time, *place = ARRIVAL_ORDER
+    return F.struct(F.unix_micros(time), *place, utc_date(time)).cast(f"struct<{_POSITION_SCHEMA}>")
+
+
+def _literal(position: Row) -> Column:
+    return F.struct(*map(F.lit, position)).cast(f"struct<{_POSITION_SCHEMA}>")

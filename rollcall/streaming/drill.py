@@ -1,5 +1,7 @@
 """A recovery drill: break the whole job at its most delicate moment, to prove that a restart counts nothing twice."""
 
+import logging
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +10,8 @@ from rollcall.streaming import runner
 from rollcall.streaming.counters import CounterFlow
 from rollcall.streaming.layers import Layers
 
+logger = logging.getLogger(__name__)
+
 # Long enough for a query to be stopped between its first batch and its second.
 _LONG_PAUSE = "1 day"
 
@@ -28,8 +32,11 @@ class HalfWrittenFlow(CounterFlow):
         raise PlannedFailure("Stopped on purpose between the state and the counters of a batch.")
 
 
-def interrupt(spark: SparkSession, topic: Topic, namespace: str) -> None:
-    """Land one batch of the topic, leave the rest unread, and fail in the middle of its geography update."""
+def interrupt(spark: SparkSession, topic: Topic, namespace: str) -> int:
+    """Land one batch of the topic, fail in the middle of its geography update, and count the records left unread.
+
+    It warns if the topic was too short for that, because a restart then proves less than it should.
+    """
     layers = Layers(spark, namespace)
     layers.geography = HalfWrittenFlow(layers.geography)
     runner.stop_after_first_batch(layers.start_bronze(topic, _LONG_PAUSE))
@@ -38,3 +45,9 @@ def interrupt(spark: SparkSession, topic: Topic, namespace: str) -> None:
     except StreamingQueryException:
         if not layers.geography.has_failed:
             raise
+    unread = topic.read(spark).count() - layers.bronze.read().count()
+    if not unread:
+        logger.warning("The drill left no input unread: one batch took all of the topic.")
+    if not layers.geography.has_failed:
+        logger.warning("The drill broke no write: its batch held no new valid record.")
+    return unread

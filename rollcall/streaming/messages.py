@@ -4,38 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.model import RECORD_COLUMNS, schema_of
-from rollcall.operators.joins import KeyFilter, union_all
-from rollcall.operators.latest import first_per_key
+from rollcall.sources.dated import DatedTable
 from rollcall.streaming.flow import Batch, Flow
 
-_MESSAGE_KEY = ("value_sha256", "record_timestamp")
+MESSAGE_KEY = ("value_sha256", "record_timestamp")
 _POSITION = ("record_partition", "record_offset")
 
 
 class UniqueMessageFlow(Flow):
     """Keeps the append-only table ``messages``. Records with the same bytes and the same time are one message.
 
-    The table is its own memory of what has been seen. A streaming ``dropDuplicates`` would keep a second copy of every
-    key for ever, and would send all copies of a message to one task.
+    The table is its own memory of what has been seen. A repeat has the record time of its original, so a batch reads
+    only the days of its own records. A streaming ``dropDuplicates`` would keep a second copy of every key for ever, and
+    would send all copies of a message to one task.
     """
 
     time_column = "record_timestamp"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.declare("messages", f"{schema_of(RECORD_COLUMNS)}, value_sha256 string, value_bytes int")
+        schema = f"{schema_of(RECORD_COLUMNS)}, value_sha256 string, value_bytes int"
+        self.stored = DatedTable(spark, f"{self.root}/messages", schema, self.time_column)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*RECORD_COLUMNS)
+        value = F.col("record_value")
+        digest = {"value_sha256": F.sha2(value, 256), "value_bytes": F.octet_length(value)}
+        return stream.select(*RECORD_COLUMNS).withColumns(digest)
 
     def apply(self, batch: Batch) -> None:
-        messages = self.tables["messages"]
-        value = F.col("record_value")
-        arrived = batch.rows.withColumns({"value_sha256": F.sha2(value, 256), "value_bytes": F.octet_length(value)})
-        seen = messages.look_up(KeyFilter(arrived, _MESSAGE_KEY, batch.row_count)).select(*_MESSAGE_KEY)
-        # A stored message is read without its bytes or position, so it sorts first and takes the message's one place.
-        firsts = first_per_key(union_all([arrived, seen]), _MESSAGE_KEY, _POSITION, 1, "_rank")
-        messages.add(firsts.where(F.col("record_offset").isNotNull()).drop("_rank"), batch.version)
+        self.stored.append(self.stored.unseen(batch.rows, MESSAGE_KEY, prefer=_POSITION))
 
     def messages(self) -> DataFrame:
-        return self.read("messages")
+        return self.stored.read()

@@ -8,7 +8,7 @@ from rollcall.model import INPUT_TABLES
 from rollcall.operators import timeline
 from rollcall.sources import tables, versioned
 from tests.odd_tables import write_odd_tables
-from tests.support import deliver
+from tests.support import deliver, settings
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of the medium-sized sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -56,10 +58,9 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="class")
-def as_if_large():
+def as_if_large(spark):
     """Lower the size limits, so that a few rows take the paths meant for many: one file per batch, hot keys cut."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {tables.BATCH_BYTES_SETTING: "13000"}):
         patch.setattr(versioned, "SMALL_TABLE_BYTES", 0)
         patch.setattr(versioned, "BYTES_PER_WANTED_KEY", 0)
         patch.setattr(versioned, "MAX_UPSERTS", 2)

@@ -4,12 +4,13 @@ import shutil
 from itertools import pairwise
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from rollcall.model import ARRIVAL_ORDER
+from rollcall.model import ARRIVAL_ORDER, GEOGRAPHY
 from rollcall.plans import counters, counters_sql, customers, ingest, monitoring
 from rollcall.sources.tables import stream_table
 from rollcall.streaming.change_feed import ChangeFeedFlow
-from rollcall.streaming.messages import UniqueMessageFlow
+from rollcall.streaming.messages import MESSAGE_KEY, UniqueMessageFlow
 from tests.support import (
     assert_same_rows,
     at,
@@ -17,6 +18,7 @@ from tests.support import (
     event,
     payload,
     record,
+    records_frame,
     response,
     rows_of,
     run_sql,
@@ -75,6 +77,16 @@ def test_seen_messages_are_remembered_across_a_restart(spark, tmp_path):
     assert messages() == first | {(b"", None, 6): 1, (b"\xff", at(-1e9), 7): 1}
 
 
+def test_a_batch_of_messages_reads_only_the_days_of_its_own_records(spark, tmp_path):
+    flow = UniqueMessageFlow(spark, tmp_path / "job")
+    deliver(tmp_path, "topic_records", [record("x", day, time=day * 86_400) for day in range(30)])
+    flow.run(stream_table(spark, tmp_path, "topic_records"))
+    batch = flow.prepare(records_frame(spark, [record("x", 98, time=0), record("y", 99, time=86_399)]))
+    unseen = flow.stored.unseen(batch, MESSAGE_KEY)
+    assert [file.split("/")[-2] for file in unseen.inputFiles()] == ["day=2025-03-31"]
+    assert tuples_of(unseen.select("record_offset")) == {(99,): 1}
+
+
 def test_the_change_feed_reports_each_move_once(spark, tmp_path):
     def feed():
         flow = ChangeFeedFlow(spark, tmp_path / "job", ["city"])
@@ -98,6 +110,22 @@ def test_the_change_feed_is_the_same_wherever_the_arrivals_are_cut(spark, odd_di
     assert_same_rows(feed, run_sql(counters_sql.STREAM_CHANGE_FEED, odd_dir))
 
 
+def test_shuffled_files_in_bounded_batches_give_the_feed_of_one_batch(spark, odd_dir, tmp_path, as_if_large):
+    flow = ChangeFeedFlow(spark, tmp_path / "job", GEOGRAPHY)
+    flow.run(stream_table(spark, odd_dir, "profile_events", files_per_batch=1))
+    assert flow.batches() >= 3
+    assert_same_rows(flow.feed(), run_sql(counters_sql.STREAM_CHANGE_FEED, odd_dir))
+
+
+def test_an_unseen_event_from_before_the_end_of_the_feed_is_refused(spark, tmp_path):
+    deliver(tmp_path, "profile_events", [event("a", 5, 2, city="Y")])
+    feed = tuples_of(counters.stream_change_feed(spark, tmp_path, tmp_path / "job"))
+    deliver(tmp_path, "profile_events", [event("a", 4, 1, city="X")])
+    with pytest.raises(StreamingQueryException, match="before the end of the feed"):
+        counters.stream_change_feed(spark, tmp_path, tmp_path / "job")
+    assert tuples_of(ChangeFeedFlow(spark, tmp_path / "job", GEOGRAPHY).feed()) == feed
+
+
 def test_a_second_refresh_appends_only_what_is_new(spark, tmp_path):
     deliver(tmp_path, "profile_events", [event("tied", 5, 9, city="history"), event("kept", 9, 8, city="history")])
     for user in ("tied", "kept"):

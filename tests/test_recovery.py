@@ -1,11 +1,13 @@
 """Wherever a flow crashes, a restart must end with the result of an unbroken run."""
 
+from collections import Counter
 from contextlib import suppress
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollcall.plans import counters, customers, ingest, monitoring
+from rollcall.sources.dated import DatedTable
 from rollcall.sources.versioned import VersionedTable
 from tests.support import assert_matches_sql
 
@@ -15,8 +17,8 @@ MIDDLE_BATCH = 2
 @pytest.fixture
 def crashed_tables(monkeypatch):
     """Crash once right after each table has taken the middle batch. Gives the tables at which that has happened."""
-    crashed = []
-    write = VersionedTable._write
+    crashed, appends = [], Counter()
+    write, append = VersionedTable._write, DatedTable.append
 
     def write_and_crash(table, rows, kind, version, options):
         stored = write(table, rows, kind, version, options)
@@ -25,7 +27,15 @@ def crashed_tables(monkeypatch):
             raise OSError("planned crash")
         return stored
 
+    def append_and_crash(table, rows):
+        append(table, rows)
+        appends[table.path] += 1
+        if appends[table.path] == MIDDLE_BATCH:
+            crashed.append((table.path, "append"))
+            raise OSError("planned crash")
+
     monkeypatch.setattr(VersionedTable, "_write", write_and_crash)
+    monkeypatch.setattr(DatedTable, "append", append_and_crash)
     return crashed
 
 
@@ -33,6 +43,7 @@ def crashed_tables(monkeypatch):
     "job",
     [
         counters.resume_geography,
+        counters.stream_change_feed,
         counters.stream_country_ages,
         customers.stream_customer_upsert,
         ingest.stream_dedup_records,
@@ -44,7 +55,7 @@ def test_a_crash_after_any_write_changes_nothing(spark, odd_dir, tmp_path, as_if
     while result is None:
         assert attempts == len(crashed_tables), "the job failed without a planned crash"
         attempts += 1
-        with suppress(StreamingQueryException):
+        with suppress(StreamingQueryException, OSError):
             result = job(spark, odd_dir, tmp_path)
     assert len(crashed_tables) >= 2
     assert_matches_sql(job, result, odd_dir)

@@ -9,7 +9,7 @@ from rollcall.sources import tables
 from rollcall.sources.replay import Replay
 from rollcall.sources.topics import KafkaTopic, from_kafka, to_kafka
 from rollcall.streaming import runner
-from tests.support import arrow_table, deliver, event, record, records_frame, tuples_of
+from tests.support import arrow_table, deliver, event, record, records_frame, settings, tuples_of
 
 
 def batches_of(stream, root):
@@ -56,12 +56,24 @@ def test_a_folder_is_replayed_in_place(spark, tmp_path):
     assert not (tmp_path / "workspace").exists()
 
 
-def test_a_long_backlog_on_few_cores_still_takes_few_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
-    monkeypatch.setattr(tables, "MAX_BACKLOG_BATCHES", 4)
-    for _ in range(12):
+def test_a_folder_of_one_file_is_split_and_so_is_what_it_gains_later(spark, tmp_path):
+    def replayed():
+        replay = Replay.of(spark, f"{tmp_path}/profile_events.parquet", ["record_offset"], f"{tmp_path}/workspace")
+        return sorted(batches_of(replay.stream(spark), tmp_path))
+
+    deliver(tmp_path, "profile_events", [event("a", 0, offset) for offset in range(6)])
+    assert replayed() == [[0, 1], [2, 3], [4, 5]]
+    for offset in (6, 7, 8):
+        deliver(tmp_path, "profile_events", [event("a", 0, offset)])
+    assert sorted(sum(replayed(), [])) == [6, 7, 8]
+
+
+def test_the_batch_size_setting_holds_however_long_the_backlog(spark, tmp_path):
+    for _ in range(28):
         deliver(tmp_path, "profile_events", [event("a", 0, 0)])
-    assert len(batches_of(tables.stream_table(spark, tmp_path, "profile_events"), tmp_path)) == 4
+    file_bytes = max((tmp_path / "profile_events.parquet").iterdir()).stat().st_size
+    with settings(spark, {tables.BATCH_BYTES_SETTING: str(2 * file_bytes)}):
+        assert batches_of(tables.stream_table(spark, tmp_path, "profile_events"), tmp_path) == [[0, 0]] * 14
 
 
 def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path):

@@ -10,7 +10,9 @@ from rollcall.operators.records import (
     clean_events,
     encode_profiles,
     flatten_records,
+    last_records,
     rejections,
+    unsent_profiles,
     valid_records,
     with_fields,
 )
@@ -68,7 +70,7 @@ def ingest_totals(spark: SparkSession, data_dir: str, target: str | None = None)
     responses = stream_table(spark, data_dir, "api_responses")
     totals = AggregateTable(run_totals(responses), target or new_folder(spark, "ingest_totals"), ["run_id"])
     drain(totals.start())
-    return totals.read()
+    return totals.read(spark)
 
 
 def resend_lost_profiles(
@@ -78,12 +80,14 @@ def resend_lost_profiles(
 
     Only a customer's last sent profile goes, and only if the topic has no valid record of theirs from then on. Older
     losses are left alone, as a broker would time them anew and let them beat newer profiles. The records are stored,
-    sent to ``destination``, by default a folder, and returned.
+    sent to ``destination``, by default a folder, and returned. What that already holds counts as arrived, so a second
+    run sends nothing.
     """
     root = target or new_folder(spark, "resent")
     topic = destination or FolderTopic(f"{root}/topic")
     responses = read_table(spark, data_dir, "api_responses")
-    records = read_table(spark, data_dir, "topic_records")
+    topic.create(spark)
+    records = read_table(spark, data_dir, "topic_records").unionByName(topic.read(spark))
     lost = stored(missing_updates(responses, records, topic.name), "resent", root)
     topic.write(lost)
     return lost.selectExpr(
@@ -96,13 +100,18 @@ def record_encode(
 ) -> DataFrame:
     """Turn the stored customers back into JSON records, to seed a new topic or replay them to a consumer.
 
-    Every declared leaf is written, nulls included. The result is what ``destination``, by default a folder, then holds:
-    each record beside some fields decoded from it, as proof that it can be read again.
+    Every declared leaf is written, nulls included. A profile that ``destination``, by default a folder, already has is
+    not sent again. The result is each customer's last record there, beside some fields decoded from it as proof that it
+    can be read again.
     """
     topic = destination or FolderTopic(f"{target or new_folder(spark, 'encoded')}/topic")
-    topic.write(encode_profiles(read_table(spark, data_dir, "customer_snapshot"), topic.name))
+    topic.create(spark)
+    held = topic.read(spark)
+    (next_offset,) = held.agg(F.coalesce(F.max("record_offset") + 1, F.lit(0))).first()
+    unsent = unsent_profiles(read_table(spark, data_dir, "customer_snapshot"), held)
+    topic.write(encode_profiles(unsent, topic.name, next_offset))
     decoded = fields_behind(["user_id", "first_name", "street_info", "age", "latitude"])
-    return with_fields(topic.read(spark), decoded).selectExpr(
+    return last_records(topic.read(spark), decoded).selectExpr(
         "user_id", "topic", "record_key", "record_timestamp", "string(record_value) AS payload",
         "first_name", "street_number", "street_name", "age", "try_cast(latitude AS double) AS latitude",
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.functions.clock import utc_hour
 from rollcall.operators import monitoring, sketches
 from rollcall.plans.common import events
+from rollcall.session import with_fewer_partitions
 from rollcall.sources.scratch import new_folder
 from rollcall.sources.tables import stream_table
 from rollcall.streaming.activity import SessionFlow
@@ -56,11 +57,11 @@ def stream_ingest_windows(spark: SparkSession, data_dir: str, target: str | None
     Windows go by record time. There is no watermark, so that no record is too late; the state is one small row per
     quarter of an hour.
     """
-    traffic = monitoring.traffic_windows(stream_table(spark, data_dir, "topic_records"))
+    traffic = monitoring.traffic_windows(stream_table(with_fewer_partitions(spark, 16), data_dir, "topic_records"))
     root = target or new_folder(spark, "ingest_windows")
-    windows = AggregateTable(traffic, root, ["window_start"], max_partitions=16)
+    windows = AggregateTable(traffic, root, ["window_start"])
     drain(windows.start())
-    return windows.read()
+    return windows.read(spark)
 
 
 def stream_update_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

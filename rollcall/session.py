@@ -1,8 +1,5 @@
 """A Spark session with the settings that suit these jobs. Every job also gives right results without them."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 _CODEC = "spark.sql.parquet.compression.codec"
@@ -39,15 +36,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
-@contextmanager
-def fewer_shuffle_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """Lower the session's shuffle partitions to ``limit`` for a block. A stream that starts in it keeps that number."""
-    usual = shuffle_partitions(spark)
-    if limit is None or usual <= limit:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, limit)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+def with_fewer_partitions(spark: SparkSession, limit: int) -> SparkSession:
+    """A session of its own with the same settings, but at most ``limit`` shuffle partitions.
+
+    A streaming aggregation saves one state file per shuffle partition in every batch, and keeps the number with which
+    it first started. Where its groups are few, build it in such a session.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for setting, value in spark.conf.getAll.items() - inherited.items():
+        session.conf.set(setting, value)
+    session.conf.set(_SHUFFLE_PARTITIONS, min(limit, shuffle_partitions(spark)))
+    return session

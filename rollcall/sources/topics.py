@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rollcall.model import PROFILE_TOPIC, RECORD_COLUMNS, schema_of
 from rollcall.session import table_codec
+from rollcall.sources.files import STREAM_LOG, SharedPath
 from rollcall.sources.tables import append_files, stream_files
 
 # The name that Spark's Kafka connector gives to each record column.
@@ -39,6 +40,9 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
+    def create(self, spark: SparkSession) -> None:
+        """Nothing to do: topics are made by the broker or its administrator."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.read.format(self.connector).options(**self.consumer_options()).load())
 
@@ -48,7 +52,7 @@ class KafkaTopic:
     def write(self, records: DataFrame) -> None:
         to_kafka(records).write.format(self.connector).options(**self.producer_options()).mode("append").save()
 
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
+    def stream_writer(self, records: DataFrame, progress: str) -> DataStreamWriter:
         return to_kafka(records).writeStream.format(self.connector).options(**self.producer_options())
 
     def consumer_options(self) -> dict[str, str]:
@@ -60,23 +64,38 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files with the record columns. Fill it by batch writes or by one stream, not both."""
+    """A topic kept as Parquet files with the record columns.
+
+    It is filled by batch writes or by one stream. Any other writer is refused, since some records would be invisible.
+    """
 
     path: str
     name: str = PROFILE_TOPIC
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
+
+    def create(self, spark: SparkSession) -> None:
+        """Make the topic, without records, unless it exists."""
+        if not SharedPath(spark, self.path).exists():
+            SharedPath(spark, self.path).make_folder()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(schema_of(RECORD_COLUMNS)).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, schema_of(RECORD_COLUMNS), self.files_per_batch)
+        return stream_files(spark, self.path, schema_of(RECORD_COLUMNS), self.files_per_batch, self.bytes_per_batch)
 
     def write(self, records: DataFrame) -> None:
+        if SharedPath(records.sparkSession, f"{self.path}/{STREAM_LOG}").exists():
+            raise RuntimeError(f"A stream fills {self.path}, so no reader would see a batch that is written there.")
         writer = records.select(*RECORD_COLUMNS).write.mode("append")
         writer.parquet(self.path, compression=table_codec(records.sparkSession))
 
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
+    def stream_writer(self, records: DataFrame, progress: str) -> DataStreamWriter:
+        """The writer of the stream whose checkpoint is ``progress``. Only the one that began the topic may go on."""
+        spark = records.sparkSession
+        if not SharedPath(spark, f"{progress}/offsets").exists() and SharedPath(spark, self.path).find("*.parquet"):
+            raise RuntimeError(f"Another writer fills {self.path}, so its records or the stream's would be lost.")
         return append_files(records.select(*RECORD_COLUMNS), self.path)
 
 

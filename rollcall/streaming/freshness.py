@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from rollcall.functions.clock import seconds_between
 from rollcall.operators.joins import union_all
 from rollcall.operators.records import with_fields
+from rollcall.session import with_fewer_partitions
+from rollcall.sources.dated import DatedTable
 from rollcall.sources.topics import Topic
-from rollcall.sources.versioned import VersionedTable
 from rollcall.streaming import runner
 from rollcall.streaming.layers import Layers
 from rollcall.streaming.sinks import AggregateTable
@@ -27,28 +28,31 @@ class FreshnessMonitor:
 
     def __init__(self, layers: Layers, topic: Topic):
         root = f"{layers.namespace}/freshness"
+        self._spark = layers.spark
         self._gold_flows = layers.gold_flows
-        self._tally = AggregateTable(_arrivals(layers, topic), f"{root}/tally", ["kind"], max_partitions=2)
-        self._readings = VersionedTable(layers.spark, f"{root}/readings", READING_SCHEMA)
+        self._tally = AggregateTable(_arrivals(layers, topic), f"{root}/tally", ["kind"])
+        self._readings = DatedTable(layers.spark, f"{root}/readings", READING_SCHEMA, "measured_at")
 
     def measure(self) -> DataFrame:
         """Take a reading, add it to the log and return it: one row per layer.
 
         ``backlog_rows`` counts the topic's records that the layer has yet to take in: all for Bronze, the valid ones
-        for the others. ``delay_seconds`` is the newest such record's time minus that of the newest one taken in. A
-        record dated far ahead hides later delays, so the backlog is the figure to alert on.
+        for the others. ``delay_seconds`` is the newest such record's time minus that of the newest one taken in or,
+        while the layer has none, of the oldest one offered. Record times that lie ahead of the clock are ignored.
         """
         gold = [flow.intake().withColumn("kind", F.lit(name)) for name, flow in self._gold_flows.items()]
         runner.drain(self._tally.start())
         offered = {"bronze": _total("valid", "invalid")} | dict.fromkeys(["silver", *self._gold_flows], _total("valid"))
         lags = F.array(*(_lag(layer, _total(layer), total) for layer, total in offered.items()))
-        number = self._readings.version() + 1
+        (last,) = self._readings.read(self._readings.days()[-1:]).agg(F.max("reading")).first()
+        number = (last or 0) + 1
         reading = (
-            union_all([self._tally.read(), *gold])
+            union_all([self._tally.read(self._spark), *gold])
             .agg(lags.alias("lags"))
             .select(F.lit(number).alias("reading"), F.current_timestamp().alias("measured_at"), F.inline("lags"))
         )
-        return self._readings.add(reading, number)
+        self._readings.append(reading)
+        return self._readings.read(self._readings.days()[-1:]).where(F.col("reading") == number)
 
     def readings(self) -> DataFrame:
         """All readings so far."""
@@ -56,7 +60,8 @@ class FreshnessMonitor:
 
 
 def _arrivals(layers: Layers, topic: Topic) -> DataFrame:
-    """A stream of the rows and the newest record time in Bronze, in Silver, and among valid and invalid records."""
+    """A stream of the rows and the range of record times in Bronze, in Silver, and of valid and invalid records."""
+    layers = Layers(with_fewer_partitions(layers.spark, 2), layers.namespace)
     validity = F.when(F.col("user_id").isNotNull(), "valid").otherwise("invalid")
     streams = [
         with_fields(topic.stream(layers.spark)).select(validity, "record_timestamp"),
@@ -64,21 +69,26 @@ def _arrivals(layers: Layers, topic: Topic) -> DataFrame:
         layers.silver.stream().select(F.lit("silver"), "injection_timestamp"),
     ]
     arrivals = union_all(stream.toDF("kind", "time") for stream in streams)
-    return arrivals.groupBy("kind").agg(F.count("*").alias("row_count"), F.max("time").alias("newest"))
+    past = arrivals.withColumn("time", F.when(F.col("time") <= F.current_timestamp(), F.col("time")))
+    times = F.min("time").alias("oldest"), F.max("time").alias("newest")
+    return past.groupBy("kind").agg(F.count("*").alias("row_count"), *times)
 
 
 def _total(*kinds: str) -> Column:
     """The aggregate of the tallies of these kinds."""
     chosen = F.col("kind").isin(*kinds)
     row_count = F.coalesce(F.sum(F.when(chosen, F.col("row_count"))), F.lit(0))
-    return F.struct(row_count.alias("row_count"), F.max(F.when(chosen, F.col("newest"))).alias("newest"))
+    oldest, newest = F.min(F.when(chosen, F.col("oldest"))), F.max(F.when(chosen, F.col("newest")))
+    return F.struct(row_count.alias("row_count"), oldest.alias("oldest"), newest.alias("newest"))
 
 
 def _lag(layer: str, taken: Column, offered: Column) -> Column:
+    backlog = F.greatest(offered["row_count"] - taken["row_count"], F.lit(0))
+    behind = seconds_between(F.coalesce(taken["newest"], offered["oldest"]), offered["newest"])
     return F.struct(
         F.lit(layer).alias("layer"),
         taken["row_count"].alias("taken_rows"),
-        F.greatest(offered["row_count"] - taken["row_count"], F.lit(0)).alias("backlog_rows"),
+        backlog.alias("backlog_rows"),
         taken["newest"].alias("newest_record"),
-        seconds_between(taken["newest"], F.greatest(offered["newest"], taken["newest"])).alias("delay_seconds"),
+        F.greatest(F.when(backlog > 0, behind), F.lit(0.0)).alias("delay_seconds"),
     )

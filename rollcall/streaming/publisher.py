@@ -25,7 +25,7 @@ class Totals(NamedTuple):
 def start_publishing(responses: DataFrame, topic: Topic, progress: str, interval: str | None = None) -> StreamingQuery:
     """Send the first result of each good response. A batch counts as done only when the topic has all its records."""
     checked = with_payload(responses).observe("outcomes", *outcome_counts())
-    return runner.start(topic.stream_writer(to_records(checked, topic.name)), progress, interval)
+    return runner.start(topic.stream_writer(to_records(checked, topic.name), progress), progress, interval)
 
 
 def publish(responses: DataFrame, topic: Topic, progress: str, interval: str | None = None) -> Totals:

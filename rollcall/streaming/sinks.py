@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.model import schema_of
-from rollcall.session import fewer_shuffle_partitions
 from rollcall.sources.tables import append_files, stream_files
 from rollcall.sources.versioned import VersionedTable
 from rollcall.streaming import runner
@@ -20,40 +19,36 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, root: str, columns: Sequence[str]):
         self._spark = spark
-        self._data = f"{root}/data"
+        self.path = f"{root}/data"
         self._progress = f"{root}/progress"
         self._columns = columns
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return runner.start(append_files(stream.select(*self._columns), self._data), self._progress, interval)
+        return runner.start(append_files(stream.select(*self._columns), self.path), self._progress, interval)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(schema_of(self._columns)).parquet(self._data)
+        return self._spark.read.schema(schema_of(self._columns)).parquet(self.path)
 
     def stream(self) -> DataFrame:
         """The table's rows as they are appended. Each query over it has its own progress."""
-        return stream_files(self._spark, self._data, schema_of(self._columns))
+        return stream_files(self._spark, self.path, schema_of(self._columns))
 
 
 class AggregateTable:
-    """The current result of a streaming aggregation by ``keys``. Each batch writes only the groups that it changed.
+    """The current result of a streaming aggregation by ``keys``. Each batch writes only the groups that it changed."""
 
-    Spark saves one state file per shuffle partition in every batch. Where groups are few, set ``max_partitions``.
-    """
-
-    def __init__(self, aggregates: DataFrame, root: str, keys: Sequence[str], max_partitions: int | None = None):
+    def __init__(self, aggregates: DataFrame, root: str, keys: Sequence[str]):
         self._aggregates = aggregates
-        self._max_partitions = max_partitions
         self._result = VersionedTable(aggregates.sparkSession, f"{root}/result", aggregates.schema, keys)
         self._progress = f"{root}/progress"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         writer = self._aggregates.writeStream.outputMode("update").foreachBatch(self._upsert)
-        with fewer_shuffle_partitions(self._aggregates.sparkSession, self._max_partitions):
-            return runner.start(writer, self._progress, interval)
+        return runner.start(writer, self._progress, interval)
 
-    def read(self) -> DataFrame:
-        return self._result.read()
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The result in the given session, which need not be that of the stream."""
+        return VersionedTable(spark, self._result.path, self._result.schema, self._result.keys).read()
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         """A batch holds whole totals and not increments, so storing it twice does no harm."""

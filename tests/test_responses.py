@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from rollcall.operators.responses import deliveries, outages, with_payload
 from rollcall.plans import ingest
 from rollcall.sources.tables import stream_table
@@ -37,6 +39,12 @@ def test_the_first_result_keeps_its_values_and_their_types(spark):
     assert [repr(json.loads(text)) for text in published] == [repr(first) for first in firsts]
 
 
+def test_numbers_are_published_as_they_were_written(spark):
+    first = '{"a":[12345678901234567890.5,1e400,1.50,-0,-2E-7],"b\\":1.0,":"it\'s :2.50}","c":0.10}'
+    bodies = [f'{{"info":1.0,"results":[{first}]}}', '{"results":[ 1.10 ]}', '{"results":[01.5]}', '{"results":[1.]}']
+    assert payloads(spark, bodies) == [first, "1.10", None, None]
+
+
 def test_only_strictly_written_bodies_with_results_are_good(spark):
     bodies = [
         None, "", "<html>", "{}", "null",
@@ -75,6 +83,39 @@ def test_publishing_reports_its_totals_and_resumes_where_it_stopped(spark, tmp_p
     assert tuples_of(published) == {(1, None): 1, (2, None): 1, (5, None): 1}
 
 
+def test_encoding_again_sends_only_the_profiles_that_changed(spark, tmp_path):
+    def encode(folder, names):
+        deliver(tmp_path / folder, "customer_snapshot", [{"user_id": user, "first_name": name} for user, name in names])
+        encoded = ingest.record_encode(spark, tmp_path / folder, tmp_path / "job")
+        return tuples_of(encoded.select("user_id", "first_name"))
+
+    before, after = [("a", "Ada"), ("b", "Bo")], [("a", "Ada"), ("b", "Bea")]
+    assert encode("first", before) == encode("again", before) == dict.fromkeys(before, 1)
+    assert encode("later", after) == dict.fromkeys(after, 1)
+    offsets = FolderTopic(f"{tmp_path}/job/topic").read(spark).select("record_offset")
+    assert list(tuples_of(offsets).values()) == [1, 1, 1]
+
+
+def test_a_second_resend_sends_nothing(spark, tmp_path):
+    deliver(tmp_path, "api_responses", [response(GOOD, 1, time=50)])
+    deliver(tmp_path, "topic_records", [record(payload("a"), time=10)])
+    assert [ingest.resend_lost_profiles(spark, tmp_path, tmp_path / "job").count() for _ in range(2)] == [1, 0]
+    assert FolderTopic(f"{tmp_path}/job/topic").read(spark).count() == 1
+
+
+def test_a_write_that_would_hide_records_or_be_hidden_is_refused(spark, tmp_path):
+    deliver(tmp_path, "api_responses", [response(GOOD, 1)])
+    streamed, batched = FolderTopic(f"{tmp_path}/streamed"), FolderTopic(f"{tmp_path}/batched")
+    ingest.publish_responses(spark, tmp_path, destination=streamed)
+    batched.write(streamed.read(spark))
+    with pytest.raises(RuntimeError, match="no reader would see"):
+        streamed.write(batched.read(spark))
+    for topic in (streamed, batched):
+        with pytest.raises(RuntimeError, match="Another writer"):
+            ingest.publish_responses(spark, tmp_path, destination=topic)
+        assert topic.read(spark).count() == 1
+
+
 def test_an_outage_is_three_errors_in_a_row_of_one_run(spark):
     outcomes = {1: "xx.xxx.xxxx", 2: "xx."}
     rows = [

@@ -39,7 +39,7 @@ def publish(args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Take the topic through Bronze and Silver to the Gold tables."""
-    layers = Layers(get_session(), args.namespace)
+    layers = Layers(get_session(), args.namespace, schema=args.schema)
     with _interruptible(is_endless=bool(args.interval)):
         if args.interval:
             layers.run_forever(_topic(args), args.interval)
@@ -177,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing = add(publish, topic, endless)
     publishing.add_argument("--responses", required=True, metavar="PATH", help="the saved responses")
     publishing.add_argument("--progress", required=True, metavar="PATH", help="where to note what has been sent")
-    add(run, topic, namespace, endless)
+    add(run, topic, namespace, endless).add_argument("--schema", help="keep the tables in the catalog under this name")
     add(audit, topic, namespace)
     add(watch, topic, namespace).add_argument("--every", type=float, metavar="SECONDS", help="repeat until stopped")
     add(sql, namespace, output).add_argument("query", metavar="QUERY")

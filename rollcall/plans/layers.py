@@ -1,6 +1,8 @@
 """The whole job over the saved topic: built, audited, interrupted and watched."""
 
 import logging
+import posixpath
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,33 @@ from rollcall.plans.common import saved_topic
 from rollcall.sources.replay import Replay
 from rollcall.sources.scratch import new_folder
 from rollcall.sources.topics import FolderTopic, Topic
+from rollcall.sources.versioned import VersionedTable
 from rollcall.streaming import drill, runner
 from rollcall.streaming.freshness import FreshnessMonitor
 from rollcall.streaming.layers import Layers
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_BACKFILL_END = datetime(2025, 5, 5, tzinfo=UTC)
+
+_SIZES_SCHEMA = """
+    run_number int, table_name string, record_count bigint, customer_count bigint, latest_record_time timestamp
+"""
+_OF_CUSTOMERS = "count(DISTINCT user_id), max(injection_timestamp) FROM {table}"
+_OF_COUNTERS = "coalesce(sum(customer_count), 0), timestamp(NULL) FROM {table} WHERE customer_count != 0"
+# For each catalog name, the SQL for its number of customers and its latest record time.
+_MEASURES = {
+    "users_bronze": "bigint(NULL), max(record_timestamp) FROM {table}",
+    "users_silver": _OF_CUSTOMERS,
+    "gold_customers": _OF_CUSTOMERS,
+    "gold_data_quality": _OF_CUSTOMERS,
+    "gold_pipeline_metrics": _OF_CUSTOMERS,
+    "gold_demographic_state": _OF_CUSTOMERS,
+    "gold_geography_state": _OF_CUSTOMERS,
+    "gold_demographics": _OF_COUNTERS,
+    "gold_geography": _OF_COUNTERS,
+}
+
 
 def build_all_layers(
     spark: SparkSession, data_dir: str, target: str | None = None, source: Topic | None = None
@@ -30,9 +53,8 @@ def build_all_layers(
     layers.run(source or saved_topic(data_dir))
     tables = layers.tables()
     customers = (
-        tables["gold_customers"]
-        .select("user_id", "injection_timestamp")
-        .join(tables["gold_demographic_state"].select("user_id", *DEMOGRAPHICS), "user_id")
+        tables["gold_demographic_state"]
+        .select("user_id", "injection_timestamp", *DEMOGRAPHICS)
         .join(tables["gold_geography_state"].select("user_id", *GEOGRAPHY), "user_id")
         .join(tables["gold_data_quality"].select("user_id", "profile_completeness_score"), "user_id")
         .join(tables["gold_metrics"].select("user_id", "processing_latency_seconds"), "user_id")
@@ -42,6 +64,33 @@ def build_all_layers(
     return join_on_group(join_on_group(customers, demographics, DEMOGRAPHICS), geography, GEOGRAPHY)
 
 
+def serve_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    schema: str = "customers",
+    backfill_end: datetime = DEFAULT_BACKFILL_END,
+) -> DataFrame:
+    """Put the nine tables in the catalog, and show that another session sees each run under the same names.
+
+    Run 1 takes the records from before ``backfill_end``, and run 2 goes on with all others. After each, a separate
+    session measures every table of ``schema`` in plain SQL, as a dashboard would. One row per run and table.
+    """
+    layers = Layers(spark, target or new_folder(spark, "layers"), schema=schema)
+    records = saved_topic(data_dir).read(spark)
+    deliveries = VersionedTable(spark, f"{layers.namespace}/deliveries", records.schema)
+    sizes = VersionedTable(spark, f"{layers.namespace}/audit/sizes", _SIZES_SCHEMA)
+    dashboard = spark.newSession()
+    is_backfill = F.coalesce(F.col("record_timestamp") < backfill_end, F.lit(False))
+    for number, share in enumerate([is_backfill, ~is_backfill], 1):
+        deliveries.add(records.where(share), number)
+        layers.run(FolderTopic(f"{deliveries.path}/{{{','.join(map(posixpath.basename, deliveries.folders()))}}}"))
+        dashboard.catalog.setCurrentDatabase(schema)
+        queries = (f"SELECT {number}, '{name}', count(*), {sql.format(table=name)}" for name, sql in _MEASURES.items())
+        sizes.add(dashboard.sql(" UNION ALL ".join(queries)).toDF(*sizes.empty().columns), number)
+    return sizes.read()
+
+
 def quality_gate(
     spark: SparkSession, data_dir: str, target: str | None = None, source: Topic | None = None
 ) -> DataFrame:
@@ -68,7 +117,7 @@ def restart_all_layers(spark: SparkSession, data_dir: str, target: str | None =
     """
     namespace = target or new_folder(spark, "layers")
     replay = Replay.of(spark, saved_topic(data_dir).path, RECORD_COLUMNS, f"{namespace}/replay", batches=2)
-    topic = FolderTopic(replay.path, files_per_batch=replay.files_per_batch)
+    topic = FolderTopic(replay.path, bytes_per_batch=replay.bytes_per_batch)
     drill.interrupt(spark, topic, namespace)
 
     layers = Layers(spark, namespace)

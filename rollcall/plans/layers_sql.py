@@ -1,6 +1,6 @@
 """The results of the whole job in DuckDB SQL, worked out straight from the topic."""
 
-from rollcall.plans.common_sql import CURRENT_RECORDS, SCORE
+from rollcall.plans.common_sql import AGE_GROUP, CLEANED_RECORDS, CURRENT_RECORDS, NEWEST_RECORD_FIRST, SCORE
 
 # Without the latency, which depends on the clock.
 BUILD_ALL_LAYERS_FIXED_PART = f"""
@@ -11,6 +11,37 @@ SELECT user_id, injection_timestamp, gender, age_group, nationality, country, st
 FROM {CURRENT_RECORDS}
 """
 
+_BACKFILL_END = "TIMESTAMPTZ '2025-05-05 00:00:00+00'"
+SERVE_NAMED_TABLES = f"""
+WITH runs AS (FROM (VALUES (1), (2)) AS numbers(run_number)),
+bronze AS (FROM runs LEFT JOIN topic_records ON run_number = 2 OR record_timestamp < {_BACKFILL_END}),
+silver AS (
+    FROM runs LEFT JOIN {CLEANED_RECORDS} ON run_number = 2 OR injection_timestamp < {_BACKFILL_END}
+),
+gold AS (
+    SELECT *, {AGE_GROUP} AS age_group FROM silver
+    QUALIFY row_number() OVER (PARTITION BY run_number, user_id ORDER BY {NEWEST_RECORD_FIRST}) = 1
+)
+SELECT run_number, 'users_bronze' AS table_name, count(record_offset) AS record_count, NULL::BIGINT AS customer_count,
+       max(record_timestamp) AS latest_record_time
+FROM bronze GROUP BY run_number
+UNION ALL
+SELECT run_number, 'users_silver', count(user_id), count(DISTINCT user_id), max(injection_timestamp)
+FROM silver GROUP BY run_number
+UNION ALL
+SELECT run_number, unnest(['gold_customers', 'gold_data_quality', 'gold_pipeline_metrics', 'gold_demographic_state',
+                           'gold_geography_state']), count(user_id), count(user_id), max(injection_timestamp)
+FROM gold GROUP BY run_number
+UNION ALL
+SELECT run_number, 'gold_demographics', count(DISTINCT (gender, age_group, nationality)) FILTER (user_id IS NOT NULL),
+       count(user_id), NULL
+FROM gold GROUP BY run_number
+UNION ALL
+SELECT run_number, 'gold_geography', count(DISTINCT (country, state, city)) FILTER (user_id IS NOT NULL),
+       count(user_id), NULL
+FROM gold GROUP BY run_number
+"""
+
 QUALITY_GATE = f"""
 WITH customers AS {CURRENT_RECORDS}
 SELECT 'bronze_count' AS check_name, count(*) AS observed, 'PASS' AS status FROM topic_records

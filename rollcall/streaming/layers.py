@@ -9,16 +9,19 @@ from rollcall.model import DEMOGRAPHICS, EVENT_COLUMNS, GEOGRAPHY, RECORD_COLUMN
 from rollcall.operators.audits import gate, inventory
 from rollcall.operators.records import clean_events
 from rollcall.operators.views import latency_view, quality_view, with_age_group
+from rollcall.sources import names
 from rollcall.sources.files import SharedPath
 from rollcall.sources.topics import Topic
 from rollcall.sources.versioned import store
 from rollcall.streaming import runner
 from rollcall.streaming.counters import CounterFlow
 from rollcall.streaming.customers import CustomerFlow
-from rollcall.streaming.flow import Flow
+from rollcall.streaming.flow import Flow, LatestRowFlow
 from rollcall.streaming.sinks import AppendTable
 
 _CUSTOMER_VIEWS = {"quality": quality_view, "metrics": latency_view}
+# The one table that dashboards know by a longer name.
+CATALOG_NAMES = {"gold_metrics": "gold_pipeline_metrics"}
 
 
 class Layers:
@@ -26,12 +29,14 @@ class Layers:
 
     Each stream has its own progress, so one can fail or lag without holding up its neighbours. The tables therefore
     agree with each other only once all streams have drained. ``clock`` replaces the wall clock as processing time.
+    With a ``schema``, the tables are also entered in the catalog under it, and kept current there as they are written.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, clock: Column | None = None):
+    def __init__(self, spark: SparkSession, namespace: str, clock: Column | None = None, schema: str | None = None):
         self.spark = spark
         self.namespace = str(namespace)
         self.clock = clock
+        self.schema = schema
         self.bronze = AppendTable(spark, f"{namespace}/bronze", RECORD_COLUMNS)
         self.silver = AppendTable(spark, f"{namespace}/silver", EVENT_COLUMNS)
         self.customers = CustomerFlow(spark, f"{namespace}/customers", _CUSTOMER_VIEWS, order=RECORD_ORDER)
@@ -52,12 +57,17 @@ class Layers:
         runner.drain(self.start_silver())
         with runner.running(self.start_gold()) as queries:
             runner.drain(*queries)
+        self.enter_in_catalog()
 
     def run_forever(self, topic: Topic, interval: str) -> None:
         """Run all streams, with a batch every ``interval``, until one fails or the caller is interrupted."""
         with runner.running(self.start(topic, interval)) as queries:
+            entered = None
             while queries:
                 queries = runner.wait(queries, seconds=1)
+                if entered != (reached := list(map(runner.reached, queries))):
+                    self.enter_in_catalog()
+                    entered = reached
 
     def start(self, topic: Topic, interval: str) -> Iterator[StreamingQuery]:
         """Start all five streams to run without end. Pass the result to ``runner.running``."""
@@ -78,17 +88,8 @@ class Layers:
 
     def tables(self) -> dict[str, DataFrame]:
         """The nine stored tables by name."""
-        return {
-            "users_bronze": self.bronze.read(),
-            "users_silver": self.silver.read(),
-            "gold_customers": self.customers.state(),
-            "gold_data_quality": self.customers.read("quality"),
-            "gold_metrics": self.customers.read("metrics"),
-            "gold_demographic_state": self.demographics.state(),
-            "gold_demographics": self.demographics.counters(),
-            "gold_geography_state": self.geography.state(),
-            "gold_geography": self.geography.counters(),
-        }
+        gold = {name: _public(flow, table) for name, (flow, table) in self._gold_tables().items()}
+        return {"users_bronze": self.bronze.read(), "users_silver": self.silver.read(), **gold}
 
     def audit(self, topic: Topic) -> tuple[DataFrame, DataFrame]:
         """Measure the drained tables against the topic. Store and return their inventory and each check's verdict."""
@@ -97,7 +98,34 @@ class Layers:
         checks = store(gate(tables, sizes, topic.read(self.spark)), f"{self.namespace}/audit/checks")
         return sizes, checks
 
+    def enter_in_catalog(self) -> None:
+        """Point the nine names in the ``schema`` at the last finished batches. Without a schema, do nothing."""
+        if not self.schema:
+            return
+        names.create_schema(self.spark, self.schema, f"{self.namespace}/catalog")
+        for name, table in {"users_bronze": self.bronze, "users_silver": self.silver}.items():
+            names.create_view(self.spark, self.schema, name, names.folder_query(table.read(), table.path))
+        versions = {flow: flow.version() for flow in self.gold_flows.values()}
+        for name, (flow, table) in self._gold_tables().items():
+            query = names.version_query(_public(flow, table), flow.tables[table], versions[flow])
+            names.create_view(self.spark, self.schema, CATALOG_NAMES.get(name, name), query)
+
     def register_views(self) -> None:
         """Make the nine tables, as they are now, available to ``spark.sql`` under their names."""
         for name, table in self.tables().items():
             table.createOrReplaceTempView(name)
+
+    def _gold_tables(self) -> dict[str, tuple[LatestRowFlow, str]]:
+        return {
+            "gold_customers": (self.customers, "state"),
+            "gold_data_quality": (self.customers, "quality"),
+            "gold_metrics": (self.customers, "metrics"),
+            "gold_demographic_state": (self.demographics, "state"),
+            "gold_demographics": (self.demographics, "counters"),
+            "gold_geography_state": (self.geography, "state"),
+            "gold_geography": (self.geography, "counters"),
+        }
+
+
+def _public(flow: LatestRowFlow, table: str) -> DataFrame:
+    return flow.state() if table == "state" else flow.read(table)

@@ -36,6 +36,12 @@ def wait(queries: Sequence[StreamingQuery], seconds: float) -> list[StreamingQue
     return [query for query in queries if not query.awaitTermination(seconds / len(queries))]
 
 
+def reached(query: StreamingQuery) -> list[str]:
+    """How far the query has got in each of its sources. This changes whenever it finishes a batch."""
+    progress = query.lastProgress
+    return [str(source.endOffset) for source in progress.sources] if progress else []
+
+
 def drain(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, the others still finish before its error is raised."""
     with running(queries):

@@ -1,15 +1,19 @@
 """The whole job. The records, sound and corrupted, are made up for the tests."""
 
+from datetime import UTC, datetime
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.model import RECORD_COLUMNS
 from rollcall.operators import audits
 from rollcall.plans import layers as jobs
 from rollcall.sources.topics import FolderTopic
 from rollcall.streaming import drill, runner
 from rollcall.streaming.freshness import FreshnessMonitor
-from rollcall.streaming.layers import Layers
-from tests.support import at, deliver, payload, record, rows_of, tuples_of
+from rollcall.streaming.layers import CATALOG_NAMES, Layers
+from tests.support import arrow_table, at, deliver, payload, record, rows_of, tuples_of
 
 
 def lives_in(user, city, offset, time):
@@ -62,6 +66,25 @@ def test_the_tables_can_be_queried_in_sql(spark, built):
     assert spark.sql("SELECT sum(customer_count) FROM gold_geography").first()[0] == 2
 
 
+def test_another_session_reads_every_run_by_name_in_plain_sql(spark, tmp_path):
+    layers, dashboard = Layers(spark, tmp_path / "layers", schema="served"), spark.newSession()
+    for delivery, customers in (([], 0), (FIRST, 2), ([*SECOND, lives_in("c", "X", 6, 0)], 3)):
+        layers.run(topic_with(tmp_path, delivery))
+        totals = "SELECT count(*), (SELECT coalesce(sum(customer_count), 0) FROM served.gold_geography)"
+        assert dashboard.sql(f"{totals} FROM served.gold_customers").first() == (customers, customers)
+    named = {name: tuples_of(dashboard.table(f"served.{CATALOG_NAMES.get(name, name)}")) for name in layers.tables()}
+    assert named == contents(layers)
+
+
+def test_serving_again_changes_nothing(spark, tmp_path):
+    topic_with(tmp_path, FIRST, SECOND)
+    first, second = (
+        tuples_of(jobs.serve_named_tables(spark, tmp_path, tmp_path / "job", "again", at(100))) for _ in range(2)
+    )
+    assert first == second and {(1, "users_bronze", 3, None, at(15)), (2, "users_silver", 4, 2, at(200))} < set(first)
+    assert spark.table("again.users_bronze").count() == 6
+
+
 def test_the_gate_passes_a_sound_build(built):
     layers, topic = built
     sizes, checks = layers.audit(topic)
@@ -104,6 +127,39 @@ def test_the_drill_stops_with_input_unread_and_a_restart_finishes_the_work(spark
     assert finished["gold_geography"] == {(None, None, "X", 1): 1, (None, None, "Y", 1): 1}
 
 
+@pytest.mark.parametrize("files", [0, 1, 3], ids=["a bare file", "a folder of one file", "a folder of three"])
+def test_the_drill_leaves_input_unread_whatever_the_layout(spark, tmp_path, monkeypatch, files):
+    if files:
+        topic_with(tmp_path, *([*FIRST, *SECOND][first::files] for first in range(files)))
+    else:
+        pq.write_table(arrow_table([*FIRST, *SECOND], RECORD_COLUMNS), tmp_path / "topic_records.parquet")
+    unread, interrupt = [], drill.interrupt
+    monkeypatch.setattr(drill, "interrupt", lambda *arguments: unread.append(interrupt(*arguments)))
+    assert tuples_of(jobs.restart_all_layers(spark, tmp_path).select("silver_rows")) == {(2,): 2}
+    assert 0 < unread[0] < 6
+
+
+def test_a_drill_that_leaves_nothing_unread_says_so(spark, tmp_path, caplog):
+    assert drill.interrupt(spark, topic_with(tmp_path, FIRST), tmp_path / "layers") == 0
+    assert "no input unread" in caplog.text
+
+
+def test_an_empty_layer_has_a_delay_and_a_record_from_next_year_hides_none(spark, tmp_path):
+    layers = Layers(spark, tmp_path / "layers")
+    next_year = (datetime.now(UTC) - at(0)).total_seconds() + 365 * 86_400
+    topic = topic_with(tmp_path, [lives_in("a", "X", offset, time) for offset, time in enumerate([10, 70, next_year])])
+
+    def delays():
+        return dict(FreshnessMonitor(layers, topic).measure().select("layer", "delay_seconds").collect())
+
+    runner.drain(layers.start_bronze(topic))
+    runner.drain(layers.start_silver())
+    assert delays() == {"bronze": 0, "silver": 0} | dict.fromkeys(layers.gold_flows, 60)
+    layers.catch_up()
+    topic_with(tmp_path, [lives_in("a", "Y", 3, 100)])
+    assert set(delays().values()) == {30}
+
+
 def test_the_monitor_sees_each_layer_fall_behind_and_catch_up(spark, tmp_path):
     layers = Layers(spark, tmp_path / "layers")
     layers.run(topic_with(tmp_path, FIRST))
@@ -125,7 +181,7 @@ def test_the_monitor_sees_each_layer_fall_behind_and_catch_up(spark, tmp_path):
 
 def test_endless_streams_catch_up_and_are_stopped(spark, odd_dir, tmp_path):
     readings = rows_of(jobs.live_freshness_monitor(spark, odd_dir, tmp_path).orderBy("reading"))
-    assert not spark.streams.active
+    assert not spark.streams.active and all(row["delay_seconds"] is not None for row in readings)
     tables = Layers(spark, tmp_path).tables()
     landed, cleaned = tables["users_bronze"].count(), tables["users_silver"].count()
     last_reading = sorted((row["taken_rows"], row["backlog_rows"]) for row in readings[-5:])

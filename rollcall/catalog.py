@@ -5,11 +5,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rollcall.plans import audits, counters, customers, history, identity, ingest, layers, models, monitoring, reports
+from rollcall.plans import (
+    audits,
+    corrections,
+    counters,
+    customers,
+    history,
+    identity,
+    ingest,
+    layers,
+    models,
+    monitoring,
+    reports,
+)
 
 Job = Callable[..., DataFrame]
 
-JOB_MODULES = (ingest, customers, counters, layers, audits, history, reports, monitoring, identity, models)
+JOB_MODULES = (ingest, customers, counters, layers, audits, corrections, history, reports, monitoring, identity, models)
 
 
 def find_jobs() -> dict[str, Job]:

@@ -7,17 +7,15 @@ Text is read in blocks. The window of a block is that block and the one before,
 sees at least a block of context, and each is predicted in exactly one window.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from math import prod
+from math import ceil, prod
 from types import SimpleNamespace
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided
 
-# Keeps exponentials finite without a pass to find each row's largest logit.
-_LOGIT_LIMIT = 30.0
+_SLICE_BLOCKS = 270
 
 
 @dataclass(frozen=True)
@@ -46,73 +44,107 @@ class Architecture:
 
     def log_probabilities(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each target. ``inputs`` has a block of context, then one symbol per target."""
-        return self._forward(self._named(weights), inputs, targets).log_probabilities
+        w, found = self._prepared(weights), np.empty(len(targets), weights.dtype)
+        for context, own in self._slices(len(targets)):
+            s = self._forward(w, inputs[context], targets[own])
+            found[own] = s.first.log_share(s.first_cell) + s.second.log_share(s.second_cell)
+        return found
 
     def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of the log probabilities, each taken ``counts`` times."""
-        slope = np.empty_like(weights)
-        w, d = self._named(weights), self._named(slope)
-        s = self._forward(w, inputs, targets)
-        d_first = _softmax_slope(s.first_odds, s.first_total, s.first_cell, counts)
-        d_second = _softmax_slope(s.second_odds, s.second_total, s.second_cell, counts)
-        d_told = w.second @ d_second
-        d_told *= s.told > 0
-        d_state = w.first @ d_first
-        d_state *= s.state > 0
-        d_state += d_told
-        digits = np.eye(self.radix, dtype=weights.dtype).take(s.digit, axis=0)
-        d.first[:], d.first_bias[:] = s.state @ d_first.T, d_first.sum(axis=1, keepdims=True)
-        d.second[:], d.second_bias[:], d.digit[:] = s.told @ d_second.T, d_second @ digits, d_told @ digits
-        d.own[:], d.attended[:] = d_state @ s.own, d_state @ s.attended
-
-        d_attended = self._blocks(d_state.T @ w.attended)
-        d_scores = s.windows @ d_attended.swapaxes(1, 2)
-        d_scores -= np.einsum("bqd,bqd->bq", d_attended, self._blocks(s.attended))[:, None]
-        d_scores *= s.attention
-        d.distance[:] = np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores.swapaxes(1, 2) @ s.windows).reshape(-1, self.width)
-        d.query[:] = s.own.T @ d_queries
-        d_windows = s.attention @ d_attended
-        d_windows += d_scores @ s.queries
-        d_embedded = self._blocks(np.zeros((len(inputs), self.width), weights.dtype))
-        d_embedded[1:] = self._blocks(d_state.T @ w.own + d_queries @ w.query.T) + d_windows[:, self.block :]
-        d_embedded[:-1] += d_windows[:, : self.block]
-        for column, values in enumerate(d_embedded.reshape(-1, self.width).T):
-            d.embedding[:, column] = np.bincount(inputs, values, self.symbols + 1)
+        slope = np.zeros_like(weights)
+        w, d = self._prepared(weights), self._named(slope)
+        for context, own in self._slices(len(targets)):
+            self._backward(w, self._forward(w, inputs[context], targets[own]), counts[own], d)
         return slope
 
     def _forward(self, w: SimpleNamespace, inputs: np.ndarray, targets: np.ndarray) -> SimpleNamespace:
-        """With one head, the key and value projections fold into the query and output ones."""
-        s = SimpleNamespace()
-        embedded = w.embedding.take(inputs, axis=0)
-        blocks = self._blocks(embedded)
-        s.windows = as_strided(blocks, (len(blocks) - 1, 2 * self.block, self.width), blocks.strides, writeable=False)
-        s.own = embedded[self.block :]
-        s.queries = self._blocks(s.own @ w.query)
-        s.attention = _odds(s.windows @ s.queries.swapaxes(1, 2))
-        s.attention *= np.exp(w.distance)[self._distances] * (self._distances >= 0)
-        s.attention /= np.ones((1, 2 * self.block), embedded.dtype) @ s.attention
-        s.attended = (s.attention.swapaxes(1, 2) @ s.windows).reshape(-1, self.width)
-
-        s.digit, second_digit = np.divmod(targets, self.radix)
-        s.state = w.own @ s.own.T
-        s.state += w.attended @ s.attended.T
-        digits = np.eye(self.radix, dtype=embedded.dtype).take(s.digit, axis=0).T
-        s.told = w.digit @ digits
+        """All activations, with a column per target. One head needs no key or value projection of its own."""
+        s, count = SimpleNamespace(inputs=inputs.astype(np.intp)), len(targets)
+        rows = w.embedding.take(s.inputs, axis=0)
+        columns = np.ascontiguousarray(rows.T)
+        s.keys, s.values = self._windows(rows, 0), self._windows(columns, 1)
+        s.own = columns[:, self.block :]
+        s.queries = w.query @ s.own
+        s.attention = _Softmax(self._per_window(s.keys, s.queries), w.mask[:, :count]).shares()
+        s.attended = self._per_window(s.values, s.attention)
+        s.features = np.concatenate([s.own, s.attended])
+
+        digit, places = targets // self.radix, np.arange(count)
+        s.first_cell, s.second_cell = digit * count + places, (targets - digit * self.radix) * count + places
+        s.digits = np.zeros((self.radix, count), rows.dtype)
+        s.digits.ravel()[s.first_cell] = 1
+        s.state = w.hidden @ s.features
+        s.told = w.digit @ s.digits
         s.told += s.state
-        np.maximum(s.state, 0, out=s.state)
-        np.maximum(s.told, 0, out=s.told)
-        s.first_odds = _odds(w.first.T @ s.state + w.first_bias)
-        s.second_odds = _odds(w.second.T @ s.told + w.second_bias @ digits)
-        s.first_total, s.second_total = s.first_odds.sum(axis=0), s.second_odds.sum(axis=0)
-        places = np.arange(len(targets))
-        s.first_cell, s.second_cell = s.digit * len(targets) + places, second_digit * len(targets) + places
-        s.log_probabilities = np.log(s.first_odds.take(s.first_cell) / s.first_total)
-        s.log_probabilities += np.log(s.second_odds.take(s.second_cell) / s.second_total)
+        for layer in (s.state.ravel(), s.told.ravel()):
+            np.maximum(layer, self._zeros[: len(layer)], out=layer)
+        first, second = w.first @ s.state, w.second @ s.told
+        first += w.first_bias
+        second += w.second_bias @ s.digits
+        s.first, s.second = _Softmax(first), _Softmax(second)
         return s
 
-    def _blocks(self, rows: np.ndarray) -> np.ndarray:
-        return rows.reshape(-1, self.block, self.width)
+    def _backward(self, w: SimpleNamespace, s: SimpleNamespace, counts: np.ndarray, d: SimpleNamespace) -> None:
+        """Add the gradient for the activations ``s`` to ``d``."""
+        d_first, d_second = s.first.slope(s.first_cell, counts), s.second.slope(s.second_cell, counts)
+        d.first += d_first @ s.state.T
+        d.first_bias += d_first.sum(axis=1, keepdims=True)
+        d.second += d_second @ s.told.T
+        d.second_bias += d_second @ s.digits.T
+        d_told, d_state = w.second.T @ d_second, w.first.T @ d_first
+        d_told *= s.told > 0
+        d_state *= s.state > 0
+        d_state += d_told
+        d.digit += d_told @ s.digits.T
+        d.hidden += d_state @ s.features.T
+
+        d_own, d_attended = (w.hidden.T @ d_state).reshape(2, self.width, -1)
+        d_scores = self._per_window(s.keys, d_attended)
+        d_scores -= (d_attended * s.attended).sum(axis=0)
+        d_scores *= s.attention
+        by_place = np.ones(len(s.keys), d_scores.dtype) @ self._blocks(d_scores).swapaxes(0, 1)
+        d.distance += np.bincount(np.maximum(self._distances, 0).ravel(), by_place.ravel())
+        d_queries = self._per_window(s.values, d_scores)
+        d.query += d_queries @ s.own.T
+        d_own += w.query.T @ d_queries
+
+        by_block = (-1, self.block, self.width)
+        d_windows = self._blocks(s.attention) @ np.ascontiguousarray(d_attended.T).reshape(by_block)
+        d_windows += self._blocks(d_scores) @ np.ascontiguousarray(s.queries.T).reshape(by_block)
+        d_rows = np.zeros((len(s.inputs), self.width), d_own.dtype)
+        d_rows[self.block :] = d_own.T
+        d_rows.reshape(by_block)[1:] += d_windows[:, self.block :]
+        d_rows.reshape(by_block)[:-1] += d_windows[:, : self.block]
+        d.embedding += np.array([np.bincount(s.inputs, values, self.symbols + 1) for values in d_rows.T.copy()]).T
+
+    def _slices(self, count: int) -> Iterator[tuple[slice, slice]]:
+        """Even slices of the inputs and of the targets, small enough for the processor's cache."""
+        size = self.block * ceil(count / self.block / ceil(count / self.block / _SLICE_BLOCKS))
+        for first in range(0, count, size):
+            yield slice(first, first + self.block + size), slice(first, first + size)
+
+    def _blocks(self, columns: np.ndarray) -> np.ndarray:
+        """A view with one matrix for each block of columns."""
+        return columns.reshape(len(columns), -1, self.block).swapaxes(0, 1)
+
+    def _windows(self, matrix: np.ndarray, axis: int) -> np.ndarray:
+        """A view with one matrix for each two neighbouring blocks along this axis."""
+        shape = [matrix.shape[axis] // self.block - 1, *matrix.shape]
+        shape[axis + 1] = 2 * self.block
+        return np.ndarray(shape, matrix.dtype, matrix, strides=(self.block * matrix.strides[axis], *matrix.strides))
+
+    def _per_window(self, matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Each block of columns times the matrix of its window, in one batched product."""
+        product = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype)
+        np.matmul(matrices, self._blocks(columns), out=self._blocks(product))
+        return product
+
+    def _prepared(self, weights: np.ndarray) -> SimpleNamespace:
+        """The named weights, and the ``mask``: the factor for each distance, and 0 for the future."""
+        w = self._named(weights)
+        w.mask = np.tile(np.exp(w.distance)[self._distances] * (self._distances >= 0), _SLICE_BLOCKS)
+        return w
 
     def _named(self, weights: np.ndarray) -> SimpleNamespace:
         views, first = {}, 0
@@ -126,15 +158,19 @@ class Architecture:
             "embedding": (self.symbols + 1, self.width),
             "query": (self.width, self.width),
             "distance": (2 * self.block,),
-            "own": (self.hidden, self.width),
-            "attended": (self.hidden, self.width),
+            "hidden": (self.hidden, 2 * self.width),
             "digit": (self.hidden, self.radix),
-            "first": (self.hidden, self.radix),
+            "first": (self.radix, self.hidden),
             "first_bias": (self.radix, 1),
-            "second": (self.hidden, self.radix),
+            "second": (self.radix, self.hidden),
             "second_bias": (self.radix, self.radix),
         }
 
+    @cached_property
+    def _zeros(self) -> np.ndarray:
+        """numpy takes the maximum with an array several times as fast as with a number."""
+        return np.zeros(self.hidden * self.block * _SLICE_BLOCKS, np.float32)
+
     @cached_property
     def _distances(self) -> np.ndarray:
         """How far each place of a window lies behind each place of its last block. The future is negative."""
@@ -153,11 +189,32 @@ def descend(architecture: Architecture, weights: np.ndarray, steps: Iterable[tup
     return weights
 
 
-def _odds(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+class _Softmax:
+    """The softmax of each column, with the odds multiplied by a ``mask``. Its methods use up the arrays in place."""
+
+    def __init__(self, logits: np.ndarray, mask: np.ndarray | None = None):
+        with np.errstate(over="ignore", invalid="ignore"):
+            self._exponentiate(logits, mask)
+        # Taking off each column's largest logit is a pass that is hardly ever needed.
+        if not 1e-20 < self.totals.min() <= self.totals.max() < 1e20:
+            visible = logits if mask is None else np.where(mask > 0, logits, -np.inf)
+            self._exponentiate(visible - visible.max(axis=0), mask)
+
+    def shares(self) -> np.ndarray:
+        self.odds *= 1 / self.totals
+        return self.odds
+
+    def log_share(self, cells: np.ndarray) -> np.ndarray:
+        return self.logits.take(cells) - np.log(self.totals)
 
+    def slope(self, cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The gradient, with respect to the logits, of minus ``counts`` times ``log_share``."""
+        self.odds *= counts / self.totals
+        self.odds.ravel()[cells] -= counts
+        return self.odds
 
-def _softmax_slope(odds: np.ndarray, totals: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    odds *= counts / totals
-    odds.ravel()[cells] -= counts
-    return odds
+    def _exponentiate(self, logits: np.ndarray, mask: np.ndarray | None) -> None:
+        self.logits, self.odds = logits, np.exp(logits)
+        if mask is not None:
+            self.odds *= mask
+        self.totals = self.odds.sum(axis=0)

@@ -43,12 +43,9 @@ class SubwordModel:
         """The log probability of each document's stored ids. A document is never in another's context."""
         ids = self._ids(documents)
         inputs, targets, is_token, starts = self._lay_out(ids)
-        block, step = self.architecture.block, self._step_blocks * self.architecture.block
-        predicted = [
-            self.architecture.log_probabilities(self.weights, inputs[at - block : at + step], targets[at : at + step])
-            for at in range(block, len(inputs), step)
-        ]
-        of_symbols = np.add.reduceat(np.concatenate(predicted) * is_token[block:], starts - block, dtype=np.float64)
+        block = self.architecture.block
+        predicted = self.architecture.log_probabilities(self.weights, inputs, targets[block:])
+        of_symbols = np.add.reduceat(predicted * is_token[block:], starts - block, dtype=np.float64)
         return (of_symbols + [self.log_share.take(own).sum() for own in ids]) / np.log(10)
 
     def training_steps(self, documents: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -59,15 +56,11 @@ class SubwordModel:
         firsts = np.random.default_rng(len(inputs)).permutation(np.arange(0, len(inputs) - 1, _RUN_BLOCKS))
         runs = firsts[:, None] + np.arange(_RUN_BLOCKS + 1)
         runs[runs >= len(inputs)] = 0
-        for chosen in np.array_split(runs, -(-len(runs) * _RUN_BLOCKS // self._step_blocks)):
+        for chosen in np.array_split(runs, -(-len(runs) * _RUN_BLOCKS // max(STEP_TOKENS // block, _RUN_BLOCKS))):
             counts = is_token.take(chosen, axis=0).astype(np.float32)
             counts[:, 0] = 0
             yield inputs.take(chosen, 0).ravel(), targets.take(chosen, 0).ravel()[block:], counts.ravel()[block:]
 
-    @property
-    def _step_blocks(self) -> int:
-        return max(STEP_TOKENS // self.architecture.block, _RUN_BLOCKS)
-
     def _ids(self, documents: list[bytes]) -> list[np.ndarray]:
         return [np.frombuffer(stored, _id_type(len(self.symbol))) for stored in documents]
 

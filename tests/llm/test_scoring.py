@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from math import log10
 
 import numpy as np
@@ -47,6 +48,12 @@ def test_all_continuations_of_a_text_share_exactly_its_probability(length):
     assert (10 ** (continued - before)).sum() == pytest.approx(1)
 
 
+def test_huge_weights_still_give_a_distribution():
+    model = replace(tiny_model(), weights=(12 * tiny_model().weights).astype(np.float32))
+    *continued, before = model.log10_probabilities([*(bytes([4, 9, last]) for last in range(18)), bytes([4, 9])])
+    assert (10 ** (continued - before)).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_a_token_sees_across_the_edge_of_its_block():
     def last_token(ids):
         whole, before = tiny_model().log10_probabilities([bytes(ids), bytes(ids[:-1])])

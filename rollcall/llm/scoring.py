@@ -1,7 +1,7 @@
 """Training a causal self-attention model on a whole corpus, and scoring every document with it.
 
-The corpus is tokenized once. Training passes over every training token once, in a few rounds: each task descends from
-the shared weights on its own documents, and Spark averages the results (local SGD). Only weights reach the driver.
+The corpus is tokenized once. Training passes over every training token once, in a few phases: each task descends from
+the shared weights on its own documents, and Spark averages the results (local SGD). Only weights are collected.
 
 The network predicts symbols. A frequent subword is a symbol of its own; rarer ones that begin alike share one, and
 divide its probability by their counts in the training text. So the model is a true distribution over all subwords.
@@ -22,8 +22,8 @@ from rollcall.llm.subwords import TOKENIZED_BYTES, Subwords
 from rollcall.llm.tasks import Batches, map_batches, sized, starts_of, sum_arrays, text_bytes
 from rollcall.sources.scratch import materialize
 
-# The sixteenths of the training documents that each round takes, and its learning rate.
-ROUNDS = ((1, 0.03), (3, 0.02), (4, 0.01), (8, 0.004))
+# The sixteenths of the training documents that each phase takes, and its learning rate.
+PHASES = ((1, 0.03), (3, 0.02), (4, 0.01), (8, 0.004))
 STEP_TOKENS = 4_096
 # A training step is made of runs of this many blocks, drawn from all over a batch of documents.
 _RUN_BLOCKS = 32
@@ -80,7 +80,7 @@ class SubwordModel:
 def tokenize(rows: DataFrame, subwords: Subwords, trains: Column) -> DataFrame:
     """Store the key and the subword ``ids`` of every ``keyed`` row, with an end of text after them.
 
-    A row for which ``trains`` is true is dealt a ``round`` of training; the others are only scored.
+    A row for which ``trains`` is true is dealt a ``phase`` of training; the others are only scored.
     """
     shared = rows.sparkSession.sparkContext.broadcast(subwords)
 
@@ -90,22 +90,22 @@ def tokenize(rows: DataFrame, subwords: Subwords, trains: Column) -> DataFrame:
             documents = np.split(ids.astype(_id_type(len(shared.value.pieces))), np.cumsum(sizes[:-1]))
             yield batch.drop_columns("text").append_column("ids", pa.array([own.tobytes() for own in documents]))
 
-    turns = [number for number, (sixteenths, _) in enumerate(ROUNDS) for _ in range(sixteenths)]
+    turns = [number for number, (sixteenths, _) in enumerate(PHASES) for _ in range(sixteenths)]
     turn = F.when(trains, F.lit(turns)[F.pmod(F.hash("sort_id"), F.lit(len(turns)))])
-    texts = rows.select(*ROW_KEY, turn.alias("round"), text_bytes())
-    return materialize(map_batches(texts, encode, "sort_id bigint, twin bigint, round int, ids binary"), "round")
+    texts = rows.select(*ROW_KEY, turn.alias("phase"), text_bytes())
+    return materialize(map_batches(texts, encode, "sort_id bigint, twin bigint, phase int, ids binary"), "phase")
 
 
 def train(tokenized: DataFrame, subwords: Subwords, architecture: Architecture = Architecture()) -> SubwordModel:
-    """Learn from every row that has a round; a repeated row counts each time. Without any, the model is untrained."""
-    size, learners = len(subwords.pieces), tokenized.where("round IS NOT NULL")
+    """Learn from every row that has a phase; a repeated row counts each time. Without any, the model is untrained."""
+    size, learners = len(subwords.pieces), tokenized.where("phase IS NOT NULL")
     counts = sum_arrays(learners.select("ids"), partial(_count_ids, size), (size,)) + 0.1
     symbol = _symbols(counts, subwords.pieces, architecture.symbols)
     symbol_counts = np.bincount(symbol, counts, architecture.symbols)
     weights = architecture.initial_weights(symbol_counts)
     model = SubwordModel(architecture, weights, symbol, np.log(counts / symbol_counts[symbol]))
-    for number, (_, rate) in enumerate(ROUNDS):
-        share = learners.where(F.col("round") == number).select("ids")
+    for number, (_, rate) in enumerate(PHASES):
+        share = learners.where(F.col("phase") == number).select("ids")
         sums = sum_arrays(share, partial(_descend_locally, model, rate), (len(weights) + 1,))
         if sums[-1]:
             model = replace(model, weights=(sums[:-1] / sums[-1]).astype(np.float32))

@@ -31,7 +31,7 @@ class Subwords:
     """
 
     def __init__(self, path: str | None = None):
-        """Read a tokenizer file on the driver; by default ``DEFAULT_FILE`` in the folder that TOKENIZER_DIR names."""
+        """Read a local tokenizer file; by default ``DEFAULT_FILE`` in the folder that TOKENIZER_DIR names."""
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
         parts = json.loads(self._definition)
         splitter = parts["pre_tokenizer"] or {}

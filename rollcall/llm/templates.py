@@ -1,7 +1,7 @@
 """Laying a site's template over one page: nesting its classes of tokens, and reading what lies in the slots between.
 
 A *class* is a set of tokens that occur equally often on every page of the site. It is *ordered* on a page if its tokens
-come round in one fixed order, and classes are *nested* if each round of one lies wholly between two neighbouring tokens
+recur in one fixed order, and classes are *nested* if each cycle of one lies wholly between two neighbouring tokens
 of another. A *slot* is such a gap, named by the token before it. Outside all classes, each kind of element is a slot.
 """
 
@@ -53,11 +53,11 @@ class Template:
 
         Of two classes that interleave, the weaker is not valid.
         """
-        rounds = defaultdict(list)
+        cycles = defaultdict(list)
         for key in filter(self._class_of.__contains__, outline.keys):
-            rounds[self._class_of[key]].append(key)
+            cycles[self._class_of[key]].append(key)
         orders = {}
-        for number, seen in rounds.items():
+        for number, seen in cycles.items():
             order = list(dict.fromkeys(seen))
             if len(order) == len(self.classes[number]) and seen == order * (len(seen) // len(order)):
                 orders[number] = order

@@ -14,7 +14,7 @@ SYLLABLES = {
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row word bits filled count twin sort_id fingerprint root kept keep_id rank rate copy draw score verdict judgement "
-    "scan matches ids round spans host template tokens held_out weight size n_words"
+    "scan matches ids phase spans host template tokens held_out weight size n_words"
 ).split()
 
 

@@ -54,10 +54,11 @@ def content_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The line labeller learns from ``labels``. In a folder without that table, it keeps its built-in weights.
     """
-    docs = _read(spark, data_dir)
-    if not SharedPath(spark, table_path(data_dir, "labels")).exists():
-        return quality.judge_quality(docs)
-    return quality.judge_quality(docs, quality.fit_line_labeller(docs, _read(spark, data_dir, "labels")))
+    docs, labeller = _read(spark, data_dir), quality.PRIOR
+    if SharedPath(spark, table_path(data_dir, "labels")).exists():
+        labeller = quality.fit_line_labeller(docs, _read(spark, data_dir, "labels"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return quality.judge_quality(docs, labeller).select("doc_id", *counts, "base_failed", "kept", "content_share")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from rollcall.llm import jobs, jobs_sql
+from rollcall.llm.__main__ import main
 from tests.llm.support import documents, odd_rows, ordered, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -56,6 +57,13 @@ def test_a_job_gives_the_result_of_its_statement(spark, sample_dir, job, stateme
     assert_same_rows(job(spark, sample_dir).select(expected.column_names), expected)
 
 
+def test_the_command_line_stores_a_job_s_result_even_without_labels(spark, tmp_path):
+    documents(spark, odd_rows()).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["content_quality", "--data-dir", str(tmp_path), "--output", f"{tmp_path}/verdicts"])
+    verdicts = spark.read.parquet(f"{tmp_path}/verdicts")
+    assert verdicts.count() == len(odd_rows()) and verdicts.columns[6:] == ["base_failed", "kept", "content_share"]
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     rows = jobs.languages(spark, sample_dir).join(docs, "doc_id").collect()

@@ -13,11 +13,11 @@ import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from rollcall.llm.tasks import Batches, expand, sized, starts_of
+from rollcall.llm.tasks import Batches, expand, sized, slices, starts_of
 
 ANCHOR_BYTES = 8
 # How many fragments a task gathers before it drops the copies among them and sends the rest.
-GATHERED_FRAGMENTS = 400_000
+GATHERED_FRAGMENTS = 200_000
 
 _STRETCH_BYTES = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -90,9 +90,11 @@ class Fragments:
 
     def contents(self) -> np.ndarray:
         """The bytes of all fragments, end to end."""
-        longest = 2 * self.width
-        rows = sliding_window_view(np.pad(self.text, (0, longest)), longest)[self.at]
-        return rows[np.tri(longest + 1, longest, -1, bool)[self.lengths]]
+        longest, lengths = 2 * self.width, self.lengths
+        rows = sliding_window_view(np.pad(self.text, (0, longest)), longest)
+        prefixes = np.tri(longest, k=-1, dtype=bool)
+        parts = (rows[self.at[part]][prefixes[lengths[part]]] for part in slices(lengths, 4 * _STRETCH_BYTES))
+        return np.concatenate([self.text[:0], *parts])
 
     def content_numbers(self) -> np.ndarray:
         """A number for each fragment that is equal exactly if the bytes are."""

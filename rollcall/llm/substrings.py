@@ -20,8 +20,8 @@ from rollcall.llm.tasks import Batches, arrow_schema, group_count, map_batches,
 from rollcall.sources.files import SharedPath
 from rollcall.sources.scratch import shared_folder
 
-# The text behind one shard. A task needs about twelve times as much memory.
-SHARD_BYTES = 8 << 20
+# The text behind one shard. A task needs about thirty times as much memory.
+SHARD_BYTES = 4 << 20
 BATCH_SUFFIXES = 1 << 14
 # The most crowded cores that are sent to every executor, and one in how many documents is read to find them.
 MAX_CROWDED = 1 << 22

@@ -42,9 +42,11 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """``applyInArrow`` for a function of this library. The caller sees to it that every group is small."""
+    """``applyInArrow`` over small, even groups that are numbered from 0. They go to tasks in turn, not by hash."""
     _ship_library(rows.sparkSession)
-    return rows.groupBy(key).applyInArrow(lambda group: work(group), schema)
+    numbered = rows.withColumn("_group", F.col(key).cast("int"))
+    dealt = numbered.repartitionById(shuffle_partitions(rows.sparkSession), "_group")
+    return dealt.groupBy("_group").applyInArrow(lambda group: work(group.drop_columns("_group")), schema)
 
 
 def text_function(

@@ -168,7 +168,8 @@ def _match(rows: DataFrame, sharding: Sharding, batch_suffixes: int, stored: Dat
             for spans in map(Fragments.spans, [repeated, *copies]):
                 yield _messages(schema, spans | {"shard": np.arange(len(spans["span"])) % shared.value.shards})
 
-    sent = map_batches(rows.drop("doc_id"), send, _MESSAGE)
+    # What a task sends depends on the order of its rows, and must be the same if it is run again.
+    sent = map_batches(rows.drop("doc_id").sortWithinPartitions(*ROW_KEY), send, _MESSAGE)
     if stored is not None:
         sent = sent.unionByName(stored, allowMissingColumns=True)
     scan = partial(_scan_shard, schema, sharding.width, batch_suffixes, stored is not None)

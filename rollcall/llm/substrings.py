@@ -1,9 +1,10 @@
 """Removing passages that an earlier document already holds, exactly, with suffix arrays (Lee et al., 2022).
 
-Texts are cut into fragments, and one shuffle brings all fragments that can share a window to the same shard. There they
+Texts are cut into fragments, and a shuffle brings all fragments that can share a window to the same shard. There they
 pass in batches through a logarithmic family of suffix arrays. The matched byte ranges then return to their documents.
 """
 
+import math
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -23,6 +24,8 @@ from rollcall.sources.scratch import shared_folder
 # The text behind one shard. A task needs about thirty times as much memory.
 SHARD_BYTES = 4 << 20
 BATCH_SUFFIXES = 1 << 14
+# The most blocks that a task makes at a time. More shards are reached in several hops, so that blocks stay large.
+FAN_OUT = 1 << 14
 # The most crowded cores that are sent to every executor, and one in how many documents is read to find them.
 MAX_CROWDED = 1 << 22
 _SCOUTED_ONE_IN = 64
@@ -47,8 +50,13 @@ class Sharding:
     shards: int
     crowded: np.ndarray
 
-    def deal(self, fragments: Fragments) -> tuple[dict, list[Fragments]]:
-        """One block for each shard that gets any fragments, and the copies that came to light in splitting them."""
+    def spreads(self) -> list[int]:
+        """For each shuffle, the number of neighbouring shards to within which it brings a fragment. The last is 1."""
+        hops = max(1, math.ceil(math.log(self.shards, FAN_OUT)))
+        return [math.ceil(self.shards ** (1 / hops)) ** left for left in reversed(range(hops))]
+
+    def deal(self, fragments: Fragments, spread: int = 1) -> tuple[dict, list[Fragments]]:
+        """A block for one in each ``spread`` shards, and the copies that came to light in splitting the fragments."""
         placed, hashes, copies = [], [], []
         for core_bytes in fragments.core_sizes:
             if placed:
@@ -62,6 +70,7 @@ class Sharding:
             hashes.append(cores[~moves_on])
             fragments = fragments[moves_on]
         shards = np.concatenate(hashes) % self.shards
+        shards += shards.sum() % spread - shards % spread
         order = np.argsort(shards, kind="stable")
         firsts = np.flatnonzero(np.diff(shards[order], prepend=-1))
         parts = [slice(*ends) for ends in pairwise([*firsts, len(order)])]
@@ -159,30 +168,50 @@ def _count_cores(width: int, batches: Batches) -> Batches:
 def _match(rows: DataFrame, sharding: Sharding, batch_suffixes: int, stored: DataFrame | None = None) -> DataFrame:
     """All spans to remove from the rows and, if ``stored`` levels are given, the levels that succeed them."""
     schema, shared = arrow_schema(_MESSAGE), rows.sparkSession.sparkContext.broadcast(sharding)
+    widest, *narrower = sharding.spreads()
 
     def send(batches: Batches) -> Batches:
         for unsettled, repeated in cut(shared.value.width, batches):
-            blocks, copies = shared.value.deal(unsettled)
-            yield _messages(schema, blocks)
-            # These spans only pass through a shard, so that the texts need not be cut a second time to get them.
-            for spans in map(Fragments.spans, [repeated, *copies]):
-                yield _messages(schema, spans | {"shard": np.arange(len(spans["span"])) % shared.value.shards})
+            yield from _dealt(schema, shared.value, widest, unsettled, repeated)
+
+    def relay(spread: int, messages: pa.Table) -> pa.Table:
+        passed_on, _, fragments = _opened(schema, shared.value.width, messages)
+        if fragments:
+            is_copy = fragments.stand_earlier(fragments.content_numbers())
+            passed_on += _dealt(schema, shared.value, spread, fragments[~is_copy], fragments[is_copy])
+        return pa.Table.from_batches(passed_on, schema)
 
     # What a task sends depends on the order of its rows, and must be the same if it is run again.
     sent = map_batches(rows.drop("doc_id").sortWithinPartitions(*ROW_KEY), send, _MESSAGE)
+    for spread in narrower:
+        sent = map_groups(sent, "shard", partial(relay, spread), _MESSAGE)
     if stored is not None:
         sent = sent.unionByName(stored, allowMissingColumns=True)
     scan = partial(_scan_shard, schema, sharding.width, batch_suffixes, stored is not None)
     return map_groups(sent, "shard", scan, _MESSAGE)
 
 
+def _dealt(schema: pa.Schema, sharding: Sharding, spread: int, unsettled: Fragments, repeated: Fragments) -> Batches:
+    """Blocks of the unsettled fragments, and the spans of copies. Those only ride along, to save a second pass."""
+    blocks, copies = sharding.deal(unsettled, spread)
+    yield _messages(schema, blocks)
+    for spans in map(Fragments.spans, [repeated, *copies]):
+        yield _messages(schema, spans | {"shard": (spans["sort_id"] ^ spans["twin"] ^ spans["span"]) % sharding.shards})
+
+
+def _opened(schema: pa.Schema, width: int, messages: pa.Table) -> tuple[list, list[dict], Fragments | None]:
+    """The batches of spans among these messages, the blocks with stored levels first, and any fragments in them."""
+    spans = messages.filter(messages["span"].is_valid()).cast(schema).to_batches()
+    blocks = messages.filter(messages["contents"].is_valid()).sort_by("first_batch").to_pylist()
+    parts = [Fragments.unpacked(width, block["contents"], block["places"]) for block in blocks]
+    return spans, blocks, Fragments.concat(parts) if parts else None
+
+
 def _scan_shard(schema: pa.Schema, width: int, batch_suffixes: int, keep_levels: bool, messages: pa.Table) -> pa.Table:
     """Put a shard's new fragments through its family of suffix arrays."""
-    answers = messages.filter(messages["span"].is_valid()).cast(schema).to_batches()
-    blocks = messages.filter(messages["contents"].is_valid()).sort_by("first_batch").to_pylist()
-    if not blocks:
+    answers, blocks, fragments = _opened(schema, width, messages)
+    if not fragments:
         return pa.Table.from_batches(answers, schema)
-    fragments = Fragments.concat([Fragments.unpacked(width, block["contents"], block["places"]) for block in blocks])
     _, seed_bytes, _ = fragments.core_sizes
     fragments = fragments.split(seed_bytes)
     seeds = fragments.cores(seed_bytes)

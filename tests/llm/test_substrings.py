@@ -65,6 +65,14 @@ def test_patchwork_matches_brute_force_through_many_levels(spark, width):
     assert results(cleaned) == ordered(brute_force(rows, width))
 
 
+def test_fragments_that_reach_their_shards_in_three_hops_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "FAN_OUT", 3)
+    monkeypatch.setattr(substrings, "_SCOUTED_ONE_IN", 1)
+    rows = patchwork(300)
+    assert Sharding(50, 25, np.array([])).spreads() == [9, 3, 1]
+    assert results(remove_repeats(documents(spark, rows, partitions=8), shards=25)) == ordered(brute_force(rows, 50))
+
+
 def test_odd_rows_match_brute_force(odd_docs):
     assert results(remove_repeats(odd_docs)) == ordered(brute_force(odd_rows(), 50))
 

@@ -7,8 +7,9 @@ prose stays content and a tidy one amid a menu does not. A document is kept if e
 import re
 import string
 from collections import Counter
+from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import compress, islice
 from math import log1p
 
 import numpy as np
@@ -144,12 +145,18 @@ def describe_lines(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _repeated_words(words: list[bytes]) -> int:
-    """How many words lie in a window of ``REPEAT_WINDOW_WORDS`` that the text holds more than once."""
-    windows = list(zip(*(islice(words, first, None) for first in range(REPEAT_WINDOW_WORDS))))
-    if len(set(windows)) == len(windows):
+    """How many words lie in a window that the text holds twice. Only windows with equal hashes are kept to compare."""
+
+    def windows() -> Iterator[tuple[bytes, ...]]:
+        return zip(*(islice(words, first, None) for first in range(REPEAT_WINDOW_WORDS)))
+
+    hashes = np.fromiter(map(hash, windows()), np.int64)
+    in_order = np.sort(hashes)
+    if not len(recurring := in_order[1:][in_order[1:] == in_order[:-1]]):
         return 0
-    counts = Counter(windows)
-    repeated = [counts[window] > 1 for window in windows]
+    repeated = np.isin(hashes, recurring)
+    counts = Counter(compress(windows(), repeated))
+    repeated[np.flatnonzero(repeated)] = [counts[window] > 1 for window in compress(windows(), repeated)]
     return np.count_nonzero(np.convolve(repeated, np.ones(REPEAT_WINDOW_WORDS)))
 
 

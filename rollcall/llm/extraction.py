@@ -130,7 +130,7 @@ def _with_template(
 
 
 def _tokens(source: bytes) -> tuple:
-    outline = Page(source).outline
+    outline = Page.read(source).outline
     counts = Counter(zip(outline.keys, outline.kinds))
     return outline, [(key, kind != TEXT, times) for (key, kind), times in counts.items()]
 
@@ -145,4 +145,4 @@ def _tallies(template: Template, page: dict) -> list[tuple]:
 
 
 def _main_text(template: Template, page: dict) -> list[tuple]:
-    return [(page["page_id"], page["url"], template.main_text(Page(page["html"])))]
+    return [(page["page_id"], page["url"], template.main_text(Page.read(page["html"])))]

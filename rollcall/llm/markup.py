@@ -7,6 +7,7 @@ markup is mended as it is read, and so every start has its end.
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -68,7 +69,14 @@ class _Element(NamedTuple):
 class Page:
     """The ``outline`` of a page, and by token number its ``texts``, decoded and with white space collapsed."""
 
-    def __init__(self, source: bytes):
+    @classmethod
+    def read(cls, source: bytes) -> "Page":
+        """If all text seems to be furniture, a form or a misleading class around the headline is only a wrapper."""
+        page = cls(source)
+        return cls(source, page._around_headline) if page._around_headline and not page.texts else page
+
+    def __init__(self, source: bytes, wrappers: Container[int] = ()):
+        self._wrappers, self._around_headline = wrappers, set()
         self.outline = Outline([], [], [], [])
         self.texts: dict[int, str] = {}
         self.headlines: set[int] = set()
@@ -107,9 +115,14 @@ class Page:
         while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
             self._close()
         parent = self._open[-1]
-        self._open.append(_child(parent, tag, attributes))
+        element = _child(parent, tag, attributes)
+        if element.key in self._wrappers:
+            element = element._replace(is_furniture=parent.is_furniture)
+        if tag == "h1" and element.is_furniture:
+            self._around_headline = {outer.key for outer in self._open if outer.tag in ("article", "div", "form")}
+        self._open.append(element)
         self._open_tags[tag] += 1
-        self._add(self._open[-1].key, REGION if tag in _REGIONS and not parent.in_article else START)
+        self._add(element.key, REGION if tag in _REGIONS and not parent.in_article else START)
 
     def _close(self) -> str:
         element, self._in_link = self._open.pop(), False

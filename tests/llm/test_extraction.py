@@ -33,7 +33,7 @@ def table_page(number, blocks):
 
 
 def alone(html):
-    return Template().main_text(Page(html.encode()))
+    return Template().main_text(Page.read(html.encode()))
 
 
 def extracted(spark, rows):
@@ -80,6 +80,8 @@ def test_odd_pages_each_get_a_text(spark):
         ("<main><p>Body<div class='x ad'>Buy</div><form>Mail</form><div id=comments><p>First!</div></main>", "Body"),
         ("<div class=has-sidebar><p>Body<aside>Aside</aside><p hidden>Secret</div>", "Body"),
         ("<article><p>Read <a href=/x>this</a> first.<p><a href=/y>Then that</a>", "Read this first.\nThen that"),
+        ("<form><div id=text-sidebar><h1>Head</h1><p>Body<div class=ad>Buy</div></div></form>", "Head\nBody"),
+        ("<header><h1>Site</h1></header><div class=ad>Buy</div><article></article>", ""),
         ("<p>Cut off<a href='/", "Cut off"),
         ("<p>Kept<script>never closed", "Kept"),
     ],

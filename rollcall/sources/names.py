@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.sources.files import SharedPath
 from rollcall.sources.versioned import VersionedTable
 
 
@@ -21,7 +22,8 @@ def create_view(spark: SparkSession, schema: str, name: str, query: str) -> None
 
 def folder_query(rows: DataFrame, folder: str) -> str:
     """The query for the present and future rows of a Parquet folder, of which ``rows`` is a read."""
-    return f"SELECT * FROM {_files([folder])}" if rows.inputFiles() else _without_rows(rows)
+    files = _files([SharedPath(rows.sparkSession, folder).qualified()])
+    return f"SELECT * FROM {files}" if rows.inputFiles() else _without_rows(rows)
 
 
 def version_query(rows: DataFrame, table: VersionedTable, version: int) -> str:

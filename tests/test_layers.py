@@ -76,6 +76,20 @@ def test_another_session_reads_every_run_by_name_in_plain_sql(spark, tmp_path):
     assert named == contents(layers)
 
 
+def test_the_names_follow_streams_that_never_end(spark, tmp_path, monkeypatch):
+    dashboard, wait, patience = spark.newSession(), runner.wait, iter(range(90))
+
+    def wait_until_served(queries, seconds):
+        next(patience)
+        if dashboard.catalog.tableExists("live.gold_geography") and dashboard.table("live.gold_customers").count() == 2:
+            return []
+        return wait(queries, seconds)
+
+    monkeypatch.setattr(runner, "wait", wait_until_served)
+    Layers(spark, tmp_path / "layers", schema="live").run_forever(topic_with(tmp_path, FIRST), "200 milliseconds")
+    assert dashboard.table("live.users_bronze").count() == 3
+
+
 def test_serving_again_changes_nothing(spark, tmp_path):
     topic_with(tmp_path, FIRST, SECOND)
     first, second = (

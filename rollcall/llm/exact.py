@@ -34,6 +34,7 @@ def exact_groups(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
 
     Texts are equal if their bytes are; null equals empty. ``keep_id`` is the largest ``doc_id`` of the equal texts, and
     null only if none has one. ``kept`` says whether it is the row's own, so it holds for each repeat of that row too.
+    Texts of any length are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     suspects, unique = split_suspects(ids_and_texts(docs), spare_bits)
     suspects = materialize(suspects)

@@ -70,7 +70,9 @@ def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """For every row: ``page_id``, ``url`` and the main ``text``, one block to a line; empty if there is none.
 
     Null html is empty, and broken or cut-off html is read as far as it goes. A page without a usable url, or from a
-    host without a template, is judged by its own markup alone. Repeated rows each get their text.
+    host without a template, is judged by its own markup alone. Repeated rows, and rows without an id, each get their
+    text, however long. Of two equally deep regions only one can hold enough prose, so there are no ties. Other columns
+    are ignored, and an empty table gives no rows.
     """
     sources = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), _host(), text_bytes("html"))
     return _with_template(sources, templates, _main_text, "page_id bigint, url string, text string")

@@ -72,7 +72,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row: ``doc_id``, the language ``lang_pred`` that its text alone suggests, and its posterior ``score``.
 
     A text without a letter, or any text if the model has learned no language, is ``und`` with score 0. Of languages
-    that tie, the first in the alphabet wins.
+    that tie, the first in the alphabet wins. Each row is scored on all of its text, also a repeated one or one without
+    an id. Other columns are ignored, and an empty table gives no rows.
     """
     verdicts = docs.select("doc_id", _verdict(docs.sparkSession, model).alias("verdict"))
     return verdicts.select("doc_id", "verdict.lang_pred", "verdict.score")

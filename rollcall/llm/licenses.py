@@ -97,7 +97,9 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     """For every row: ``doc_id``, ``n_words`` and all ``matches``; a null or empty text has no words and no matches.
 
     A match has the number of its ``template``, that template's ``label``, its ``first_word`` and ``last_word`` counted
-    from 0, and a ``score``: the share of the template's weight that was found. Nothing is shuffled.
+    from 0, and a ``score``: the share of the template's weight that was found. Of overlapping matches of one notice the
+    best stays, or the first of equals. Each row is scanned alone and whole, also a repeated one or one without an id.
+    Other columns are ignored, and an empty table gives no rows.
     """
     scans = docs.select("doc_id", per_text(docs.sparkSession, index.scan, _SCAN).alias("scan"))
     return scans.select("doc_id", "scan.*")

@@ -40,7 +40,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     ``rates`` come from ``source_rates``; a source without one gets no copies. The result is in the order of the
     pseudo-random ``shuffle_key``, across all partitions. A draw depends on ``doc_id``, source and text, any of which
-    may be null, so each of several repeated rows gets the same number of copies.
+    may be null, so each of several repeated rows gets the same number of copies, and those tie in the order. Rows are
+    copied whole, with texts of any length and extra columns of any name. An empty table gives no rows.
     """
     source = F.col("source").cast("string")
     draw = F.xxhash64(F.lit(seed), "doc_id", source, "text")

@@ -49,6 +49,9 @@ def pack(
     piece has ``length`` of them from ``start`` on, in ``ids`` as little-endian 32-bit integers, and lies at ``offset``
     in the sequence ``sequence_id``. Sequence ids ascend in the order of the input's rows, with gaps between partitions.
     Every row is packed, also a repeated one or one without a ``doc_id``; ``position`` tells such rows apart.
+    A long text spans as many sequences as it needs, and of equally cheap cuts the later is taken. Other columns are
+    ignored, and an empty table gives no pieces.
+
     Give it a stored or sorted table: rows straight from a shuffle may come in another order when a task is run again.
     """
     if window < 1:

@@ -90,6 +90,9 @@ def judge_quality(docs: DataFrame, labeller: ChainCrf = PRIOR, min_content_share
 
     ``base_failed`` marks a text with under 20 words, such as a null or empty one, or with over 30% of its words in
     repeated passages. Any other text is ``kept`` if its ``content_share`` reaches ``min_content_share``.
+
+    Each row is judged alone and on all of its text, also a repeated one or one without an id. A tie between labels goes
+    to content. Other columns are ignored, and an empty table gives no rows.
     """
     return _with_verdict(docs, F.col("doc_id"), labeller, min_content_share)
 

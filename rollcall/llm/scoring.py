@@ -115,7 +115,8 @@ def train(tokenized: DataFrame, subwords: Subwords, architecture: Architecture =
 def score(tokenized: DataFrame, model: SubwordModel) -> DataFrame:
     """For every row: its key, ``n_subwords`` and ``score``, the log10 probability of its whole text and its end.
 
-    A null or empty text scores just its end.
+    A null or empty text scores just its end, and a long one takes as many windows as it needs. Repeated rows and rows
+    without an id are each scored. Only the text matters, whatever other columns there were; no rows give no rows.
     """
     shared = tokenized.sparkSession.sparkContext.broadcast(model)
 

@@ -39,6 +39,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     A group is what chains of fingerprints at most ``max_distance`` bits apart connect; texts without words are linked
     like any others. A row with a null ``doc_id`` links others too, and ``component_id`` is null if no member has an id.
+    A null text has no words, a long one votes with all its shingles, and a tied vote gives 0. Repeated rows are each
+    reported, other columns are ignored, and an empty table gives no rows.
     """
     members = _with_roots(docs, ["doc_id"], shingle_words, max_distance)
     groups = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -88,6 +88,8 @@ def remove_repeats(
     A byte goes if it lies in a string of ``min_bytes`` bytes that also stands in the original text of a document with
     a smaller ``doc_id``. So repeats within a text stay, and rows with equal ids take nothing from each other. A null id
     is the largest. Ranges may end inside a character, which is why ``kept`` is binary.
+
+    A null text has no bytes, and a long one is searched whole. Other columns are ignored; an empty table gives no rows.
     """
     rows = _rows(docs)
     messages = _match(rows, _plan_shards(rows, min_bytes, shards), batch_suffixes)

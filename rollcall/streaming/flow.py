@@ -185,7 +185,7 @@ class LatestRowFlow(Flow):
         ``before`` is stored with the updates, so a retry still knows it after the state has moved on.
         """
         state = self.tables["state"]
-        stored = state.look_up(batch.keys(self.keys))
+        stored = state.look_up(KeyFilter(batch.rows, self.keys, batch.row_count))
         return state.add(accept_latest(batch.rows, stored, self.keys, self.order, remember), batch.version)
 
     def state(self) -> DataFrame:

@@ -5,6 +5,8 @@ follows the first value. The expressions here tell such texts from whole ones. I
 double on its way to a string, so the few texts that hold one have it masked as a string while they are parsed.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,7 +20,9 @@ _END_MARK = '{"_end":"reached"}'
 
 # A Unicode noncharacter, reserved for uses like this one, stands on both sides of a masked number.
 _MASK = "\ufdd0"
-_MASKED = rf'"?{_MASK}([-+.\deE]+){_MASK}"?'
+_MASKED = rf"{_MASK}([-+.\deE]+){_MASK}"
+# How a line begins that holds a double as Spark writes it, or an object or array that may hold one.
+_WRITTEN_DOUBLE = r"\n(?:[\[{]|-?(?:\d++\.[-\dE]++|Infinity|0)\n)"
 _MAY_HOLD_DECIMAL = r"[-.eE]\+?\d++\s*+[,}\]]"
 _DECIMAL = r"(?<=[:,\[\s])(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?|-0)(?=\s*+[,}\]])"
 _STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
@@ -33,7 +37,7 @@ def mask_decimals(text: Column) -> Column:
 
 def unmask_decimals(text: Column) -> Column:
     """A text that was parsed out of ``mask_decimals``, with its numbers as they were written."""
-    return F.when(text.contains(_MASK), F.regexp_replace(text, _MASKED, "$1")).otherwise(text)
+    return F.when(text.contains(_MASK), F.regexp_replace(text, f'"?{_MASKED}"?', "$1")).otherwise(text)
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -41,6 +45,18 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return F.from_json(text, StructType(list(schema)).add(FAULT, "string"), _RECORD_SYNTAX)
 
 
+def parse_object_exactly(text: Column, schema: StructType) -> Column:
+    """Like ``parse_object`` but slower, with every number in a string member as it was written."""
+    masked = F.to_json(parse_object(mask_decimals(text), schema).dropFields(FAULT))
+    return parse_object(F.regexp_replace(masked, rf'(?:\\")?{_MASKED}(?:\\")?', "$1"), schema)
+
+
+def may_be_rounded(members: Iterable[str]) -> Column:
+    """Whether one of these parsed string members may hold a number that went through a double."""
+    beginnings = ", ".join(f"left(string({member}), 25)" for member in members)
+    return F.expr(f"concat_ws(chr(10), '', {beginnings}, '')").rlike(_WRITTEN_DOUBLE)
+
+
 def is_complete_object(text: Column) -> Column:
     """Whether a record's text is UTF-8 and starts with a whole JSON object, whatever its members. Never null."""
     faultless = parse_object(text, StructType().add("_any", "string"))[FAULT].isNull()

@@ -9,12 +9,12 @@ from rollcall.functions.json_text import (
     FAULT,
     is_complete_object,
     is_single_value,
-    mask_decimals,
+    may_be_rounded,
     parse_object,
-    unmask_decimals,
+    parse_object_exactly,
 )
 from rollcall.functions.payload import encoded_profile, fields_behind, payload_schema, profile_column
-from rollcall.model import EVENT_COLUMNS, PROFILE_COLUMNS, USER_KEY, Field
+from rollcall.model import COORDINATES, EVENT_COLUMNS, PROFILE_COLUMNS, USER_KEY, Field
 from rollcall.operators.latest import latest_per_key
 
 KEY_FIELDS = fields_behind(USER_KEY)
@@ -23,8 +23,8 @@ KEY_FIELDS = fields_behind(USER_KEY)
 def with_fields(records: DataFrame, fields: Mapping[str, Field] = KEY_FIELDS) -> DataFrame:
     """Add a column for each of these payload leaves. All are null unless the value is a complete JSON object.
 
-    A leaf of the wrong type is null and spoils nothing else. A sound record is parsed once; only one on which the
-    parser reported a fault is read again, to tell a wrong type from broken syntax.
+    A leaf of the wrong type is null and spoils nothing else. An ordinary record is parsed once. It is read again only
+    if the parser reported a fault, to tell a wrong type from broken syntax, or if a text leaf may hold a decimal.
     """
     text = F.col("record_value").cast("string")
 
@@ -32,17 +32,13 @@ def with_fields(records: DataFrame, fields: Mapping[str, Field] = KEY_FIELDS) ->
         return F.when(payload[FAULT].isNull(), F.is_valid_utf8(text)).otherwise(is_complete_object(text))
 
     # A generator's output is computed once. As a plain column, the parse would be copied into each later filter.
-    payload = parse_object(mask_decimals(text), payload_schema(fields.values()))
-    parsed = F.explode_outer(F.filter(F.array(payload), is_sound))
-    leaves = (_leaf(field).alias(name) for name, field in fields.items())
-    return records.withColumn("_payload", parsed).select("*", *leaves).drop("_payload")
-
-
-def _leaf(field: Field) -> Column:
-    value = F.col(f"_payload.{field.path}")
-    if field.type == "array<string>":
-        return F.transform(value, unmask_decimals)
-    return unmask_decimals(value) if field.type == "string" else value
+    schema = payload_schema(fields.values())
+    parsed = records.withColumn("_payload", F.explode_outer(F.filter(F.array(parse_object(text, schema)), is_sound)))
+    leaves = {name: f"_payload.{field.path}" for name, field in fields.items()}
+    if texts := [leaves[name] for name, field in fields.items() if "string" in field.type and name not in COORDINATES]:
+        exact = F.when(may_be_rounded(texts), parse_object_exactly(text, schema)).otherwise(F.col("_payload"))
+        parsed = parsed.withColumn("_payload", F.explode_outer(F.array(exact)))
+    return parsed.selectExpr("*", *(f"{leaf} AS {name}" for name, leaf in leaves.items())).drop("_payload")
 
 
 def valid_records(records: DataFrame, fields: Mapping[str, Field] = KEY_FIELDS) -> DataFrame:

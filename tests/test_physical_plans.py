@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.functions.json_text import may_be_rounded
 from rollcall.operators.history import versions
 from rollcall.operators.joins import join_on_group
 from rollcall.operators.similarity import close_names
@@ -31,8 +32,12 @@ def test_only_the_needed_leaves_are_parsed(spark, sample_dir):
     assert "StructField(nat," in plan and "StructField(location," not in plan
 
 
-def test_the_payload_schema_is_applied_once(spark, sample_dir):
-    assert final_plan(ingest.flat_profiles(spark, sample_dir)).count("from_json(StructField(login") == 1
+def test_the_payload_schema_is_applied_once_unless_a_leaf_may_be_a_decimal(spark, sample_dir):
+    for_every_record = re.sub(r"CASE WHEN RLIKE\(concat_ws.*", "", final_plan(ingest.flat_profiles(spark, sample_dir)))
+    assert for_every_record.count("from_json(StructField(login") == 1
+    ordinary = ["", None, "7010", "-3:30", "1993-04-02T08:00:00.000Z", "756.1234.5678.97", "a.b@example.com"]
+    leaves = spark.createDataFrame([[leaf] for leaf in [*ordinary, "1.5"]], "leaf string")
+    assert leaves.where(may_be_rounded(["leaf"])).collect() == [("1.5",)]
 
 
 def test_accepting_updates_shuffles_each_input_once(spark, sample_dir, without_broadcasts):

@@ -53,7 +53,7 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows whose ``lang`` is not null. A repeated row counts each time."""
-    examples = labelled.select(F.col("lang").cast("string"), text_bytes()).dropna()
+    examples = labelled.select(F.col("lang").cast("string"), text_bytes()).where("lang IS NOT NULL")
     documents = dict(sorted(examples.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
     if len(documents) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")

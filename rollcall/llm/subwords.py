@@ -53,25 +53,21 @@ class Subwords:
         texts = [text.decode(errors="replace").encode() + separator for text in texts]
         words, sizes = _words(b"".join(texts))
         ids = np.concatenate([self._encode_words(words[part]) for part in slices(sizes, 2 * TOKENIZED_BYTES)])
-        ends = self._tokens_up_to(ids, [len(text) for text in texts])
-        ids[ends - 1] = end_id
-        return ids, np.diff(ends, prepend=0)
+        lasts = np.flatnonzero(ids == self.end_of_text)[np.cumsum([text.count(separator) for text in texts]) - 1]
+        ids[lasts] = end_id
+        return ids, np.diff(lasts, prepend=-1)
 
     def _encode_words(self, words: pa.Array) -> np.ndarray:
         encoded = words.dictionary_encode()
         _, offsets, content = encoded.dictionary.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(encoded.dictionary) + 1)
-        sizes, text = np.diff(offsets), str(content[: offsets[-1]], "utf-8")
-        if sizes.max() > _LONG_WORD_BYTES:
+        text = str(content[: offsets[-1]], "utf-8")
+        if np.diff(offsets).max() > _LONG_WORD_BYTES:
             ids = np.array(self._general.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
         else:
             ids = self._fast.encode_to_numpy(text, allowed_special="all")
-        spellings = pa.LargeListArray.from_arrays(np.append(0, self._tokens_up_to(ids, sizes)), ids)
-        return spellings.take(encoded.indices).values.to_numpy()
-
-    def _tokens_up_to(self, ids: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
-        """How many ids it takes to reach the end of each of these consecutive stretches of bytes."""
-        return np.cumsum(self._sizes.take(ids), dtype=np.int64).searchsorted(np.cumsum(sizes), "right")
+        first_ids = np.cumsum(self._sizes.take(ids), dtype=np.int64).searchsorted(offsets, "right")
+        return pa.LargeListArray.from_arrays(first_ids, ids).take(encoded.indices).values.to_numpy()
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:

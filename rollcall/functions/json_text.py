@@ -21,8 +21,8 @@ _END_MARK = '{"_end":"reached"}'
 # A Unicode noncharacter, reserved for uses like this one, stands on both sides of a masked number.
 _MASK = "\ufdd0"
 _MASKED = rf"{_MASK}([-+.\deE]+){_MASK}"
-# How a line begins that holds a double as Spark writes it, or an object or array that may hold one.
-_WRITTEN_DOUBLE = r"\n(?:[\[{]|-?(?:\d++\.[-\dE]++|Infinity|0)\n)"
+# Between semicolons: a double as Spark writes it, or the start of an object or array that may hold one.
+_WRITTEN_DOUBLE = r';(?:[\[{]|(?:-?\d++\.[-\dE]++|"-?Infinity"|0);)'
 _MAY_HOLD_DECIMAL = r"[-.eE]\+?\d++\s*+[,}\]]"
 _DECIMAL = r"(?<=[:,\[\s])(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?|-0)(?=\s*+[,}\]])"
 _STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
@@ -47,14 +47,14 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
 def parse_object_exactly(text: Column, schema: StructType) -> Column:
     """Like ``parse_object`` but slower, with every number in a string member as it was written."""
-    masked = F.to_json(parse_object(mask_decimals(text), schema).dropFields(FAULT))
+    masked = F.to_json(parse_object(mask_decimals(text), schema))
     return parse_object(F.regexp_replace(masked, rf'(?:\\")?{_MASKED}(?:\\")?', "$1"), schema)
 
 
 def may_be_rounded(members: Iterable[str]) -> Column:
     """Whether one of these parsed string members may hold a number that went through a double."""
     beginnings = ", ".join(f"left(string({member}), 25)" for member in members)
-    return F.expr(f"concat_ws(chr(10), '', {beginnings}, '')").rlike(_WRITTEN_DOUBLE)
+    return F.expr(f"concat_ws(';', '', {beginnings}, '')").rlike(_WRITTEN_DOUBLE)
 
 
 def is_complete_object(text: Column) -> Column:

@@ -2,8 +2,9 @@
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +12,6 @@ import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from rollcall.llm.tasks import slices
-
 DEFAULT_FILE = "byte_bpe_50k.json"
 # The text whose distinct words are tokenized together. More of it shares more words, but takes more memory.
 TOKENIZED_BYTES = 8 << 20
@@ -21,6 +20,7 @@ TOKENIZED_BYTES = 8 << 20
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer words can overflow the stack of tiktoken's regular expressions.
 _LONG_WORD_BYTES = 100_000
+_WORDS_AT_ONCE = 1 << 15
 
 
 class Subwords:
@@ -50,14 +50,14 @@ class Subwords:
     def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and how many belong to each text."""
         separator = self.pieces[self.end_of_text]
-        texts = [text.decode(errors="replace").encode() + separator for text in texts]
-        words, sizes = _words(b"".join(texts))
-        ids = np.concatenate([self._encode_words(words[part]) for part in slices(sizes, 2 * TOKENIZED_BYTES)])
-        lasts = np.flatnonzero(ids == self.end_of_text)[np.cumsum([text.count(separator) for text in texts]) - 1]
+        joined = b"".join(text.decode(errors="replace").encode() + separator for text in texts)
+        ids = np.concatenate([run for words in _words(joined, 2 * TOKENIZED_BYTES) for run in self._runs(words)])
+        lasts = np.flatnonzero(ids == self.end_of_text)[np.cumsum([text.count(separator) + 1 for text in texts]) - 1]
         ids[lasts] = end_id
         return ids, np.diff(lasts, prepend=-1)
 
-    def _encode_words(self, words: pa.Array) -> np.ndarray:
+    def _runs(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of the words, in runs short enough for the processor's cache."""
         encoded = words.dictionary_encode()
         _, offsets, content = encoded.dictionary.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(encoded.dictionary) + 1)
@@ -67,7 +67,9 @@ class Subwords:
         else:
             ids = self._fast.encode_to_numpy(text, allowed_special="all")
         first_ids = np.cumsum(self._sizes.take(ids), dtype=np.int64).searchsorted(offsets, "right")
-        return pa.LargeListArray.from_arrays(first_ids, ids).take(encoded.indices).values.to_numpy()
+        ids_of_word = pa.LargeListArray.from_arrays(first_ids, ids)
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            yield ids_of_word.take(encoded.indices.slice(first, _WORDS_AT_ONCE)).values.to_numpy()
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
@@ -80,13 +82,20 @@ class Subwords:
         return Tokenizer.from_str(self._definition)
 
 
-def _words(text: bytes) -> tuple[pa.Array, np.ndarray]:
-    """The text cut before each space after a visible character of one or two bytes. No token spans such a cut."""
+def _words(text: bytes, limit: int) -> list[pa.Array]:
+    """The text cut before each space after a visible character of one or two bytes, in parts of about ``limit`` bytes.
+
+    No token spans such a cut.
+    """
     data = np.frombuffer(text, np.uint8)
-    visible = (data[1:-1] > 0x20) & ((data[1:-1] < 0x7F) | ((data[:-2] > 0xC2) & (data[:-2] < 0xE0)))
-    offsets = np.concatenate([[0], np.flatnonzero(visible & (data[2:] == 0x20)) + 2, [len(data)]])
+    spaces = np.flatnonzero(data[2:] == 0x20)
+    lead, last = data.take(spaces), data[1:].take(spaces)
+    spaces = spaces[(last > 0x20) & ((last < 0x7F) | ((lead > 0xC2) & (lead < 0xE0)))] + 2
+    offsets = np.concatenate([[0], spaces, [len(data)]])
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), np.diff(offsets)
+    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    cuts = np.unique(offsets.searchsorted([*range(0, len(data), limit), len(data)]))
+    return [words[first:end] for first, end in pairwise(cuts.tolist())]
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -28,8 +28,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Batches) -> Batches:
         for batch in sized(batches, limit=_COUNTED_BYTES):
-            words, counts = _tokens(batch["text"]).flatten().value_counts().flatten()
-            yield pa.record_batch({"word": words.view(pa.binary()), "count": counts})
+            words, counts = pc.list_flatten(_tokens(batch)).value_counts().flatten()
+            yield pa.record_batch({"word": words, "count": counts})
 
     counted = map_batches(docs.select(text_bytes()), count, "word binary, count bigint")
     return materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
@@ -50,8 +50,8 @@ def unigram_scores(
     def look_up(batches: Batches) -> Batches:
         gains = np.append(np.log10(frequent.value["count"].to_numpy() / smoothing + 1), 0)
         for batch in sized(batches, limit=_SCORED_BYTES):
-            tokens = _tokens(batch["text"])
-            words, edges = tokens.flatten().view(pa.binary()), tokens.offsets.to_numpy()
+            tokens = _tokens(batch).combine_chunks()
+            words, edges = tokens.flatten(), tokens.offsets.to_numpy()
             found = pc.index_in(words, frequent.value["word"]).fill_null(-1).to_numpy()
             rare = np.flatnonzero(found < 0)
             yield pa.record_batch(
@@ -86,6 +86,12 @@ def unigram_scores(
     )
 
 
-def _tokens(texts: pa.Array) -> pa.ListArray:
+def _tokens(batch: pa.RecordBatch) -> pa.ChunkedArray:
+    """The list of tokens of each text. Splitting copies the text several times, so it is done in small parts."""
+    return pa.chunked_array([_split(part["text"]) for part in sized([batch])])
+
+
+def _split(texts: pa.Array) -> pa.ListArray:
     words = pc.ascii_rtrim_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
-    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(words, "", " ")))
+    tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(words, "", " ")))
+    return tokens.view(pa.list_(pa.binary()))

@@ -8,6 +8,7 @@ sees at least a block of context, and each is predicted in exactly one window.
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from math import ceil, prod
@@ -18,6 +19,16 @@ import numpy as np
 _SLICE_BLOCKS = 270
 
 
+@contextmanager
+def _unbuffered() -> Iterator[None]:
+    """numpy copies rows that are shorter than its buffer before it broadcasts over them. A tiny buffer avoids that."""
+    before = np.setbufsize(256)
+    try:
+        yield
+    finally:
+        np.setbufsize(before)
+
+
 @dataclass(frozen=True)
 class Architecture:
     """The sizes of a model. Its weights are one flat float32 array, which is easy to send and to average."""
@@ -42,14 +53,15 @@ class Architecture:
         w.second_bias[:] = np.log(counts / counts.sum(axis=0))
         return weights
 
+    @_unbuffered()
     def log_probabilities(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each target. ``inputs`` has a block of context, then one symbol per target."""
         w, found = self._prepared(weights), np.empty(len(targets), weights.dtype)
         for context, own in self._slices(len(targets)):
-            s = self._forward(w, inputs[context], targets[own])
-            found[own] = s.first.log_share(s.first_cell) + s.second.log_share(s.second_cell)
+            found[own] = sum(map(_Softmax.log_share, self._forward(w, inputs[context], targets[own]).choices))
         return found
 
+    @_unbuffered()
     def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of the log probabilities, each taken ``counts`` times."""
         slope = np.zeros_like(weights)
@@ -62,50 +74,50 @@ class Architecture:
         """All activations, with a column per target. One head needs no key or value projection of its own."""
         s, count = SimpleNamespace(inputs=inputs.astype(np.intp)), len(targets)
         rows = w.embedding.take(s.inputs, axis=0)
-        columns = np.ascontiguousarray(rows.T)
-        s.keys, s.values = self._windows(rows, 0), self._windows(columns, 1)
-        s.own = columns[:, self.block :]
+        features = np.empty((2 * self.width, len(rows)), rows.dtype)
+        features[: self.width] = rows.T
+        s.keys, s.values = self._windows(rows, 0), self._windows(features[: self.width], 1)
+        s.features = features[:, self.block :]
+        s.own, s.attended = s.features[: self.width], s.features[self.width :]
         s.queries = w.query @ s.own
-        s.attention = _Softmax(self._per_window(s.keys, s.queries), w.mask[:, :count]).shares()
-        s.attended = self._per_window(s.values, s.attention)
-        s.features = np.concatenate([s.own, s.attended])
+        s.attention = _Softmax(self._per_window(s.keys, s.queries), mask=w.mask[:, :count]).shares()
+        self._per_window(s.values, s.attention, out=s.attended)
 
         digit, places = targets // self.radix, np.arange(count)
-        s.first_cell, s.second_cell = digit * count + places, (targets - digit * self.radix) * count + places
+        first_cells, second_cells = digit * count + places, (targets - digit * self.radix) * count + places
         s.digits = np.zeros((self.radix, count), rows.dtype)
-        s.digits.ravel()[s.first_cell] = 1
+        s.digits.ravel()[first_cells] = 1
         s.state = w.hidden @ s.features
-        s.told = w.digit @ s.digits
-        s.told += s.state
+        s.told = _affine(w.digit, s.digits, s.state)
         for layer in (s.state.ravel(), s.told.ravel()):
             np.maximum(layer, self._zeros[: len(layer)], out=layer)
-        first, second = w.first @ s.state, w.second @ s.told
-        first += w.first_bias
-        second += w.second_bias @ s.digits
-        s.first, s.second = _Softmax(first), _Softmax(second)
+        s.choices = (
+            _Softmax(_affine(w.first, s.state, w.first_bias), first_cells),
+            _Softmax(_affine(w.second, s.told, w.second_bias @ s.digits), second_cells),
+        )
         return s
 
     def _backward(self, w: SimpleNamespace, s: SimpleNamespace, counts: np.ndarray, d: SimpleNamespace) -> None:
-        """Add the gradient for the activations ``s`` to ``d``."""
-        d_first, d_second = s.first.slope(s.first_cell, counts), s.second.slope(s.second_cell, counts)
-        d.first += d_first @ s.state.T
-        d.first_bias += d_first.sum(axis=1, keepdims=True)
+        """Add the gradient for the activations ``s`` to ``d``. Slopes overwrite activations, to stay in the cache."""
+        d_first, d_second = (choice.slope(counts) for choice in s.choices)
+        ones = np.ones(len(counts), d_first.dtype)
         d.second += d_second @ s.told.T
         d.second_bias += d_second @ s.digits.T
-        d_told, d_state = w.second.T @ d_second, w.first.T @ d_first
-        d_told *= s.told > 0
-        d_state *= s.state > 0
-        d_state += d_told
+        d_told = _through_rectifier(w.second, d_second, s.told)
         d.digit += d_told @ s.digits.T
+        d.first += d_first @ s.state.T
+        d.first_bias += d_first @ ones[:, None]
+        d_state = _through_rectifier(w.first, d_first, s.state)
+        d_state += d_told
         d.hidden += d_state @ s.features.T
 
         d_own, d_attended = (w.hidden.T @ d_state).reshape(2, self.width, -1)
         d_scores = self._per_window(s.keys, d_attended)
-        d_scores -= (d_attended * s.attended).sum(axis=0)
+        d_scores -= np.einsum("ij,ij->j", d_attended, s.attended)
         d_scores *= s.attention
-        by_place = np.ones(len(s.keys), d_scores.dtype) @ self._blocks(d_scores).swapaxes(0, 1)
+        by_place = ones[: len(s.keys)] @ self._blocks(d_scores).swapaxes(0, 1)
         d.distance += np.bincount(np.maximum(self._distances, 0).ravel(), by_place.ravel())
-        d_queries = self._per_window(s.values, d_scores)
+        d_queries = self._per_window(s.values, d_scores, out=s.attended)
         d.query += d_queries @ s.own.T
         d_own += w.query.T @ d_queries
 
@@ -113,10 +125,12 @@ class Architecture:
         d_windows = self._blocks(s.attention) @ np.ascontiguousarray(d_attended.T).reshape(by_block)
         d_windows += self._blocks(d_scores) @ np.ascontiguousarray(s.queries.T).reshape(by_block)
         d_rows = np.zeros((len(s.inputs), self.width), d_own.dtype)
-        d_rows[self.block :] = d_own.T
-        d_rows.reshape(by_block)[1:] += d_windows[:, self.block :]
+        d_rows.reshape(by_block)[1:] = d_windows[:, self.block :]
         d_rows.reshape(by_block)[:-1] += d_windows[:, : self.block]
-        d.embedding += np.array([np.bincount(s.inputs, values, self.symbols + 1) for values in d_rows.T.copy()]).T
+        d_columns = np.ascontiguousarray(d_rows.T)
+        d_columns[:, self.block :] += d_own
+        for totals, values in zip(d.embedding.T, d_columns):
+            np.add.at(totals, s.inputs, values)
 
     def _slices(self, count: int) -> Iterator[tuple[slice, slice]]:
         """Even slices of the inputs and of the targets, small enough for the processor's cache."""
@@ -134,9 +148,9 @@ class Architecture:
         shape[axis + 1] = 2 * self.block
         return np.ndarray(shape, matrix.dtype, matrix, strides=(self.block * matrix.strides[axis], *matrix.strides))
 
-    def _per_window(self, matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    def _per_window(self, matrices: np.ndarray, columns: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
         """Each block of columns times the matrix of its window, in one batched product."""
-        product = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype)
+        product = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype) if out is None else out
         np.matmul(matrices, self._blocks(columns), out=self._blocks(product))
         return product
 
@@ -189,10 +203,28 @@ def descend(architecture: Architecture, weights: np.ndarray, steps: Iterable[tup
     return weights
 
 
+def _affine(matrix: np.ndarray, columns: np.ndarray, offset: np.ndarray) -> np.ndarray:
+    product = matrix @ columns
+    product += offset
+    return product
+
+
+def _through_rectifier(matrix: np.ndarray, slope: np.ndarray, layer: np.ndarray) -> np.ndarray:
+    """From the slope of ``matrix @ layer``, that of the layer before it was rectified. It takes the layer's place."""
+    is_active = layer > 0
+    np.matmul(matrix.T, slope, out=layer)
+    layer *= is_active.astype(layer.dtype)
+    return layer
+
+
 class _Softmax:
-    """The softmax of each column, with the odds multiplied by a ``mask``. Its methods use up the arrays in place."""
+    """The softmax of each column, with the odds multiplied by a ``mask``. Its methods use up the odds in place.
+
+    ``cells`` are the flat positions of the right answers, one in each column.
+    """
 
-    def __init__(self, logits: np.ndarray, mask: np.ndarray | None = None):
+    def __init__(self, logits: np.ndarray, cells: np.ndarray | None = None, mask: np.ndarray | None = None):
+        self.cells = cells
         with np.errstate(over="ignore", invalid="ignore"):
             self._exponentiate(logits, mask)
         # Taking off each column's largest logit is a pass that is hardly ever needed.
@@ -204,17 +236,19 @@ class _Softmax:
         self.odds *= 1 / self.totals
         return self.odds
 
-    def log_share(self, cells: np.ndarray) -> np.ndarray:
-        return self.logits.take(cells) - np.log(self.totals)
+    def log_share(self) -> np.ndarray:
+        return self.answers - np.log(self.totals)
 
-    def slope(self, cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def slope(self, counts: np.ndarray) -> np.ndarray:
         """The gradient, with respect to the logits, of minus ``counts`` times ``log_share``."""
         self.odds *= counts / self.totals
-        self.odds.ravel()[cells] -= counts
+        np.subtract.at(self.odds.ravel(), self.cells, counts)
         return self.odds
 
     def _exponentiate(self, logits: np.ndarray, mask: np.ndarray | None) -> None:
-        self.logits, self.odds = logits, np.exp(logits)
+        self.odds = np.exp(logits)
         if mask is not None:
             self.odds *= mask
-        self.totals = self.odds.sum(axis=0)
+        if self.cells is not None:
+            self.answers = logits.take(self.cells)
+        self.totals = np.ones(len(logits), logits.dtype) @ self.odds

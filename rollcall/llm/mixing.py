@@ -5,6 +5,7 @@ copies from a Poisson distribution with that mean, by looking a hash of itself u
 same input gives the same mix on any cluster and after any retry.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,11 @@ from rollcall.operators.joins import join_on_group
 from rollcall.session import shuffle_partitions
 from rollcall.sources.scratch import materialize
 
+# About how many characters of the mix one task sorts.
+RANGE_CHARACTERS = 256 << 20
+# A source that is repeated more often has its copies made by all tasks, and not just by those that read it.
+SPREAD_RATE = 16
+
 
 def source_rates(
     docs: DataFrame, weights: Mapping[str | None, float] | None = None, exponent: float = 0.5, epochs: float = 1.0
@@ -48,14 +54,20 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), source, draw.alias("draw"))
     uniform = _unit_interval(F.col("draw"))
     count = F.col("fewest") + F.size(F.filter("cumulative", lambda below: below <= uniform))
-    copies = (
-        join_on_group(rows, materialize(_poisson_tables(rates)), ["source"])
-        .withColumn("count", count)
-        .withColumn("copy", F.explode(F.when(F.col("count") > 0, F.sequence(F.lit(0), F.col("count") - 1))))
-        .select("row", "copy", "target_weight", "rate", _unit_interval(F.xxhash64("draw", "copy")).alias("shuffle_key"))
+    runs = join_on_group(rows, materialize(_poisson_tables(rates)), ["source"]).select(
+        "row", "draw", "target_weight", "rate", F.lit(0).alias("first"), count.alias("end")
+    )
+
+    characters, highest_rate = rates.agg(F.sum(F.col("size") * F.col("rate")), F.max("rate")).first()
+    ranges = max(shuffle_partitions(docs.sparkSession), math.ceil((characters or 0) / RANGE_CHARACTERS))
+    if (highest_rate or 0) > SPREAD_RATE:
+        is_hot = F.col("rate") > SPREAD_RATE
+        runs = runs.where(~is_hot).unionByName(_shorter_runs(runs.where(is_hot)).repartition(ranges, "draw", "first"))
+
+    copies = runs.withColumn("copy", _numbers_in_run(F.lit(1))).select(
+        "row", "copy", "target_weight", "rate", _unit_interval(F.xxhash64("draw", "copy")).alias("shuffle_key")
     )
     # The keys are uniform, so equal ranges are even, and a sort needs no extra pass over the input to sample them.
-    ranges = shuffle_partitions(docs.sparkSession)
     dealt = copies.repartitionById(ranges, (F.col("shuffle_key") * ranges).cast("int"))
     return dealt.sortWithinPartitions("shuffle_key")
 
@@ -65,6 +77,17 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     return replicate(docs, rates, seed).select("row.*")
 
 
+def _numbers_in_run(step: Column) -> Column:
+    """A row for every ``step``-th copy of a run, from its ``first`` up to but not including its ``end``."""
+    return F.explode(F.when(F.col("first") < F.col("end"), F.sequence("first", F.col("end") - 1, step)))
+
+
+def _shorter_runs(runs: DataFrame) -> DataFrame:
+    """Cut a document's run of n copies into runs of about the square root of n."""
+    length = F.ceil(F.sqrt("end"))
+    return runs.withColumn("first", _numbers_in_run(length)).withColumn("end", F.least(F.col("first") + length, "end"))
+
+
 def _listed_weight(weights: Mapping[str | None, float]) -> Column:
     names = [name for name in weights if name is not None]
     table = F.map_from_arrays(

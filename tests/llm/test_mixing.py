@@ -3,7 +3,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from rollcall.llm import mixing
 from rollcall.llm.mixing import mix_sources, replicate, source_rates
 from tests.llm.support import documents, ordered, plan_of
 
@@ -45,6 +47,23 @@ def test_the_order_is_global_and_depends_on_the_seed_but_not_on_the_layout(docs)
     assert not re.search("Python|Pandas|Arrow", plan_of(replicate(docs, rates)))
 
 
+def test_spreading_a_much_repeated_source_changes_the_plan_but_not_the_mix(docs, monkeypatch):
+    rates = source_rates(docs, {"hot": 1, None: 1, "tiny": 1})
+    spread = replicate(docs, rates)
+    monkeypatch.setattr(mixing, "SPREAD_RATE", math.inf)
+    plain = replicate(docs, rates)
+    assert "hashpartitioning(draw" in plan_of(spread) and "hashpartitioning(draw" not in plan_of(plain)
+    assert spread.schema.simpleString() == plain.schema.simpleString() and spread.collect() == plain.collect()
+
+
+def test_a_larger_mix_is_sorted_in_more_and_even_ranges(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_CHARACTERS", 21_000)
+    copies = replicate(docs, source_rates(docs, epochs=2)).select("shuffle_key", F.spark_partition_id()).collect()
+    sizes = Counter(partition for _, partition in copies)
+    assert len(sizes) == 20 and max(sizes.values()) < 2_200
+    assert copies == sorted(copies)
+
+
 def test_odd_rows_are_copied_whole(odd_docs):
     mixed = mix_sources(odd_docs, source_rates(odd_docs, exponent=1, epochs=25))
     assert mixed.columns == odd_docs.columns and ordered(mixed.distinct()) == ordered(odd_docs.distinct())

@@ -17,11 +17,11 @@ from xxhash import xxh3_64_intdigest
 TEXT, START, REGION, END = range(4)
 
 # Elements whose content is never shown as the page's text.
-_UNSEEN = "script|style|title|textarea|template|noscript|iframe|svg|select|button"
+_UNSEEN = "script|style|title|textarea|template|noscript|iframe|svg|select|button|audio|video|canvas|object"
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
-    rf"<(?:!--.*?(?:--!?>|\Z)|({_UNSEEN})(?![\w-]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1\s*>|\Z))"
-    rf"|(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?|[!?][^>]*>?)",
+    rf"<(?:!---?>|!--.*?(?:--!?>|\Z)|({_UNSEEN})(?![\w-]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1\s*>|\Z))"
+    rf"|(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?|[!?/][^>]*>?)",
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -38,13 +38,19 @@ _ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(_HEADINGS, _HEADINGS)
 
 # Tags, and words in a class, id or role, by which a page says that a part is not its article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies share sidebar social sponsor sponsored subscribe widget".split()
+_ADVERT_WORDS = {"ad", "ads", "advert", "advertisement", "advertising", "sponsor", "sponsored"}
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "dialog footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "share sidebar social subscribe widget".split()
 )
 # Classes such as has-sidebar describe an element's surroundings or topic, not the element.
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Elements that may look like furniture although they wrap the article, and how many times more prose that takes.
+_WRAPPERS = {"article", "div", "form", "main", "section"}
+_WRAPPED_PROSE = 4
 
 
 class Outline(NamedTuple):
@@ -71,17 +77,21 @@ class Page:
 
     @classmethod
     def read(cls, source: bytes) -> "Page":
-        """If all text seems to be furniture, a form or a misleading class around the headline is only a wrapper."""
+        """A form or a misleading class around the only headline and most of the prose is taken as a mere wrapper."""
         page = cls(source)
-        return cls(source, page._around_headline) if page._around_headline and not page.texts else page
+        if page.headlines or not page._around_headline:
+            return page
+        unwrapped = cls(source, page._around_headline)
+        is_article = unwrapped.headlines and sum(unwrapped.outline.prose) > _WRAPPED_PROSE * sum(page.outline.prose)
+        return unwrapped if is_article or not page.texts else page
 
     def __init__(self, source: bytes, wrappers: Container[int] = ()):
-        self._wrappers, self._around_headline = wrappers, set()
+        self._wrappers, self._around_headline, self._headline_depth = wrappers, set(), 0
         self.outline = Outline([], [], [], [])
         self.texts: dict[int, str] = {}
         self.headlines: set[int] = set()
         self._open, self._open_tags = [_Element("", 0, False, False)], Counter()
-        self._runs, self._linked, self._in_link = [], 0, False
+        self._runs, self._linked, self._in_link, self._muted_spans = [], 0, False, 0
         self._add(0, REGION)
         parts = _MARKUP.split(source.decode("utf-8-sig", errors="replace"))
         for text, closes, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
@@ -95,12 +105,18 @@ class Page:
             self._close()
 
     def _read_text(self, text: str) -> None:
-        self._runs.append(html.unescape(text))
-        self._linked += self._in_link * len(self._runs[-1].strip())
+        if not self._muted_spans:
+            self._runs.append(html.unescape(text))
+            self._linked += self._in_link * len(self._runs[-1].strip())
 
     def _read_tag(self, tag: str, closes: bool, attributes: str) -> None:
         if tag == "a":
             self._in_link = not closes and "href" in attributes.lower()
+        elif tag in ("span", "ins"):
+            if closes:
+                self._muted_spans = max(self._muted_spans - 1, 0)
+            elif self._muted_spans or _mutes_span(attributes):
+                self._muted_spans += not attributes.endswith("/")
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag in _BLOCKS:
@@ -119,13 +135,17 @@ class Page:
         if element.key in self._wrappers:
             element = element._replace(is_furniture=parent.is_furniture)
         if tag == "h1" and element.is_furniture:
-            self._around_headline = {outer.key for outer in self._open if outer.tag in ("article", "div", "form")}
+            self._around_headline, self._headline_depth = set(), len(self._open)
         self._open.append(element)
         self._open_tags[tag] += 1
         self._add(element.key, REGION if tag in _REGIONS and not parent.in_article else START)
 
     def _close(self) -> str:
-        element, self._in_link = self._open.pop(), False
+        element, self._in_link, self._muted_spans = self._open.pop(), False, 0
+        if len(self._open) < self._headline_depth:
+            self._headline_depth = len(self._open)
+            if element.is_furniture and element.tag in _WRAPPERS:
+                self._around_headline.add(element.key)
         self._open_tags[element.tag] -= 1
         self._add(~element.key, END)
         return element.tag
@@ -155,10 +175,8 @@ class Page:
 @lru_cache(maxsize=4096)
 def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     """An element's role is its tag and its first class or its id, without the digits that number a post."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = _DESCRIPTIVE.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    words = set(re.findall("[a-z]+", names))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    # The id of a heading mostly repeats its text, and so says nothing of its role.
+    names, words, is_hidden = _described(attributes, ("class", "role") if tag in _HEADINGS else ("class", "id", "role"))
     is_site_header = not parent.in_article and (tag == "header" or words - {"site", "page"} == {"header"})
     is_furniture = is_hidden or is_site_header or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
     role = re.sub(r"\d+", "", "".join(names.split()[:1]))
@@ -166,5 +184,20 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     return _Element(tag, _key(parent, f"\n{tag} {role}"), is_furniture, parent.in_article or tag == "article")
 
 
+@lru_cache(maxsize=4096)
+def _mutes_span(attributes: str) -> bool:
+    """Within a block, only hidden text and adverts go. A span named ``comment`` may well be highlighted code."""
+    _, words, is_hidden = _described(attributes, ("class",))
+    return is_hidden or not words.isdisjoint(_ADVERT_WORDS)
+
+
+def _described(attributes: str, naming: tuple[str, ...]) -> tuple[str, set[str], bool]:
+    """The names that the ``naming`` attributes give an element, the words in them, and whether it is hidden."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    names = _DESCRIPTIVE.sub("", _CAMEL_HUMP.sub("-", " ".join(values.get(name, "") for name in naming)).lower())
+    is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "").lower()) is not None
+    return names, set(re.findall("[a-z]+", names)), is_hidden
+
+
 def _key(parent: _Element, name: str) -> int:
     return xxh3_64_intdigest(name.encode(), parent.key) >> 1

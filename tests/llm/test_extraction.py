@@ -82,6 +82,15 @@ def test_odd_pages_each_get_a_text(spark):
         ("<article><p>Read <a href=/x>this</a> first.<p><a href=/y>Then that</a>", "Read this first.\nThen that"),
         ("<form><div id=text-sidebar><h1>Head</h1><p>Body<div class=ad>Buy</div></div></form>", "Head\nBody"),
         ("<header><h1>Site</h1></header><div class=ad>Buy</div><article></article>", ""),
+        ("Skip<div class='grid sidebar-left'><h1>Head</h1><p>The whole long story</div>", "Head\nThe whole long story"),
+        ("Hi<article class='post comments-open'><h1>Head</h1><p>The story</article>", "Head\nThe story"),
+        ("<div class=header><h1>Site</h1></div><div><h2>Head</h2><p>Body</div>", "Head\nBody"),
+        ("<p>Body<div class=sidebar><h1 class=widget-title>Us</h1><p>A long word about our site</div>", "Body"),
+        ("<p>Body<div id=commentsSection>First!</div><div CLASS=adSlot>Buy</div><div role=dialog>Agree</div>", "Body"),
+        ("<p>a <span hidden>b<span>c</span>d</span>e<ins class=ad>f</ins> <span class=comment>g</span>", "a e g"),
+        ("<p>a<span class=ad>never closed<p><span class='ad'/>b<p style='Visibility: hidden'>c", "a\nb"),
+        ("<h2 id=social-history>Social history</h2><p>Body<video>No player</video>", "Social history\nBody"),
+        ("<p>a<!-->b<!--->c</>d</ x>e", "abcde"),
         ("<p>Cut off<a href='/", "Cut off"),
         ("<p>Kept<script>never closed", "Kept"),
     ],
@@ -90,6 +99,10 @@ def test_a_page_alone_is_judged_by_its_markup(html, text):
     assert alone(html) == text
 
 
+def test_thousands_of_nested_headlines_in_a_wrapper_are_all_read():
+    assert len(Page.read(b"<form>" + b"<div><h1>x" * 20_000).headlines) == 20_000
+
+
 def test_a_class_that_is_out_of_order_or_interleaved_is_not_valid():
     template = Template([[1, 2, 3], [4, 5], [6, 7], [8, 9]])
     keys = [1, 4, 50, 5, 4, 51, 5, 6, 2, 7, 8, 9, 9, 8, 3]

@@ -22,6 +22,15 @@ def test_ids_are_those_of_the_tokenizers_library(subwords, plain_ids, texts):
     assert [own.tolist() for own in np.split(ids, np.cumsum(sizes[:-1]))] == [[*plain_ids(text), 0] for text in texts]
 
 
+@pytest.mark.parametrize("part_bytes", [1, 40, 1_000])
+def test_ids_do_not_depend_on_how_a_batch_is_cut_into_parts(subwords, plain_ids, monkeypatch, part_bytes):
+    monkeypatch.setattr("rollcall.llm.subwords.TOKENIZED_BYTES", part_bytes)
+    monkeypatch.setattr("rollcall.llm.subwords._WORDS_AT_ONCE", 7)
+    texts = [prose(1, lang="de"), "", " ".join(AWKWARD * 2), "x" * 300, prose(2, lang="fr")]
+    ids, _ = subwords.encode([text.encode() for text in texts], end_id=0)
+    assert ids.tolist() == [number for text in texts for number in [*plain_ids(text), 0]]
+
+
 @pytest.mark.parametrize("length", [99_000, 1_200_000])
 def test_very_long_runs_are_tokenized_whole(subwords, plain_ids, length):
     text = f"a{' ' * length}b {'c' * length} d"

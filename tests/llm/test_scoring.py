@@ -12,6 +12,7 @@ from rollcall.llm import scoring
 from rollcall.llm.attention import Architecture
 from rollcall.llm.rows import ROW_KEY, keyed
 from rollcall.llm.scoring import SubwordModel
+from rollcall.llm.tasks import BATCH_BYTES
 from rollcall.llm.unigram import count_words, unigram_scores
 from tests.llm.support import documents, odd_rows, ordered
 
@@ -104,6 +105,17 @@ def test_unigram_scores_of_odd_rows_match_brute_force_whatever_is_broadcast(odd_
     assert ordered(found) == ordered(expected)
 
 
+def test_words_are_counted_and_scored_across_the_parts_of_a_large_batch(spark):
+    repeats = BATCH_BYTES // 5
+    texts = [(1, "One two " * repeats), (2, None), (3, "two 3 " * repeats), (4, "one ?")]
+    rows = keyed(documents(spark, texts, partitions=1))
+    counts = count_words(rows.where("doc_id < 4"))
+    assert dict(counts.collect()) == {b"one": repeats, b"two": 2 * repeats, b"3": repeats, b"": 3}
+    scores = unigram_scores(rows, counts).select("sort_id", "n_tokens", "n_known")
+    long = 2 * repeats + 1
+    assert ordered(scores) == [(1, long, long), (2, 1, 1), (3, long, long), (4, 3, 2)]
+
+
 def test_every_odd_row_is_scored_whole(odd_docs, subwords, plain_ids):
     rows = keyed(odd_docs)
     tokenized = scoring.tokenize(rows, subwords, trains=F.col("doc_id") < 25)

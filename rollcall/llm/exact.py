@@ -74,7 +74,8 @@ def split_suspects(docs: DataFrame, spare_bits: int = 10) -> tuple[DataFrame, Da
         )
     )
     replies = map_groups(sent.drop("repeated_here"), "owner", _answer, "sender bigint, owner bigint, bitmap binary")
-    answered = sent.join(replies, ["sender", "owner"])
+    # Stored, or a broadcast join would answer and read replies in one task, with a Python process for each step.
+    answered = sent.join(materialize(replies), ["sender", "owner"])
     return sieve(docs, fingerprint, map_batches(answered, partial(_read_replies, span), "fingerprint bigint"))
 
 

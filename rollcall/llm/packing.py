@@ -62,7 +62,7 @@ def pack(
         tokenizer, (stops, breaks, spaces) = shared.value
         sequences = rows = TaskContext.get().partitionId() << 33
         for batch in sized(batches, limit=TOKENIZED_BYTES):
-            ids, sizes = tokenizer.encode(batch["text"].to_pylist(), end_id)
+            ids, sizes = _tokenized(batch, tokenizer, end_id)
             sentence_ends = np.flatnonzero(breaks[ids[:-1]] | (stops[ids[:-1]] & spaces[ids[1:]])) + 1
             cuts = cheapest_cuts(*possible_cuts(np.cumsum(sizes), sentence_ends, window, penalties), window)
             yield _pieces(batch["doc_id"], ids, sizes, cuts, sequences, rows)
@@ -122,6 +122,14 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> np.
     return np.array(cuts[::-1])
 
 
+def _tokenized(batch: pa.RecordBatch, subwords: Subwords, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """``Subwords.encode`` for a whole batch, a part at a time, as it takes many times the texts' size in memory."""
+    ids, sizes = zip(*(subwords.encode(part["text"].to_pylist(), end_id) for part in sized([batch])))
+    # A worker outlives its task, and would otherwise hold on to Arrow's freed memory through all later jobs.
+    pa.default_memory_pool().release_unused()
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
 def _sentence_marks(subwords: Subwords) -> np.ndarray:
     """Three flags for each id: whether it ends in a stop, whether it ends in a break, and whether it starts blank."""
     pieces = [piece.decode(errors="replace") for piece in subwords.pieces]
@@ -137,6 +145,7 @@ def _pieces(
     firsts = edges[:-1]
     document = document_starts.searchsorted(firsts, "right") - 1
     sequence = cuts.searchsorted(firsts, "right") - 1
+    buffers = [None, pa.py_buffer(edges * _ID_BYTES), pa.py_buffer(ids.astype("<u4", copy=False))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
@@ -146,6 +155,6 @@ def _pieces(
             "sequence_id": first_sequence + sequence,
             "offset": firsts - cuts[sequence],
             "position": first_row + document,
-            "ids": [piece.tobytes() for piece in np.split(ids.astype("<u4", copy=False), firsts[1:])],
+            "ids": pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast(pa.binary()),
         }
     )

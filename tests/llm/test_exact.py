@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.llm import golomb
 from rollcall.llm.exact import drop_exact_copies, exact_groups, split_suspects
 from rollcall.llm.rows import ROW_KEY, keyed, sieve
+from rollcall.sources.scratch import materialize
 from tests.llm.support import documents, odd_rows, ordered, plan_of
 
 
@@ -64,6 +65,19 @@ def test_hardly_any_unique_text_is_suspected_and_none_of_the_others_is_shuffled(
     assert "hashpartitioning" not in plan_of(unique)
 
 
+def test_no_task_needs_more_than_one_python_process(odd_docs, monkeypatch):
+    plans = []
+
+    def noting_plan(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    for module in ("exact", "rows"):
+        monkeypatch.setattr(f"rollcall.llm.{module}.materialize", noting_plan)
+    plans += map(plan_of, split_suspects(odd_docs))
+    assert max(plan.count("InArrow") for plan in plans) == 1
+
+
 def test_an_overfull_sieve_still_parts_the_rows_and_loses_no_wanted_one(spark):
     maybe, others = sieve(spark.range(1_000), F.col("id"), spark.range(0, 1_000, 20), words=2)
     maybe, others = ({row.id for row in part.collect()} for part in (maybe, others))

@@ -4,13 +4,24 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rollcall.llm.packing import Penalties, assemble, cheapest_cuts, pack, possible_cuts
+from rollcall.llm.subwords import Subwords
+from rollcall.llm.tasks import BATCH_BYTES
 from tests.llm.support import documents, odd_rows, ordered, plan_of, prose
 
 AWKWARD = [" ", "  ", "\n", "\t", " ", "\u0085", " ", "\x1c", "'s", "'", "é", "a", "7", ".", "<|endoftext|>"]
 
 
+class FrugalSubwords(Subwords):
+    """Refuses more text at once than a task should work on."""
+
+    def encode(self, texts, end_id):
+        assert sum(map(len, texts[:-1])) <= BATCH_BYTES
+        return super().encode(texts, end_id)
+
+
 def ids_of(row):
     return np.frombuffer(row.ids, "<u4").tolist()
 
@@ -78,6 +89,16 @@ def test_the_pieces_of_odd_rows_give_back_every_document_in_order(odd_docs, subw
         assert all(before[1] == after[0] for before, after in pairwise(edges)) and edges[-1][1] <= window
 
 
+def test_a_large_batch_is_tokenized_in_parts_but_packed_as_one(spark, plain_ids):
+    text, copies = prose(0, 2_000), 400
+    assert len(text) * copies > 2 * BATCH_BYTES
+    docs = spark.range(copies, numPartitions=1).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    ids = [*plain_ids(text), 0]
+    pieces = pack(docs, FrugalSubwords(), window=copies * len(ids)).collect()
+    assert [(piece.sequence_id, piece.offset) for piece in pieces] == [(0, row * len(ids)) for row in range(copies)]
+    assert all(ids_of(piece) == ids for piece in pieces)
+
+
 def test_prose_is_cut_after_sentences_with_little_padding(spark, subwords):
     docs = documents(spark, [(number, prose(number, 50 + 7 * number)) for number in range(150)], partitions=1)
     pieces = pack(docs, subwords).collect()

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm import golomb
-from rollcall.llm.rows import sieve
 from rollcall.llm.tasks import Batches, group_count, ids_and_texts, map_batches, map_groups, text_bytes
+from rollcall.operators.bloom import sieve
 from rollcall.operators.joins import join_on_group
 from rollcall.operators.latest import first_per_key
 from rollcall.sources.scratch import materialize

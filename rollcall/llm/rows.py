@@ -1,41 +1,16 @@
-"""Telling rows apart, and picking a few out of a large table without shuffling the others."""
+"""Telling rows apart, also those that share an id or have none."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.bloom import sieve
 from rollcall.sources.scratch import materialize
 
-# The most 64-bit words in the Bloom filter that is sent to every executor.
-SIEVE_WORDS = 1 << 22
 # Stands in for a null ``doc_id``, which thereby comes after all others.
 LAST_ID = 2**63 - 1
 ROW_KEY = ["sort_id", "twin"]
 
 
-def sieve(rows: DataFrame, key: Column, wanted: DataFrame, words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose ``key`` may be in the single column of ``wanted``, and those whose key is not.
-
-    The test is a blocked Bloom filter of at most ``words`` rows, so no row is shuffled. With the default size, about
-    1 in 100 other rows passes at 25 million wanted keys, and more beyond. That costs time but changes no result.
-    """
-
-    def word_and_bits(value: Column) -> tuple[Column, Column]:
-        hashed = F.xxhash64(value)
-        one, two, three = (
-            F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, at).bitwiseAND(63).cast("int"))
-            for at in (46, 52, 58)
-        )
-        return F.pmod(hashed, F.lit(words)), one.bitwiseOR(two).bitwiseOR(three)
-
-    word, bits = word_and_bits(wanted[0])
-    bloom = materialize(wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("filled")))
-    word, bits = word_and_bits(key)
-    tested = rows.select(F.struct("*").alias("row"), word.alias("word"), bits.alias("bits"))
-    tested = tested.join(F.broadcast(bloom), "word", "left")
-    passes = F.col("filled").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
-    return tested.where(passes).select("row.*"), tested.where(~passes).select("row.*")
-
-
 def keyed(docs: DataFrame) -> DataFrame:
     """Each row as the struct ``row``, beside its ``doc_id`` and ``text`` and a unique, repeatable ``ROW_KEY``.
 

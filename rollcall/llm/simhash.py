@@ -10,8 +10,9 @@ from xxhash import xxh64_intdigest
 
 from rollcall.llm.hamming import code_components
 from rollcall.llm.pigeonhole import BITS, bit_matrix
-from rollcall.llm.rows import ROW_KEY, keyed, sieve
+from rollcall.llm.rows import ROW_KEY, keyed
 from rollcall.llm.tasks import text_function
+from rollcall.operators.bloom import sieve
 from rollcall.operators.joins import join_on_group
 from rollcall.sources.scratch import materialize
 

@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.model import USER_KEY
+from rollcall.operators.bloom import sieve
 from rollcall.operators.changes import merge_counts
 from rollcall.operators.joins import join_on_group, union_all
 
+# The longest list of customers that may be sent to every executor. Each join with it sends it again.
+MAX_BROADCAST_CUSTOMERS = 50_000
+# The most 64-bit words in the Bloom filter that is sent in place of a longer list.
+CUSTOMER_SIEVE_WORDS = 1 << 19
+
 
 def silent_customers(tables: Mapping[str, DataFrame], cutoff: datetime) -> DataFrame:
     """The customers whose record times in all tables lie before the cutoff: ``last_seen``, and their rows in each.
@@ -25,13 +31,13 @@ def silent_customers(tables: Mapping[str, DataFrame], cutoff: datetime) -> DataF
 
 
 def of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """The rows that belong to these customers."""
-    return rows.join(customers.select(*USER_KEY), list(USER_KEY), "left_semi").select(*rows.columns)
+    """The rows that belong to these customers, who are counted first and so should be a stored table."""
+    return _join_customers(rows, customers, "left_semi")
 
 
 def without_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """All other rows, also those that belong to nobody."""
-    return rows.join(customers.select(*USER_KEY), list(USER_KEY), "left_anti").select(*rows.columns)
+    return _join_customers(rows, customers, "left_anti")
 
 
 def corrected_counts(counters: DataFrame, gone: DataFrame, come: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -43,3 +49,16 @@ def corrected_counts(counters: DataFrame, gone: DataFrame, come: DataFrame, dime
 def with_count(rows: DataFrame, counters: DataFrame, dimensions: Sequence[str], name: str) -> DataFrame:
     """Add the counter of each row's group as the column ``name``."""
     return join_on_group(rows, counters.withColumnRenamed("customer_count", name), dimensions)
+
+
+def _join_customers(rows: DataFrame, customers: DataFrame, how: str) -> DataFrame:
+    """Filter rows by a list of customers. If it is long, the rows that may be on it are compared in a shuffle.
+
+    Left to itself, Spark broadcasts even a long list: it takes the ids to be a small share of their compressed files.
+    """
+    keys = customers.select(*USER_KEY)
+    if keys.count() <= MAX_BROADCAST_CUSTOMERS:
+        return rows.join(keys, list(USER_KEY), how).select(*rows.columns)
+    doubtful, unlisted = sieve(rows, F.col("user_id"), keys, CUSTOMER_SIEVE_WORDS)
+    checked = doubtful.join(keys.hint("merge"), list(USER_KEY), how).select(*rows.columns)
+    return checked.unionByName(unlisted) if how == "left_anti" else checked

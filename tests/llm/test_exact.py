@@ -72,8 +72,8 @@ def test_no_task_needs_more_than_one_python_process(odd_docs, monkeypatch):
         plans.append(plan_of(rows))
         return materialize(rows)
 
-    for module in ("exact", "rows"):
-        monkeypatch.setattr(f"rollcall.llm.{module}.materialize", noting_plan)
+    for module in ("llm.exact", "operators.bloom"):
+        monkeypatch.setattr(f"rollcall.{module}.materialize", noting_plan)
     plans += map(plan_of, split_suspects(odd_docs))
     assert max(plan.count("InArrow") for plan in plans) == 1
 

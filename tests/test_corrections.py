@@ -3,9 +3,11 @@
 import pytest
 
 from rollcall.model import CUSTOMER_COLUMNS, EVENT_COLUMNS, INPUT_TABLES, schema_of
+from rollcall.operators.corrections import of_customers, without_customers
 from rollcall.plans import corrections
+from rollcall.sources.scratch import materialize
 from rollcall.sources.versioned import VersionedTable
-from tests.support import at, deliver, event, payload, record, tuples_of
+from tests.support import at, deliver, event, final_plan, payload, record, tuples_of
 
 
 def table(spark, root, name, *columns):
@@ -34,6 +36,24 @@ def test_only_customers_seen_before_the_cutoff_and_never_since_are_erased(spark,
     assert table(spark, tmp_path / "job", "geography_counters", "city", "customer_count") == {("X", 5): 1}
 
 
+@pytest.mark.parametrize(("listed", "is_broadcast"), [(10, True), (60_000, False)])
+def test_only_a_short_list_of_customers_is_broadcast(spark, listed, is_broadcast):
+    customers = materialize(spark.range(listed).selectExpr("string(nullif(id, 0)) AS user_id"))
+    rows = spark.createDataFrame([("1",), ("1",), ("2",), ("other",), ("other",), (None,)], "user_id string")
+    chosen, others = of_customers(rows, customers), without_customers(rows, customers)
+    assert tuples_of(chosen) == {("1",): 2, ("2",): 1}
+    assert tuples_of(others) == {("other",): 2, (None,): 1}
+    assert ["BroadcastHashJoin [user_id" in final_plan(part) for part in (chosen, others)] == [is_broadcast] * 2
+
+
+def test_a_customer_whom_the_sieve_lets_through_by_chance_is_kept(spark, monkeypatch):
+    monkeypatch.setattr("rollcall.operators.corrections.MAX_BROADCAST_CUSTOMERS", 0)
+    monkeypatch.setattr("rollcall.operators.corrections.CUSTOMER_SIEVE_WORDS", 1)
+    rows, customers = (spark.range(count).selectExpr("string(nullif(id, 0)) AS user_id") for count in (200, 30))
+    assert tuples_of(of_customers(rows, customers)) == {(str(user),): 1 for user in range(1, 30)}
+    assert tuples_of(without_customers(rows, customers)) == {(user,): 1 for user in [None, *map(str, range(30, 200))]}
+
+
 def test_withdrawals_add_up_survive_a_crash_and_are_not_repeated(spark, tmp_path, monkeypatch):
     history = [("a", "X", 0), ("a", "Y", 10), ("a", "Z", 20), ("b", "Z", 29), ("c", "Y", 25), ("c", "X", 30)]
     deliver(tmp_path, "profile_events", [event(user, time, time, time, city=city) for user, city, time in history])

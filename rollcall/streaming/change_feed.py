Compare changes with the stored feed only on a retry

Symptom: stream_change_feed read almost six rows for each event of its input.
Evidence: On 500,000 events, the 285,943 changes went to a scratch folder and were read back four times to look for repeats, which only an interrupted batch can have.
Fix: Append a batch's changes straight to the feed. A batch that an earlier run left unfinished is still compared with the feed, so a restart repeats nothing.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 753 -> 723 s, shuffle 2.37 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.82 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2020 -> 1666 s, shuffle 14.59 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 25.89 -> 17.21 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 659 -> 624 s, shuffle 2.21 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.50 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -42,6 +42,7 @@ class ChangeFeedFlow:
         self._inbox.run(stream)
         ends = self._moves.tables["ends"]
         if ends.version() > self._moves.version():
+            self._moves.interrupted = ends.version()
             self._feed(ends.version())
         for end in self._range_ends(self._events_between(self._moves.end(), None)):
             ends.replace(self._moves.spark.range(1, numPartitions=1).select(_literal(end).alias("end")).select("end.*"))
@@ -87,6 +88,8 @@ class _MoveFlow(LatestRowFlow):
         self.declare("ends", _POSITION_SCHEMA)
         schema = schema_of([*EVENT_ID, "delta", *self.keys, *columns])
         self.feed = DatedTable(spark, f"{root}/feed", schema, "processing_timestamp")
+        # The range that an earlier run left unfinished. No other can find any of its changes in the feed already.
+        self.interrupted: int | None = None
 
     def end(self, version: int | None = None) -> Row | None:
         """The last position of a range, by default of the newest one that was begun."""
@@ -106,8 +109,11 @@ class _MoveFlow(LatestRowFlow):
             candidate = as_candidate(self.order, self.columns)
             arrivals = timeline.with_scans(union_all([fresh, stored]), incumbent=max_before(candidate))
             moves = group_moves(arrivals.where("_is_fresh"), self.order, self.columns, "incumbent")
-            changes = materialize(sign_updates(moves, self.columns, keep=[*EVENT_ID, *self.keys]))
-            self.feed.append(self.feed.unseen(changes, [*EVENT_ID, "delta"]))
+            # The inbox holds each event once, so no change comes twice.
+            changes = sign_updates(moves, self.columns, keep=[*EVENT_ID, *self.keys])
+            if batch.version == self.interrupted:
+                changes = self.feed.unseen(materialize(changes), [*EVENT_ID, "delta"])
+            self.feed.append(changes)
             state.add(accept_updates(batch.rows, stored, self.keys, self.order), batch.version)
 
 

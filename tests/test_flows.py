@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from rollcall.model import ARRIVAL_ORDER, GEOGRAPHY
 from rollcall.plans import counters, counters_sql, customers, ingest, monitoring
+from rollcall.sources.dated import DatedTable
 from rollcall.sources.tables import stream_table
 from rollcall.streaming.change_feed import ChangeFeedFlow
 from rollcall.streaming.messages import MESSAGE_KEY, UniqueMessageFlow
@@ -26,7 +27,7 @@ from tests.support import (
     tuples_of,
 )
 
-HALF_HOUR = 1_800
+HALF_HOUR, DAY = 1_800, 86_400
 
 
 def forget_last_batch(root):
@@ -37,6 +38,12 @@ def forget_last_batch(root):
         file.unlink()
 
 
+def fed(spark, flow, data_dir):
+    """Run a feed of cities over the delivered events, and return all that it then holds."""
+    flow.run(stream_table(spark, data_dir, "profile_events"))
+    return tuples_of(flow.feed().select("record_offset", "delta", "city"))
+
+
 def test_a_late_event_joins_two_sessions_and_a_replayed_batch_adds_nothing(spark, tmp_path):
     def sessions():
         return tuples_of(monitoring.stream_update_sessions(spark, tmp_path, tmp_path / "job"))
@@ -117,6 +124,51 @@ def test_shuffled_files_in_bounded_batches_give_the_feed_of_one_batch(spark, odd
     assert_same_rows(flow.feed(), run_sql(counters_sql.STREAM_CHANGE_FEED, odd_dir))
 
 
+def test_new_changes_reach_the_feed_without_being_read_back(spark, tmp_path, monkeypatch):
+    compared, unseen = [], DatedTable.unseen
+
+    def note(table, *args, **options):
+        compared.append(table.path.rpartition("/")[2])
+        return unseen(table, *args, **options)
+
+    monkeypatch.setattr(DatedTable, "unseen", note)
+    flow = ChangeFeedFlow(spark, tmp_path / "job", ["city"])
+    for offset, city in enumerate("XY"):
+        deliver(tmp_path, "profile_events", [event("a", offset, offset, city=city)] * 2)
+        feed = fed(spark, flow, tmp_path)
+    assert feed == {(0, 1, "X"): 1, (1, -1, "X"): 1, (1, 1, "Y"): 1}
+    assert compared == ["inbox", "inbox"]
+
+
+def test_a_half_written_range_is_completed_without_repeats(spark, tmp_path, monkeypatch):
+    append = DatedTable.append
+
+    def crash_in_the_feed(table, rows):
+        if "delta" not in rows.columns:
+            return append(table, rows)
+        append(table, rows.where("delta = 1"))
+        raise OSError("planned crash")
+
+    deliver(tmp_path, "profile_events", [event("a", 0, 0, city="X"), event("a", 1, 1, processed=DAY, city=None)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned crash"):
+        patch.setattr(DatedTable, "append", crash_in_the_feed)
+        fed(spark, ChangeFeedFlow(spark, tmp_path / "job", ["city"]), tmp_path)
+    deliver(tmp_path, "profile_events", [event("b", 2, 2, processed=DAY, city="Y")])
+    feed = fed(spark, ChangeFeedFlow(spark, tmp_path / "job", ["city"]), tmp_path)
+    assert feed == {(0, 1, "X"): 1, (1, -1, "X"): 1, (1, 1, None): 1, (2, 1, "Y"): 1}
+
+
+def test_the_change_feed_takes_empty_files_nulls_blanks_and_copies(spark, tmp_path):
+    flow = ChangeFeedFlow(spark, tmp_path / "job", ["city"])
+    deliver(tmp_path, "profile_events", [])
+    assert not fed(spark, flow, tmp_path)
+    rows = [event("", None, 0, city=None), event("", None, 1, city=""), event("a", 0, None, city="X")]
+    left_out = [event(None, 0, 2, city="no customer"), event("b", 0, 3, processed=None, city="never processed")]
+    for _ in range(2):
+        deliver(tmp_path, "profile_events", (rows + left_out) * 2)
+        assert fed(spark, flow, tmp_path) == {(0, 1, None): 1, (1, -1, None): 1, (1, 1, ""): 1, (None, 1, "X"): 1}
+
+
 def test_an_unseen_event_from_before_the_end_of_the_feed_is_refused(spark, tmp_path):
     deliver(tmp_path, "profile_events", [event("a", 5, 2, city="Y")])
     feed = tuples_of(counters.stream_change_feed(spark, tmp_path, tmp_path / "job"))

Stop scanning the change feed's backlog just to count it

Symptom: stream_change_feed read all waiting events one more time before it began to feed them.
Evidence: On 500,000 events, a stage read 494,999 rows from 56 day folders to return one count and one last position.
Fix: Take the last position from the two newest folders, and bound the count by the totals that the flow already keeps. A large batch's customers are counted only if there is a stored state to look them up in.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 753 -> 723 s, shuffle 2.37 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.82 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2020 -> 1666 s, shuffle 14.59 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 25.89 -> 17.21 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 659 -> 624 s, shuffle 2.21 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.50 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.clock import utc_date
 from rollcall.model import ARRIVAL_ORDER, EVENT_ID, schema_of
 from rollcall.operators.changes import accept_updates, as_candidate, group_moves, sign_updates
-from rollcall.operators.joins import union_all
+from rollcall.operators.joins import KeyFilter, union_all
 from rollcall.operators.timeline import Timeline, max_before
 from rollcall.sources.dated import DatedTable
 from rollcall.sources.scratch import materialize, temporary_steps
@@ -44,7 +44,7 @@ class ChangeFeedFlow:
         if ends.version() > self._moves.version():
             self._moves.interrupted = ends.version()
             self._feed(ends.version())
-        for end in self._range_ends(self._events_between(self._moves.end(), None)):
+        for end in self._range_ends(self._moves.end()):
             ends.replace(self._moves.spark.range(1, numPartitions=1).select(_literal(end).alias("end")).select("end.*"))
             self._feed(ends.version())
 
@@ -59,25 +59,31 @@ class ChangeFeedFlow:
         """A range's end is stored before its events are applied, so a retry takes the same ones."""
         self._moves.process(self._events_between(self._moves.end(version - 1), self._moves.end(version)), version)
 
-    def _events_between(self, after: Row | None, up_to: Row | None) -> DataFrame:
+    def _days_between(self, after: Row | None, up_to: Row | None) -> list[str]:
         days = self._inbox.events.days()
-        days = [day for day in days if (not after or after.day <= day) and (not up_to or day <= up_to.day)]
-        events = self._inbox.events.read(days)
+        return [day for day in days if (not after or after.day <= day) and (not up_to or day <= up_to.day)]
+
+    def _events_between(self, after: Row | None, up_to: Row | None, days: Sequence[str] | None = None) -> DataFrame:
+        events = self._inbox.events.read(self._days_between(after, up_to) if days is None else days)
         events = events.where(_position() > _literal(after)) if after else events
         return events.where(_position() <= _literal(up_to)) if up_to else events
 
-    def _range_ends(self, pending: DataFrame) -> Iterator[Row]:
+    def _range_ends(self, after: Row | None) -> Iterator[Row]:
         """One position for each batch. All but the last come from a sample, which only evens the batches out."""
-        positions = pending.select(_position().alias("end"))
-        count, last = positions.agg(F.count("*"), F.max("end")).first()
-        batch_rows = math.ceil(batch_bytes(pending.sparkSession) / _BYTES_PER_EVENT)
-        if count > batch_rows:
+        days = self._days_between(after, None)
+        # The last position lies on the newest day, whose folder is followed at most by that of rows without a time.
+        older, newest = days[:-2], days[-2:]
+        count, last = self._events_between(after, None, newest).agg(F.count("*"), F.max(_position())).first()
+        if not count:
+            return
+        batch_rows = math.ceil(batch_bytes(self._inbox.spark) / _BYTES_PER_EVENT)
+        if count > batch_rows or (older and self._inbox.backlog_may_exceed(batch_rows)):
             step = min(_SAMPLES_PER_BATCH, batch_rows)
+            positions = self._events_between(after, None).select(_position().alias("end"))
             sample = positions.where(F.col("end") < _literal(last)).sample(step / batch_rows, seed=0)
             numbered = sample.withColumn("number", F.row_number().over(Window.orderBy("end")))
             yield from sorted(row.end for row in numbered.where(F.col("number") % step == 0).collect())
-        if count:
-            yield last
+        yield last
 
 
 class _MoveFlow(LatestRowFlow):
@@ -104,7 +110,9 @@ class _MoveFlow(LatestRowFlow):
             return
         with temporary_steps():
             customers = fresh.select(*self.keys).distinct()
-            stored = materialize(state.look_up(batch.keys(self.keys)).join(customers, list(self.keys), "left_semi"))
+            # Counting a large batch's distinct customers pays only if there is a state to thin out.
+            wanted = batch.keys(self.keys) if state.folders() else KeyFilter(batch.rows, self.keys, batch.row_count)
+            stored = materialize(state.look_up(wanted).join(customers, list(self.keys), "left_semi"))
             timeline = Timeline.fit(fresh, self.keys, _STORED_THEN_ARRIVED, batch.row_count)
             candidate = as_candidate(self.order, self.columns)
             arrivals = timeline.with_scans(union_all([fresh, stored]), incumbent=max_before(candidate))
@@ -134,6 +142,11 @@ class _InboxFlow(Flow):
             raise RuntimeError(f"Unseen events arrived before the end of the feed in {self.root}; build a new feed.")
         self.events.append(unseen)
 
+    def backlog_may_exceed(self, row_count: int) -> bool:
+        """Whether more events than this can be waiting. After lost progress, the intake may not cover them all."""
+        taken, fed = (sum(row.row_count for row in flow.intake().collect()) for flow in (self, self._moves))
+        return taken - fed > row_count or self._first_version() > 1
+
 
 def _position() -> Column:
     time, *place = ARRIVAL_ORDER

@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollcall.model import ARRIVAL_ORDER, GEOGRAPHY
+from rollcall.operators import joins
 from rollcall.plans import counters, counters_sql, customers, ingest, monitoring
 from rollcall.sources.dated import DatedTable
-from rollcall.sources.tables import stream_table
+from rollcall.sources.tables import BATCH_BYTES_SETTING, stream_table
+from rollcall.sources.versioned import VersionedTable
 from rollcall.streaming.change_feed import ChangeFeedFlow
 from rollcall.streaming.messages import MESSAGE_KEY, UniqueMessageFlow
 from tests.support import (
@@ -169,6 +171,52 @@ def test_the_change_feed_takes_empty_files_nulls_blanks_and_copies(spark, tmp_pa
         assert fed(spark, flow, tmp_path) == {(0, 1, None): 1, (1, -1, None): 1, (1, 1, ""): 1, (None, 1, "X"): 1}
 
 
+def test_the_end_of_a_backlog_is_found_without_reading_its_older_days(spark, tmp_path, monkeypatch):
+    days_read, read = [], DatedTable.read
+
+    def note(table, days=None):
+        stored = read(table, days)
+        days_read.extend({file.split("/")[-2] for file in stored.inputFiles() if "/inbox/" in file})
+        return stored
+
+    monkeypatch.setattr(DatedTable, "read", note)
+    rows = [event(f"u{day}", 0, day, processed=day * DAY, city="X") for day in range(4)]
+    deliver(tmp_path, "profile_events", [*rows, event("never processed", 0, 9, processed=None)])
+    flow = ChangeFeedFlow(spark, tmp_path / "job", ["city"])
+    assert fed(spark, flow, tmp_path) == {(day, 1, "X"): 1 for day in range(4)}
+    assert [days_read.count(f"day={at(day * DAY).date()}") for day in range(4)] == [1, 1, 1, 2]
+
+
+def test_a_backlog_is_still_cut_into_batches_after_its_progress_and_input_are_lost(spark, tmp_path, monkeypatch):
+    rows = [event(f"u{day}", 0, day, processed=day * DAY, city="X") for day in range(4)]
+    deliver(tmp_path / "expired", "profile_events", rows[:3])
+    deliver(tmp_path / "kept", "profile_events", rows[3:])
+    flow = ChangeFeedFlow(spark, tmp_path / "job", ["city"])
+    with monkeypatch.context() as patch:
+        patch.setattr(flow, "_range_ends", lambda after: [])
+        assert not fed(spark, flow, tmp_path / "expired")
+    shutil.rmtree(tmp_path / "job" / "progress")
+    with settings(spark, {BATCH_BYTES_SETTING: "128"}):
+        assert fed(spark, flow, tmp_path / "kept") == {(day, 1, "X"): 1 for day in range(4)}
+    assert flow.batches() == 2
+
+
+def test_the_feed_counts_customers_only_when_there_is_a_state_to_thin_out(spark, tmp_path, monkeypatch):
+    key_counts, look_up = [], VersionedTable.look_up
+
+    def note(table, wanted):
+        key_counts.append(wanted.key_count)
+        return look_up(table, wanted)
+
+    monkeypatch.setattr(VersionedTable, "look_up", note)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
+    flow = ChangeFeedFlow(spark, tmp_path / "job", ["city"])
+    for offsets in ([0, 1, 2], [3, 4, 5]):
+        deliver(tmp_path, "profile_events", [event("a", 0, offset, city="X") for offset in offsets])
+        assert fed(spark, flow, tmp_path) == {(0, 1, "X"): 1}
+    assert key_counts == [3, 1]
+
+
 def test_an_unseen_event_from_before_the_end_of_the_feed_is_refused(spark, tmp_path):
     deliver(tmp_path, "profile_events", [event("a", 5, 2, city="Y")])
     feed = tuples_of(counters.stream_change_feed(spark, tmp_path, tmp_path / "job"))

Scan a batch for repeats only as far as stored rows can match

Symptom: stream_dedup_records went over each cached batch five times.
Evidence: On 160,000 records, three of the passes counted the batch again, listed its days and built a 13 MB broadcast of its keys, even with nothing stored to compare them with.
Fix: DatedTable.unseen takes the count that the flow already has, lists days only if the table has rows, and builds the key filter only if one of those days is stored. The change feed's inbox uses the same step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 278 -> 261 s, shuffle 1.50 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 8.85 -> 3.75 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 886 -> 767 s, shuffle 9.55 -> 8.88 GB, spill 0.00 -> 0.00 GB, read 49.26 -> 20.96 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 300 -> 252 s, shuffle 1.50 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 8.85 -> 3.75 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -34,12 +34,15 @@ class DatedTable:
         wanted = self.days() if days is None else sorted(set(days).intersection(self.days()))
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/day={day}" for day in wanted))
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
+    def unseen(
+        self, rows: DataFrame, keys: Sequence[str], prefer: Sequence[str] = (), row_count: int | None = None
+    ) -> DataFrame:
         """One row, the least in ``prefer``, for each value of ``keys`` that the table lacks. Keys include the time.
 
-        Appending only these makes a retry harmless, however much of the first attempt was written.
+        Appending only these makes a retry harmless, however much of the first attempt was written. A known
+        ``row_count`` saves a pass over the rows.
         """
-        stored = KeyFilter.of(rows, keys).narrow(self.read(self.days_of(rows)).select(*keys))
+        stored = self._stored_keys(rows, keys, row_count)
         both = union_all([rows.withColumn("_is_new", F.lit(True)), stored.withColumn("_is_new", F.lit(False))])
         return first_per_key(both, keys, ["_is_new", *prefer], 1, "_rank").where("_is_new").select(*rows.columns)
 
@@ -47,5 +50,13 @@ class DatedTable:
         dated = rows.withColumn("day", self._day()).hint("rebalance", F.col("day"))
         dated.write.mode("append").partitionBy("day").parquet(self.path, compression=table_codec(self.spark))
 
+    def _stored_keys(self, rows: DataFrame, keys: Sequence[str], row_count: int | None) -> DataFrame:
+        """At least the stored keys that the rows repeat. The rows are scanned only while there can still be any."""
+        if days := set(self.days()):
+            days &= set(self.days_of(rows))
+        stored = self.read(days).select(*keys)
+        # The limit lets the optimizer drop the empty scan.
+        return KeyFilter.of(rows, keys, row_count).narrow(stored) if days else stored.limit(0)
+
     def _day(self) -> Column:
         return F.coalesce(utc_date(self.time_column).cast("string"), F.lit("unknown"))

@@ -137,7 +137,7 @@ class _InboxFlow(Flow):
         return self._moves.prepare(stream)
 
     def apply(self, batch: Batch) -> None:
-        unseen, end = self.events.unseen(batch.rows, EVENT_ID), self._moves.end()
+        unseen, end = self.events.unseen(batch.rows, EVENT_ID, row_count=batch.row_count), self._moves.end()
         if end and not unseen.where(_position() <= _literal(end)).isEmpty():
             raise RuntimeError(f"Unseen events arrived before the end of the feed in {self.root}; build a new feed.")
         self.events.append(unseen)

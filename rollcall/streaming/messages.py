@@ -32,7 +32,7 @@ class UniqueMessageFlow(Flow):
         return stream.select(*RECORD_COLUMNS).withColumns(digest)
 
     def apply(self, batch: Batch) -> None:
-        self.stored.append(self.stored.unseen(batch.rows, MESSAGE_KEY, prefer=_POSITION))
+        self.stored.append(self.stored.unseen(batch.rows, MESSAGE_KEY, prefer=_POSITION, row_count=batch.row_count))
 
     def messages(self) -> DataFrame:
         return self.stored.read()

@@ -1,10 +1,12 @@
 """The other flows across batches and restarts. The records, sound and corrupted, are made up for the tests."""
 
+import re
 import shutil
 from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rollcall.model import ARRIVAL_ORDER, GEOGRAPHY
 from rollcall.operators import joins
@@ -13,12 +15,14 @@ from rollcall.sources.dated import DatedTable
 from rollcall.sources.tables import BATCH_BYTES_SETTING, stream_table
 from rollcall.sources.versioned import VersionedTable
 from rollcall.streaming.change_feed import ChangeFeedFlow
+from rollcall.streaming.flow import Batch
 from rollcall.streaming.messages import MESSAGE_KEY, UniqueMessageFlow
 from tests.support import (
     assert_same_rows,
     at,
     deliver,
     event,
+    final_plan,
     payload,
     record,
     records_frame,
@@ -96,6 +100,34 @@ def test_a_batch_of_messages_reads_only_the_days_of_its_own_records(spark, tmp_p
     assert tuples_of(unseen.select("record_offset")) == {(99,): 1}
 
 
+@pytest.mark.parametrize(("stored_times", "passes"), [([], 1), ([-DAY], 2), ([0], 3)])
+def test_a_batch_is_scanned_again_only_as_far_as_stored_messages_can_match(spark, tmp_path, stored_times, passes):
+    flow, reads = UniqueMessageFlow(spark, tmp_path / "job"), spark.sparkContext.accumulator(0)
+    flow.stored.append(flow.prepare(records_frame(spark, [record("x", 0, time=time) for time in stored_times])))
+    is_read = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    rows = flow.prepare(records_frame(spark, [record("x", 1), record("y", 2), record("y", 3)])).where(is_read())
+    flow.apply(Batch(rows, 3, 1))
+    assert reads.value == 3 * passes
+    expected = {(b"x", at(time)): 1 for time in [*stored_times, 0]} | {(b"y", at(0)): 1}
+    assert tuples_of(flow.messages().select("record_value", "record_timestamp")) == expected
+
+
+def test_first_messages_need_no_broadcast_and_lose_their_copies_before_the_shuffle(spark, tmp_path):
+    flow = UniqueMessageFlow(spark, tmp_path / "job")
+    plan = final_plan(flow.stored.unseen(flow.prepare(records_frame(spark, [record("x")] * 20)), MESSAGE_KEY))
+    assert plan.count("Exchange") == 1 and "FileScan" not in plan
+    assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
+
+
+def test_null_and_empty_messages_count_once_on_first_new_and_known_days(spark, tmp_path):
+    flow = UniqueMessageFlow(spark, tmp_path / "job")
+    for version, times in enumerate([[], [0], [None], [0, None]], 1):
+        rows = [record(value, 9 - version, time=time) for time in times for value in (None, b"")]
+        flow.process(flow.prepare(records_frame(spark, rows * 2)), version)
+    stored = flow.messages().select("value_bytes", "record_timestamp", "record_offset")
+    assert tuples_of(stored) == {(None, at(0), 7): 1, (0, at(0), 7): 1, (None, None, 6): 1, (0, None, 6): 1}
+
+
 def test_the_change_feed_reports_each_move_once(spark, tmp_path):
     def feed():
         flow = ChangeFeedFlow(spark, tmp_path / "job", ["city"])

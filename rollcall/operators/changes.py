Shuffle narrow rows for the daily demographic counts

Symptom: daily_demographic_counts shuffled more bytes than its whole input table holds.
Evidence: On 500,000 events, the shuffle by customer wrote 30 of 53 MB. Each row carried the full event order and the group twice, as columns and again as a struct.
Fix: Compare a customer's days by record time alone, since the later day wins a tie, and run the windows on plain columns. A hot customer is still reduced to one row a day before the first shuffle.
Effect: at 1 GB of input CPU 212 -> 221 s, shuffle 0.54 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 109 -> 84 MB; at 6 GB of input CPU 418 -> 393 s, shuffle 3.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 235 MB; with hot keys, at 1 GB of input CPU 203 -> 154 s, shuffle 0.47 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 109 -> 84 MB.

@@ -91,7 +91,7 @@ def upsert_later(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order
     return latest_per_key(rows, keys, [*compared, "_is_stored", *batch_only]).select(*stored.columns)
 
 
-def as_candidate(order: Sequence[str], dimensions: Sequence[str]) -> Column:
+def as_candidate(order: Sequence[Column | str], dimensions: Sequence[Column | str]) -> Column:
     """A row as a contender for being its key's current one. The greatest candidate so far is the current row."""
     return F.struct(F.struct(*order).alias("position"), F.struct(*dimensions).alias("group"))
 

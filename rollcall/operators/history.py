@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.clock import MICROS_PER_DAY, utc_date, utc_monday
@@ -79,16 +79,13 @@ def trimmed(events: DataFrame, keep_days: int) -> DataFrame:
 def daily_counts(events: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The customers in each group at the end of every day on which events were processed.
 
-    Only moves between groups are summed up; a customer is not repeated for the days on which nothing changed. Both
-    windows see at most one row per calendar day.
+    Only moves between groups are summed up; a customer is not repeated for the days on which nothing changed. The
+    windows over a customer and over a group see at most one row per calendar day.
     """
     dated = events.withColumn("day", utc_date("processing_timestamp"))
     days = dated.select(F.col("day").alias("count_date")).distinct()
-    earlier_days = Window.partitionBy(*USER_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    day_ends = latest_per_key(dated, [*USER_KEY, "day"]).withColumn(
-        "incumbent", F.max(as_candidate(EVENT_ORDER, dimensions)).over(earlier_days)
-    )
-    moves = sign_updates(group_moves(day_ends, EVENT_ORDER, dimensions, "incumbent"), dimensions, keep=["day"])
+    day_ends = latest_per_key(dated, [*USER_KEY, "day"])
+    moves = sign_updates(_daily_moves(day_ends, dimensions), dimensions, keep=["day"])
     by_day = Window.partitionBy(*dimensions).orderBy("day")
     holds_until = F.coalesce(F.date_sub("next_change", 1), days.agg(F.max("count_date")).scalar())
     return (
@@ -101,6 +98,24 @@ def daily_counts(events: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     )
 
 
+def _daily_moves(day_ends: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The ``group_moves`` among each customer's latest events of each ``day``.
+
+    The later day wins a tie in record time, so the other tie-breakers are not shuffled. The windows take plain columns,
+    because Spark would build a struct before the shuffle and send it as well as the columns that it was made from.
+    """
+    time = F.col("injection_timestamp")
+    by_day = Window.partitionBy(*USER_KEY).orderBy("day")
+
+    def previous(*names: str) -> list[Column]:
+        return [F.lag(name).over(by_day).alias(name) for name in names]
+
+    newest_so_far = F.max(time).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    accepted = day_ends.withColumn("_is_accepted", time.eqNullSafe(newest_so_far)).where("_is_accepted")
+    incumbent = F.when(F.row_number().over(by_day) > 1, as_candidate(previous("day"), previous(*dimensions)))
+    return group_moves(accepted.withColumn("incumbent", incumbent), ["day"], dimensions, "incumbent")
+
+
 def field_changes(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row for each event and text field in which it differs from the customer's event before it."""
     before = F.col("before")

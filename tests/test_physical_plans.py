@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.functions.json_text import may_be_rounded
+from rollcall.model import DEMOGRAPHICS
 from rollcall.operators.history import versions
 from rollcall.operators.joins import join_on_group
 from rollcall.operators.similarity import close_names
@@ -48,6 +49,18 @@ def test_versions_are_found_in_one_shuffle(spark, sample_dir):
     assert final_plan(versions(events(spark, sample_dir), ["city"])).count("Exchange") == 1
 
 
+def test_daily_counts_send_each_customer_one_narrow_row_a_day(spark, sample_dir, without_broadcasts, capsys):
+    counts = history.daily_demographic_counts(spark, sample_dir)
+    counts.explain("formatted")
+    by_customer = r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(user_id#\d+, \d+\)"
+    (shuffled,) = re.findall(by_customer, capsys.readouterr().out)
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"user_id", "day", "injection_timestamp", *DEMOGRAPHICS}
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(user_id#\d+, day#.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
+    assert plan.count("Sort [user_id") == 3
+
+
 def test_the_null_key_filter_reaches_the_scan(spark, sample_dir):
     assert "PushedFilters: [IsNull(user_id)]" in final_plan(audits.audit_null_keys(spark, sample_dir))
 

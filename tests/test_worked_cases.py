@@ -96,6 +96,25 @@ def test_daily_counts_carry_over_and_a_late_event_moves_nobody(check):
     check(history.daily_demographic_counts, expected, "count_date gender customer_count", profile_events=rows)
 
 
+@pytest.mark.parametrize(
+    ("times", "counted"),
+    [
+        ([5, 5, 5, 5], ["f", None, "", "m"]),
+        ([None, None, 1, None], ["f", None, "", ""]),
+        ([9, 1, 2, 9], ["f", "f", "f", "m"]),
+    ],
+)
+def test_daily_counts_give_ties_to_the_later_day_and_take_nulls_blanks_and_copies(check, times, counted):
+    steps = enumerate(zip(times, ["f", None, "", "m"]))
+    rows = [
+        event(user, time, 9 - number, number * DAY, partition, gender=gender)
+        for number, (time, gender) in steps
+        for partition, user in enumerate(["a", "", None])
+    ]
+    expected = [(day(number), gender, 3) for number, gender in enumerate(counted)]
+    check(history.daily_demographic_counts, expected, "count_date gender customer_count", profile_events=rows * 2)
+
+
 def test_the_change_log_follows_record_time_and_sees_case_and_nulls(check):
     rows = arrivals(("a", 2, 0, {"email": ""}), ("a", None, 0, {"city": "Ayr"}), ("a", 1, 0, {"city": "ayr", "age": 3}))
     expected = [(2, "city", "Ayr", "ayr"), (0, "city", "ayr", None), (0, "email", None, "")]

Compare new events with the change feed's inbox once

Symptom: Every run of stream_change_feed after the first worked out its unseen events twice.
Evidence: The guard against events from before the feed's end and the append each scanned the stored days and built the same key filter.
Fix: Look for such early events in the cached batch first, and run the guard's comparison only if there are any.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 753 -> 723 s, shuffle 2.37 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.82 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2020 -> 1666 s, shuffle 14.59 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 25.89 -> 17.21 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 659 -> 624 s, shuffle 2.21 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.50 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -138,7 +138,8 @@ class _InboxFlow(Flow):
 
     def apply(self, batch: Batch) -> None:
         unseen, end = self.events.unseen(batch.rows, EVENT_ID, row_count=batch.row_count), self._moves.end()
-        if end and not unseen.where(_position() <= _literal(end)).isEmpty():
+        # The cached batch is asked first, so that one without early events meets the stored ones only once.
+        if end and _has_events_up_to(batch.rows, end) and _has_events_up_to(unseen, end):
             raise RuntimeError(f"Unseen events arrived before the end of the feed in {self.root}; build a new feed.")
         self.events.append(unseen)
 
@@ -148,6 +149,10 @@ class _InboxFlow(Flow):
         return taken - fed > row_count or self._first_version() > 1
 
 
+def _has_events_up_to(events: DataFrame, end: Row) -> bool:
+    return not events.where(_position() <= _literal(end)).isEmpty()
+
+
 def _position() -> Column:
     time, *place = ARRIVAL_ORDER
     return F.struct(F.unix_micros(time), *place, utc_date(time)).cast(f"struct<{_POSITION_SCHEMA}>")

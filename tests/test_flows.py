@@ -249,6 +249,17 @@ def test_the_feed_counts_customers_only_when_there_is_a_state_to_thin_out(spark,
     assert key_counts == [3, 1]
 
 
+def test_a_later_run_compares_its_events_with_the_stored_ones_once(spark, tmp_path, monkeypatch):
+    flow, reads = ChangeFeedFlow(spark, tmp_path / "job", ["city"]), spark.sparkContext.accumulator(0)
+    deliver(tmp_path, "profile_events", [event("a", 0, 0, city="X")])
+    fed(spark, flow, tmp_path)
+    is_read, narrow = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic(), joins.KeyFilter.narrow
+    monkeypatch.setattr(joins.KeyFilter, "narrow", lambda wanted, stored: narrow(wanted, stored.where(is_read())))
+    deliver(tmp_path, "profile_events", [event("b", 0, 1, city="Y")])
+    assert fed(spark, flow, tmp_path) == {(0, 1, "X"): 1, (1, 1, "Y"): 1}
+    assert reads.value == 1
+
+
 def test_an_unseen_event_from_before_the_end_of_the_feed_is_refused(spark, tmp_path):
     deliver(tmp_path, "profile_events", [event("a", 5, 2, city="Y")])
     feed = tuples_of(counters.stream_change_feed(spark, tmp_path, tmp_path / "job"))
